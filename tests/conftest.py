@@ -3,8 +3,7 @@ import os
 import pytest
 
 from lakescope.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.made_up import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +21,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session")
+def sample_dir():
+    """Realistic tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
 def data_dir(request):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    if request.param == "odd" and not os.path.isdir(folder):
-        pytest.skip("this copy of the test data has no odd tables")
-    return folder
+    """Each of the data sets that `--tables` names, in turn."""
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01,awkward", help="folders under TEST_DATA_DIR, or 'awkward'")
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
