@@ -1,7 +1,9 @@
-"""Shares and sizes. Rounding is done on decimals, so that an exact half really goes to the even digit."""
+"""Shares and sizes, rounded so that an exact half really goes to the even digit."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,25 @@ SIZE_UNITS = ("B", "KB", "MB", "GB", "TB", "PB")
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+# Up to this dividend, a quotient of doubles ends in exactly one half only if the true quotient does.
+_EXACT_AS_DOUBLE = 2**51
+
+
+def _column(number: Column | str) -> Column:
+    return F.col(number) if isinstance(number, str) else number
+
 
 def exact(number: Column | str) -> Column:
     """A whole number as a decimal, whose products cannot overflow and whose quotients keep 16+ digits."""
-    return (F.col(number) if isinstance(number, str) else number).cast("decimal(19,0)")
+    return _column(number).cast("decimal(19,0)")
+
+
+def _rounded_quotient(dividend: Column | str, divisor: Column | str, decimals: int, times: int = 1) -> Column:
+    """`times * dividend / divisor` as a decimal. Slow decimal division is left to the few huge dividends."""
+    scaled = _column(dividend) * float(times * 10**decimals)
+    by_doubles = F.rint(F.try_divide(scaled, divisor)).cast("bigint") * F.lit(Decimal(1).scaleb(-decimals))
+    by_decimals = F.bround(F.try_divide(exact(dividend) * times, exact(divisor)), decimals)
+    return F.when(F.abs(scaled) < _EXACT_AS_DOUBLE, by_doubles).otherwise(by_decimals)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -24,18 +41,20 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 def rounded_percent(part: Column | str, whole: Column | str, decimals: int = 2) -> Column:
     """`part` as a percentage of `whole`: a decimal, halves to even; null where `whole` is 0."""
-    return F.bround(F.try_divide(exact(part) * 100, exact(whole)), decimals)
+    return _rounded_quotient(part, whole, decimals, times=100)
 
 
 def megabytes(size: Column | str) -> Column:
     """Bytes as MB with one decimal."""
-    return F.bround(exact(size) / exact(F.lit(1024**2)), 1).cast("double")
+    return _rounded_quotient(size, F.lit(1024**2), 1).cast("double")
 
 
 def friendly_size(size: Column | str) -> Column:
     """Bytes in the largest unit that they fill, like `1.50 KB`."""
-    steps = sum((F.abs(exact(size)) >= 1024**power).cast("int") for power in range(1, len(SIZE_UNITS)))
-    amount = F.bround(exact(size) / exact(F.pow(1024, steps)), 2)
+    magnitude = F.abs(_column(size).cast("double"))
+    filled = [F.when(magnitude >= 1024**power, power) for power in range(len(SIZE_UNITS) - 1, 0, -1)]
+    steps = F.coalesce(*filled, F.lit(0))
+    amount = _rounded_quotient(size, F.pow(1024, steps), 2)
     return F.concat(amount.cast("string"), F.lit(" "), F.get(F.lit(list(SIZE_UNITS)), steps))
 
 

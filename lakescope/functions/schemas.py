@@ -1,100 +1,105 @@
-"""Expressions over a file's `column_stats`: its list of (column_name, column_type, null_count)."""
+"""Expressions over a file's `column_stats`: its list of (column_name, column_type, null_count).
 
-from __future__ import annotations
+Spark interprets lambdas entry by entry, which is slow. Most files have plain names (lower-case ASCII, none of
+them null or repeated), so several expressions here test for that first and then leave the list as it is.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakescope.functions.lists import once
 from lakescope.functions.numbers import rounded_percent
 
 COLUMN_STATS = "array<struct<column_name:string,column_type:string,null_count:bigint>>"
 FINGERPRINT_DIGITS = 12
 
+# The members of `column_stats` as lists of their own. Parquet reads only those that a query names.
+NAMES, TYPES, NULL_COUNTS = "column_stats.column_name", "column_stats.column_type", "column_stats.null_count"
+
 # One null in this many rows is exactly 0.005 percent, the largest share that is still shown as 0.00.
 _ROWS_PER_INVISIBLE_NULL = 20_000
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once per row, even where `use` mentions it inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+def packed(texts: Column | str) -> Column:
+    """A list of texts as one text, which is far cheaper to shuffle, sort and group by."""
+    return F.to_json(texts)
 
 
-def named(stats: Column | str) -> Column:
-    """The entries that have a name."""
-    return F.filter(stats, lambda entry: entry.column_name.isNotNull())
+def unpacked(text: Column | str) -> Column:
+    return F.from_json(text, "array<string>")
+
+
+def entries(**lists: Column | str) -> Column:
+    """Lists of the same length as one list of entries, each member named after its keyword."""
+    return F.arrays_zip(*[(F.col(of) if isinstance(of, str) else of).alias(name) for name, of in lists.items()])
+
 
+def _are_lower_case(names: Column | str) -> Column:
+    return F.regexp_like(F.array_join(names, "", null_replacement="?"), F.lit(r"\A[a-z_0-9]*+\z"))
 
-def column_names(stats: str = "column_stats") -> Column:
-    """The names as written, in file order."""
-    return F.array_compact(f"{stats}.column_name")
 
+def _are_distinct(names: Column | str) -> Column:
+    return F.size(F.array_distinct(names)) == F.size(names)
 
-def _lower_cased(names: Column) -> Column:
-    return F.transform(names, lambda name: F.lower(name))
 
+def lower_cased(names: Column | str) -> Column:
+    """The names that are not null, in lower case."""
+    lowered = F.transform(F.array_compact(names), lambda name: F.lower(name))
+    return F.call_function("if", _are_lower_case(names), names, lowered)
 
-def name_set(names: Column) -> Column:
+
+def name_set(names: Column | str) -> Column:
     """The distinct lower-cased names, sorted."""
-    return F.sort_array(F.array_distinct(_lower_cased(names)))
+    return F.sort_array(F.array_distinct(lower_cased(names)))
 
 
-def schema_fingerprint(names: Column) -> Column:
+def schema_fingerprint(names: Column | str) -> Column:
     """A short hash that files share when they have the same column names, in any order and case."""
-    text = F.array_join(F.sort_array(_lower_cased(names)), "|")
+    text = F.array_join(F.sort_array(lower_cased(names)), "|")
     return F.substring(F.sha2(text, 256), 1, FINGERPRINT_DIGITS)
 
 
-def typed_names(stats: Column | str) -> Column:
-    """`name: type` for each column."""
-    return F.transform(
-        named(stats),
-        lambda entry: F.concat(entry.column_name, F.lit(": "), F.coalesce(entry.column_type, F.lit(""))),
-    )
+def named(stats: Column | str) -> Column:
+    """The entries that have a name."""
+    return F.filter(stats, lambda entry: F.isnotnull(entry.column_name))
+
 
+def typed_names(names: Column | str, types: Column | str) -> Column:
+    """`name: type` for each column; null for one without a name."""
+    return F.zip_with(names, types, lambda name, kind: F.concat(name, F.lit(": "), F.coalesce(kind, F.lit(""))))
 
-def first_of_each_name(entries: Column) -> Column:
+
+def first_of_each_name(stats: Column) -> Column:
     """The entries, and of several with the same `column_name` only the first."""
 
     def firsts(known: Column) -> Column:
         names = known.column_name
         kept = F.filter(known, lambda entry, i: F.array_position(names, entry.column_name) == i + 1)
-        return F.when(F.size(F.array_distinct(names)) == F.size(known), known).otherwise(kept)
-
-    return once(entries, firsts)
-
+        return F.when(_are_distinct(names), known).otherwise(kept)
 
-def distinct_columns(stats: Column | str) -> Column:
-    """The entries under lower-cased names; of a name that then occurs twice only the first."""
-    return first_of_each_name(
-        F.transform(named(stats), lambda entry: entry.withField("column_name", F.lower(entry.column_name)))
-    )
+    return once(stats, firsts)
 
 
-def counted(stats: Column | str) -> Column:
-    """The entries that have a name and a usable null count."""
-    return F.filter(stats, lambda entry: entry.column_name.isNotNull() & (entry.null_count >= 0))
+def distinct_columns(names: str, **details: Column | str) -> Column:
+    """Entries of a lower-cased `column_name` and the `details`; of a name that occurs twice only the first."""
+    as_written = entries(column_name=names, **details)
+    lowered = entries(column_name=F.transform(names, lambda name: F.lower(name)), **details)
+    is_plain = _are_lower_case(names) & _are_distinct(names)
+    return F.when(is_plain, as_written).otherwise(first_of_each_name(named(lowered)))
 
 
-def columns_with_nulls(stats: Column | str, row_count: Column, *, any_null: bool = False) -> Column:
-    """Names of the columns whose null share shows at two decimals, or with `any_null` that have a null."""
-    invisible = F.lit(0) if any_null else F.call_function("div", row_count, F.lit(_ROWS_PER_INVISIBLE_NULL))
-    affected = F.filter(stats, lambda entry: entry.column_name.isNotNull() & (entry.null_count > invisible))
-    return affected.column_name
+def tolerated_nulls(row_count: Column | str, *, any_null: bool = False) -> Column:
+    """How many nulls a column may hold and count as having none: as many as show as 0.00 percent, or none."""
+    return F.lit(0) if any_null else F.call_function("div", row_count, F.lit(_ROWS_PER_INVISIBLE_NULL))
 
 
-def null_percentages(stats: Column | str, row_count: Column) -> Column:
-    """(column_name, null_pct) for each counted column, the percentage as a decimal with two places."""
-    return F.transform(
-        counted(stats),
-        lambda entry: F.struct(
-            entry.column_name.alias("column_name"),
-            rounded_percent(entry.null_count, row_count).alias("null_pct"),
-        ),
-    )
+def columns_with_nulls(names: Column | str, null_counts: Column | str, tolerated: Column) -> Column:
+    """The names of the columns that hold more nulls than are `tolerated`."""
+    return F.array_compact(F.zip_with(names, null_counts, lambda name, nulls: F.when(nulls > tolerated, name)))
 
 
-def unless_empty(items: Column) -> Column:
-    """The list, or null if it is empty."""
-    return once(items, lambda known: F.when(F.size(known) > 0, known))
+def null_percentage(nulls: Column, row_count: Column | str) -> Column:
+    """A decimal with two places; null where the count is missing or negative."""
+    return F.when(nulls > 0, rounded_percent(nulls, row_count)).when(nulls == 0, 0)

@@ -12,8 +12,8 @@ OPEN_END = "9999-12-31 00:00:00"
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A({DATE_PATTERN}[T ]{CLOCK_PATTERN}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|[+-]{CLOCK_PATTERN})?\z"
-_OFFSET = r"([+-])(\d\d):(\d\d)\z"
+_ISO_TIME = rf"\A{DATE_PATTERN}[T ]{CLOCK_PATTERN}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{CLOCK_PATTERN})?\z"
+_OFFSET_LENGTH = len("+00:00")
 
 
 def utc_now() -> datetime:
@@ -41,16 +41,22 @@ def time_slot(time: Column, seconds: int) -> Column:
     return F.floor((time - moment("1970-01-01")).cast("decimal(20,6)") / seconds).cast("bigint")
 
 
+def _has_offset(text: Column) -> Column:
+    return F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
+
+
 def has_zone(text: Column) -> Column:
-    return text.endswith("Z") | text.rlike(_OFFSET)
+    """Whether a text that `parse_iso_time` accepts names its zone."""
+    return text.endswith("Z") | _has_offset(text)
 
 
 def parse_iso_time(text: Column) -> Column:
     """The UTC time of `YYYY-MM-DD[T ]HH:MM:SS[.ffffff][Z|±HH:MM]`; null for anything else."""
-    local = F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit("")).try_cast("timestamp_ntz")
-    offset = F.regexp_substr(text, F.lit(_OFFSET)).try_cast("interval hour to minute")
-    utc = local - F.coalesce(offset, F.expr("interval '0:00' hour to minute"))
-    return F.when(F.year(utc).between(1, 9999), utc)
+    local = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
+    shifted = local - F.right(text, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
+    in_calendar = F.when(F.year(shifted).between(1, 9999), shifted)
+    utc = F.when(_has_offset(text), in_calendar).otherwise(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_ISO_TIME), utc)
 
 
 def iso_seconds(time: Column) -> Column:

@@ -1,4 +1,4 @@
-"""One text per value, so that columns of any types can be compared and counted side by side."""
+"""Values in common forms, so that columns of any types can be compared and counted side by side."""
 
 from __future__ import annotations
 
@@ -46,3 +46,18 @@ def value_hash(value: Column, kind: T.DataType) -> Column:
     """A 64-bit hash that equal values share; null for null."""
     is_flat = not isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
     return F.when(value.isNotNull(), F.xxhash64(value if is_flat else value_text(value, kind)))
+
+
+def comparable(value: Column, kind: T.DataType) -> tuple[str, Column]:
+    """The value in one of five forms, with the form's name. Equal values, and only they, stay equal."""
+    if isinstance(kind, (T.IntegralType, T.BooleanType)):
+        return "whole", value.cast("bigint")
+    if isinstance(kind, T.DateType):
+        return "whole", F.unix_date(value).cast("bigint")
+    if isinstance(kind, T.TimestampType):
+        return "whole", F.unix_micros(value)
+    if isinstance(kind, T.TimestampNTZType):
+        return "time", value
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return "real", value.cast("double")
+    return "text" if isinstance(kind, T.StringType) else "rendered", value_text(value, kind)

@@ -9,35 +9,37 @@ from pyspark.sql import functions as F
 
 from lakescope.functions.times import OPEN_END, moment, utc_time
 from lakescope.operators import history, scd2
-from lakescope.operators.ordered import number_rows
+from lakescope.operators.numbering import highest_number, unused_number
 from lakescope.operators.scd2 import PRODUCTS, Dimension, Load
-from lakescope.session import pin, temporary_pins
+from lakescope.session import temporary_pins
 from lakescope.sources.stored import Notes, StoredTable, store
 
-_CURRENT = "current"
+# The part that holds the current rows. Closed rows lie in parts numbered by the commit that closed them.
+_CURRENT = 0
 
 
 class HistoryTable:
-    """Current rows are stored apart from closed ones, so a load neither reads nor rewrites the past."""
+    """Current rows are stored apart from closed ones, so a load neither reads nor rewrites the past.
 
-    def __init__(self, spark: SparkSession, location: str, dimension: Dimension = PRODUCTS):
+    Until something is stored at `location`, the history is the `seed`, or empty without one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, dimension: Dimension = PRODUCTS, seed: DataFrame | None = None
+    ):
         self._spark, self._dimension = spark, dimension
         self._table = StoredTable(spark, location)
+        self._seed = None if seed is None or self._table.exists else seed.select(dimension.history_columns)
 
-    def create_if_absent(self, seed: DataFrame) -> HistoryTable:
-        """Start from an existing history; or empty, if `seed` is a source that only lends its column types."""
-        if not self._table.exists:
-            if "surrogate_key" not in seed.columns:
-                bookkeeping = {"valid_from": moment(OPEN_END), "valid_to": moment(OPEN_END), "is_current": F.lit(True)}
-                seed = seed.limit(0).withColumns({"surrogate_key": F.lit(0).cast("bigint"), **bookkeeping})
-            self._commit(seed, replacing=[])
-        return self
+    def create_if_absent(self) -> HistoryTable:
+        """Store the seed as it is. Otherwise the first job stores it along with its changes."""
+        return self if self._seed is None else self._replace(self._seed, highest=0)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read() if self._seed is None else self._seed
 
     def current(self) -> DataFrame:
-        return self._table.read([_CURRENT])
+        return self._table.read([str(_CURRENT)]) if self._seed is None else self._seed.where("is_current")
 
     @property
     def snapshots(self) -> list[datetime]:
@@ -45,43 +47,44 @@ class HistoryTable:
         return [datetime.fromisoformat(text) for text in self._table.notes.get("snapshots", [])]
 
     def load(self, source: DataFrame, load_time: datetime | str) -> HistoryTable:
-        """Apply `scd2.plain_load`, unless a load of that time is already in."""
-        self.create_if_absent(source)
+        """Apply `scd2.plain_loads` to one snapshot, unless a load of that time is already in."""
         return self._load_new(source.withColumn("snapshot_ts", moment(load_time)), [utc_time(load_time)])
 
     def replay(self, snapshots: DataFrame) -> HistoryTable:
         """Load, in order of `snapshot_ts`, the snapshots that are not in yet."""
-        self.create_if_absent(snapshots)
-        return self._load_new(snapshots, snapshots.agg(F.collect_set("snapshot_ts")).first()[0])
+        return self._load_new(snapshots, [time for (time,) in snapshots.select("snapshot_ts").distinct().collect()])
 
     def load_validated(self, source: DataFrame, load_time: datetime | str) -> DataFrame:
         """Apply `scd2.validated_load`. Returns the rejected source rows, which are kept under `rejected`."""
-        self.create_if_absent(source)
+        self._start_empty_like(source)
         rejected, part = StoredTable(self._spark, f"{self._table.location}/rejected"), str(utc_time(load_time))
         with temporary_pins(self._spark):
             load = scd2.validated_load(self.current(), source, self._dimension, load_time)
             rejected.write(load.rejected.withColumn("load_time", moment(load_time)), part)
-            self._commit(*self._with_keys(load))
+            self._apply(load, self._highest_key())
         return rejected.read([part])
 
     def load_full(self, source: DataFrame, load_time: datetime | str) -> DataFrame:
-        """Apply `scd2.full_load`. Returns the whole history with each row's `load_action`."""
-        self.create_if_absent(source)
-        past = self._table.read(part for part in self._table.parts if part != _CURRENT)
-        rows, notes = self._with_keys(scd2.full_load(self.current(), source, self._dimension, load_time))
-        rows = pin(rows)
-        self._commit(rows, notes)
-        return past.withColumn("load_action", F.lit("untouched")).unionByName(rows)
+        """Apply `scd2.full_load`, and return the whole history with each row's `load_action`.
+
+        That is `inserted`, `replaced`, `deleted` or `untouched`.
+        """
+        self._start_empty_like(source)
+        past, highest = self.read().where("not is_current"), self._highest_key()
+        load = scd2.full_load(self.current(), source, self._dimension, load_time)
+        self._apply(load, highest)
+        action = F.when(F.col("surrogate_key") > highest, "inserted").otherwise("untouched")
+        closed = scd2.why_closed(load.kept.where("not is_current"), source, self._dimension)
+        return past.unionByName(self.current()).withColumn("load_action", action).unionByName(closed)
 
     def roll_back(self, restore_point: datetime | str) -> HistoryTable:
         """Undo the loads after `restore_point`, so that they can be run again. Their keys are not used again."""
         kept = [time.isoformat() for time in self.snapshots if time <= utc_time(restore_point)]
-        notes = {"snapshots": kept, "highest_key": self._highest_key()}
-        return self._commit(history.rolled_back(self.read(), restore_point), notes, self._table.parts)
+        return self._replace(history.rolled_back(self.read(), restore_point), self._highest_key(), {"snapshots": kept})
 
     def repair(self) -> HistoryTable:
         """Replace the history by `history.repaired`."""
-        return self._commit(history.repaired(self.read(), self._dimension), replacing=self._table.parts)
+        return self._replace(history.repaired(self.read(), self._dimension), self._highest_key())
 
     def rekey(self) -> DataFrame:
         """Renumber the surrogate keys, and return every version with its old and new key.
@@ -89,30 +92,46 @@ class HistoryTable:
         That mapping is stored first, under `key_mappings`, so that facts can always be brought in line.
         """
         mapping = store(history.rekeyed(self.read()), f"{self._table.location}/key_mappings/{self._table.version}")
-        self._commit(mapping, {"highest_key": None}, self._table.parts)
+        self._replace(mapping, highest=0)
         return mapping
 
+    def _start_empty_like(self, source: DataFrame) -> None:
+        """A history that has neither rows nor a seed takes its column types from the first source."""
+        if self._seed is None and not self._table.exists:
+            end, key = moment(OPEN_END), F.lit(0).cast("bigint")
+            added = {"surrogate_key": key, "valid_from": end, "valid_to": end, "is_current": F.lit(True)}
+            self._seed = source.limit(0).withColumns(added).select(self._dimension.history_columns)
+
     def _load_new(self, snapshots: DataFrame, times: list[datetime]) -> HistoryTable:
+        self._start_empty_like(snapshots)
         loaded = self.snapshots
         if not (pending := sorted(set(times) - set(loaded))):
-            return self
+            return self.create_if_absent()
         if loaded and pending[0] < loaded[-1]:
             raise ValueError(f"the snapshot of {pending[0]} is older than the last load; roll back to before it")
         with temporary_pins(self._spark):
             backlog = snapshots.where(F.col("snapshot_ts") >= moment(pending[0]))
-            rows, notes = self._with_keys(scd2.plain_loads(self.current(), backlog, self._dimension))
-            return self._commit(rows, {**notes, "snapshots": [time.isoformat() for time in loaded + pending]})
+            load = scd2.plain_loads(self.current(), backlog, self._dimension)
+            notes = {"snapshots": [time.isoformat() for time in loaded + pending]}
+            return self._apply(load, self._highest_key(), notes)
 
     def _highest_key(self) -> int:
-        noted = self._table.notes.get("highest_key")
-        return noted if noted is not None else self.read().agg(F.max("surrogate_key")).first()[0] or 0
-
-    def _with_keys(self, load: Load) -> tuple[DataFrame, Notes]:
-        highest = self._highest_key()
-        inserted, count = number_rows(load.inserted, "surrogate_key", after=highest)
-        return load.kept.unionByName(inserted), {"highest_key": highest + count}
-
-    def _commit(self, rows: DataFrame, notes: Notes | None = None, replacing=(_CURRENT,)) -> HistoryTable:
-        part = F.when(F.col("is_current"), _CURRENT).otherwise(f"closed-{self._table.version + 1}")
-        self._table.write(rows.select(self._dimension.history_columns), part, replacing, notes)
+        if self._seed is not None:
+            return self._seed.agg(highest_number("surrogate_key")).first()[0]
+        return self._table.notes.get("highest_key", 0)
+
+    def _apply(self, load: Load, highest: int, notes: Notes | None = None) -> HistoryTable:
+        rows = load.kept.unionByName(load.inserted.withColumn("surrogate_key", unused_number(highest)))
+        if self._seed is not None:
+            rows = rows.unionByName(self._seed.where("not is_current"))
+        return self._commit(rows, [str(_CURRENT)], highest, notes)
+
+    def _replace(self, rows: DataFrame, highest: int, notes: Notes | None = None) -> HistoryTable:
+        return self._commit(rows, self._table.parts, highest, notes)
+
+    def _commit(self, rows: DataFrame, dropping: list[str], highest: int, notes: Notes | None) -> HistoryTable:
+        part = F.when(F.col("is_current"), _CURRENT).otherwise(self._table.version + 1)
+        notes = {**(notes or {}), "highest_key": highest_number("surrogate_key", highest)}
+        self._table.write(rows.select(self._dimension.history_columns), part, dropping, notes)
+        self._seed = None
         return self

@@ -12,10 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescope.functions.times import moment, utc_now
-from lakescope.operators.exits import FAILED, LOG_FIELDS, PAYLOAD_MEMBERS, SUCCESS, TEXT_LIMITS
-from lakescope.operators.exits import alerts, log_rows, rejected_exits
+from lakescope.operators.exits import (
+    FAILED,
+    LOG_FIELDS,
+    PAYLOAD_MEMBERS,
+    SUCCESS,
+    TEXT_LIMITS,
+    alerts,
+    log_rows,
+    rejected_exits,
+)
+from lakescope.operators.numbering import highest_number
 from lakescope.operators.ordered import OrderedGroups, position
-from lakescope.session import pin, temporary_pins
+from lakescope.session import concurrently, pin, temporary_pins
 from lakescope.sources.stored import StoredTable
 
 Result = TypeVar("Result")
@@ -38,28 +47,23 @@ class RunLog:
 
     def create_if_absent(self, seed: DataFrame) -> RunLog:
         """Start from the rows of an existing log."""
-        self.entries.create_if_absent(as_entries(seed.withColumn("exit_id", F.lit(None).cast("bigint"))))
+        entries = as_entries(seed.withColumn("exit_id", F.lit(None).cast("bigint")))
+        self.entries.create_if_absent(entries, {"highest_id": F.max("log_id")})
         return self
 
     def read(self) -> DataFrame:
         return self.entries.read().select(LOG_COLUMNS)
 
     def highest_id(self) -> int:
-        if not self.entries.exists:
-            return 0
-        return self.entries.notes.get("highest_id") or self.entries.read().agg(F.max("log_id")).first()[0] or 0
+        return self.entries.notes.get("highest_id") or 0
 
     def append(self, exits: DataFrame, logged_at: datetime | str | None = None) -> RunLog:
         """Log the exits that are not logged yet, numbered on without gaps in the order they were reported."""
-        self.rejected.append(_not_yet_in(self.rejected, rejected_exits(exits)))
-        highest = self.highest_id()
-        with temporary_pins(self._spark):
-            new = pin(_not_yet_in(self.entries, log_rows(exits)))
-            order = OrderedGroups(new, [], ["reported_at", "exit_id"])
-            numbered = order.annotate(new, place=position()).withColumns(
-                {"log_id": F.col("place") + highest, "logged_at": moment(logged_at or utc_now())}
-            )
-            self.entries.append(as_entries(numbered), {"highest_id": highest + order.sampled_from})
+        concurrently(
+            self._spark,
+            lambda: self._append_entries(exits, logged_at or utc_now()),
+            lambda: self.rejected.append(_not_yet_in(self.rejected, rejected_exits(exits))),
+        )
         return self
 
     def queue_alerts(self, exits: DataFrame) -> RunLog:
@@ -86,6 +90,20 @@ class RunLog:
         with self.logged(pipeline_run_id, notebook_name):
             return job()
 
+    def compact(self) -> RunLog:
+        """Gather the small files that many appends leave. Run it while nothing else writes to the log."""
+        for table in (self.entries, self.rejected, self.outbox):
+            table.compact()
+        return self
+
+    def _append_entries(self, exits: DataFrame, logged_at: datetime | str) -> None:
+        highest = self.highest_id()
+        with temporary_pins(self._spark):
+            new = pin(log_rows(_not_yet_in(self.entries, exits)))
+            numbered = OrderedGroups(new, [], ["reported_at", "exit_id"]).annotate(new, place=position())
+            entries = numbered.withColumns({"log_id": F.col("place") + highest, "logged_at": moment(logged_at)})
+            self.entries.append(as_entries(entries), {"highest_id": highest_number("log_id", highest)})
+
     def _log_own_exit(self, run_id: str, name: str, started: datetime, status: str, error: str | None) -> None:
         ended, log_id = utc_now(), self.highest_id() + 1
         payload = dict(zip(PAYLOAD_MEMBERS, (name, status, started.isoformat(), ended.isoformat(), error)))

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakescope.operators.drift import successive_files
-from lakescope.operators.joins import top_rows
+from lakescope.functions.schemas import NULL_COUNTS, distinct_columns, unpacked
+from lakescope.operators.drift import changed_files
+from lakescope.operators.joins import top_rows, where_computed
 from lakescope.session import pin
 
 # Two files are of one table if they share this part of the wider one's column names.
@@ -31,12 +32,11 @@ def match_renamed_columns(records: DataFrame) -> DataFrame:
     do, with rates learnt from the same files: columns that kept their name show how often the sign holds for
     one and the same column, and their neighbours how often it holds by chance.
     """
-    columns = pin(_columns_around_changes(records))
-    old, new = (columns.where(F.col("side") == side).drop("side") for side in (0, 1))
-    log_odds = _log_odds(old, new)
+    changes = pin(_name_changes(records))
+    log_odds = _log_odds(changes)
     proposals = (
-        _by_place(old.where("is_unmatched"), "old")
-        .join(_by_place(new.where("is_unmatched"), "new"), ["file_path", "folder", "place"])
+        _unmatched_by_place(changes, "old")
+        .join(_unmatched_by_place(changes, "new"), ["file_path", "folder", "place"])
         .drop("place")
         .distinct()
         .withColumns(_signs())
@@ -74,39 +74,48 @@ def with_renames(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _columns_around_changes(records: DataFrame) -> DataFrame:
-    """The columns before (`side` 0) and after (1) each change of names, with their neighbours."""
-    now, before = F.col("columns.name"), F.col("before.columns.name")
-    shared = F.col("shared")
-    changes = (
-        successive_files(records, with_counts=True)
-        .where(now != before)
-        .withColumn("shared", F.array_intersect(now, before))
-        .where(F.size(shared) >= RELATED_SHARE * F.greatest(F.size(now), F.size(before)))
-        .select("*", F.posexplode(F.array("before.columns", "columns")).alias("side", "listed"))
-        .select("*", F.posexplode("listed").alias("index", "column"))
+def _name_changes(records: DataFrame) -> DataFrame:
+    """Each change of names between related files: the `shared` names, and the `old_columns` and `new_columns`."""
+    changes = changed_files(records, "row_count", NULL_COUNTS).where("now.names != before.names")
+    for side, file in (("old", "before"), ("new", "now")):
+        shares = F.expr(f"transform({file}.null_count, nulls -> try_divide(nulls, {file}.row_count))")
+        columns = distinct_columns("names", type=unpacked(f"{file}.types"), null_share=shares)
+        changes = changes.withColumn("names", unpacked(f"{file}.names")).withColumn(side, columns)
+    is_related = F.size("shared") >= RELATED_SHARE * F.greatest(F.size("old"), F.size("new"))
+    return (
+        changes.withColumn("shared", F.array_intersect("old.column_name", "new.column_name"))
+        .transform(where_computed, is_related)
+        .select("file_path", "folder", "shared", _with_neighbours("old"), _with_neighbours("new"))
     )
 
-    def neighbour(step: int) -> Column:
+
+def _with_neighbours(side: str) -> Column:
+    def neighbour(index: Column) -> Column:
         """The neighbour's name: empty at the edge, and null if it changed too."""
-        name = F.get("listed", F.col("index") + step)["name"]
-        return F.when(name.isNull(), "").when(F.array_contains(shared, name), name)
+        name = F.get(side, index)["column_name"]
+        return F.when(name.isNull(), "").when(F.array_contains("shared", name), name)
+
+    def described(column: Column, index: Column) -> Column:
+        facts = column.column_name.alias("name"), column["type"].alias("type"), column.null_share.alias("null_share")
+        place = index.alias("index"), neighbour(index - 1).alias("left"), neighbour(index + 1).alias("right")
+        return F.struct(*facts, *place)
 
-    column = F.struct("column.*", "index", neighbour(-1).alias("left"), neighbour(1).alias("right"))
-    is_unmatched = ~F.array_contains(shared, F.col("column.name"))
-    return changes.select("file_path", "folder", "side", column.alias("column"), is_unmatched.alias("is_unmatched"))
+    return F.transform(side, described).alias(f"{side}_columns")
 
 
 def _letters(name: Column) -> Column:
     return F.regexp_replace(name, r"[^\p{L}\p{N}]", "")
 
 
-def _by_place(columns: DataFrame, side: str) -> DataFrame:
-    """Each column under the few places where its counterpart could be. A file has one column per place."""
+def _unmatched_by_place(changes: DataFrame, side: str) -> DataFrame:
+    """Each column that only this side has, under the four places where its counterpart could be."""
+    unmatched = F.filter(f"{side}_columns", lambda entry: ~F.array_contains("shared", entry["name"]))
     column = F.col("column")
-    places = F.array(column["left"], column["right"], column["index"].cast("string"), _letters(column["name"]))
+    spelling = F.nullif(_letters(column["name"]), F.lit(""))
+    places = F.array(column["left"], column["right"], column["index"].cast("string"), spelling)
     return (
-        columns.select("*", F.posexplode(places).alias("kind", "where"))
+        changes.select("file_path", "folder", F.explode(unmatched).alias("column"))
+        .select("*", F.posexplode(places).alias("kind", "where"))
         .where(F.col("where").isNotNull())
         .select("file_path", "folder", F.struct("kind", "where").alias("place"), column.alias(side))
     )
@@ -126,13 +135,14 @@ def _signs() -> dict[str, Column]:
     return dict(zip(_SIGNS, signs))
 
 
-def _log_odds(old: DataFrame, new: DataFrame) -> Column:
+def _log_odds(changes: DataFrame) -> Column:
     """The log-odds of a match as an expression over the signs, with weights learnt from the kept columns."""
+    itself_and_next = F.slice("new_columns", F.array_position("new_names", F.col("old.name")).cast("int"), 2)
     kept = (
-        old.select("file_path", F.col("column.name").alias("name"), F.col("column").alias("old"))
-        .join(new.select("file_path", "column.name", F.col("column.index").alias("at")), ["file_path", "name"])
-        .select("*", F.posexplode(F.array("at", F.col("at") + 1)).alias("is_chance", "index"))
-        .join(new.select("file_path", "column.index", F.col("column").alias("new")), ["file_path", "index"])
+        changes.withColumn("new_names", F.col("new_columns.name"))
+        .withColumn("old", F.explode("old_columns"))
+        .where(F.array_contains("shared", F.col("old.name")))
+        .select("old", F.posexplode(itself_and_next).alias("is_chance", "new"))
         .withColumns(_signs())
     )
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakescope.functions.schemas import NAMES
 from lakescope.functions.times import moment
 from lakescope.models.effects import AdditiveModel, Effect
 from lakescope.operators.metadata import extension, fingerprint, latest_records
@@ -26,11 +27,11 @@ def predict_row_counts(records: DataFrame, train_before: datetime | str) -> Data
     What is learnt is the logarithm of cells per byte, which carries over between files of any size and width.
     """
     size, width = F.col("file_size_bytes"), F.col("width")
-    described = records.select("*", F.array_size("column_stats.column_name").alias("width"), fingerprint())
     files = pin(
-        latest_records(described.drop("column_stats", "scan_error"))
+        latest_records(records, "file_size_bytes", "modified_at", "row_count", F.size(NAMES).alias("width"), NAMES)
         .where((width > 0) & (size > 0) & F.col("modified_at").isNotNull())
-        .select("*", extension(), F.floor(F.log(4.0, size)).alias("size_class"))
+        .select("*", extension(), fingerprint("column_name"), F.floor(F.log(4.0, size)).alias("size_class"))
+        .drop("column_name")
     )
     is_past = F.col("modified_at") < moment(train_before)
     training = files.where(is_past & (F.col("row_count") > 0))

@@ -8,149 +8,183 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescope.functions import schemas
+from lakescope.functions.lists import once
+from lakescope.functions.schemas import NAMES, TYPES, packed, unpacked
 from lakescope.functions.times import OPEN_END, moment
-from lakescope.operators.joins import lookup
-from lakescope.operators.metadata import RECORD_KEY, fingerprint, folder, latest_records, opened, per_file
-from lakescope.operators.ordered import OrderedGroups, previous
+from lakescope.operators.joins import lookup, where_computed
+from lakescope.operators.metadata import (
+    RECORD_KEY,
+    fingerprint,
+    folder,
+    latest_records,
+    opened,
+    packed_names,
+    packed_types,
+    path_hash,
+    per_file,
+)
+from lakescope.operators.ordered import OrderedGroups, following, previous
 from lakescope.operators.similarity import similar_groups
 from lakescope.session import pin
 
 FAMILY_SIMILARITY = Fraction(4, 5)
 
 
-def _name_set() -> Column:
-    return schemas.name_set(schemas.column_names()).alias("names")
+def _name_set(names: str = "names") -> Column:
+    return once(unpacked(names), schemas.name_set)
 
 
 def mixed_folders(records: DataFrame) -> DataFrame:
     """The folders whose files do not all have the same column names."""
     return (
         opened(records)
-        .groupBy("scan_ts", folder())
-        .agg(F.count_distinct(fingerprint()).alias("schema_count"))
+        .select("scan_ts", folder(), NAMES)
+        .distinct()
+        .groupBy("scan_ts", "folder")
+        .agg(F.count_distinct(fingerprint("column_name")).alias("schema_count"))
         .where(F.col("schema_count") > 1)
     )
 
 
 def type_conflicts(records: DataFrame) -> DataFrame:
     """The columns that have several types within a schema group, with the files per type."""
-    typed = F.transform(
-        F.filter(schemas.named("column_stats"), lambda entry: entry.column_type.isNotNull()),
-        lambda entry: F.struct(F.lower(entry.column_name).alias("column_name"), entry.column_type),
-    )
-    sums = F.sum("file_count").alias("file_count"), F.min("first_file").alias("first_file")
-    column = ["scan_ts", "schema_fingerprint", "column_name"]
+    lowered = F.transform("names", lambda name: F.lower(name))
+    typed = F.array_distinct(schemas.entries(column_name=lowered, column_type=unpacked("types")))
+    column = ["schema_fingerprint", "scan_ts", "column_name"]
     return (
-        per_file(opened(records), fingerprint(), typed.alias("typed"))
-        .groupBy("scan_ts", "schema_fingerprint", "typed")
+        per_file(opened(records), packed_names(), packed_types())
+        .groupBy(F.xxhash64("names", "types"), "scan_ts", "names", "types")
         .agg(F.count("*").alias("file_count"), F.min("file_path").alias("first_file"))
-        .select("*", F.inline(F.array_distinct("typed")))
+        .withColumn("names", unpacked("names"))
+        .select("*", fingerprint("names"))
+        .select("*", F.inline(typed))
+        .dropna(subset=["column_name", "column_type"])
         .groupBy(*column, "column_type")
-        .agg(*sums)
-        .withColumn("types", F.count("*").over(Window.partitionBy(*column)))
-        .where(F.col("types") > 1)
-        .drop("types")
+        .agg(F.sum("file_count").alias("file_count"), F.min("first_file").alias("first_file"))
+        .withColumn("type_count", F.count("*").over(Window.partitionBy(*column)))
+        .where(F.col("type_count") > 1)
+        .select("scan_ts", "schema_fingerprint", "column_name", "column_type", "file_count", "first_file")
     )
 
 
 def outlier_files(records: DataFrame) -> DataFrame:
     """The files whose set of column names is not their folder's commonest, with what they lack and add."""
-    files = per_file(opened(records), _name_set()).select("*", folder())
+    files = per_file(opened(records), packed_names()).select("*", folder())
+    spellings = files.groupBy(F.xxhash64("folder", "names"), "scan_ts", "folder", "names").agg(
+        F.count("*").alias("files"), F.min("file_path").alias("first_file")
+    )
     commonest = F.min(F.struct(-F.col("usual_files"), "first_file", "usual_files", "usual"))
     usual = (
-        files.groupBy("scan_ts", "folder", F.col("names").alias("usual"))
-        .agg(F.count("*").alias("usual_files"), F.min("file_path").alias("first_file"))
+        spellings.groupBy("scan_ts", "folder", packed(_name_set()))
+        .agg(
+            F.sum("files").alias("usual_files"),
+            F.min("first_file").alias("first_file"),
+            F.max(F.struct("files", "names"))["names"].alias("usual"),
+        )
         .groupBy("scan_ts", "folder")
         .agg(commonest.alias("commonest"), F.count("*").alias("schemas"))
         .where(F.col("schemas") > 1)
         .select("scan_ts", "folder", "commonest.usual", "commonest.usual_files")
+        .withColumn("usual_set", _name_set("usual"))
     )
     return (
         lookup(files, usual, ["scan_ts", "folder"], "inner")
         .where(F.col("names") != F.col("usual"))
+        .withColumn("own_set", _name_set())
+        .transform(where_computed, F.col("own_set") != F.col("usual_set"))
         .select(
             *RECORD_KEY,
             "folder",
-            F.array_except("usual", "names").alias("missing_columns"),
-            F.array_except("names", "usual").alias("extra_columns"),
+            F.array_except("usual_set", "own_set").alias("missing_columns"),
+            F.array_except("own_set", "usual_set").alias("extra_columns"),
             "usual_files",
         )
     )
 
 
-def successive_files(records: DataFrame, *, with_counts: bool = False) -> DataFrame:
-    """Each file as last scanned, with its `columns` and the file `before` it in its folder by modification."""
-    is_placed = F.col("column_stats").isNotNull() & F.col("modified_at").isNotNull()
-    columns = F.transform(
-        schemas.distinct_columns("column_stats"),
-        lambda entry: F.struct(
-            entry.column_name.alias("name"),
-            F.coalesce(entry.column_type, F.lit("")).alias("type"),
-            *[F.try_divide(entry.null_count, "row_count").alias("null_share")] * with_counts,
-        ),
-    )
-    files = latest_records(records).where(is_placed)
-    files = files.select("file_path", folder(), "modified_at", columns.alias("columns"))
+def changed_files(records: DataFrame, *details: Column | str) -> DataFrame:
+    """The files, as last scanned, whose names or types are not those of the one modified before in their folder.
+
+    The structs `now` and `before` hold each file's path, its packed `names` and `types`, and the `details`.
+    """
+    files = latest_records(records, "modified_at", packed_names(), packed_types(), *details)
+    facts = F.struct(*[name for name in files.columns if name not in ("scan_ts", "modified_at")])
+    files = files.dropna(subset=["names", "modified_at"])
+    files = files.select("file_path", folder(), "modified_at", facts.alias("now"))
     folders = OrderedGroups(records.select("*", folder()), ["folder"], ["modified_at", "file_path"])
-    return folders.annotate(files, before=previous(F.struct("file_path", "columns")))
+    return (
+        folders.annotate(files, before=previous("now"))
+        .where("now.names != before.names or now.types != before.types")
+        .select(*files.columns, "before")
+    )
 
 
 def schema_steps(records: DataFrame) -> DataFrame:
     """The files whose schema differs from that of the file before them, and how."""
-    now, before = F.col("columns"), F.col("before.columns")
-    removed = F.sort_array(F.array_except(before["name"], now["name"]))
-    retyped = F.sort_array(F.array_intersect(F.array_except(now, before)["name"], before["name"]))
+    steps = changed_files(records)
+    for side in ("now", "before"):
+        types = F.transform(unpacked(f"{side}.types"), lambda kind: F.coalesce(kind, F.lit("")))
+        steps = steps.withColumn("names", unpacked(f"{side}.names")).withColumn(
+            f"types_{side}", F.map_from_entries(schemas.distinct_columns("names", column_type=types))
+        )
+    now, before = F.map_keys("types_now"), F.map_keys("types_before")
+    retyped = F.map_filter("types_now", lambda name, kind: kind != F.try_element_at("types_before", name))
+    breaking = F.size("removed_columns") + F.size("retyped_columns")
     return (
-        successive_files(records)
-        .where((now != before) & (F.sort_array(now) != F.sort_array(before)))
-        .select(
+        steps.select(
             "file_path",
             "folder",
             "modified_at",
             F.col("before.file_path").alias("previous_file"),
-            F.sort_array(F.array_except(now["name"], before["name"])).alias("added_columns"),
-            removed.alias("removed_columns"),
-            retyped.alias("retyped_columns"),
-            (F.size(removed) + F.size(retyped) == 0).alias("is_additive"),
+            F.sort_array(F.array_except(now, before)).alias("added_columns"),
+            F.sort_array(F.array_except(before, now)).alias("removed_columns"),
+            F.sort_array(F.map_keys(retyped)).alias("retyped_columns"),
         )
+        .transform(where_computed, F.size("added_columns") + breaking > 0)
+        .withColumn("is_additive", breaking == 0)
+    )
+
+
+def _scan_pairs(records: DataFrame) -> DataFrame:
+    """Each scan with the comparisons it is the earlier and the later side of, named after their later scans."""
+    scans = pin(records.select("scan_ts").distinct())
+    ordered = OrderedGroups(scans, [], ["scan_ts"]).annotate(
+        scans, earlier_in=following("scan_ts"), before=previous("scan_ts")
     )
+    return ordered.select("scan_ts", "earlier_in", F.when(F.isnotnull("before"), F.col("scan_ts")).alias("later_in"))
 
 
 def file_changes(records: DataFrame) -> DataFrame:
     """The files that appeared, vanished or changed between each scan and the one before.
 
-    A record is the `later` side of its own scan and the `earlier` side of the next, so one aggregate lines
-    up all pairs of scans.
+    A record is the later side of its own scan and the earlier side of the next, so one aggregate lines up all
+    pairs of scans and folds copies on the way.
     """
-    calendar = records.agg(F.sort_array(F.collect_set("scan_ts")).alias("scans"))
-    scans = calendar.select("scans", F.posexplode("scans").alias("scan_no", "scan_ts")).select(
-        "scan_ts",
-        F.when(F.col("scan_no") > 0, F.col("scan_ts")).alias("later_in"),
-        F.get("scans", F.col("scan_no") + 1).alias("earlier_in"),
-    )
-    layout = F.to_json(F.array("column_stats.column_name", "column_stats.column_type"))
-    schema_hash = F.when(F.col("column_stats").isNotNull(), F.sha2(layout, 256))
+    schema_hash = F.when(F.isnotnull(NAMES), F.xxhash64(packed(NAMES), packed(TYPES)))
     sides = (
-        lookup(records.withColumn("schema_hash", schema_hash), scans, ["scan_ts"], "inner")
+        lookup(records.withColumn("schema_hash", schema_hash), _scan_pairs(records), ["scan_ts"], "inner")
         .select("*", F.posexplode(F.array("earlier_in", "later_in")).alias("side", "compared_in"))
         .where(F.col("compared_in").isNotNull())
     )
-    facts = F.struct("file_size_bytes", "modified_at", "row_count", "schema_hash")
+
+    def facts_of(side: int) -> Column:
+        facts = ("file_size_bytes", "modified_at", "row_count", "schema_hash")
+        return F.struct(*[F.max(F.when(F.col("side") == side, F.col(fact))).alias(fact) for fact in facts])
+
     pairs = sides.groupBy(F.col("compared_in").alias("scan_ts"), "file_path").agg(
-        F.max(F.when(F.col("side") == 0, facts)).alias("earlier"),
-        F.max(F.when(F.col("side") == 1, facts)).alias("later"),
+        facts_of(0).alias("earlier"), facts_of(1).alias("later")
     )
     earlier, later = F.col("earlier"), F.col("later")
     is_same = (earlier.file_size_bytes == later.file_size_bytes) & earlier.modified_at.eqNullSafe(later.modified_at)
     kind = (
-        F.when(earlier.isNull(), "added")
-        .when(later.isNull(), "removed")
+        F.when(earlier.file_size_bytes.isNull(), "added")
+        .when(later.file_size_bytes.isNull(), "removed")
         .when(earlier.schema_hash != later.schema_hash, "schema")
         .when(~is_same, "rewritten")
     )
 
-    def change(field: str) -> Column:
-        new, old = (F.when(side.isNull(), 0).otherwise(side[field]) for side in (later, earlier))
+    def change(fact: str) -> Column:
+        new, old = (F.when(side.file_size_bytes.isNull(), 0).otherwise(side[fact]) for side in (later, earlier))
         return new - old
 
     return pairs.where(kind.isNotNull()).select(
@@ -163,9 +197,10 @@ def file_changes(records: DataFrame) -> DataFrame:
 
 def fingerprint_versions(records: DataFrame) -> DataFrame:
     """A type 2 history of each file's fingerprint. A file's window holds one row per scan."""
-    file = Window.partitionBy("file_path")
+    file = Window.partitionBy("path_hash", "file_path")
     in_order = file.orderBy("scan_ts")
-    numbered = per_file(opened(records), fingerprint()).withColumns(
+    sightings = per_file(opened(records), fingerprint()).select("*", path_hash())
+    numbered = sightings.withColumns(
         {
             "scan_no": F.row_number().over(in_order),
             "scans": F.count("*").over(file),
@@ -187,10 +222,12 @@ def fingerprint_versions(records: DataFrame) -> DataFrame:
 def families(records: DataFrame, similarity: Fraction = FAMILY_SIMILARITY) -> DataFrame:
     """Every distinct set of column names with its family: the sets that chains of similar ones connect it to."""
     distinct_schemas = pin(
-        records.select(_name_set(), "file_path")
-        .groupBy(F.col("names").alias("tokens"))
+        opened(records)
+        .select(packed_names(), "file_path")
+        .distinct()
+        .groupBy(packed(_name_set()).alias("names"))
         .agg(F.count_distinct("file_path").alias("file_count"))
-        .withColumn("id", F.unhex(F.sha2(F.to_json("tokens"), 224)))
+        .select(F.unhex(F.sha2("names", 224)).alias("id"), unpacked("names").alias("tokens"), "file_count")
     ).where(F.size("tokens") > 0)
     members = similar_groups(distinct_schemas, similarity)
     sizes = members.groupBy("component").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakescope.functions.json_text import parse_string_members, to_json_with_nulls
+from lakescope.functions.json_text import parse_members, parse_string_members, to_json_with_nulls
 from lakescope.functions.times import has_zone, iso_seconds, iso_text, parse_iso_time, seconds_between
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -84,7 +84,7 @@ def log_rows(exits: DataFrame) -> DataFrame:
     start, end = F.col("payload.start_time"), F.col("payload.end_time")
     timed = (
         exits.where(rejection().isNull())
-        .select("*", payload())
+        .withColumn("payload", parse_members(F.col("exit_payload"), PAYLOAD_MEMBERS))
         .withColumns({"start_time": parse_iso_time(start), "end_time": parse_iso_time(end)})
     )
     duration = seconds_between(F.col("start_time"), F.col("end_time")).try_cast("int")

@@ -33,5 +33,10 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     Spark applies a rank limit of up to 1000 before the shuffle too, so a key sends at most `count` rows per
     input partition, however many it has.
     """
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("_rank") <= count)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= count)
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """`where` for a condition on costly columns, which Spark would push down and so compute again."""
+    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop("_kept")

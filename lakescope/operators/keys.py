@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,95 +16,108 @@ from lakescope.functions.times import seconds_between
 from lakescope.functions.values import value_text
 from lakescope.operators.joins import lookup
 from lakescope.operators.ordered import OrderedGroups, max_before
-from lakescope.operators.profile import Columns
+from lakescope.operators.profile import Columns, exact_profile, null_profile
+from lakescope.session import pin
 
 MAX_KEY_COLUMNS = 3
+GLANCE_CELLS = 40_000
 SCREENED_ROWS = 20_000
 
+_LONG_TEXT = 64
+
+# Some of a table's columns, by their places.
 ColumnSet = tuple[int, ...]
 
 
-class _KeySearch:
-    """Tests sets of a table's columns, given by position, for uniqueness. Every answer is exact."""
-
-    def __init__(self, table: DataFrame, screened_rows: int):
-        self.columns = Columns(table)
-        self.row_count, self.null_counts = self.columns.rows.agg(*self.columns.null_counts()).first()
-        self._screened_share = screened_rows / max(self.row_count, 1)
-
-    def filled(self) -> list[int]:
-        """The columns without nulls; none for an empty table."""
-        return [i for i, nulls in enumerate(self.null_counts) if self.row_count and not nulls]
-
-    def screen(self, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
-        """The sets that show no repeat among a small part of their values.
-
-        The part is chosen by hash, so the two halves of a repeat are always in it together. That rules out
-        most sets for the price of a scan, without shuffling the table for each.
-        """
-        return self.unique(sets, self._screened_share) if self._screened_share < 0.5 else list(sets)
-
-    def unique(self, sets: Sequence[ColumnSet], share: float = 1.0) -> list[ColumnSet]:
-        """The sets in which no two rows agree, judging by the given share of their values."""
-        if not sets:
-            return []
-        used = sorted({i for members in sets for i in members})
-        texts = [value_text(F.col(self.columns.slots[i]), self.columns.kinds[i]) for i in used]
-        places = json.dumps([[used.index(i) for i in members] for members in sets])
-        members = [F.get("members", i) for i in range(max(map(len, sets)))]
-        rows = self.columns.rows.select(F.array(*texts).alias("cells"))
-        rows = rows.withColumn("hashes", F.array(*[F.hash(F.lit(i), F.get("cells", i)) for i in range(len(used))]))
-        rows = rows.select("*", F.posexplode(F.from_json(F.lit(places), "array<array<int>>")).alias("set", "members"))
-        if share < 1:
-            summed = sum(F.zeroifnull(F.get("hashes", member)).cast("bigint") for member in members)
-            rows = rows.where(summed.bitwiseAND(2**32 - 1) <= int(share * 2**32))
-        repeats = rows.groupBy("set", *[F.get("cells", member) for member in members]).count()
-        clashing = set(repeats.where(F.col("count") > 1).agg(F.collect_set("set")).first()[0])
-        return [members for number, members in enumerate(sets) if number not in clashing]
-
-
-def _rows(table: DataFrame, rows: list[dict], schema: str) -> DataFrame:
-    """A handful of findings as a DataFrame."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(T.StructType.fromDDL(schema)))
-    return table.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def key_verdicts(table: DataFrame, screened_rows: int = SCREENED_ROWS) -> DataFrame:
-    """For every column `has_nulls`, `has_repeats` or `candidate`. An empty table has no verdicts."""
-    search = _KeySearch(table, screened_rows)
-    keys = search.unique(search.screen([(i,) for i in search.filled()]))
-    verdicts = [
-        {
-            "column_name": name,
-            "row_count": search.row_count,
-            "null_count": nulls,
-            "verdict": "has_nulls" if nulls else "candidate" if (i,) in keys else "has_repeats",
-        }
-        for i, (name, nulls) in enumerate(zip(search.columns.names, search.null_counts))
-        if search.row_count
-    ]
-    return _rows(table, verdicts, "column_name string, row_count bigint, null_count bigint, verdict string")
+class _Glance:
+    """A bounded number of a table's cells, in which most columns already show a null or a repeat.
+
+    What it refutes is certainly no key. All the rest is put to the test of the whole table.
+    """
+
+    def __init__(self, columns: Columns, cells: int):
+        texts = columns.rows.select(F.array(*columns.each(value_text)).alias("texts"))
+        short = F.expr(f"transform(texts, text -> if(length(text) < {_LONG_TEXT}, text, sha2(text, 256)))")
+        self._rows = [row for (row,) in texts.select(short).take(cells // len(columns.names))]
+
+    def refutes(self, members: ColumnSet) -> bool:
+        return self.has_null(members) or len(set(map(itemgetter(*members), self._rows))) < len(self._rows)
+
+    def has_null(self, members: ColumnSet) -> bool:
+        return any(None in map(itemgetter(member), self._rows) for member in members)
+
+
+def key_verdicts(table: DataFrame, glance_cells: int = GLANCE_CELLS) -> DataFrame:
+    """For every column `has_nulls`, `has_repeats` or `candidate`. An empty table has no verdicts.
+
+    Each column is read in full once. Only those that a glance cannot refute have their values shuffled.
+    """
+    columns = Columns(table)
+    glance = _Glance(columns, glance_cells)
+    refuted = [i for i in range(len(columns.names)) if glance.refutes((i,))]
+    hopeful = [i for i in range(len(columns.names)) if i not in refuted]
+    profiles = []
+    if hopeful:
+        profiles.append(exact_profile(columns.only(hopeful)))
+    if refuted:
+        profiles.append(null_profile(columns.only(refuted)).withColumn("likely_pk_candidate", F.lit(False)))
+    verdict = F.when(F.col("null_count") > 0, "has_nulls").when(F.col("likely_pk_candidate"), "candidate")
+    wanted = ["column_name", "row_count", "null_count", verdict.otherwise("has_repeats").alias("verdict")]
+    return reduce(DataFrame.union, [profile.select(wanted) for profile in profiles])
 
 
 def minimal_keys(
-    table: DataFrame, max_columns: int = MAX_KEY_COLUMNS, screened_rows: int = SCREENED_ROWS
+    table: DataFrame,
+    max_columns: int = MAX_KEY_COLUMNS,
+    glance_cells: int = GLANCE_CELLS,
+    screened_rows: int = SCREENED_ROWS,
 ) -> DataFrame:
-    """Every set of flat, null-free columns that identifies the rows and holds no smaller such set."""
-    search = _KeySearch(table, screened_rows)
-    flat = [i for i in search.filled() if isinstance(search.columns.kinds[i], T.AtomicType)]
+    """Every set of flat, null-free columns that identifies the rows and holds no smaller such set.
+
+    Sets meet ever dearer tests, each of which can only refute them with a real repeat: a glance, a screening
+    of about `screened_rows` values from all over the table, and a shuffle of all their values.
+    """
+    columns = Columns(table)
+    glance = _Glance(columns, glance_cells)
+    flat = [i for i, kind in enumerate(columns.kinds) if isinstance(kind, T.AtomicType) and not glance.has_null((i,))]
+    row_count, *values = columns.rows.agg(F.count("*"), *[F.count(columns.slots[i]) for i in flat]).first()
+    filled = [i for i, count in zip(flat, values) if count == row_count > 0]
+
     keys: list[ColumnSet] = []
     for size in range(1, max_columns + 1):
-        untried = [members for members in combinations(flat, size) if not any(map(set(members).issuperset, keys))]
-        keys += search.unique(search.screen(untried))
-    found = [
-        {
-            "key_columns": ",".join(sorted(search.columns.names[i] for i in key)),
-            "column_count": len(key),
-            "row_count": search.row_count,
-        }
-        for key in keys
-    ]
-    return _rows(table, found, "key_columns string, column_count int, row_count bigint")
+        hopeful = [
+            members
+            for members in combinations(filled, size)
+            if not any(set(key) <= set(members) for key in keys) and not glance.refutes(members)
+        ]
+        if len(hopeful) > 2 and row_count > 10 * screened_rows:
+            hopeful = _without_repeats(columns, hopeful, screened_rows / row_count)
+        keys += _without_repeats(columns, hopeful) if hopeful else []
+
+    found = [{"key_columns": ",".join(sorted(columns.names[i] for i in key)), "column_count": len(key)} for key in keys]
+    listed = F.from_json(F.lit(json.dumps(found)), "array<struct<key_columns:string,column_count:int>>")
+    rows = F.lit(row_count).cast("bigint").alias("row_count")
+    return table.sparkSession.range(1, numPartitions=1).select(F.inline(listed), rows)
+
+
+def _without_repeats(columns: Columns, sets: Sequence[ColumnSet], share: float = 1.0) -> list[ColumnSet]:
+    """The sets in which no two rows agree, all tested in one job, judging by the given share of their values.
+
+    That share is chosen by hash, so the two halves of a repeat are always in it together.
+    """
+    used = sorted({i for members in sets for i in members})
+    texts = F.array(*[value_text(F.col(columns.slots[i]), columns.kinds[i]) for i in used])
+    hashes = F.expr(f"array({', '.join(f'hash({i}, texts[{i}])' for i in range(len(used)))})")
+    places = F.from_json(F.lit(json.dumps([[used.index(i) for i in members] for members in sets])), "array<array<int>>")
+    members = [F.get("members", i) for i in range(max(map(len, sets)))]
+    rows = columns.rows.select(texts.alias("texts")).withColumn("hashes", hashes)
+    rows = rows.select("*", F.posexplode(places).alias("set", "members"))
+    if share < 1:
+        summed = sum(F.zeroifnull(F.get("hashes", member)).cast("bigint") for member in members)
+        rows = rows.where(summed.bitwiseAND(2**32 - 1) <= int(share * 2**32))
+    repeats = rows.groupBy("set", *[F.get("texts", member) for member in members]).count()
+    clashing = set(repeats.where(F.col("count") > 1).agg(F.collect_set("set")).first()[0])
+    return [members for number, members in enumerate(sets) if number not in clashing]
 
 
 def watermark_misses(table: DataFrame, delivered_at: str, candidates: Sequence[str]) -> DataFrame:
@@ -116,9 +131,9 @@ def watermark_misses(table: DataFrame, delivered_at: str, candidates: Sequence[s
         columns.slot(delivered_at).alias("delivery"),
         *[columns.slot(name).cast("timestamp_ntz").alias(slot) for name, slot in zip(candidates, slots)],
     )
-    deliveries = times.groupBy("delivery").agg(*[F.max(slot).alias(slot) for slot in slots])
+    deliveries = pin(times.groupBy("delivery").agg(*[F.max(slot).alias(slot) for slot in slots]))
     marks = {f"{slot}_mark": max_before(slot) for slot in slots}
-    watermarks = OrderedGroups(times, [], ["delivery"]).annotate(deliveries, **marks).select("delivery", *marks)
+    watermarks = OrderedGroups(deliveries, [], ["delivery"]).annotate(deliveries, **marks).select("delivery", *marks)
 
     def verdict(name: str, slot: str) -> Column:
         value, mark = F.col(slot), F.col(f"{slot}_mark")

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.functions import paths, schemas
+from lakescope.functions.lists import unless_empty
 from lakescope.functions.numbers import friendly_size
+from lakescope.functions.schemas import NAMES, NULL_COUNTS, TYPES
 from lakescope.functions.times import iso_text
 from lakescope.operators.joins import top_rows
 
@@ -25,6 +27,9 @@ JSON_COLUMNS = {
     "sample_values": "array<string>",
 }
 
+# The metadata columns that the summary for a catalog table leaves out.
+_DETAIL_COLUMNS = ("scan_ts", "file_path", "is_supported", "schema_json", "partition_columns", "sample_values")
+
 
 def folder() -> Column:
     return paths.parent_folder("file_path").alias("folder")
@@ -34,23 +39,39 @@ def extension() -> Column:
     return paths.file_extension(paths.file_name("file_path")).alias("file_extension")
 
 
-def fingerprint() -> Column:
+def path_hash() -> Column:
+    """Something quick for a sort by file to compare first, since paths all begin alike."""
+    return F.xxhash64("file_path").alias("path_hash")
+
+
+def fingerprint(names: Column | str = NAMES) -> Column:
     """Null for a file that was not opened."""
-    return schemas.schema_fingerprint(schemas.column_names()).alias("schema_fingerprint")
+    return schemas.schema_fingerprint(names).alias("schema_fingerprint")
 
 
-def scan_status() -> Column:
-    return (
-        F.when(~paths.is_supported(extension()), "unsupported_format")
-        .when(F.col("column_stats").isNull(), "read_error")
-        .when(F.col("scan_error").isNotNull(), "partial_error")
-        .otherwise("success")
-        .alias("scan_status")
-    )
+def packed_names() -> Column:
+    """The record's column names as the text `names`.
+
+    Files far outnumber schemas, so reports group by this text first and look at the names once per group.
+    """
+    return schemas.packed(NAMES).alias("names")
+
+
+def packed_types() -> Column:
+    return schemas.packed(TYPES).alias("types")
+
+
+def read_status() -> Column:
+    """How reading went, if the file is of a kind that is read."""
+    return F.when(F.isnull(NAMES), "read_error").when(F.isnotnull("scan_error"), "partial_error").otherwise("success")
+
+
+def scan_status(file_extension: Column, if_supported: Column) -> Column:
+    return F.when(paths.is_supported(file_extension), if_supported).otherwise("unsupported_format")
 
 
 def opened(records: DataFrame) -> DataFrame:
-    return records.where(F.col("column_stats").isNotNull())
+    return records.where(F.isnotnull(NAMES))
 
 
 def per_file(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -58,9 +79,10 @@ def per_file(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select(*RECORD_KEY, *columns).distinct()
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """Each file's record from the last scan that saw it."""
-    return top_rows(records, ["file_path"], [F.desc("scan_ts")]).drop("_rank")
+def latest_records(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """These columns of each file's record from the last scan that saw it."""
+    wanted = records.select(*RECORD_KEY, *columns, path_hash())
+    return top_rows(wanted, ["path_hash", "file_path"], [F.desc("scan_ts")]).drop("path_hash", "_rank")
 
 
 def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
@@ -70,16 +92,16 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
     that have a null.
     """
     was_read = F.col("scan_status").isin("success", "partial_error")
-    files = records.select("*", extension(), scan_status()).withColumns(
-        {name: F.when(was_read, F.col(name)) for name in ("column_stats", "row_count")}
-    )
-    rows, has_rows = F.col("row_count"), F.col("row_count") > 0
-    with_nulls = schemas.columns_with_nulls("column_stats", rows, any_null=any_null)
-    percentages = F.map_from_entries(schemas.first_of_each_name(schemas.null_percentages("column_stats", rows)))
-    fields = F.transform(
-        schemas.named("column_stats"),
-        lambda entry: F.struct(entry.column_name.alias("name"), entry.column_type.alias("type")),
+    files = (
+        records.select("*", extension())
+        .withColumn("scan_status", scan_status(F.col("file_extension"), read_status()))
+        .withColumn("column_stats", F.when(was_read, schemas.named("column_stats")))
+        .withColumn("row_count", F.when(was_read, F.col("row_count")))
     )
+    has_rows = F.col("row_count") > 0
+    tolerated = schemas.tolerated_nulls("row_count", any_null=any_null)
+    with_nulls = unless_empty(schemas.columns_with_nulls(NAMES, NULL_COUNTS, tolerated))
+    partition_columns = paths.partition_columns(paths.folder_segments("file_path"))
     return files.select(
         *RECORD_KEY,
         paths.file_name("file_path").alias("file_name"),
@@ -90,29 +112,34 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
         paths.is_supported(F.col("file_extension")).alias("is_supported"),
         F.when(was_read, paths.format_label(F.col("file_extension"))).alias("format_read_as"),
         "row_count",
-        F.array_size(schemas.column_names()).alias("column_count"),
-        schemas.column_names().alias("column_names"),
-        schemas.typed_names("column_stats").alias("column_types"),
-        F.to_json(fields).alias("schema_json"),
+        F.array_size("column_stats").alias("column_count"),
+        F.col(NAMES).alias("column_names"),
+        schemas.typed_names(NAMES, TYPES).alias("column_types"),
+        F.to_json(schemas.entries(name=NAMES, type=TYPES)).alias("schema_json"),
         fingerprint(),
-        F.when(has_rows, schemas.unless_empty(with_nulls)).alias("has_nulls_in_cols"),
-        F.when(has_rows, percentages.cast("map<string,double>")).alias("null_pct_per_col"),
-        paths.partition_columns(paths.folder_segments("file_path")).alias("partition_columns"),
+        F.when(has_rows, with_nulls).alias("has_nulls_in_cols"),
+        F.when(has_rows, _null_percentages()).alias("null_pct_per_col"),
+        F.when(F.col("file_path").contains("="), partition_columns).alias("partition_columns"),
         "scan_status",
         "scan_error",
         F.concat(iso_text(F.col("scan_ts")), F.lit("+00:00")).alias("scan_timestamp"),
     )
 
 
+def _null_percentages() -> Column:
+    """A map from the name of each counted column to its percentage."""
+
+    def entry(name: Column, nulls: Column) -> Column:
+        share = schemas.null_percentage(nulls, "row_count").cast("double")
+        return F.when(nulls >= 0, F.struct(name.alias("column_name"), share))
+
+    return F.map_from_entries(schemas.first_of_each_name(F.array_compact(F.zip_with(NAMES, NULL_COUNTS, entry))))
+
+
 def with_lists_as_json(metadata: DataFrame) -> DataFrame:
     """The metadata as it is stored: lists and maps as JSON text, empty ones as null."""
-    return metadata.withColumns(
-        {
-            name: F.nullif(F.to_json(name), F.lit("{}" if kind.startswith("map") else "[]"))
-            for name, kind in JSON_COLUMNS.items()
-            if name in metadata.columns
-        }
-    )
+    present = [name for name in JSON_COLUMNS if name in metadata.columns]
+    return metadata.withColumns({name: F.when(F.size(name) > 0, F.to_json(name)) for name in present})
 
 
 def with_lists_parsed(stored: DataFrame) -> DataFrame:
@@ -122,6 +149,11 @@ def with_lists_parsed(stored: DataFrame) -> DataFrame:
     return stored.withColumns(parsed)
 
 
+def summary(metadata: DataFrame) -> DataFrame:
+    """The sixteen flat columns that describe a file at a glance, for a catalog table or a dashboard."""
+    return with_lists_as_json(metadata.drop(*_DETAIL_COLUMNS))
+
+
 def merge_sightings(known: DataFrame | None, records: DataFrame) -> DataFrame:
     """Fold scan records into one row per file: its `latest` record and the scans it was `seen_in`.
 

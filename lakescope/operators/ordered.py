@@ -1,33 +1,35 @@
 """Ordered calculations over groups of any size.
 
-A plain window sends each group through one task. `OrderedGroups` instead cuts the sorted table into slices
-of about equal size, runs the window inside each (slice, group), and hands what a group has accumulated from
-slice to slice through a table of at most two rows per slice. Groups that fit in a slice are not affected;
-a group that holds a third of all rows is worked on by a third of all tasks.
+A plain window sends each group through one task. `OrderedGroups` looks for groups that are too large for that
+and cuts them, in their sort order, into slices. The window runs inside each slice, and what a group has
+accumulated is handed from slice to slice through a table of one row per slice. A group that holds a third of
+all rows is thus worked on by a third of all tasks. If no group is large, a plain window is all that runs.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakescope.functions.lists import collect_in_order
 from lakescope.operators.joins import top_rows
-from lakescope.session import pin
 
-SLICE = "_slice"
-ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 4
-MAX_SLICES = 1 << 15
+MIN_SLICE_ROWS = 10_000
+MAX_SLICE_ROWS = 2_000_000
+MAX_SLICES = 1 << 13
 SAMPLES_PER_SLICE = 16
 
+_SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Measure:
 
 
 def _add(own: Column, carried: Column) -> Column:
-    return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
+    return F.coalesce(own + carried, own, carried)
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
@@ -56,7 +58,7 @@ def _sum_before(value: Column, window: WindowSpec) -> Column:
 
 def position() -> Measure:
     """The row's place in its group, from 1."""
-    return Measure(F.row_number().over, lambda _: F.count("*"), _sum_before, _add)
+    return Measure(lambda window: F.row_number().over(window).cast("bigint"), lambda _: F.count("*"), _sum_before, _add)
 
 
 def running_sum(value: Column | str) -> Measure:
@@ -87,6 +89,7 @@ def group_max(value: Column | str) -> Measure:
 
 
 def _neighbour(value: Column | str, shift: Callable[..., Column], edge: Callable[..., Column]) -> Measure:
+    """The value travels in a struct, so that a neighbour whose value is null differs from no neighbour."""
     boxed = F.named_struct(F.lit("value"), value)
     return Measure(
         shift(boxed).over,
@@ -109,19 +112,16 @@ def following(value: Column | str) -> Measure:
 def trailing(value: Column | str, count: int) -> Measure:
     """The values of the up to `count` rows just before, oldest first. Values must not be null."""
 
-    def last_of(own: Column, carried: Column) -> Column:
-        both = F.coalesce(F.concat(carried, own), own)
-        return F.slice(both, F.greatest(F.size(both) - count + 1, F.lit(1)), count)
-
-    def in_order(order: Column) -> Column:
-        entry = F.named_struct(F.lit("order"), order, F.lit("value"), value)
-        return F.sort_array(F.collect_list(entry))["value"]
+    def filled_up(own: Column, carried: Column) -> Column:
+        both = F.array_compact(F.concat(F.coalesce(carried, F.array()), own))
+        last_of_both = F.slice(both, F.greatest(F.size(both) - count + 1, F.lit(1)), count)
+        return F.when(F.isnull(F.get(own, 0)), last_of_both).otherwise(own)
 
     return Measure(
-        lambda window: F.collect_list(value).over(window.rowsBetween(-count, -1)),
-        in_order,
+        lambda window: F.array(*[F.lag(value, back).over(window) for back in range(count, 0, -1)]),
+        lambda order: collect_in_order(value, order),
         lambda summary, window: F.flatten(F.collect_list(summary).over(window.rowsBetween(-count, -1))),
-        last_of,
+        filled_up,
         tail=count,
     )
 
@@ -136,49 +136,59 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._sort_key = F.struct(*self.keys, *self.order)
-        self.sampled_from = total = like.count()
-        cores = like.sparkSession.sparkContext.defaultParallelism
-        self._slices = min(max(SLICES_PER_CORE * cores, math.ceil(total / ROWS_PER_SLICE)), MAX_SLICES)
-        share = min(1.0, self._slices * SAMPLES_PER_SLICE / max(total, 1))
-        sample = like.select(self._sort_key.alias("cut")).sample(share, seed=0)
-        cuts = F.filter(
-            F.sort_array(F.collect_list("cut")),
-            lambda _, i: (i + 1) % math.ceil(max(total, 1) * share / self._slices) == 0,
-        )
-        text = sample.agg(F.to_json(cuts)).first()[0]
-        self._cuts = F.sort_array(F.from_json(F.lit(text), T.ArrayType(sample.schema["cut"].dataType)))
+        self._group = F.xxhash64(F.lit(0), *keys)
+        places = like.select(*keys, *order)
+        cuts = self._even_cuts(places)
+        # A group that holds a single cut is no larger than two slices, and is left whole.
+        cuts_per_group = Counter(cut["group"] for cut in cuts)
+        self._large_groups = {group for group, held in cuts_per_group.items() if held > 1}
+        kept = [cut["place"] for cut in cuts if cut["group"] in self._large_groups]
+        self._cuts = F.sort_array(F.from_json(F.lit(json.dumps(kept)), T.ArrayType(places.schema), _WITH_MICROSECONDS))
+        self._search_steps = len(kept).bit_length()
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """`rows` with one column per measure, and a slice column that spares a further call its shuffle."""
-        if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._slice_number())
-        place = [SLICE, *self.keys]
+        """`rows` with one column per measure. They may keep a slice column, which spares a further call its shuffle."""
+        if not self._large_groups:
+            whole = Window.partitionBy(*self.keys or [_everything(self.order[0])]).orderBy(*self.order)
+            return rows.withColumns({name: m.combine(m.within(whole), F.lit(None)) for name, m in measures.items()})
+
+        rows = rows if _SLICE in rows.columns else self._with_slice(rows)
+        place = [_SLICE, *self.keys]
         window = Window.partitionBy(*place).orderBy(*self.order)
         local = rows.withColumns({f"_own_{name}": m.within(window) for name, m in measures.items()})
         carried = self._carried(rows, measures).withColumnsRenamed({name: f"_at_{name}" for name in place})
-        # At most two rows per slice, and there are at most about MAX_SLICES slices.
-        joined = local.join(F.broadcast(carried), [F.equal_null(n, f"_at_{n}") for n in place], "left")
+        # One row per cut and one per large group, so fewer than 2 * MAX_SLICES.
+        joined = local.join(F.broadcast(carried), [F.equal_null(name, f"_at_{name}") for name in place], "left")
         results = [m.combine(F.col(f"_own_{n}"), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()]
         return joined.select(*rows.columns, *results)
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-        steps = F.lit([1 << bit for bit in range(self._slices.bit_length(), -1, -1)])
-
-        def advance(passed: Column, step: Column) -> Column:
-            is_behind = F.get(self._cuts, passed + step - 1) <= self._sort_key
-            return F.when(is_behind, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+    def _even_cuts(self, places: DataFrame) -> list[dict]:
+        """At most MAX_SLICES evenly spaced places of the sorted table, each with the hash of its group."""
+        total = places.count()
+        wanted = max(SLICES_PER_CORE * places.sparkSession.sparkContext.defaultParallelism, total // MAX_SLICE_ROWS)
+        slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
+        if slices <= 2:
+            return []
+        share = min(1.0, slices * SAMPLES_PER_SLICE / total)
+        spacing = math.ceil(total * share / slices)
+        entry = F.struct(F.struct(*places.columns).alias("place"), self._group.alias("group"))
+        cuts = F.filter(F.sort_array(F.collect_list(entry)), lambda _, i: i % spacing == spacing // 2)
+        return json.loads(places.sample(share, seed=0).agg(F.to_json(cuts, _WITH_MICROSECONDS)).first()[0])
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add how many cuts lie at or before each row: a binary search, one projection per step, which compiles."""
+        place = F.struct(*self.keys, *self.order)
+        searched = rows.withColumns({"_place": place, "_cuts": self._cuts, _SLICE: F.lit(0)})
+        for bit in reversed(range(self._search_steps)):
+            further = f"{_SLICE} + {1 << bit}"
+            step = F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {_SLICE})")
+            searched = searched.withColumn(_SLICE, step)
+        return searched.drop("_place", "_cuts")
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """What reaches each slice from the others. Only the groups at a slice's two cuts can cross them."""
-        place = [SLICE, *self.keys]
-        if self.keys:
-            own_cuts = F.slice(self._cuts, F.greatest(F.col(SLICE), F.lit(1)), 2)
-            group = F.struct(*self.keys)
-            rows = rows.where(F.exists(own_cuts, lambda cut: cut.dropFields(*self.order) == group))
+        """What reaches each slice of a large group from the group's other slices."""
+        place = [_SLICE, *self.keys]
+        rows = rows.where(self._group.isin(self._large_groups))
         tails = {measure.tail for measure in measures.values()}
         if len(tails) > 1:
             raise ValueError("measures that look back a fixed number of rows need a call of their own")
@@ -187,24 +197,13 @@ class OrderedGroups:
         summaries = rows.groupBy(*place).agg(
             *[m.summary(F.struct(*self.order)).alias(f"_summary_{name}") for name, m in measures.items()]
         )
-        # Without keys the summaries, one per slice, are meant to meet in one task. Naming that partition
-        # keeps Spark from warning about it.
-        window = Window.partitionBy(*self.keys or [F.col(SLICE) >= 0]).orderBy(SLICE)
+        window = Window.partitionBy(*self.keys or [_everything(_SLICE)]).orderBy(_SLICE)
         return summaries.select(
             *place,
             *[m.across(F.col(f"_summary_{n}"), window).alias(f"_carried_{n}") for n, m in measures.items()],
         )
 
 
-def number_rows(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """`rows`, pinned, with the numbers following `after` in no particular order; and how many there are.
-
-    Needs no shuffle: each task counts its own rows, and only one count per task is collected.
-    """
-    stored = pin(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    tasks = {row[0]: row for row in stored.groupBy("_task").agg(F.min("_id"), F.count("*")).collect()}
-    found = [tasks.get(task, (task, 0, 0)) for task in range(max(tasks, default=0) + 1)]
-    starts = list(accumulate((count for _, _, count in found), initial=after + 1))
-    shifts = [start - first_id for start, (_, first_id, _) in zip(starts, found)]
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_task")
-    return stored.select((F.col("_id") + shift).alias(name), *rows.columns), starts[-1] - starts[0]
+def _everything(column: str) -> Column:
+    """One window partition for rows that are known to be few. Spark warns about windows that name none."""
+    return F.pmod(F.hash(column), F.lit(1))

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakescope.functions.numbers import exact, percent, rounded_percent, with_thousands
-from lakescope.functions.values import value_hash, value_text
-from lakescope.operators.ordered import number_rows
+from lakescope.functions.values import comparable, value_hash
+from lakescope.operators.numbering import number_rows
+from lakescope.session import concurrently
 
 DEFAULT_ROW_CAP = 1_000_000
 DRIFT_DAYS = 7
 DRIFT_POINTS = 20
 
+Encoded = TypeVar("Encoded")
+
 
 class Columns:
     """A table under plain positional column names, so that dots, back-ticks or repeats in its own do no harm."""
@@ -31,9 +36,13 @@ class Columns:
     def slot(self, name: str) -> Column:
         return F.col(self.slots[self.names.index(name)])
 
-    def each(self, encode: Callable[[Column, T.DataType], Column]) -> list[Column]:
+    def each(self, encode: Callable[[Column, T.DataType], Encoded]) -> list[Encoded]:
         return [encode(F.col(slot), kind) for slot, kind in zip(self.slots, self.kinds)]
 
+    def only(self, indexes: Sequence[int]) -> DataFrame:
+        """The columns at these places, under their own names."""
+        return self.rows.select(*[self.slots[i] for i in indexes]).toDF(*[self.names[i] for i in indexes])
+
     def array_of(self, template: str) -> Column:
         """An SQL expression, with `{}` for the column, applied to every column."""
         return F.expr(f"array({', '.join(template.format(slot) for slot in self.slots)})")
@@ -57,10 +66,11 @@ def with_null_pct(profile: DataFrame) -> DataFrame:
     return profile.withColumn("null_pct", rounded_percent("null_count", "row_count").cast("double"))
 
 
-def for_tables(tables: Mapping[str, DataFrame], profiler: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The profiles of several tables as one result, with `table_name` in front."""
-    profiles = [profiler(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, profiles)
+def for_tables(spark: SparkSession, names: Sequence[str], profile_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The profiles of several tables, prepared side by side, as one result with `table_name` in front."""
+    profiles = concurrently(spark, *[partial(profile_of, name) for name in names])
+    labelled = [profile.select(F.lit(name).alias("table_name"), "*") for name, profile in zip(names, profiles)]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -70,23 +80,39 @@ def null_profile(table: DataFrame) -> DataFrame:
     return with_null_pct(columns.per_column(totals, "null_count").select("column_name", "row_count", "null_count"))
 
 
+def _value_counts(columns: Columns) -> DataFrame:
+    """(index, is_null, count) for each distinct value of each column.
+
+    Columns whose values have the same form are counted together, and every form reads only its own columns.
+    Numbers thus stay numbers, and however wide the table is, it takes at most five aggregates.
+    """
+    forms: dict[str, list[Column]] = defaultdict(list)
+    for index, (form, value) in enumerate(columns.each(comparable)):
+        forms[form].append(F.struct(F.lit(index).alias("index"), value.alias("value")))
+    counts = [
+        columns.rows.select(F.inline(F.array(*cells)))
+        .groupBy("index", "value")
+        .count()
+        .select("index", F.isnull("value").alias("is_null"), "count")
+        for cells in forms.values()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def exact_profile(table: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and key candidacy of every column. An empty table has no profile.
 
-    The one large shuffle is by (column, value), after each task has counted its own repeats, so neither a
-    dominant value nor a column of unique ones lands on a single task.
+    Values are shuffled by (column, value) after each task has counted its own repeats, so neither a dominant
+    value nor a column of unique ones lands on a single task. Pin a table that is costly to compute first.
     """
     columns = Columns(table)
     per_column = (
-        columns.rows.select(*[text.alias(slot) for text, slot in zip(columns.each(value_text), columns.slots)])
-        .select(F.posexplode(F.array(*columns.slots)).alias("index", "value"))
-        .groupBy("index", "value")
-        .count()
+        _value_counts(columns)
         .groupBy("index")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
     )
     return with_null_pct(per_column).select(

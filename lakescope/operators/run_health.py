@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakescope.functions.numbers import percent, quantiles
 from lakescope.functions.times import seconds_between
 from lakescope.operators.exits import FAILED, SUCCESS
-from lakescope.operators.joins import lookup
+from lakescope.operators.joins import lookup, where_computed
 from lakescope.operators.ordered import OrderedGroups, previous, running_sum, trailing
 
 RUN_ORDER = ["start_time", "log_id"]
@@ -147,20 +147,20 @@ def failures_by_signature(log: DataFrame) -> DataFrame:
 
 
 def daily_peaks(log: DataFrame) -> DataFrame:
-    """The most runs under way at any of a day's starts: one sweep over all starts and ends in time order."""
+    """The most runs under way at any of a day's starts.
+
+    One sweep over all starts and ends in time order, in which the ends of an instant come before its starts.
+    """
     events = log.where(F.col("end_time") > F.col("start_time")).select(
-        F.posexplode(F.array("end_time", "start_time")).alias("starts", "at")
-    )
-    instants = events.groupBy("at").agg(
-        F.sum("starts").alias("started"), F.sum(F.col("starts") * 2 - 1).alias("change")
+        "log_id", F.posexplode(F.array("end_time", "start_time")).alias("is_start", "at")
     )
     return (
-        OrderedGroups(events, [], ["at"])
-        .annotate(instants, running=running_sum("change"))
-        .where(F.col("started") > 0)
+        OrderedGroups(events, [], ["at", "is_start", "log_id"])
+        .annotate(events, running=running_sum(F.col("is_start") * 2 - 1))
+        .where(F.col("is_start") == 1)
         .groupBy(F.col("at").cast("date").alias("run_date"))
         .agg(
-            F.sum("started").alias("runs_started"),
+            F.count("*").alias("runs_started"),
             F.max("running").alias("peak_running"),
             F.min(F.struct(-F.col("running"), "at"))["at"].alias("peak_at"),
         )
@@ -170,14 +170,16 @@ def daily_peaks(log: DataFrame) -> DataFrame:
 def outliers(log: DataFrame, lookback: int = 20, least_runs: int = 5, factor: float = 3) -> DataFrame:
     """Successes that took over `factor` times the median of their notebook's `lookback` successes before."""
     runs = timed_successes(decided_runs(log)).select("log_id", "notebook_name", "start_time", "duration_sec")
-    compared = OrderedGroups(runs, ["notebook_name"], RUN_ORDER).annotate(
-        runs, recent=trailing("duration_sec", lookback)
+    count = F.size("recent")
+    lower, upper = (F.get("recent", F.shiftright(place, 1)).cast("double") for place in (count - 1, count))
+    is_slow = (F.col("baseline_runs") >= least_runs) & (F.col("duration_sec") > factor * F.col("median_sec"))
+    return (
+        OrderedGroups(runs, ["notebook_name"], RUN_ORDER)
+        .annotate(runs, recent=trailing("duration_sec", lookback))
+        .withColumn("recent", F.sort_array("recent"))
+        .select(*runs.columns, count.alias("baseline_runs"), ((lower + upper) / 2).alias("median_sec"))
+        .transform(where_computed, is_slow)
     )
-    count, ranked = F.size("recent"), F.sort_array("recent")
-    lower, upper = (F.get(ranked, F.shiftright(place, 1)).cast("double") for place in (count - 1, count))
-    return compared.select(
-        *runs.columns, count.alias("baseline_runs"), ((lower + upper) / 2).alias("median_sec")
-    ).where((F.col("baseline_runs") >= least_runs) & (F.col("duration_sec") > factor * F.col("median_sec")))
 
 
 def duration_spread(log: DataFrame) -> DataFrame:

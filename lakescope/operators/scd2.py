@@ -198,23 +198,17 @@ def validated_load(current: DataFrame, source: DataFrame, dimension: Dimension,
 
 
 def full_load(current: DataFrame, source: DataFrame, dimension: Dimension, load_time: datetime | str) -> Load:
-    """A load that takes the source as the whole truth, so that keys missing from it are closed too.
-
-    Null matches null. Rows carry a `load_action`: `inserted`, `replaced`, `deleted` or `untouched`.
-    """
+    """A load that takes the source as the whole truth, so keys missing from it are closed too. Null matches null."""
     values = _values_on_both_sides(current, source, dimension)
-    one_sided = pin(values.where(~F.col("in_source") | F.col("oldest").isNull()))
-    source_keys = source.select(*dimension.keys).distinct().withColumn("load_action", F.lit("replaced"))
-    ending = lookup(one_sided.where(~F.col("in_source")), source_keys, dimension.keys).select(
-        *dimension.columns, F.coalesce("load_action", F.lit("deleted")).alias("load_action")
-    )
-    ends = F.col("load_action").isNotNull()
-    kept = lookup(current, ending, dimension.columns).withColumns(
-        {
-            "valid_to": F.when(ends, moment(load_time)).otherwise(F.col("valid_to")),
-            "is_current": ~ends,
-            "load_action": F.coalesce("load_action", F.lit("untouched")),
-        }
+    one_sided = pin(values.where(~F.col("in_source") | F.col("oldest").isNull()).drop("oldest"))
+    ending = one_sided.where(~F.col("in_source")).select(*dimension.columns, moment(load_time).alias("closed_at"))
+    return Load(
+        kept=_closed(lookup(current, ending, dimension.columns), dimension, F.col("closed_at")),
+        inserted=_opened(one_sided.where("in_source"), dimension, moment(load_time)),
     )
-    inserted = _opened(one_sided.where("in_source"), dimension, moment(load_time))
-    return Load(kept, inserted.withColumn("load_action", F.lit("inserted")))
+
+
+def why_closed(closed: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
+    """Rows that a full load closed, with a `load_action`: `replaced` if their key lives on, else `deleted`."""
+    surviving = source.select(*dimension.keys).distinct().withColumn("load_action", F.lit("replaced"))
+    return lookup(closed, surviving, dimension.keys).fillna("deleted", "load_action")

@@ -8,7 +8,6 @@ from lakescope.models.error_causes import cluster_errors
 from lakescope.models.renames import match_renamed_columns
 from lakescope.models.row_counts import predict_row_counts
 from lakescope.models.runs import predict_durations, predict_failures
-from lakescope.session import spread
 from lakescope.sources.tables import read_table
 
 TRAIN_BEFORE = "2025-06-01"
@@ -16,7 +15,7 @@ TRAIN_BEFORE = "2025-06-01"
 
 def row_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent files' rows estimated from size, format and schema, so that a scan can skip the count."""
-    return predict_row_counts(spread(read_table(spark, data_dir, "scan_records")), TRAIN_BEFORE)
+    return predict_row_counts(read_table(spark, data_dir, "scan_records"), TRAIN_BEFORE)
 
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,12 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_history(spark: SparkSession, data_dir: str) -> HistoryTable:
-    return HistoryTable(spark, new_folder(spark, "sku-history")).create_if_absent(_history(spark, data_dir))
+    return HistoryTable(spark, new_folder(spark, "sku-history"), PRODUCTS, seed=_history(spark, data_dir))
 
 
 def scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the regular load: keys whose quantity changed expire, new versions are inserted."""
-    return _stored_history(spark, data_dir).load(_source(spark, data_dir), LOAD_TIME).read()
+    return _stored_history(spark, data_dir).create_if_absent().load(_source(spark, data_dir), LOAD_TIME).read()
 
 
 def scd2_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def scd2_replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with all loads after the restore point undone."""
-    return _stored_history(spark, data_dir).roll_back(RESTORE_POINT).read()
+    return _stored_history(spark, data_dir).create_if_absent().roll_back(RESTORE_POINT).read()
 
 
 def scd2_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

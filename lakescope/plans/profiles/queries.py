@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescope.functions.times import moment
 from lakescope.jobs.growing_profile import GrowingProfile
 from lakescope.operators import keys, profile
-from lakescope.session import new_folder, spread
+from lakescope.session import new_folder
 from lakescope.sources.tables import read_table
 
 SOURCE_SYSTEM_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
@@ -20,18 +22,20 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_ledger")
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def _each_table(
+    spark: SparkSession, data_dir: str, names: Sequence[str], profiler: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return profile.for_tables(spark, names, lambda name: profiler(read_table(spark, data_dir, name)))
 
 
 def table_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's nulls, exact distinct values and key candidates."""
-    return profile.exact_profile(spread(_ledger(spark, data_dir)))
+    return profile.exact_profile(_ledger(spark, data_dir))
 
 
 def table_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of all large tables: exact nulls, estimated distinct values."""
-    return profile.for_tables(_tables(spark, data_dir, *LARGE_TABLES), profile.approximate_profile)
+    return _each_table(spark, data_dir, LARGE_TABLES, profile.approximate_profile)
 
 
 def capped_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +52,12 @@ def capped_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column of a source system, whether it can be a primary key and why not."""
-    return profile.for_tables(_tables(spark, data_dir, *SOURCE_SYSTEM_TABLES), keys.key_verdicts)
+    return _each_table(spark, data_dir, SOURCE_SYSTEM_TABLES, keys.key_verdicts)
 
 
 def composite_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest sets of up to three columns that identify the rows of the ledger and of the history."""
-    return profile.for_tables(_tables(spark, data_dir, "stock_ledger", "sku_history"), keys.minimal_keys)
+    return _each_table(spark, data_dir, ["stock_ledger", "sku_history"], keys.minimal_keys)
 
 
 def watermark_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

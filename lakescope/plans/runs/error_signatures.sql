@@ -1,4 +1,7 @@
 SELECT regexp_extract(coalesce(error_message, ''), '^[^\r\n]*')
+           -- DuckDB's lower() lacks two of Unicode's rules: the final sigma, and the dot that İ keeps.
+           .regexp_replace('(\pL)Σ(\PL|$)', '\1ς\2', 'g')
+           .replace('İ', 'i' || chr(775))
            .lower()
            .regexp_replace('[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}', '<id>', 'g')
            .regexp_replace('[0-9]+', '#', 'g')

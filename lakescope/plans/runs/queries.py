@@ -76,7 +76,7 @@ def logged_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_payload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exit payloads are missing, broken, incomplete or at odds with the scheduler."""
-    return exits.checked_payloads(_exits(spark, data_dir)).distinct()
+    return exits.checked_payloads(_exits(spark, data_dir).drop("activity_error").distinct())
 
 
 def exit_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:

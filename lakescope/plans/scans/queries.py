@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakescope.jobs.scan import merge_scans, publish_metadata
 from lakescope.operators import drift, reports
 from lakescope.operators.metadata import describe_files
-from lakescope.session import new_folder, spread
+from lakescope.session import new_folder, pin
 from lakescope.sources.stored import store
 from lakescope.sources.tables import read_table
 
@@ -16,14 +16,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scan_records")
 
 
-def _spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the queries that work through every record's list of columns."""
-    return spread(_records(spark, data_dir))
-
-
 def file_metadata_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata table of all scans, stored and offered as the view `file_metadata`."""
-    described = describe_files(spread(_records(spark, data_dir).distinct()))
+    described = describe_files(_records(spark, data_dir).distinct())
     return publish_metadata(described, new_folder(spark, "file-metadata")).select(
         "scan_ts",
         "file_path",
@@ -42,14 +37,14 @@ def file_metadata_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's files grouped by column names. The groups' files and folders are stored as tables."""
     output = new_folder(spark, "schema-groups")
-    members = store(reports.group_members(_spread_records(spark, data_dir)), f"{output}/files")
+    members = store(reports.group_members(_records(spark, data_dir)), f"{output}/files")
     folders = store(reports.group_folders(members), f"{output}/folders")
-    return reports.group_summary(_records(spark, data_dir), folders)
+    return reports.with_first_columns(pin(reports.group_sizes(folders)), _records(spark, data_dir))
 
 
 def scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of each scan."""
-    return reports.totals(_spread_records(spark, data_dir))
+    return reports.totals(_records(spark, data_dir))
 
 
 def scan_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,22 +64,22 @@ def largest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that have nulls, with the percentage in each column."""
-    return reports.null_report(_spread_records(spark, data_dir))
+    return reports.null_report(_records(spark, data_dir))
 
 
 def schema_mismatch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders that hold more than one schema."""
-    return drift.mixed_folders(_spread_records(spark, data_dir))
+    return drift.mixed_folders(_records(spark, data_dir))
 
 
 def schema_group_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns whose type differs among files with the same column names."""
-    return drift.type_conflicts(_spread_records(spark, data_dir))
+    return drift.type_conflicts(_records(spark, data_dir))
 
 
 def folder_schema_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that differ from their folder's usual schema."""
-    return drift.outlier_files(_spread_records(spark, data_dir))
+    return drift.outlier_files(_records(spark, data_dir))
 
 
 def folder_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +89,7 @@ def folder_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What appeared, vanished or changed from each scan to the next."""
-    return drift.file_changes(_spread_records(spark, data_dir))
+    return drift.file_changes(_records(spark, data_dir))
 
 
 def file_metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +99,7 @@ def file_metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type 2 history of every file's schema fingerprint."""
-    return store(drift.fingerprint_versions(_spread_records(spark, data_dir)), new_folder(spark, "schema-history"))
+    return store(drift.fingerprint_versions(_records(spark, data_dir)), new_folder(spark, "schema-history"))
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +109,9 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's null shares under a merged schema, without reading a file."""
-    return reports.merged_null_shares(_spread_records(spark, data_dir))
+    return reports.merged_null_shares(_records(spark, data_dir))
 
 
 def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemas that differ in few columns joined into families, each likely one table that evolved."""
-    return drift.families(_spread_records(spark, data_dir))
+    return drift.families(_records(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,71 +13,70 @@ from lakescope.operators.scd2 import PRODUCTS
 from lakescope.session import new_folder
 from lakescope.sources.packed import packed_files
 from lakescope.sources.stored import StoredTable
-from lakescope.sources.tables import read_table
+from lakescope.sources.tables import read_table, table_path
 from lakescope.streaming import lake, runs
 from lakescope.streaming.batches import drain
 from lakescope.streaming.history import build_history
 from lakescope.streaming.profile import track_nulls
-from lakescope.streaming.replay import replay
+from lakescope.streaming.replay import BATCHES, stream_by_arrival, stream_files
 
-StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
-# The column that says when a row of each table arrived.
-ARRIVAL = {
-    "lake_files": "modified_at",
-    "scan_records": "scan_ts",
-    "stock_ledger": "loaded_at",
-    "sku_snapshots": "arrived_at",
-    "notebook_exits": "reported_at",
-}
+def _stream(spark: SparkSession, data_dir: str, name: str, arrival: str, unused: Sequence[str] = ()) -> DataFrame:
+    """The table as a stream: file by file where it lies, or cut by `arrival` if it has too few files for that."""
+    table = read_table(spark, data_dir, name).drop(*unused)
+    if (files := len(table.inputFiles())) >= BATCHES:
+        return stream_files(spark, table_path(data_dir, name), table.schema, files)
+    return stream_by_arrival(table, arrival, new_folder(spark, "landing"))
 
 
-def _run(spark: SparkSession, data_dir: str, table: str, job: StreamingJob) -> str:
-    """Replay the table through the job, and return the location of the job's results."""
-    folder = new_folder(spark, "stream")
-    drain(job(replay(read_table(spark, data_dir, table), ARRIVAL[table], f"{folder}/landing"), f"{folder}/result"))
-    return f"{folder}/result"
+def _exits(spark: SparkSession, data_dir: str, unused: Sequence[str] = ()) -> DataFrame:
+    return _stream(spark, data_dir, "notebook_exits", "reported_at", unused)
 
 
-def _result(spark: SparkSession, data_dir: str, table: str, job: StreamingJob) -> DataFrame:
-    return StoredTable(spark, _run(spark, data_dir, table, job)).read()
+def _kept_by(job: Callable[..., DataStreamWriter], stream: DataFrame, *arguments: object) -> DataFrame:
+    """The table that the job has kept once it has seen the whole stream."""
+    location = new_folder(stream.sparkSession, job.__name__)
+    drain(job(stream, location, *arguments))
+    return StoredTable(stream.sparkSession, location).read()
 
 
 def stream_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata table that results from scanning each file as it lands."""
-    metadata = _result(spark, data_dir, "lake_files", lambda rows, at: lake.scan_arrivals(packed_files(rows, "Files"), at))
-    return metadata.select(
+    files = packed_files(_stream(spark, data_dir, "lake_files", "modified_at"), "Files")
+    return _kept_by(lake.scan_arrivals, files).select(
         "file_path", "file_size_bytes", "scan_status", "row_count", "column_count", "schema_fingerprint"
     )
 
 
 def stream_schema_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each schema first showed up in each folder, and whether that was drift."""
-    return lake.with_drift(_result(spark, data_dir, "scan_records", lake.watch_schemas))
+    unused = ["file_size_bytes", "modified_at", "row_count", "scan_error"]
+    return lake.with_drift(_kept_by(lake.watch_schemas, _stream(spark, data_dir, "scan_records", "scan_ts", unused)))
 
 
 def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's nulls per day and column, late rows included."""
-    return _result(spark, data_dir, "stock_ledger", lambda rows, at: track_nulls(rows, at, "event_ts", "loaded_at"))
+    return _kept_by(track_nulls, _stream(spark, data_dir, "stock_ledger", "loaded_at"), "event_ts", "loaded_at")
 
 
 def stream_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product history built from snapshot rows as they arrive, corrected for the late ones."""
-    history = _result(spark, data_dir, "sku_snapshots", lambda rows, at: build_history(rows, at, PRODUCTS))
-    return history.select(PRODUCTS.history_columns)
+    """The product history built from snapshot rows in the order they arrived, corrected for the late ones."""
+    rows = stream_by_arrival(read_table(spark, data_dir, "sku_snapshots"), "arrived_at", new_folder(spark, "landing"))
+    return _kept_by(build_history, rows, PRODUCTS).select(PRODUCTS.history_columns)
 
 
 def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log that results from logging each exit as it is reported."""
-    log = RunLog(spark, _run(spark, data_dir, "notebook_exits", runs.log_exits))
-    return log.entries.read().select("exit_id", "log_id", *LOG_FIELDS)
+    location = new_folder(spark, "run-log")
+    drain(runs.log_exits(_exits(spark, data_dir), location))
+    return RunLog(spark, location).entries.read().select("exit_id", "log_id", *LOG_FIELDS)
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notebook's failure rate over 24-hour windows that slide by six hours."""
-    return _result(spark, data_dir, "notebook_exits", runs.track_failure_rates)
+    return _kept_by(runs.track_failure_rates, _exits(spark, data_dir, unused=["exit_payload", "activity_error"]))
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures that come close together bundled into incidents, so that an outage is one alert."""
-    return _result(spark, data_dir, "notebook_exits", runs.track_bursts)
+    return _kept_by(runs.track_bursts, _exits(spark, data_dir, unused=["exit_payload"]))

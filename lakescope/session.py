@@ -1,25 +1,36 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lakescope.sources.hadoop import HadoopFiles
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+CONCURRENT_JOBS = 8
 
-SETTINGS = {
+RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression costs more than planning a wide profile does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that remember every id they have seen must not keep their state on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _pinned_folders: ContextVar[list[str] | None] = ContextVar("pinned_folders", default=None)
@@ -27,7 +38,7 @@ _pinned_folders: ContextVar[list[str] | None] = ContextVar("pinned_folders", def
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session of the caller's own."""
-    builder = SparkSession.builder.appName("lakescope").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("lakescope").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -70,13 +81,21 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _pinned_folders.reset(token)
-        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        for folder in made:
+            files = HadoopFiles(spark, folder)
+            files.system.delete(files.path(folder), True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal an input that is too small to occupy every core out over all of them; leave larger ones alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    return rows.repartition(cores, by) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps whose Spark jobs run side by side. All end before a failure is raised."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in started]

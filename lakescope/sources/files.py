@@ -51,7 +51,7 @@ def file_splits(files: DataFrame, *, whole: bool = False) -> DataFrame:
     """
     files = files.withColumn("format", file_format())
     if "location" not in files.columns:
-        return spread(files).withColumns({"split_count": F.lit(1), "split_no": F.lit(0)})
+        return spread(files, "file_path").withColumns({"split_count": F.lit(1), "split_no": F.lit(0)})
     spark = files.sparkSession
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     count, size = files.agg(F.count("*"), F.sum("file_size_bytes")).first()

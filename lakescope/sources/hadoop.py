@@ -11,35 +11,37 @@ from pyspark.sql import SparkSession
 
 
 class HadoopFiles:
-    """The Hadoop file system that holds `location`, with the session's credentials."""
+    """The Hadoop file `system` that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._gateway = spark.sparkContext._gateway
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(location).getFileSystem(self._settings)
+        self.path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.system = self.path(location).getFileSystem(self._settings)
+
+    def exists(self, file: str) -> bool:
+        return self.system.exists(self.path(file))
 
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if it does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
+        if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(path))
+        names = (status.getPath().getName() for status in self.system.listStatus(self.path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
+        self.system.mkdirs(self.path(folder))
 
     def open(self, file: str) -> closing[JavaObject]:
-        return closing(self._system.open(self._path(file)))
+        return closing(self.system.open(self.path(file)))
 
     def read_text(self, file: str) -> str:
         with self.open(file) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def set_modified(self, file: str, epoch_millis: int) -> None:
-        self._system.setTimes(self._path(file), epoch_millis, -1)
+        self.system.setTimes(self.path(file), epoch_millis, -1)
 
     @contextmanager
     def publish(self, file: str, *, replace: bool) -> Iterator[JavaObject]:
@@ -47,12 +49,12 @@ class HadoopFiles:
 
         Without `replace`, publishing fails if the file exists by then.
         """
-        target = self._path(file)
-        draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        with closing(self._system.create(draft)) as stream:
+        target = self.path(file)
+        draft = self.path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(self.system.create(draft)) as stream:
             yield stream
         rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
         context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
-        context.getFileContext(self._system.getUri(), self._settings).rename(draft, target, options)
+        context.getFileContext(self.system.getUri(), self._settings).rename(draft, target, options)

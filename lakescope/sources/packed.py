@@ -30,4 +30,4 @@ def unpack(files: DataFrame, root: str) -> int:
             out.write(file["file_bytes"])
         yield {}
 
-    return map_files(spread(files), write, "file_path string").count()
+    return map_files(spread(files, "file_path"), write, "file_path string").count()

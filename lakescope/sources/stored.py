@@ -13,14 +13,18 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakescope.sources.hadoop import HadoopFiles
 
+# Facts that are committed together with rows: JSON values, or aggregates to be taken from the rows as they pass.
 Notes = dict[str, Any]
+
 _PART = "stored_part"
+# The name of the folder into which Spark writes the rows whose part is null.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
@@ -34,8 +38,8 @@ class StoredTable:
         self.spark, self.location = spark, location.rstrip("/")
         self._files = HadoopFiles(spark, location)
         self._state = {"version": 0, "format": file_format, "schema": None, "parts": {}, "notes": {}}
-        if commits := self._files.names(f"{self.location}/commits"):
-            self._state = json.loads(self._files.read_text(f"{self.location}/commits/{commits[-1]}"))
+        if latest := self._latest_version():
+            self._state = json.loads(self._files.read_text(self._commit_file(latest)))
 
     @property
     def version(self) -> int:
@@ -53,18 +57,19 @@ class StoredTable:
     def notes(self) -> Notes:
         return self._state["notes"]
 
+    def folders(self, parts: Iterable[str] | None = None) -> list[str]:
+        """Where the rows of this version lie. Any other folder under `data` belongs to an earlier one."""
+        stored = self._state["parts"]
+        return [f"{self.location}/{stored[part]}" for part in (stored if parts is None else parts) if part in stored]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or those of the named parts that it has."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.location}")
-        stored = self._state["parts"]
-        wanted = stored if parts is None else [part for part in parts if part in stored]
-        schema = T.StructType.fromJson(self._state["schema"])
-        folders = [f"{self.location}/{stored[part]}" for part in wanted]
-        return self.spark.read.load(folders, self._state["format"], schema)
+        return self._load(self.folders(parts), T.StructType.fromJson(self._state["schema"]))
 
-    def create_if_absent(self, rows: DataFrame, part: Column | str = "all") -> StoredTable:
-        return self if self.exists else self.replace(rows, part)
+    def create_if_absent(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
+        return self if self.exists else self.replace(rows, notes=notes)
 
     def replace(self, rows: DataFrame, part: Column | str = "all", notes: Notes | None = None) -> StoredTable:
         """Make `rows` the whole table."""
@@ -73,6 +78,13 @@ class StoredTable:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
         return self.write(rows, f"added-{self.version + 1}", notes=notes)
 
+    def compact(self) -> StoredTable:
+        """Rewrite what has been appended since the last compaction as one part of well-sized files."""
+        added = [part for part in self.parts if part.startswith("added-")]
+        if len(added) < 2:
+            return self
+        return self.write(self.read(added).hint("rebalance"), f"compacted-{self.version + 1}", dropping=added)
+
     def write(
         self, rows: DataFrame, part: Column | str, dropping: Iterable[str] = (), notes: Notes | None = None
     ) -> StoredTable:
@@ -80,31 +92,22 @@ class StoredTable:
 
         Parts of the same names are replaced. Those in `dropping` go even if no row belongs to them.
         """
-        dropped = set(dropping)
-        parts = {name: folder for name, folder in self._state["parts"].items() if name not in dropped}
-        schema = rows.schema.toNullable()
-        if parts and schema.simpleString() != T.StructType.fromJson(self._state["schema"]).simpleString():
+        dropped, schema = set(dropping), rows.schema.toNullable()
+        kept = {name: folder for name, folder in self._state["parts"].items() if name not in dropped}
+        if kept and schema.simpleString() != T.StructType.fromJson(self._state["schema"]).simpleString():
             raise ValueError(f"{schema.simpleString()} is not the schema of the table at {self.location}")
 
-        folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.location}/{folder}"
-        options = {"format": self._state["format"], "ignoreNullFields": "false"}
-        if isinstance(part, str):
-            rows.write.save(target, **options)
-            parts[part] = folder
-        else:
-            rows.withColumn(_PART, _part_name(part)).write.save(target, partitionBy=_PART, **options)
-            for name in self._files.names(target):
-                parts[unquote(name.removeprefix(f"{_PART}="))] = f"{folder}/{name}"
-
+        notes, observed = {**self.notes, **(notes or {})}, Observation()
+        aggregates = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
+        written = self._save(rows.observe(observed, *aggregates) if aggregates else rows, part)
         state = {
             **self._state,
             "version": self.version + 1,
             "schema": schema.jsonValue(),
-            "parts": parts,
-            "notes": {**self.notes, **(notes or {})},
+            "parts": {**kept, **written},
+            "notes": {**notes, **observed.get} if aggregates else notes,
         }
-        with self._files.publish(f"{self.location}/commits/{state['version']:012d}.json", replace=False) as out:
+        with self._files.publish(self._commit_file(state["version"]), replace=False) as out:
             out.write(json.dumps(state).encode())
         self._state = state
         return self
@@ -118,11 +121,17 @@ class StoredTable:
     ) -> StoredTable:
         """Replace only the parts that `changes` fall into, by `combine(their rows, changes)`.
 
-        `part` must take few values, such as a month or a hash bucket. `changes` is read twice.
+        `part` must take few values, such as a month or a hash bucket. `changes` has the table's columns and
+        is read twice.
         """
-        touched = [name for (name,) in changes.select(_part_name(part)).distinct().collect()]
-        stored = self.read(touched) if self.exists else changes.limit(0)
-        return self.write(combine(stored, changes), part, dropping=touched, notes=notes)
+        touched = []
+        if self.parts:
+            names = changes.select(F.coalesce(part.cast("string"), F.lit(_NULL_PART))).distinct()
+            touched = [name for (name,) in names.collect()]
+        merged = combine(self._load(self.folders(touched), changes.schema), changes)
+        # Without this, every task would leave a small file in every part.
+        gathered = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+        return self.write(gathered, part, dropping=touched, notes=notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], part: Column) -> StoredTable:
         """Put `changes` in the place of the rows with the same keys. `part` must depend on the keys alone."""
@@ -133,6 +142,33 @@ class StoredTable:
 
         return self.merge(changes, part, replaced)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.location}/commits/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one where a listing would grow with them."""
+        version, step = 0, 1
+        while step:
+            if self._files.exists(self._commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+    def _load(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.load(folders, self._state["format"], schema)
+
+    def _save(self, rows: DataFrame, part: Column | str) -> dict[str, str]:
+        """Write the rows where no reader looks yet, and return the folder of each part."""
+        folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.location}/{folder}"
+        options = {"format": self._state["format"], "ignoreNullFields": "false"}
+        if isinstance(part, str):
+            rows.write.save(target, **options)
+            return {part: folder}
+        rows.withColumn(_PART, part).write.save(target, partitionBy=_PART, **options)
+        return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in self._files.names(target)}
+
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A part for tables without a natural one. The number of buckets is fixed for the table's life."""
@@ -142,7 +178,3 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
 def store(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
     """Make `rows` the table at `location` and return them as read back."""
     return StoredTable(rows.sparkSession, location, file_format).replace(rows).read()
-
-
-def _part_name(part: Column) -> Column:
-    return F.coalesce(part.cast("string"), F.lit("none"))

@@ -2,58 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakescope.functions.times import OPEN_END, moment
 from lakescope.operators.joins import lookup
-from lakescope.operators.ordered import number_rows
+from lakescope.operators.numbering import highest_number, unused_number
 from lakescope.operators.scd2 import Dimension
+from lakescope.session import pin
 from lakescope.sources.stored import StoredTable, hash_bucket
-from lakescope.streaming.batches import Batch, for_each_batch
+from lakescope.streaming.batches import BUCKETS, Batch, for_each_batch
 
-BUCKETS = 4
 
-
-def build_history(snapshots: DataFrame, location: str, dimension: Dimension, buckets: int = BUCKETS) -> DataStreamWriter:
+def build_history(
+    snapshots: DataFrame, location: str, dimension: Dimension, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Merge rows with a `snapshot_ts` into the stored history. Of a key's values in a snapshot the greatest counts.
 
     Each stored version lists the snapshots it was `seen_in`, so that a late row can split or join versions. Every
-    sighting has an id of its own, and a version's surrogate key is that of the sighting which starts it.
+    sighting has an id of its own, and a version's surrogate key is that of the sighting which starts it. Only
+    the keys of a batch are worked out anew.
     """
     keys = list(dimension.keys)
 
     def revise(stored: DataFrame, new: DataFrame) -> DataFrame:
-        touched = new.select(keys).distinct()
-        earlier = lookup(stored, touched, keys, "left_semi").select(*dimension.columns, F.inline("seen_in"))
-        sightings = earlier.unionByName(new.select(earlier.columns))
-        return lookup(stored, touched, keys, "left_anti").unionByName(_versions(sightings, dimension))
+        earlier = lookup(stored, new.select(keys), keys, "left_semi").select(new.columns)
+        untouched = lookup(stored, new.select(keys), keys, "left_anti")
+        return untouched.unionByName(_versions(earlier.union(new), dimension))
 
     def merge(batch: Batch) -> None:
         table = StoredTable(snapshots.sparkSession, location)
         if batch.is_new_to(table):
-            highest = table.notes.get("highest_key", 0)
-            distinct = batch.rows.select(*dimension.columns, "snapshot_ts").distinct()
-            new, count = number_rows(distinct, "sighting_id", after=highest)
-            notes = {**batch.receipt, "highest_key": highest + count}
+            new, highest = _sightings(batch.rows, dimension, table.notes.get("highest_key", 0))
+            notes = {**batch.receipt, "highest_key": highest}
             if table.exists:
                 table.merge(new, hash_bucket(keys, buckets), revise, notes)
             else:
                 table.replace(_versions(new, dimension), hash_bucket(keys, buckets), notes)
 
-    return for_each_batch(snapshots, location, merge, cache=False)
+    return for_each_batch(snapshots, location, merge, has_state=False)
+
+
+def _greatest_value(dimension: Dimension) -> Column:
+    """An aggregate. A single column is compared outside its struct, which spares Spark a sort."""
+    first, *others = dimension.tracked
+    greatest = F.max(F.struct(first, *others)) if others else F.struct(F.max(first).alias(first))
+    return greatest.alias("value")
+
+
+def _sightings(rows: DataFrame, dimension: Dimension, highest: int) -> tuple[DataFrame, int]:
+    """One pinned row per key and snapshot, with an id above `highest`; and the highest id after that."""
+    numbering = Observation()
+    sightings = pin(
+        rows.groupBy(*dimension.keys, "snapshot_ts")
+        .agg(_greatest_value(dimension))
+        .withColumn("sighting_id", unused_number(highest))
+        .observe(numbering, highest_number("sighting_id", highest).alias("highest"))
+        .select(*dimension.keys, "value.*", F.array(F.struct("snapshot_ts", "sighting_id")).alias("seen_in"))
+    )
+    return sightings, numbering.get["highest"]
 
 
-def _versions(sightings: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that sightings amount to. A key's window holds one row per snapshot."""
-    in_order = Window.partitionBy(*dimension.keys).orderBy("snapshot_ts")
+def _versions(seen: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions that values `seen_in` snapshots amount to. One shuffle; a key has two rows per snapshot at most."""
+    key = Window.partitionBy(*dimension.keys)
+    in_order = key.orderBy("snapshot_ts")
     is_change = ~F.equal_null("value", F.lag("value").over(in_order))
     seen_in = F.sort_array(F.collect_list(F.struct("snapshot_ts", "sighting_id")))
-    next_start = F.lead("valid_from").over(Window.partitionBy(*dimension.keys).orderBy("valid_from"))
+    next_start = F.lead("valid_from").over(key.orderBy("valid_from"))
     return (
-        sightings.groupBy(*dimension.keys, "snapshot_ts")
-        .agg(F.max(F.struct(*dimension.tracked)).alias("value"), F.min("sighting_id").alias("sighting_id"))
+        seen.repartition(*dimension.keys)
+        .select(*dimension.columns, F.inline("seen_in"))
+        .groupBy(*dimension.keys, "snapshot_ts")
+        .agg(_greatest_value(dimension), F.min("sighting_id").alias("sighting_id"))
         .withColumn("start", F.when(is_change, F.col("snapshot_ts")))
         .withColumn("valid_from", F.max("start").over(in_order))
         .groupBy(*dimension.keys, "valid_from", "value")

@@ -25,4 +25,4 @@ def track_nulls(rows: DataFrame, location: str, event_time: str, loaded_at: str)
         table = StoredTable(rows.sparkSession, location)
         table.upsert(batch.rows, ["event_date", "column_name"], F.year("event_date"))
 
-    return for_each_batch(profile, location, update, "update")
+    return for_each_batch(profile, location, update, "update", has_state=True)

@@ -10,30 +10,38 @@ from lakescope.functions.numbers import percent
 from lakescope.functions.times import moment, time_slot, utc_now
 from lakescope.jobs.run_log import RunLog, as_entries
 from lakescope.operators.exits import alerts, log_rows, rejected_exits
-from lakescope.operators.ordered import number_rows
+from lakescope.operators.numbering import number_rows
 from lakescope.operators.run_health import failed, succeeded
+from lakescope.session import concurrently
 from lakescope.sources.stored import StoredTable, hash_bucket
-from lakescope.streaming.batches import Batch, for_each_batch
+from lakescope.streaming.batches import BUCKETS, Batch, for_each_batch
 
-BUCKETS = 4
 BURST_GAP_MINUTES = 30
 
 
 def log_exits(exits: DataFrame, location: str) -> DataStreamWriter:
     """Keep a `RunLog` at `location`: an entry or a rejection for every exit, and an alert for every failure."""
 
-    def append(batch: Batch) -> None:
-        log = RunLog(exits.sparkSession, location)
+    def add_entries(batch: Batch, log: RunLog) -> None:
         if batch.is_new_to(log.entries):
-            highest = log.highest_id()
-            rows, count = number_rows(log_rows(batch.rows), "log_id", after=highest)
+            rows, count = number_rows(log_rows(batch.rows), "log_id", after=log.highest_id())
             entries = as_entries(rows.withColumn("logged_at", moment(utc_now())))
-            log.entries.append(entries, {**batch.receipt, "highest_id": highest + count})
-        for table, rows_for in ((log.rejected, rejected_exits), (log.outbox, alerts)):
-            if batch.is_new_to(table):
-                table.append(rows_for(batch.rows), batch.receipt)
+            log.entries.append(entries, {**batch.receipt, "highest_id": log.highest_id() + count})
+
+    def add_once(batch: Batch, table: StoredTable, rows: DataFrame) -> None:
+        if batch.is_new_to(table):
+            table.append(rows, batch.receipt)
+
+    def append(batch: Batch) -> None:
+        log = RunLog(exits.sparkSession, location)
+        concurrently(
+            exits.sparkSession,
+            lambda: add_entries(batch, log),
+            lambda: add_once(batch, log.rejected, rejected_exits(batch.rows)),
+            lambda: add_once(batch, log.outbox, alerts(batch.rows)),
+        )
 
-    return for_each_batch(exits.dropDuplicates(["exit_id"]), location, append)
+    return for_each_batch(exits.dropDuplicates(["exit_id"]), location, append, has_state=True)
 
 
 def track_failure_rates(
@@ -60,7 +68,7 @@ def track_failure_rates(
         month = F.trunc(F.col("window_start").cast("date"), "month")
         StoredTable(exits.sparkSession, location).upsert(batch.rows, ["notebook_name", "window_start"], month)
 
-    return for_each_batch(rates, location, update, "update")
+    return for_each_batch(rates, location, update, "update", has_state=True)
 
 
 def track_bursts(
@@ -90,7 +98,7 @@ def track_bursts(
                 batch.receipt,
             )
 
-    return for_each_batch(failures, location, merge)
+    return for_each_batch(failures, location, merge, has_state=True)
 
 
 def joined_bursts(bursts: DataFrame, gap_minutes: int) -> DataFrame:

@@ -134,7 +134,7 @@ def test_a_stopped_job_changes_nothing_and_a_repeated_one_nothing_more(spark, aw
     seed, *inputs = (read_table(spark, awkward_dir, table) for table in ("sku_history", "sku_source", "sku_snapshots"))
 
     def table():
-        return HistoryTable(spark, str(tmp_path)).create_if_absent(seed)
+        return HistoryTable(spark, str(tmp_path), seed=seed).create_if_absent()
 
     table()
     with stopped_at_commit(2 if name in ("load_validated", "rekey") else 1):
