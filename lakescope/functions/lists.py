@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once per row, even where `use` mentions it inside a lambda."""
-    return F.get(F.transform(F.array(value), use), 0)
+from lakescope.functions.evaluation import once
 
 
 def unless_empty(items: Column) -> Column:

@@ -22,16 +22,24 @@ def _column(number: Column | str) -> Column:
 
 
 def exact(number: Column | str) -> Column:
-    """A whole number as a decimal, whose products cannot overflow and whose quotients keep 16+ digits."""
+    """A whole number as a decimal, whose products cannot overflow."""
     return _column(number).cast("decimal(19,0)")
 
 
 def _rounded_quotient(dividend: Column | str, divisor: Column | str, decimals: int, times: int = 1) -> Column:
     """`times * dividend / divisor` as a decimal. Slow decimal division is left to the few huge dividends."""
-    scaled = _column(dividend) * float(times * 10**decimals)
-    by_doubles = F.rint(F.try_divide(scaled, divisor)).cast("bigint") * F.lit(Decimal(1).scaleb(-decimals))
-    by_decimals = F.bround(F.try_divide(exact(dividend) * times, exact(divisor)), decimals)
-    return F.when(F.abs(scaled) < _EXACT_AS_DOUBLE, by_doubles).otherwise(by_decimals)
+    factor = times * 10**decimals
+    scaled = _column(dividend) * float(factor)
+    by_doubles = F.rint(F.try_divide(scaled, divisor)).cast("bigint")
+    by_decimals = _nearest_whole(exact(dividend) * factor, exact(divisor))
+    return F.when(F.abs(scaled) < _EXACT_AS_DOUBLE, by_doubles).otherwise(by_decimals) * Decimal(1).scaleb(-decimals)
+
+
+def _nearest_whole(dividend: Column, divisor: Column) -> Column:
+    """The quotient for a positive divisor: the even number at or below it, plus one for each half it has passed."""
+    rest = F.pmod(dividend, F.nullifzero(divisor) * 2)
+    even = F.round(F.try_divide(dividend - rest, divisor))
+    return even + F.when(rest * 2 >= divisor * 3, 2).when(rest * 2 > divisor, 1).otherwise(0)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -6,10 +6,12 @@ them null or repeated), so several expressions here test for that first and then
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakescope.functions.lists import once
+from lakescope.functions.evaluation import once
 from lakescope.functions.numbers import rounded_percent
 
 COLUMN_STATS = "array<struct<column_name:string,column_type:string,null_count:bigint>>"
@@ -20,6 +22,8 @@ NAMES, TYPES, NULL_COUNTS = "column_stats.column_name", "column_stats.column_typ
 
 # One null in this many rows is exactly 0.005 percent, the largest share that is still shown as 0.00.
 _ROWS_PER_INVISIBLE_NULL = 20_000
+# Java matches listed characters faster than ranges.
+_PLAIN_TEXT = rf"\A[{ascii_lowercase}{digits}_ .]*\z"
 
 
 def packed(texts: Column | str) -> Column:
@@ -37,7 +41,7 @@ def entries(**lists: Column | str) -> Column:
 
 
 def _are_lower_case(names: Column | str) -> Column:
-    return F.regexp_like(F.array_join(names, "", null_replacement="?"), F.lit(r"\A[a-z_0-9]*+\z"))
+    return F.regexp_like(F.array_join(names, "", null_replacement="?"), F.lit(_PLAIN_TEXT))
 
 
 def _are_distinct(names: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Discover a Parquet feed and write the template of its table registry."""
+"""Discover a Parquet feed and keep its table registry."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakescope.operators.discovery import Discovery
-from lakescope.operators.registry import template_entries
-from lakescope.session import temporary_pins
+from lakescope.operators.registry import refreshed_entries, template_entries
+from lakescope.session import concurrently, temporary_pins
 from lakescope.sources.exports import write_json_array
 from lakescope.sources.feeds import listed_feed
 from lakescope.sources.stored import store
@@ -54,8 +54,18 @@ def discover_feed(
     with temporary_pins(feed.sparkSession):
         discovery = Discovery(feed)
         tables, columns = discovery.profile(exact=exact) if profile else (discovery.tables, None)
-        tables = store(tables, f"{output}/tables")
-        columns = store(columns, f"{output}/profile") if profile else None
-    registry = template_entries(tables, base, source_system)
-    write_json_array(registry, f"{output}/{REGISTRY_FILE}", ["table_name"])
-    return FeedDiscovery(tables, columns, registry)
+
+        def publish_tables() -> DataFrame:
+            stored = store(tables, f"{output}/tables")
+            write_json_array(template_entries(stored, base, source_system), f"{output}/{REGISTRY_FILE}", ["table_name"])
+            return stored
+
+        stored_tables, stored_columns = concurrently(
+            feed.sparkSession, publish_tables, lambda: store(columns, f"{output}/profile") if profile else None
+        )
+    return FeedDiscovery(stored_tables, stored_columns, template_entries(stored_tables, base, source_system))
+
+
+def refresh_registry(feed: DataFrame, settings: DataFrame, location: str) -> DataFrame:
+    """Store the feed's tables, merged with what people filled in, as the JSON table at `location`, and return it."""
+    return store(refreshed_entries(feed, settings), location, "json")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from typing import TypeVar
 
@@ -105,25 +106,39 @@ class RunLog:
             self.entries.append(as_entries(entries), {"highest_id": highest_number("log_id", highest)})
 
     def _log_own_exit(self, run_id: str, name: str, started: datetime, status: str, error: str | None) -> None:
-        ended, log_id = utc_now(), self.highest_id() + 1
-        payload = dict(zip(PAYLOAD_MEMBERS, (name, status, started.isoformat(), ended.isoformat(), error)))
+        ended = utc_now()
+        payload = json.dumps(dict(zip(PAYLOAD_MEMBERS, (name, status, started.isoformat(), ended.isoformat(), error))))
         report = self._spark.range(1, numPartitions=1).withColumns(
             {
-                # No scheduler has numbered this exit. Negative ids stay clear of those it does number.
-                "exit_id": F.lit(-log_id).cast("bigint"),
-                "log_id": F.lit(log_id).cast("bigint"),
+                # No scheduler has numbered this exit. A random negative id stays clear of those it does number.
+                "exit_id": F.lit(-1 - secrets.randbits(62)).cast("bigint"),
                 "pipeline_run_id": F.lit(run_id),
                 "notebook_name": F.lit(name),
                 "status": F.lit(status),
-                "exit_payload": F.lit(json.dumps(payload)),
+                "exit_payload": F.lit(payload),
                 "activity_error": F.lit(error).cast("string"),
                 "reported_at": moment(ended),
                 "logged_at": moment(ended),
             }
         )
-        self.entries.append(as_entries(log_rows(report), F.lit(json.dumps(payload))), {"highest_id": log_id})
+
+        def add_entry() -> None:
+            log_id = self.highest_id() + 1
+            row = log_rows(report).withColumn("log_id", F.lit(log_id).cast("bigint"))
+            self.entries.append(as_entries(row, F.lit(payload)), {"highest_id": log_id})
+
+        _in_turn(self.entries, add_entry)
         if status == FAILED:
-            self.outbox.append(alerts(report))
+            _in_turn(self.outbox, lambda: self.outbox.append(alerts(report)))
+
+
+def _in_turn(table: StoredTable, change: Callable[[], object]) -> None:
+    """Make a change to a table that other jobs write to as well, again whenever one of them got in first."""
+    while True:
+        table.refresh()
+        with suppress(FileExistsError):
+            change()
+            return
 
 
 def as_entries(rows: DataFrame, own_payload: Column | None = None) -> DataFrame:
@@ -133,6 +148,11 @@ def as_entries(rows: DataFrame, own_payload: Column | None = None) -> DataFrame:
 
 
 def _not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """One row for each `exit_id` that the table does not have. Rows with the same id are copies."""
-    rows = rows.distinct()
-    return rows.join(table.read(), "exit_id", "left_anti") if table.exists else rows
+    """One row for each `exit_id` that the table does not have. Rows with the same id are copies.
+
+    Ids mostly grow with time, so the lower bound lets Parquet skip nearly all of a long table.
+    """
+    if not table.exists:
+        return rows.distinct()
+    recent = table.read().where(F.col("exit_id") >= rows.agg(F.min("exit_id")).scalar())
+    return rows.distinct().join(recent, "exit_id", "left_anti")

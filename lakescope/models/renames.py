@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescope.functions.evaluation import where_computed
 from lakescope.functions.schemas import NULL_COUNTS, distinct_columns, unpacked
 from lakescope.operators.drift import changed_files
-from lakescope.operators.joins import top_rows, where_computed
+from lakescope.operators.joins import top_rows
 from lakescope.session import pin
 
 # Two files are of one table if they share this part of the wider one's column names.
@@ -152,7 +153,7 @@ def _log_odds(changes: DataFrame) -> Column:
 
     rates = kept.agg(
         *[F.array(rate(sign, 0, 0.9), rate(sign, 1, 0.2)).alias(sign) for sign in _SIGNS],
-        F.coalesce(1 / (2 * F.avg("index") + 1), F.lit(0.2)).alias("any_place"),
+        F.coalesce(1 / (2 * F.avg("new.index") + 1), F.lit(0.2)).alias("any_place"),
     ).first()
     total = F.lit(math.log(PRIOR_ODDS))
     for sign in _SIGNS:

@@ -26,8 +26,14 @@ def with_valid_version(
     are flattened into a timeline and merged with their facts in time order. Neither way multiplies facts.
     """
     keys = list(dimension.keys)
-    version = F.struct(*VERSION_ORDER, "valid_to", *dimension.tracked)
-    versions = history.where(all_filled(keys)).select(*keys, version.alias("version"))
+    # Of versions with the same span only the newest can win.
+    newest = [F.max_by(name, "surrogate_key").alias(name) for name in ("surrogate_key", *dimension.tracked)]
+    versions = (
+        history.where(all_filled(keys))
+        .groupBy(*keys, "valid_from", "valid_to")
+        .agg(*newest)
+        .select(*keys, F.struct(*VERSION_ORDER, "valid_to", *dimension.tracked).alias("version"))
+    )
     listed = pin(
         top_rows(versions, keys, ["version"], short_history + 1)
         .groupBy(keys)
@@ -40,8 +46,8 @@ def with_valid_version(
 
     long_keys = listed.where("is_long").select(*keys, "is_long")
     if not long_keys.isEmpty():
-        timeline = _timeline(lookup(versions, long_keys, keys, "left_semi"), keys)
-        merged = _merge(lookup(facts, long_keys, keys, "inner"), timeline, keys, time)
+        timeline = _timeline(pin(lookup(versions, long_keys, keys, "left_semi")), keys)
+        merged = _merge(pin(lookup(facts, long_keys, keys, "inner")), timeline, keys, time)
         matched = matched.where(~F.equal_null("is_long", F.lit(True))).unionByName(merged)
 
     status = (

@@ -33,6 +33,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while not passes or not edges.isEmpty():
         stars = (
             edges.distinct()
+            # A task that is run again must form the same chunks, or links could fall between its two attempts.
+            .sortWithinPartitions("b", "a")
             .select("a", "b", F.xxhash64("a").alias("a_hash"), F.xxhash64("b").alias("b_hash"))
             .mapInArrow(contract, f"node {kind}, centre {kind}")
         )

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescope.functions import schemas
-from lakescope.functions.lists import once
+from lakescope.functions.evaluation import fenced, once, where_computed
 from lakescope.functions.schemas import NAMES, TYPES, packed, unpacked
 from lakescope.functions.times import OPEN_END, moment
-from lakescope.operators.joins import lookup, where_computed
+from lakescope.operators.joins import lookup, sorted_aggregate
 from lakescope.operators.metadata import (
     RECORD_KEY,
+    files_and_first,
     fingerprint,
     folder,
     latest_records,
@@ -40,8 +41,9 @@ def mixed_folders(records: DataFrame) -> DataFrame:
         opened(records)
         .select("scan_ts", folder(), NAMES)
         .distinct()
+        .withColumn("schema", fenced(fingerprint("column_name")))
         .groupBy("scan_ts", "folder")
-        .agg(F.count_distinct(fingerprint("column_name")).alias("schema_count"))
+        .agg(F.count_distinct("schema").alias("schema_count"))
         .where(F.col("schema_count") > 1)
     )
 
@@ -53,8 +55,7 @@ def type_conflicts(records: DataFrame) -> DataFrame:
     column = ["schema_fingerprint", "scan_ts", "column_name"]
     return (
         per_file(opened(records), packed_names(), packed_types())
-        .groupBy(F.xxhash64("names", "types"), "scan_ts", "names", "types")
-        .agg(F.count("*").alias("file_count"), F.min("file_path").alias("first_file"))
+        .transform(sorted_aggregate, ["scan_ts", "names", "types"], *files_and_first())
         .withColumn("names", unpacked("names"))
         .select("*", fingerprint("names"))
         .select("*", F.inline(typed))
@@ -70,19 +71,17 @@ def type_conflicts(records: DataFrame) -> DataFrame:
 def outlier_files(records: DataFrame) -> DataFrame:
     """The files whose set of column names is not their folder's commonest, with what they lack and add."""
     files = per_file(opened(records), packed_names()).select("*", folder())
-    spellings = files.groupBy(F.xxhash64("folder", "names"), "scan_ts", "folder", "names").agg(
-        F.count("*").alias("files"), F.min("file_path").alias("first_file")
-    )
+    spellings = sorted_aggregate(files, ["scan_ts", "folder", "names"], *files_and_first())
     commonest = F.min(F.struct(-F.col("usual_files"), "first_file", "usual_files", "usual"))
     usual = (
-        spellings.groupBy("scan_ts", "folder", packed(_name_set()))
-        .agg(
-            F.sum("files").alias("usual_files"),
+        sorted_aggregate(
+            spellings.withColumn("name_set", packed(_name_set())),
+            ["scan_ts", "folder", "name_set"],
+            F.sum("file_count").alias("usual_files"),
             F.min("first_file").alias("first_file"),
-            F.max(F.struct("files", "names"))["names"].alias("usual"),
+            F.max(F.struct("file_count", "names"))["names"].alias("usual"),
         )
-        .groupBy("scan_ts", "folder")
-        .agg(commonest.alias("commonest"), F.count("*").alias("schemas"))
+        .transform(sorted_aggregate, ["scan_ts", "folder"], commonest.alias("commonest"), F.count("*").alias("schemas"))
         .where(F.col("schemas") > 1)
         .select("scan_ts", "folder", "commonest.usual", "commonest.usual_files")
         .withColumn("usual_set", _name_set("usual"))
@@ -225,7 +224,8 @@ def families(records: DataFrame, similarity: Fraction = FAMILY_SIMILARITY) -> Da
         opened(records)
         .select(packed_names(), "file_path")
         .distinct()
-        .groupBy(packed(_name_set()).alias("names"))
+        .withColumn("names", fenced(packed(_name_set())))
+        .groupBy("names")
         .agg(F.count_distinct("file_path").alias("file_count"))
         .select(F.unhex(F.sha2("names", 224)).alias("id"), unpacked("names").alias("tokens"), "file_count")
     ).where(F.size("tokens") > 0)

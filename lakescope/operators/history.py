@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakescope.functions.times import OPEN_END, moment, seconds_between
 from lakescope.operators.components import connected_components
-from lakescope.operators.joins import lookup
+from lakescope.operators.joins import lookup, sorted_aggregate
 from lakescope.operators.ordered import OrderedGroups, following, group_max, max_before, position, previous
 from lakescope.operators.scd2 import Dimension, all_filled
 
@@ -20,7 +20,7 @@ VERSION_ORDER = ["valid_from", "surrogate_key"]
 def _newest(versions: DataFrame, by: Sequence[str], dimension: Dimension, count_as: str) -> DataFrame:
     """Each group's last version, and how many it has."""
     newest = F.max(F.struct(*VERSION_ORDER, "valid_to", *dimension.tracked))
-    groups = versions.groupBy(*by).agg(newest.alias("newest"), F.count("*").alias(count_as))
+    groups = sorted_aggregate(versions, by, newest.alias("newest"), F.count("*").alias(count_as))
     return groups.select(*by, "newest.*", count_as)
 
 
@@ -72,7 +72,7 @@ def repaired(history: DataFrame, dimension: Dimension) -> DataFrame:
     keys = OrderedGroups(history, dimension.keys, ["valid_from"])
     starts = history.groupBy(*dimension.keys, "valid_from").agg(
         F.max("surrogate_key").alias("surrogate_key"),
-        F.max_by(F.struct(*dimension.tracked), "surrogate_key").alias("value"),
+        F.struct(*[F.max_by(name, "surrogate_key").alias(name) for name in dimension.tracked]).alias("value"),
         F.bool_or("is_current").alias("is_current"),
         F.max(F.greatest("valid_to", "valid_from")).alias("reach"),
     )
@@ -149,9 +149,7 @@ def linked_groups(history: DataFrame, item: str, codes: Sequence[str]) -> DataFr
     links = lookup(uses, shared.where(F.col("items") > 1), ["kind", "code"], "inner").select(item, "hub")
     members = connected_components(links).toDF(item, "component")
     groups = members.groupBy("component").agg(F.min(item).alias("least"), F.count("*").alias("size"))
-    return (
-        items.select(item)
-        .distinct()
-        .join(lookup(members, groups, ["component"]), item, "left")
-        .select(item, F.coalesce("least", item).alias(f"group_{item}"), F.coalesce("size", F.lit(1)).alias("group_size"))
+    grouped = items.select(item).distinct().join(lookup(members, groups, ["component"]), item, "left")
+    return grouped.select(
+        item, F.coalesce("least", item).alias(f"group_{item}"), F.coalesce("size", F.lit(1)).alias("group_size")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakescope.functions import paths
 from lakescope.functions.numbers import friendly_size, megabytes, quantiles
-from lakescope.operators.joins import lookup
+from lakescope.operators.joins import lookup, sorted_aggregate
 
 
 def path_facts(entries: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ def rescan_actions(entries: DataFrame, records: DataFrame) -> DataFrame:
     )
     return (
         listed.unionByName(scanned, allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(F.max("now").alias("now"), F.max("last").alias("last"))
+        .transform(sorted_aggregate, ["file_path"], F.max("now").alias("now"), F.max("last").alias("last"))
         .select(
             "file_path",
             action.alias("action"),

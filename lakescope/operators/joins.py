@@ -1,4 +1,4 @@
-"""Joins and picks that stay parallel when one key holds much of the table."""
+"""Joins, picks and aggregates that stay parallel when one key holds much of the table."""
 
 from __future__ import annotations
 
@@ -37,6 +37,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= count)
 
 
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """`where` for a condition on costly columns, which Spark would push down and so compute again."""
-    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for minima and maxima of texts or structs, which Spark finds by sorting.
+
+    The keys' hash gives that sort a number to compare first, where paths and product codes all begin alike.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")

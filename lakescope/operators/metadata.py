@@ -13,7 +13,7 @@ from lakescope.functions.lists import unless_empty
 from lakescope.functions.numbers import friendly_size
 from lakescope.functions.schemas import NAMES, NULL_COUNTS, TYPES
 from lakescope.functions.times import iso_text
-from lakescope.operators.joins import top_rows
+from lakescope.operators.joins import sorted_aggregate, top_rows
 
 RECORD_KEY = ["scan_ts", "file_path"]
 
@@ -70,6 +70,11 @@ def scan_status(file_extension: Column, if_supported: Column) -> Column:
     return F.when(paths.is_supported(file_extension), if_supported).otherwise("unsupported_format")
 
 
+def files_and_first() -> tuple[Column, Column]:
+    """Aggregates: how many files a group has, and the least of their paths."""
+    return F.count("*").alias("file_count"), F.min("file_path").alias("first_file")
+
+
 def opened(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull(NAMES))
 
@@ -120,6 +125,7 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
         F.when(has_rows, with_nulls).alias("has_nulls_in_cols"),
         F.when(has_rows, _null_percentages()).alias("null_pct_per_col"),
         F.when(F.col("file_path").contains("="), partition_columns).alias("partition_columns"),
+        *[name for name in records.columns if name == "sample_values"],
         "scan_status",
         "scan_error",
         F.concat(iso_text(F.col("scan_ts")), F.lit("+00:00")).alias("scan_timestamp"),
@@ -163,9 +169,8 @@ def merge_sightings(known: DataFrame | None, records: DataFrame) -> DataFrame:
     sightings = records.select("file_path", latest.alias("latest"), "scan_ts")
     if known is not None:
         sightings = sightings.union(known.select("file_path", "latest", F.explode("seen_in")))
-    return sightings.groupBy("file_path").agg(
-        F.max("latest").alias("latest"), F.sort_array(F.collect_set("scan_ts")).alias("seen_in")
-    )
+    seen_in = F.sort_array(F.collect_set("scan_ts")).alias("seen_in")
+    return sorted_aggregate(sightings, ["file_path"], F.max("latest").alias("latest"), seen_in)
 
 
 def current_files(sightings: DataFrame) -> DataFrame:

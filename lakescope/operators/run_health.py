@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescope.functions.evaluation import where_computed
 from lakescope.functions.numbers import percent, quantiles
 from lakescope.functions.times import seconds_between
 from lakescope.operators.exits import FAILED, SUCCESS
-from lakescope.operators.joins import lookup, where_computed
+from lakescope.operators.joins import lookup
 from lakescope.operators.ordered import OrderedGroups, previous, running_sum, trailing
 
 RUN_ORDER = ["start_time", "log_id"]

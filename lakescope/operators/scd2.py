@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescope.functions.times import OPEN_END, moment
-from lakescope.operators.joins import lookup
+from lakescope.operators.joins import lookup, sorted_aggregate
 from lakescope.session import pin
 
 
@@ -115,13 +115,8 @@ def plain_loads(current: DataFrame, snapshots: DataFrame, dimension: Dimension)
     )
 
 
-def plain_load(current: DataFrame, source: DataFrame, dimension: Dimension, load_time: datetime | str) -> Load:
-    """`plain_loads` for a single snapshot."""
-    return plain_loads(current, source.withColumn("snapshot_ts", moment(load_time)), dimension)
-
-
 def preview(current: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
-    """What `plain_load` would expire and insert for each key."""
+    """What a plain load would expire and insert for each key."""
     value = _known_value(dimension)
     sides = source.select(*dimension.keys, F.lit(True).alias("is_source"), value.alias("value")).union(
         current.select(*dimension.keys, F.lit(False), value)
@@ -157,7 +152,7 @@ def preview(current: DataFrame, source: DataFrame, dimension: Dimension) -> Data
 
 
 def conflicting_keys(source: DataFrame, dimension: Dimension) -> DataFrame:
-    """The keys for which `plain_load` would open versions with different values, rows with nulls aside."""
+    """The keys for which a plain load would open versions with different values, rows with nulls aside."""
     value = _known_value(dimension)
     keys = source.where(all_filled(dimension.keys)).groupBy(*dimension.keys)
     return keys.agg((F.min(value) != F.max(value)).alias("conflicts")).where("conflicts").drop("conflicts")
@@ -169,9 +164,8 @@ def _values_on_both_sides(current: DataFrame, source: DataFrame, dimension: Dime
         current.select(*dimension.columns, F.struct("valid_from", "surrogate_key").alias("oldest")),
         allowMissingColumns=True,
     )
-    return sides.groupBy(dimension.columns).agg(
-        (F.count("in_source") > 0).alias("in_source"), F.min("oldest").alias("oldest")
-    )
+    in_source = (F.count("in_source") > 0).alias("in_source")
+    return sorted_aggregate(sides, dimension.columns, in_source, F.min("oldest").alias("oldest"))
 
 
 def validated_load(current: DataFrame, source: DataFrame, dimension: Dimension, load_time: datetime | str) -> Load:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakescope.jobs.discover import discover_feed, discover_tables
+from lakescope.jobs.discover import discover_feed, discover_tables, refresh_registry
 from lakescope.operators.discovery import Discovery, discovery_report
 from lakescope.operators.profile import printable
-from lakescope.operators.registry import newest_settings, refreshed_entries
+from lakescope.operators.registry import newest_settings
 from lakescope.session import new_folder
 from lakescope.sources.feeds import packed_feed
 from lakescope.sources.hadoop import HadoopFiles
 from lakescope.sources.packed import packed_files, unpack
-from lakescope.sources.stored import store
 from lakescope.sources.tables import read_table
 
 FEED_BASE = "Files/feeds/parquet"
@@ -36,7 +35,8 @@ def table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """A registry entry with defaults and merged schema for every table whose footers agree."""
-    found = discover_feed(_feed(spark, data_dir), FEED_BASE, SOURCE_SYSTEM, new_folder(spark, "registry"), profile=False)
+    output = new_folder(spark, "registry")
+    found = discover_feed(_feed(spark, data_dir), FEED_BASE, SOURCE_SYSTEM, output, profile=False)
     fields = {"field_names": F.col("inferred_schema.name"), "field_types": F.col("inferred_schema.type")}
     return found.registry.withColumns(fields).drop("inferred_schema")
 
@@ -56,8 +56,8 @@ def schema_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after a new discovery: tables added or marked gone, hand-made settings kept."""
-    entries = refreshed_entries(_feed(spark, data_dir), read_table(spark, data_dir, "registry_settings"))
-    return store(entries, new_folder(spark, "registry"), "json")
+    settings = read_table(spark, data_dir, "registry_settings")
+    return refresh_registry(_feed(spark, data_dir), settings, new_folder(spark, "registry"))
 
 
 def registry_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

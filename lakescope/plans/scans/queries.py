@@ -18,7 +18,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_metadata_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata table of all scans, stored and offered as the view `file_metadata`."""
-    described = describe_files(_records(spark, data_dir).distinct())
+    described = describe_files(_records(spark, data_dir).distinct()).drop("schema_json", "partition_columns")
     return publish_metadata(described, new_folder(spark, "file-metadata")).select(
         "scan_ts",
         "file_path",

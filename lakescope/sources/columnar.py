@@ -53,6 +53,19 @@ class ColumnarSplit:
             self._reader = orc.ORCFile(open_file(split))
             self.schema, self.declared_rows = self._reader.schema, self._reader.nrows
 
+    def declared_nulls(self) -> dict[str, int]:
+        """This split's nulls by the footer's statistics, for the flat Parquet columns that have them throughout."""
+        if self._split["format"] != "parquet" or len(set(self.schema.names)) < len(self.schema):
+            return {}
+        footer, declared = self._reader.metadata, {}
+        groups = [footer.row_group(group) for group in own_share(self._split, footer.num_row_groups)]
+        for index, leaf in enumerate(map(footer.schema.column, range(footer.num_columns))):
+            chunks = [group.column(index).statistics for group in groups]
+            is_flat = leaf.path == leaf.name and leaf.max_repetition_level == 0
+            if is_flat and all(chunk is not None and chunk.has_null_count for chunk in chunks):
+                declared[leaf.name] = sum(chunk.null_count for chunk in chunks)
+        return declared
+
     def batches(self, columns: Sequence[str] | None = None) -> Iterator[pa.RecordBatch]:
         """The rows of this split's row groups or stripes, in file order."""
         if self._split["format"] == "orc":

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -47,7 +48,7 @@ class HadoopFiles:
     def publish(self, file: str, *, replace: bool) -> Iterator[JavaObject]:
         """An output stream whose bytes appear under `file` all at once, or not at all.
 
-        Without `replace`, publishing fails if the file exists by then.
+        Without `replace`, publishing raises `FileExistsError` if the file exists by then.
         """
         target = self.path(file)
         draft = self.path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
@@ -57,4 +58,9 @@ class HadoopFiles:
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
         context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
-        context.getFileContext(self.system.getUri(), self._settings).rename(draft, target, options)
+        try:
+            context.getFileContext(self.system.getUri(), self._settings).rename(draft, target, options)
+        except Py4JJavaError as error:
+            if not replace and self.exists(file):
+                raise FileExistsError(f"{file} already exists") from error
+            raise

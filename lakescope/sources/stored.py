@@ -31,15 +31,20 @@ class StoredTable:
     """A table of named parts, which can be replaced one by one, and of notes that are committed with them.
 
     An instance sees the version that was latest when it was made, plus its own commits. If another writer
-    commits in between, its next commit fails instead of undoing that work.
+    commits in between, its next commit raises `FileExistsError` instead of undoing that work.
     """
 
     def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
         self.spark, self.location = spark, location.rstrip("/")
         self._files = HadoopFiles(spark, location)
         self._state = {"version": 0, "format": file_format, "schema": None, "parts": {}, "notes": {}}
-        if latest := self._latest_version():
+        self.refresh()
+
+    def refresh(self) -> StoredTable:
+        """Catch up with the commits of other writers."""
+        if (latest := self._latest_version()) > self.version:
             self._state = json.loads(self._files.read_text(self._commit_file(latest)))
+        return self
 
     @property
     def version(self) -> int:
@@ -121,14 +126,14 @@ class StoredTable:
     ) -> StoredTable:
         """Replace only the parts that `changes` fall into, by `combine(their rows, changes)`.
 
-        `part` must take few values, such as a month or a hash bucket. `changes` has the table's columns and
-        is read twice.
+        `part` must take few values, such as a month or a hash bucket. `changes` is read twice, and lends its
+        columns to a table that does not exist yet.
         """
         touched = []
         if self.parts:
             names = changes.select(F.coalesce(part.cast("string"), F.lit(_NULL_PART))).distinct()
             touched = [name for (name,) in names.collect()]
-        merged = combine(self._load(self.folders(touched), changes.schema), changes)
+        merged = combine(self.read(touched) if self.exists else self._load([], changes.schema), changes)
         # Without this, every task would leave a small file in every part.
         gathered = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
         return self.write(gathered, part, dropping=touched, notes=notes)
@@ -147,7 +152,7 @@ class StoredTable:
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one where a listing would grow with them."""
-        version, step = 0, 1
+        version, step = self.version, 1
         while step:
             if self._files.exists(self._commit_file(version + step)):
                 version, step = version + step, step * 2

@@ -14,7 +14,7 @@ from lakescope.operators.numbering import number_rows
 from lakescope.operators.run_health import failed, succeeded
 from lakescope.session import concurrently
 from lakescope.sources.stored import StoredTable, hash_bucket
-from lakescope.streaming.batches import BUCKETS, Batch, for_each_batch
+from lakescope.streaming.batches import BUCKETS, Batch, first_arrivals, for_each_batch
 
 BURST_GAP_MINUTES = 30
 
@@ -41,7 +41,7 @@ def log_exits(exits: DataFrame, location: str) -> DataStreamWriter:
             lambda: add_once(batch, log.outbox, alerts(batch.rows)),
         )
 
-    return for_each_batch(exits.dropDuplicates(["exit_id"]), location, append, has_state=True)
+    return for_each_batch(first_arrivals(exits, "exit_id"), location, append, has_state=True)
 
 
 def track_failure_rates(
@@ -51,7 +51,7 @@ def track_failure_rates(
     windows = (
         exits.where(F.col("notebook_name").isNotNull() & (failed() | succeeded()))
         .select("exit_id", "notebook_name", "status", "reported_at")
-        .dropDuplicates(["exit_id"])
+        .transform(first_arrivals, "exit_id")
         .groupBy("notebook_name", F.window("reported_at", length, every))
         .agg(F.count("*").alias("runs"), F.count_if(failed()).alias("failures"))
     )
@@ -85,7 +85,7 @@ def track_bursts(
             F.col("exit_id").alias("first_exit_id"),
             F.col("activity_error").alias("first_error"),
         )
-        .dropDuplicates(["first_exit_id"])
+        .transform(first_arrivals, "first_exit_id")
     )
 
     def merge(batch: Batch) -> None:

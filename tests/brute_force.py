@@ -75,13 +75,16 @@ _CELL_TYPES = {
 }
 
 
+def _cell_type(cells):
+    return next((kind for kind, fits in _CELL_TYPES.items() if cells and all(map(fits, cells))), "string")
+
+
 def _delimited(data, delimiter):
     lines = [line for line in re.split("\r?\n", data.decode("utf-8-sig", "replace")) if line]
     names, *rows = [next(csv.reader([line], delimiter=delimiter)) for line in lines] or [[]]
     rows = [[cell or None for cell in (row + [""] * len(names))[: len(names)]] for row in rows]
     filled = [[row[i] for row in rows if row[i]] for i in range(len(names))]
-    types = [next((t for t, fits in _CELL_TYPES.items() if cells and all(map(fits, cells))), "string") for cells in filled]
-    return Content(names, types, len(rows), rows)
+    return Content(names, list(map(_cell_type, filled)), len(rows), rows)
 
 
 def _json_type(values):

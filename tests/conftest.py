@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from lakescope.operators import ordered
 from lakescope.session import build_session
 from tests.made_up import write_tables
 
@@ -11,6 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
@@ -40,6 +42,13 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
+@pytest.fixture
+def tiny_slices(monkeypatch):
+    """Make ordered calculations cut even the small groups of the tests into slices."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 7)
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01,awkward", help="folders under TEST_DATA_DIR, or 'awkward'")
 

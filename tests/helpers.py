@@ -32,6 +32,25 @@ def dicts(result):
     return result.toArrow().to_pylist()
 
 
+def evaluate(spark, schema, rows, expression):
+    """The expression's value for each row, in order."""
+    return frame(spark, schema, rows).select(expression).toArrow().column(0).to_pylist()
+
+
+def write_files(root, files):
+    for path, data in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(data)
+    return str(root)
+
+
+def grouped(rows, key):
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

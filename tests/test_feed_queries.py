@@ -9,7 +9,7 @@ from lakescope.plans.feeds import queries
 from lakescope.sources.feeds import packed_feed
 from lakescope.sources.tables import read_table
 from tests.brute_force import comparable, distinct, feed_tables, lake_bytes, percent
-from tests.helpers import assert_same_rows, dicts, frame, stopped_at_commit, table_rows
+from tests.helpers import assert_same_rows, dicts, frame, stopped_at_commit, table_rows, write_files
 from tests.made_up import parquet_bytes
 
 
@@ -100,11 +100,8 @@ def base(tmp_path):
         "adverts/1.parquet": parquet_bytes({"day": ["x"]}),
         "broken/1.parquet": b"",
     }
-    for path, data in files.items():
-        (tmp_path / "feed" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "feed" / path).write_bytes(data)
-    (tmp_path / "feed/hollow").mkdir()
-    return str(tmp_path / "feed")
+    (tmp_path / "feed/hollow").mkdir(parents=True)
+    return write_files(tmp_path / "feed", files)
 
 
 def test_registry_file_lists_the_sound_tables_and_the_rest_are_reported(spark, base, tmp_path):

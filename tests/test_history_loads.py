@@ -11,7 +11,7 @@ from lakescope.plans.products import queries
 from lakescope.plans.streams.queries import stream_scd2_load
 from lakescope.sources.stored import StoredTable
 from lakescope.sources.tables import read_table
-from tests.helpers import assert_same_rows, dicts, frame, run_sql, stopped_at_commit, table_rows
+from tests.helpers import assert_same_rows, dicts, frame, grouped, run_sql, stopped_at_commit, table_rows
 from tests.made_up import OPEN_END
 
 EARLIER, LOAD_TIME, LATER = datetime(2025, 6, 1), datetime(2025, 7, 1), datetime(2025, 8, 1)
@@ -26,10 +26,7 @@ def value(row):
 
 
 def by_key(rows):
-    groups = {}
-    for row in rows:
-        groups.setdefault(key(row), []).append(row)
-    return groups
+    return grouped(rows, key)
 
 
 def close(row, time):
@@ -48,7 +45,7 @@ def plain_load(history, source, time):
             for old in held:
                 close(old, time)
     still_current = {value(row) for row in history if row["is_current"]}
-    return history + [opened(value(row), time) for row in source if None in value(row) or value(row) not in still_current]
+    return history + [opened(new, time) for new in map(value, source) if None in new or new not in still_current]
 
 
 def assert_history(result, expected):
@@ -57,7 +54,8 @@ def assert_history(result, expected):
     rows = dicts(result)
     new_keys = [row["surrogate_key"] for row in rows if row["surrogate_key"] not in old_keys]
     assert len(new_keys) == len(set(new_keys)) == sum(row["surrogate_key"] is None for row in expected)
-    assert_same_rows([row if row["surrogate_key"] in old_keys else {**row, "surrogate_key": None} for row in rows], expected)
+    blanked = [row if row["surrogate_key"] in old_keys else {**row, "surrogate_key": None} for row in rows]
+    assert_same_rows(blanked, expected)
 
 
 def test_plain_load(spark, data_dir):
@@ -98,7 +96,7 @@ def test_full_load(spark, data_dir):
     assert_history(queries.scd2_load_with_deletes(spark, data_dir), history)
 
 
-def test_streamed_history(spark, data_dir):
+def streamed_history(data_dir):
     expected = []
     for product, rows in by_key(table_rows(data_dir, "sku_snapshots")).items():
         rows.sort(key=lambda row: (row["snapshot_ts"], row["ean_qty_per_sku"] is not None, row["ean_qty_per_sku"]))
@@ -107,7 +105,11 @@ def test_streamed_history(spark, data_dir):
         for version, following in zip(versions, versions[1:]):
             close(version, following["valid_from"])
         expected += versions
-    assert_history(stream_scd2_load(spark, data_dir), expected)
+    return expected
+
+
+def test_streamed_history(spark, data_dir):
+    assert_history(stream_scd2_load(spark, data_dir), streamed_history(data_dir))
 
 
 @pytest.mark.parametrize("short_history", [0, 3])
@@ -115,7 +117,8 @@ def test_long_histories_are_joined_like_short_ones(spark, awkward_dir, short_his
     ledger, history = (read_table(spark, awkward_dir, name) for name in ("stock_ledger", "sku_history"))
     joined = with_valid_version(ledger, history, PRODUCTS, "event_ts", short_history)
     expected = [list(row.values())[:4] for row in run_sql(awkward_dir, equivalent_sql(queries.ledger_as_of_join))]
-    assert_same_rows(joined.select("ledger_id", "match_status", "version.surrogate_key", "version.valid_from"), expected)
+    matches = joined.select("ledger_id", "match_status", "version.surrogate_key", "version.valid_from")
+    assert_same_rows(matches, expected)
 
 
 JOBS = {
