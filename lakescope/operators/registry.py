@@ -25,6 +25,11 @@ DEFAULTS = {
     "sla_minutes": (60, "int"),
 }
 
+_COLUMN_SETTINGS = ["primary_keys", "watermark_column", "partition_columns", "z_order_columns"]
+# The types that a watermark can be taken from, and those that cannot key, partition or cluster a table.
+_WATERMARK_TYPES = ("date", "timestamp", "int", "bigint")
+_NESTED_TYPE = r"\A(array|map|struct)<"
+
 
 def _default(setting: str) -> Column:
     value, kind = DEFAULTS[setting]
@@ -62,3 +67,30 @@ def refreshed_entries(feed: DataFrame, settings: DataFrame) -> DataFrame:
         F.zeroifnull("file_count").alias("file_count"),
         *[F.coalesce(name, _default(name)).alias(name) for name in settings.columns if name in DEFAULTS],
     )
+
+
+def setting_problems(tables: DataFrame, settings: DataFrame) -> DataFrame:
+    """What the newest hand-made entries say that does not fit the merged schemas of the sound `tables`.
+
+    A `problem` is `unknown_column`, `unsuitable_type`, or `missing` for an incremental load without a watermark.
+    """
+    needs_watermark = F.isnotnull("watermark_column") | F.col("load_type").startswith("incremental")
+    named = (
+        newest_settings(settings)
+        .withColumn("watermark_column", F.when(needs_watermark, F.array("watermark_column")))
+        .unpivot("table_name", _COLUMN_SETTINGS, "setting", "names")
+        .select("table_name", "setting", F.explode(F.array_distinct("names")).alias("column_name"))
+    )
+    kind = F.get(F.filter("fields", lambda field: field.column_key == F.lower("column_name")), 0)["type"]
+    is_watermark = F.col("setting") == "watermark_column"
+    is_unsuitable = F.when(is_watermark, ~kind.isin(*_WATERMARK_TYPES)).otherwise(kind.rlike(_NESTED_TYPE))
+    problem = (
+        F.when(is_watermark & F.isnull("column_name"), "missing")
+        .when(kind.isNull(), "unknown_column")
+        .when(is_unsuitable, "unsuitable_type")
+    )
+    return (
+        named.join(tables.where(F.isnull("error")), "table_name")
+        .select(*named.columns, kind.alias("column_type"), problem.alias("problem"))
+        .dropna(subset="problem")
+    )

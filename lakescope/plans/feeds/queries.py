@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakescope.jobs.discover import discover_feed, discover_tables, refresh_registry
 from lakescope.operators.discovery import Discovery, discovery_report
 from lakescope.operators.profile import printable
-from lakescope.operators.registry import newest_settings
+from lakescope.operators.registry import newest_settings, setting_problems
 from lakescope.session import new_folder
 from lakescope.sources.feeds import packed_feed
 from lakescope.sources.hadoop import HadoopFiles
@@ -64,3 +64,8 @@ def registry_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the primary keys that people entered hold in each table's rows."""
     declared = newest_settings(read_table(spark, data_dir, "registry_settings"))
     return Discovery(_feed(spark, data_dir)).check_keys(declared)
+
+
+def registry_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key, watermark, partition and clustering columns in the registry that a load would trip over."""
+    return setting_problems(Discovery(_feed(spark, data_dir)).tables, read_table(spark, data_dir, "registry_settings"))

@@ -9,7 +9,7 @@ from lakescope.jobs.deliveries import gather_products, profile_files
 from lakescope.jobs.scan import scan_lake
 from lakescope.operators.profile import with_null_pct
 from lakescope.session import new_folder
-from lakescope.sources.delta import delta_tables
+from lakescope.sources.delta import delta_tables, stray_files
 from lakescope.sources.files import file_format, of_formats
 from lakescope.sources.packed import packed_files, unpack
 from lakescope.sources.records import file_columns, read_records
@@ -87,6 +87,11 @@ def delta_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta_tables(_files(spark, data_dir))
 
 
+def delta_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files of Delta tables that take up space without being live, and the live ones that are lost."""
+    return stray_files(_files(spark, data_dir))
+
+
 def file_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of every readable delivery and feed file, as JSON."""
     return sample_rows(of_formats(_files(spark, data_dir, FILES_ROOT), "parquet", "orc", "csv", "tsv", "json"))

@@ -115,3 +115,8 @@ def folder_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemas that differ in few columns joined into families, each likely one table that evolved."""
     return drift.families(_records(spark, data_dir))
+
+
+def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where many small files of one format and schema could be rewritten as a few large ones."""
+    return reports.small_file_groups(_records(spark, data_dir))

@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
 import glob
+import io
 import os
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,12 @@ def dicts(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def evaluate(spark, schema, rows, expression):
     """The expression's value for each row, in order."""
     return frame(spark, schema, rows).select(expression).toArrow().column(0).to_pylist()

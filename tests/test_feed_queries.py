@@ -5,6 +5,7 @@ import pytest
 
 from lakescope.jobs.discover import discover_tables
 from lakescope.operators.discovery import Discovery
+from lakescope.operators.registry import setting_problems
 from lakescope.plans.feeds import queries
 from lakescope.sources.feeds import packed_feed
 from lakescope.sources.tables import read_table
@@ -91,6 +92,25 @@ def test_keys_with_nan_absent_nested_and_unknown_columns(spark, awkward_dir, key
     assert_same_rows(Discovery(feed).check_keys(declared), [("depot_balances", *expected)])
 
 
+def test_registry_settings_that_do_not_fit_the_schema(spark, awkward_dir):
+    entries = [
+        (1, "depot_balances", ["overruled"]),
+        (2, "depot_balances", ["ID", "nope", "nope"], "w", "incremental", ["t", None], ["x.y"]),
+        (3, "resent", None, None, "incremental"),
+        (4, "no rows", [], "id", "full_snapshot"),
+        (5, "retyped", ["nope"]),
+    ]
+    tables = Discovery(packed_feed(read_table(spark, awkward_dir, "lake_files"), queries.FEED_BASE)).tables
+    expected = [
+        ("depot_balances", "primary_keys", "nope", None, "unknown_column"),
+        ("depot_balances", "watermark_column", "w", "double", "unsuitable_type"),
+        ("depot_balances", "partition_columns", "t", "array<string>", "unsuitable_type"),
+        ("depot_balances", "partition_columns", None, None, "unknown_column"),
+        ("resent", "watermark_column", None, None, "missing"),
+    ]
+    assert_same_rows(setting_problems(tables, frame(spark, "registry_settings", entries)), expected)
+
+
 @pytest.fixture
 def base(tmp_path):
     required = pa.schema([pa.field("id", pa.int64(), nullable=False)])

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 from lakescope.plans import catalog, equivalent_sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 WITH_SQL = {name: query for name, query in catalog().items() if equivalent_sql(query)}
 
@@ -13,3 +15,4 @@ def test_query_returns_what_its_sql_does(spark, data_dir, query):
     assert expected
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
