@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from lakescope.operators.components import with_component
 from lakescope.operators.exits import payload
 from lakescope.operators.joins import lookup
-from lakescope.operators.run_health import failed, signature
+from lakescope.operators.run_health import failed, masked
 from lakescope.operators.similarity import similar_groups
 from lakescope.session import pin
 
 WORDING_SIMILARITY = Fraction(2, 3)
 LEAST_SHARED_INCIDENTS = 5
 
-# Parts of a message that name the thing it happened to rather than what happened.
+# Parts of a message that say where or to what it happened rather than what happened, and what stands in for them:
+# stack frames, line breaks, quoted names and paths.
 _PARTICULARS = (
+    (r"\R[ \t].*|Traceback \(most recent call last\):", ""),
+    (r"\R", " "),
     (r"""(?U)(?<!\w)(?:"[^"]*"|'[^']*'|`[^`]*`)(?!\w)""", "<text>"),
     (r"(?<!\S)[^\s/\\]*+[/\\]\S*+", "<path>"),
 )
@@ -27,71 +30,68 @@ _WORD = r"<\w+>|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}_]+
 
 
 def cluster_errors(log: DataFrame, exits: DataFrame) -> DataFrame:
-    """One row per error signature of the failed runs and exits, with the cluster of its cause.
+    """One row per distinct `error_message` of the failed runs and exits, with the cluster of its cause.
 
-    Messages belong together if they are worded alike once ids, numbers, paths and quoted names are masked.
-    Wordings that share no words, such as translations, are joined if they keep describing the same incident:
-    one notebook failing in one scheduled run, as told by its retries, its payload and the scheduler.
+    Messages belong together if they are worded alike once stack frames are dropped and ids, numbers, paths and
+    quoted names are masked. Wordings that share no words, such as translations, are joined if they keep
+    describing the same incident: one notebook failing in one scheduled run, as told by its retries, its payload
+    and the scheduler. A cluster is labelled with its commonest `pattern`.
     """
-    messages = pin(_messages(log, exits))
-    signatures = pin(
-        messages.groupBy("signature")
-        .agg(F.sum("failures").alias("failures"), F.min("example_message").alias("example_message"))
-        .withColumn("tokens", _words(F.col("signature")))
-        .withColumn("id", F.array_join("tokens", " "))
+    reports = pin(_reports(log, exits))
+    patterns = pin(
+        reports.groupBy("pattern")
+        .agg(F.count_if("is_failure").alias("uses"))
+        .withColumn("tokens", _words(F.col("pattern")))
+        .withColumn("id", F.sha2("pattern", 224))
     )
-    wordings = similar_groups(signatures.select("id", "tokens").distinct(), WORDING_SIMILARITY)
-    worded = pin(lookup(signatures, wordings.select("id", F.col("component").alias("wording")), ["id"]))
-    incidents = lookup(messages, worded.select("signature", "wording"), ["signature"])
-    clustered = with_component(worded, "wording", _same_incident_links(incidents)).where(F.col("failures") > 0)
+    worded = similar_groups(patterns, WORDING_SIMILARITY)
+    worded = pin(worded.select("pattern", "uses", F.col("component").alias("wording")))
+    clustered = with_component(worded, "wording", _same_incident_links(lookup(reports, worded, ["pattern"])))
 
-    commonest = F.min(F.struct(-F.col("failures"), "signature")).signature
+    commonest = F.min(F.struct(-F.col("uses"), "pattern"))["pattern"]
     clusters = clustered.groupBy("component").agg(
-        _template(commonest).alias("cluster_label"), F.sum("failures").alias("cluster_failures")
+        commonest.alias("cluster_label"), F.sum("uses").alias("cluster_failures")
     )
-    return lookup(clustered, clusters, ["component"]).select(
-        F.substring(F.sha2("cluster_label", 256), 1, 12).alias("cluster_id"),
+    messages = reports.where("is_failure").groupBy("pattern", "error_message").agg(F.count("*").alias("failures"))
+    return lookup(messages, lookup(clustered, clusters, ["component"]), ["pattern"]).select(
+        F.substring(F.sha2("cluster_label", 256), 1, 16).alias("cluster_id"),
         "cluster_label",
         "cluster_failures",
-        "signature",
-        "failures",
-        "example_message",
+        *messages.columns,
     )
 
 
-def _messages(log: DataFrame, exits: DataFrame) -> DataFrame:
-    """The signatures of each incident. A payload's message is evidence, but no failure of its own."""
+def _reports(log: DataFrame, exits: DataFrame) -> DataFrame:
+    """Every message with its incident and pattern. A payload's message is evidence, but no failure of its own."""
     incident = F.when(F.col("pipeline_run_id") != "", F.struct("pipeline_run_id", "notebook_name")).alias("incident")
     failed_exits = exits.where(failed()).distinct()
-    told = (
+    return (
         log.where(failed())
-        .select(incident, F.col("error_message").alias("message"), F.lit(1).alias("failures"))
-        .union(failed_exits.select(incident, "activity_error", F.lit(1)))
-        .union(failed_exits.select(incident, payload().error_message, F.lit(0)))
-    )
-    return told.groupBy("incident", signature("message")).agg(
-        F.sum("failures").alias("failures"), F.min("message").alias("example_message")
+        .select(incident, "error_message", F.lit(True).alias("is_failure"))
+        .union(failed_exits.select(incident, "activity_error", F.lit(True)))
+        .union(failed_exits.select(incident, payload().error_message, F.lit(False)))
+        .withColumn("pattern", _pattern(F.coalesce("error_message", F.lit(""))))
     )
 
 
-def _template(text: Column) -> Column:
-    for pattern, mask in _PARTICULARS:
-        text = F.regexp_replace(text, pattern, mask)
-    return text
+def _pattern(message: Column) -> Column:
+    for particular, mask in _PARTICULARS:
+        message = F.regexp_replace(message, particular, mask)
+    return masked(message)
 
 
-def _words(text: Column) -> Column:
-    """The template's distinct words; a text without any stands for itself."""
-    words = F.sort_array(F.array_distinct(F.regexp_extract_all(_template(text), F.lit(_WORD), 0)))
-    return F.when(F.size(words) > 0, words).otherwise(F.array(text))
+def _words(pattern: Column) -> Column:
+    """The pattern's distinct words; one without any stands for itself."""
+    words = F.array_distinct(F.regexp_extract_all(pattern, F.lit(_WORD), 0))
+    return F.when(F.size(words) > 0, words).otherwise(F.array(pattern))
 
 
-def _same_incident_links(incidents: DataFrame) -> DataFrame:
+def _same_incident_links(reports: DataFrame) -> DataFrame:
     """Pairs of wordings that appear together in most of the incidents of each.
 
     An incident speaks for a pair only if it has exactly these two wordings; one with more is ambiguous.
     """
-    seen = incidents.where(F.col("incident").isNotNull() & (F.col("signature") != ""))
+    seen = reports.where(F.col("incident").isNotNull() & (F.col("pattern") != ""))
     seen = seen.select("incident", "wording").distinct()
     pairs = (
         seen.groupBy("incident")

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescope.functions.lists import with_null_in_front
 from lakescope.functions.numbers import megabytes
 from lakescope.operators.joins import lookup
 from lakescope.operators.profile import with_null_pct
@@ -30,7 +31,7 @@ class Discovery:
     def tables(self) -> DataFrame:
         """One row per table, from footers alone: size, merged `fields`, and an `error` if it cannot be merged."""
         # Position 0 stands for the file itself, so that one aggregate gives both tables and columns.
-        entries = F.array_prepend(F.coalesce("fields", F.array()), F.get("fields", -1))
+        entries = with_null_in_front("fields")
         first_use = F.struct("file_path", "position", "field")
         columns = (
             read_footers(self._feed)

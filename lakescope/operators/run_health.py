@@ -125,18 +125,20 @@ def streaks(log: DataFrame) -> DataFrame:
     )
 
 
-def signature(message: Column | str) -> Column:
-    """A message's first line in lower case, with ids and numbers masked and spacing evened out."""
-    text = F.lower(F.regexp_extract(F.coalesce(message, F.lit("")), r"\A[^\r\n]*", 0))
+def masked(message: Column) -> Column:
+    """A message in lower case, with ids and numbers masked and spacing evened out."""
+    text = F.lower(message)
     for pattern, replacement in _SIGNATURE_STEPS:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text).alias("signature")
+    return F.trim(text)
 
 
 def failures_by_signature(log: DataFrame) -> DataFrame:
+    """The failures per signature, which is the `masked` first line of their message."""
+    first_line = F.regexp_extract(F.coalesce("error_message", F.lit("")), r"\A[^\r\n]*", 0)
     return (
         log.where(failed())
-        .groupBy(signature("error_message"))
+        .groupBy(masked(first_line).alias("signature"))
         .agg(
             F.count("*").alias("failures"),
             F.count_distinct("notebook_name").alias("notebooks"),

@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression costs more than planning a wide profile does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A scan or a stream's batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams that remember every id they have seen must not keep their state on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -117,9 +117,11 @@ def _bits(*types: str) -> Column:
 
 def _fitting_types(cell: Column) -> Column:
     """One bit per type that the cell fits. A column's types are the AND of its cells'."""
+    # A cast that fails is very slow, so there is none to int, and none before a pattern has matched.
+    number = cell.try_cast("bigint")
     integer = (
-        F.when(cell.try_cast("int").isNotNull(), _bits("int", "bigint", "double"))
-        .when(cell.try_cast("bigint").isNotNull(), _bits("bigint", "double"))
+        F.when((F.octet_length(cell) < 10) | number.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(number.isNotNull(), _bits("bigint", "double"))
         .otherwise(_bits("double"))
     )
     time = (
@@ -127,7 +129,8 @@ def _fitting_types(cell: Column) -> Column:
         .when(F.length(cell) == 10, _bits("date", "timestamp"))
         .otherwise(_bits("timestamp"))
     )
-    word = F.when(cell.rlike(r"\A(?i:true|false)\z"), _bits("boolean")).otherwise(_bits())
+    is_boolean = (F.octet_length(cell) <= len("false")) & cell.rlike(r"\A(?i:true|false)\z")
+    word = F.when(is_boolean, _bits("boolean")).otherwise(_bits())
     return (
         F.when(cell >= "A", word)
         .when(cell.rlike(INTEGER_PATTERN), integer)

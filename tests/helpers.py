@@ -1,10 +1,10 @@
 """Building small inputs and comparing results."""
 
 import glob
-import io
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -34,9 +34,17 @@ def dicts(result):
 
 
 def plan_of(result):
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def side_by_side(request, check):
+    """`check(name)` for the module's selected tests, several at a time, since small jobs leave most cores idle.
+
+    Returns a finished future per name, whose `result()` raises what the check raised.
+    """
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in sorted(names)}
 
 
 def evaluate(spark, schema, rows, expression):

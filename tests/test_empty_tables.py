@@ -1,6 +1,7 @@
 import pytest
 
 from lakescope.plans import catalog
+from tests.helpers import side_by_side
 from tests.made_up import write_tables
 
 # These report on a fixed list of columns or jobs.
@@ -8,10 +9,11 @@ ROWS_WITHOUT_INPUT = {"watermark_candidates": 3, "logged_job_run": 3}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+def results(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+    return side_by_side(request, lambda name: catalog()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", catalog())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(catalog()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -106,21 +106,24 @@ def test_a_files_own_count_does_not_sway_its_estimate(spark, awkward_dir):
 
 def test_errors_cluster_by_cause_across_wordings_and_languages(spark):
     # Made-up messages. A retry reports the same cause in its second wording.
+    trace = 'Traceback (most recent call last):\n  File "{1}.py", line {0}\n'
     causes = [
+        (trace + "ZeroDivisionError: division by zero", "division by zero"),
+        (trace + "OSError: no space left on device", trace + "OSError: no space left on the device"),
         ("Timed out after {0} s while waiting for {1}", "Job stopped: TIMED OUT AFTER {0} S WHILE WAITING FOR {1}"),
         ("Access denied to folder /data/{1}/{0}", "Zugriff verweigert für Ordner D:\\{1}"),
         ("Column '{1}' is missing from the input", "列 '{1}' が見つかりません"),
         ("Worker {0} ran out of memory\n  at {1}", "Worker {0} ran out of heap memory"),
     ]
     dice, rows, cause_of = random.Random(4), [], {}
-    for run in range(120):
+    for run in range(180):
         cause = dice.choice(causes)
         for wording in (cause[0], dice.choice(causes)[1] if run % 10 == 0 else cause[1]):
             message = wording.format(dice.randrange(999), dice.choice(["orders", "depots", "coupons"]))
             cause_of[message] = next(known for known in causes if wording in known)
             rows.append((len(rows), f"r{run}", "nb", "FAILED", None, None, None, message))
     found = dicts(cluster_errors(frame(spark, "execution_log", rows), frame(spark, "notebook_exits", [])))
-    pairs = {(row["cluster_id"], cause_of[row["example_message"]]) for row in found}
+    pairs = {(row["cluster_id"], cause_of[row["error_message"]]) for row in found}
     assert len(pairs) == len(dict(pairs)) == len(causes)
     assert sum(row["failures"] for row in found) == len(rows)
 
@@ -131,7 +134,7 @@ def test_every_failure_is_in_one_cluster(spark, data_dir):
     found = dicts(queries.error_message_clusters(spark, data_dir))
     sizes = {row["cluster_id"]: row["cluster_failures"] for row in found}
     assert sum(sizes.values()) == sum(row["failures"] for row in found) == len(failed) + len(reported)
-    assert len({row["signature"] for row in found}) == len(found)
+    assert len({row["error_message"] for row in found}) == len(found)
 
 
 def test_renames_are_told_from_columns_that_were_dropped_and_added(spark):

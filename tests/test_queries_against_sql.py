@@ -3,16 +3,25 @@ import re
 import pytest
 
 from lakescope.plans import catalog, equivalent_sql
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, dicts, plan_of, run_sql, side_by_side
 
 WITH_SQL = {name: query for name, query in catalog().items() if equivalent_sql(query)}
 
 
-@pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
-def test_query_returns_what_its_sql_does(spark, data_dir, query):
-    expected = run_sql(data_dir, equivalent_sql(query))
-    result = query(spark, data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    def run(name):
+        result = WITH_SQL[name](spark, data_dir)
+        return result, dicts(result)
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_returns_what_its_sql_does(results, data_dir, name):
+    expected = run_sql(data_dir, equivalent_sql(WITH_SQL[name]))
+    result, rows = results[name].result()
     assert expected
     assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
