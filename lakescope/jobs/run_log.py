@@ -62,14 +62,14 @@ class RunLog:
         """Log the exits that are not logged yet, numbered on without gaps in the order they were reported."""
         concurrently(
             self._spark,
-            lambda: self._append_entries(exits, logged_at or utc_now()),
-            lambda: self.rejected.append(_not_yet_in(self.rejected, rejected_exits(exits))),
+            lambda: _in_turn(self.entries, lambda: self._append_entries(exits, logged_at or utc_now())),
+            lambda: _append_new(self.rejected, exits, rejected_exits),
         )
         return self
 
     def queue_alerts(self, exits: DataFrame) -> RunLog:
         """Put a card into the outbox for every failed exit that has none yet."""
-        self.outbox.append(_not_yet_in(self.outbox, alerts(exits)))
+        _append_new(self.outbox, exits.drop("exit_payload"), alerts)
         return self
 
     @contextmanager
@@ -147,6 +147,10 @@ def as_entries(rows: DataFrame, own_payload: Column | None = None) -> DataFrame:
     return rows.select(*LOG_COLUMNS, "exit_id", payload.alias("exit_payload"))
 
 
+def _append_new(table: StoredTable, exits: DataFrame, rows_for: Callable[[DataFrame], DataFrame]) -> None:
+    _in_turn(table, lambda: table.append(rows_for(_not_yet_in(table, exits))))
+
+
 def _not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
     """One row for each `exit_id` that the table does not have. Rows with the same id are copies.
 

@@ -12,6 +12,7 @@ from lakescope.operators.joins import lookup
 from lakescope.session import pin
 
 CROWDED_BUCKET = 128
+PIVOTS_PER_BUCKET = 4
 
 
 def similar_groups(sets: DataFrame, threshold: Fraction, crowded: int = CROWDED_BUCKET) -> DataFrame:
@@ -20,15 +21,17 @@ def similar_groups(sets: DataFrame, threshold: Fraction, crowded: int = CROWDED_
     Two sets are linked if they share at least `threshold` of the tokens in either. Linked sets must share
     one of their few rarest tokens (Chaudhuri, Ganti and Kaushik, 2006), so each set enters only the buckets
     of those. Only connectivity matters, not every link: the members of a crowded bucket are first compared
-    with one pivot, and whatever that has connected is never compared with itself.
+    with a few pivots, and whatever these have connected is never compared with itself.
     """
     entries = pin(_bucket_entries(sets, threshold))
-    buckets = entries.groupBy("token").agg(F.count("*").alias("members"), F.min(F.struct("size", "id")).id)
-    pivots = buckets.toDF("token", "members", "b").where(F.col("members") > crowded).drop("members")
+    drawn = [F.min_by("id", F.xxhash64("id", F.lit(draw))) for draw in range(PIVOTS_PER_BUCKET)]
+    buckets = entries.groupBy("token").agg(F.count("*").alias("members"), F.array(*drawn).alias("pivots"))
+    pivots = buckets.where(F.col("members") > crowded)
     if pivots.isEmpty():
         seeded, entries = sets.withColumn("seed", F.col("id")), entries.withColumn("seed", F.col("id"))
     else:
-        pairs = lookup(entries, pivots, ["token"], "inner").select(F.col("id").alias("a"), "b")
+        crowd = lookup(entries, pivots, ["token"], "inner")
+        pairs = crowd.select(F.col("id").alias("a"), F.explode("pivots").alias("b"))
         links = _verified(pairs, sets.withColumn("seed", F.col("id")), threshold)
         seeded = pin(with_component(sets, "id", links).withColumnRenamed("component", "seed"))
         entries = pin(lookup(entries, seeded.select("id", "seed"), ["id"]))
@@ -61,21 +64,31 @@ def _bucket_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _open_pairs(entries: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
     """Pairs in a bucket that are not yet connected and have enough tokens left to reach the threshold.
 
-    The bucket's largest connected part never probes, and the bucket is cut into tiles for separate tasks.
+    The smaller set of such a pair is `strong`: it has enough left for a partner of its own size (Bayardo, Ma and
+    Srikant, 2007). So weak sets never meet, however many share a bucket. The bucket's largest connected part does
+    not probe either, and the bucket is cut into tiles for separate tasks.
     """
     parts = entries.groupBy("token", "seed").agg(F.count("*").alias("members"))
-    buckets = parts.groupBy("token").agg(
-        F.max(F.struct("members", "seed")).seed.alias("largest"),
-        F.ceil(F.sum("members") / tile_size).alias("tiles"),
+    largest = parts.groupBy("token").agg(F.max(F.struct("members", "seed")).seed.alias("largest"))
+    entries = pin(
+        lookup(entries, largest, ["token"], "inner")
+        .withColumn("settled", F.col("seed") == F.col("largest"))
+        .withColumn("strong", _reaches(F.col("rest"), 2 * F.col("size"), threshold))
+        .drop("largest")
     )
-    entries = lookup(entries, buckets, ["token"], "inner").withColumn(
-        "settled", F.col("seed") == F.col("largest")
+    tiling = entries.groupBy("token", "strong").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    members = lookup(entries, tiling, ["token", "strong"], "inner")
+    members = members.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    # In a probe, `strong` says which kind of member it is to meet.
+    probes = (
+        entries.where(~F.col("settled"))
+        .withColumn("strong", F.explode(F.expr("if(strong, array(true, false), array(true))")))
+        .transform(lookup, tiling, ["token", "strong"], "inner")
+        .withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
     )
-    probes = entries.where(~F.col("settled")).withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-    members = entries.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     return (
         probes.alias("a")
-        .join(members.alias("b"), ["token", "tile"])
+        .join(members.alias("b"), ["token", "strong", "tile"])
         .where(F.col("b.settled") | (F.col("a.seed") < F.col("b.seed")))
         .where(_reaches(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), threshold))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))

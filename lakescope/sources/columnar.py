@@ -125,6 +125,15 @@ def value_bytes(values: pa.Array) -> pa.Array:
     return (values if sql_type(kind) in ("binary", "string") else values.cast(pa.string())).cast(pa.binary())
 
 
+def counted_values(values: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The `value_bytes` of the non-null values, and their counts. Numbers are counted before they are encoded."""
+    kind = values.type
+    if pa.types.is_integer(kind) or pa.types.is_temporal(kind) or pa.types.is_decimal128(kind) or kind == pa.float64():
+        distinct, counts = pc.value_counts(values.drop_null()).flatten()
+        return value_bytes(distinct), counts
+    return tuple(pc.value_counts(value_bytes(values).drop_null()).flatten())
+
+
 def tuple_bytes(columns: Sequence[pa.Array]) -> pa.Array:
     """`value_bytes` for several columns taken together; nulls are equal."""
     return pc.binary_join_element_wise(*map(_framed, columns), b"")

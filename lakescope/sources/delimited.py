@@ -81,7 +81,8 @@ def _line_blocks(stream: io.BufferedReader, share: range) -> Iterator[tuple[int,
 
 def lines(text: Column | str) -> Column:
     """The non-empty lines of a text."""
-    return F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
+    with_line_feeds = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(with_line_feeds, "\n"), "")
 
 
 def raw_cells(line: Column) -> Column:
@@ -131,11 +132,12 @@ def _fitting_types(cell: Column) -> Column:
     )
     is_boolean = (F.octet_length(cell) <= len("false")) & cell.rlike(r"\A(?i:true|false)\z")
     word = F.when(is_boolean, _bits("boolean")).otherwise(_bits())
+    # Cheap tests come first, so that most cells meet a single pattern. No number or date sorts after "A".
     return (
         F.when(cell >= "A", word)
-        .when(cell.rlike(INTEGER_PATTERN), integer)
+        .when(cell.contains("-") & cell.rlike(_DATE_OR_TIME), time)
+        .when(~cell.contains(".") & cell.rlike(INTEGER_PATTERN), integer)
         .when(cell.rlike(_DECIMAL), _bits("double"))
-        .when(cell.rlike(_DATE_OR_TIME), time)
         .otherwise(_bits())
     )
 

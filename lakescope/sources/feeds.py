@@ -6,7 +6,7 @@ Its other rows only show that a table folder exists.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakescope.sources.columnar import ColumnarSplit, sql_type, tuple_bytes, value_bytes
+from lakescope.sources.columnar import ColumnarSplit, counted_values, sql_type, tuple_bytes
 from lakescope.sources.files import File, error_text, file_splits, map_file_batches, map_files
 from lakescope.sources.listing import list_tree
 from lakescope.sources.packed import packed_files
@@ -84,7 +84,7 @@ def read_column_values(files: DataFrame) -> DataFrame:
         for batch in reader.batches(None if wanted is None else names):
             for key, column in _by_key(batch).items():
                 if wanted is None or key in wanted:
-                    yield _value_counts(split, key, value_bytes(column).drop_null())
+                    yield _value_counts(split, key, column)
 
     return _read_values(files, read)
 
@@ -106,7 +106,7 @@ def read_key_values(files: DataFrame) -> DataFrame:
     return _read_values(files, read)
 
 
-def _read_values(files: DataFrame, read) -> DataFrame:
+def _read_values(files: DataFrame, read: Callable[[File], Iterator[list]]) -> DataFrame:
     def read_or_report(split: File) -> Iterator[list]:
         try:
             yield from read(split)
@@ -122,7 +122,7 @@ def _by_key(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 
 
 def _value_counts(split: File, column_key: str | None, values: pa.Array) -> list:
-    distinct, counts = pc.value_counts(values).flatten()
+    distinct, counts = counted_values(values)
     labels = [pa.repeat(pa.scalar(label, pa.string()), len(distinct)) for label in (split["table_name"], column_key)]
     return [*labels, distinct, counts]
 

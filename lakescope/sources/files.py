@@ -14,13 +14,14 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakescope.functions.paths import file_extension, file_name, format_label
 from lakescope.session import spread
+from lakescope.sources.hadoop import HadoopFiles
 
 File = dict[str, Any]
 
@@ -109,6 +110,14 @@ def map_file_batches(files: DataFrame, read: Callable[[File], Iterable[list]], s
     return files.mapInArrow(read_all, result)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the file system that Spark would assume for it, which tasks cannot know."""
+    if _LOCATION.fullmatch(location)["authority"]:
+        return location.rstrip("/")
+    files = HadoopFiles(spark, location)
+    return files.system.makeQualified(files.path(location)).toString().rstrip("/")
+
+
 def resolve(location: str) -> tuple[pafs.FileSystem, str]:
     """The Arrow file system of a location and the path within it. The path is taken literally."""
     scheme, authority, path = _LOCATION.fullmatch(location).groups()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.session import spread
-from lakescope.sources.files import File, map_files, resolve
+from lakescope.sources.files import File, map_files, qualified, resolve
 
 
 def packed_files(table: DataFrame, under: str = "") -> DataFrame:
@@ -20,6 +20,7 @@ def packed_files(table: DataFrame, under: str = "") -> DataFrame:
 
 def unpack(files: DataFrame, root: str) -> int:
     """Lay packed files out under `root` and return their number. A repeated task writes the same bytes."""
+    root = qualified(files.sparkSession, root)
 
     def write(file: File) -> Iterator[dict]:
         if ".." in file["file_path"].split("/"):

@@ -8,6 +8,7 @@ disturbed and the table can be rewritten from its own rows.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
@@ -22,6 +23,8 @@ from lakescope.sources.hadoop import HadoopFiles
 # Facts that are committed together with rows: JSON values, or aggregates to be taken from the rows as they pass.
 Notes = dict[str, Any]
 
+_log = logging.getLogger(__name__)
+
 _PART = "stored_part"
 # The name of the folder into which Spark writes the rows whose part is null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -115,6 +118,7 @@ class StoredTable:
         with self._files.publish(self._commit_file(state["version"]), replace=False) as out:
             out.write(json.dumps(state).encode())
         self._state = state
+        _log.info("Committed version %d of the table at %s", self.version, self.location)
         return self
 
     def merge(

@@ -7,6 +7,7 @@ from lakescope.jobs.discover import discover_tables
 from lakescope.operators.discovery import Discovery
 from lakescope.operators.registry import setting_problems
 from lakescope.plans.feeds import queries
+from lakescope.sources.columnar import counted_values
 from lakescope.sources.feeds import packed_feed
 from lakescope.sources.tables import read_table
 from tests.brute_force import comparable, distinct, feed_tables, lake_bytes, percent
@@ -92,6 +93,14 @@ def test_keys_with_nan_absent_nested_and_unknown_columns(spark, awkward_dir, key
     assert_same_rows(Discovery(feed).check_keys(declared), [("depot_balances", *expected)])
 
 
+@pytest.mark.parametrize(
+    "kind", [pa.float16(), pa.float64(), pa.uint64(), pa.decimal256(50, 1), pa.string_view(), pa.duration("s")], ids=str
+)
+def test_values_of_rare_types_are_counted(kind):
+    values, counts = counted_values(pa.array([1, None, 2, 1]).cast(kind))
+    assert (len(values.unique()), counts.to_pylist()) == (2, [2, 1])
+
+
 def test_registry_settings_that_do_not_fit_the_schema(spark, awkward_dir):
     entries = [
         (1, "depot_balances", ["overruled"]),

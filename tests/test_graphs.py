@@ -39,3 +39,10 @@ def test_no_link_between_similar_sets_is_missed(spark, crowded):
     links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if len(a & b) >= threshold * len(a | b)]
     table = frame(spark, "id int, tokens array<int>", enumerate(map(sorted, sets)))
     assert found_groups(similar_groups(table, threshold, crowded), "id") == components(range(len(sets)), links)
+
+
+@pytest.mark.parametrize(("own_tokens", "groups"), [(1, 1), (2, 60_000)], ids=["all linked", "none linked"])
+def test_many_variants_of_one_set_are_not_compared_pair_by_pair(spark, own_tokens, groups):
+    tokens = f"concat(sequence(-8L, -1L), sequence(2 * id + 1, 2 * id + {own_tokens})) as tokens"
+    grouping = similar_groups(spark.range(60_000).selectExpr("id", tokens), Fraction(4, 5))
+    assert grouping.select("component").distinct().count() == groups
