@@ -43,6 +43,7 @@ def without_trailing_slashes(name: Column | str) -> Column:
 
 
 def folder_segments(path: Column | str) -> Column:
+    """The names of the folders above a file, from the top down."""
     return F.split(parent_folder(path), "/")
 
 

@@ -32,6 +32,7 @@ def packed(texts: Column | str) -> Column:
 
 
 def unpacked(text: Column | str) -> Column:
+    """The list that was `packed`."""
     return F.from_json(text, "array<string>")
 
 

@@ -22,7 +22,7 @@ class GrowingProfile:
         return self
 
     def catch_up(self, table: DataFrame) -> GrowingProfile:
-        """Read the table from the last known month on, which may have been incomplete."""
+        """Take in the rows from the last known month on, which may have been incomplete. No others are needed."""
         months = [part for part in self._state.parts if part[0].isdigit()]
         return self.add_months(table.where(table[self._loaded_at] >= moment(max(months))) if months else table)
 

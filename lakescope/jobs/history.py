@@ -36,9 +36,11 @@ class HistoryTable:
         return self if self._seed is None else self._replace(self._seed, highest=0)
 
     def read(self) -> DataFrame:
+        """All versions, open and closed."""
         return self._table.read() if self._seed is None else self._seed
 
     def current(self) -> DataFrame:
+        """The open versions, read without touching the closed ones."""
         return self._table.read([str(_CURRENT)]) if self._seed is None else self._seed.where("is_current")
 
     @property

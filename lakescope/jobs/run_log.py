@@ -26,6 +26,7 @@ from lakescope.operators.exits import (
 from lakescope.operators.numbering import highest_number
 from lakescope.operators.ordered import OrderedGroups, position
 from lakescope.session import concurrently, pin, temporary_pins
+from lakescope.sources.files import valid_text
 from lakescope.sources.stored import StoredTable
 
 Result = TypeVar("Result")
@@ -53,6 +54,7 @@ class RunLog:
         return self
 
     def read(self) -> DataFrame:
+        """The log proper, without the columns that only keep exits from being logged twice."""
         return self.entries.read().select(LOG_COLUMNS)
 
     def highest_id(self) -> int:
@@ -108,27 +110,29 @@ class RunLog:
     def _log_own_exit(self, run_id: str, name: str, started: datetime, status: str, error: str | None) -> None:
         ended = utc_now()
         payload = json.dumps(dict(zip(PAYLOAD_MEMBERS, (name, status, started.isoformat(), ended.isoformat(), error))))
-        report = self._spark.range(1, numPartitions=1).withColumns(
+        run = self._spark.range(1, numPartitions=1).withColumns(
             {
                 # No scheduler has numbered this exit. A random negative id stays clear of those it does number.
                 "exit_id": F.lit(-1 - secrets.randbits(62)).cast("bigint"),
                 "pipeline_run_id": F.lit(run_id),
                 "notebook_name": F.lit(name),
                 "status": F.lit(status),
-                "exit_payload": F.lit(payload),
-                "activity_error": F.lit(error).cast("string"),
-                "reported_at": moment(ended),
+                "start_time": moment(started),
+                "end_time": moment(ended),
+                "duration_sec": F.lit(int((ended - started).total_seconds())),
+                "error_message": F.lit(error and valid_text(error)).cast("string"),
                 "logged_at": moment(ended),
             }
         )
 
         def add_entry() -> None:
             log_id = self.highest_id() + 1
-            row = log_rows(report).withColumn("log_id", F.lit(log_id).cast("bigint"))
-            self.entries.append(as_entries(row, F.lit(payload)), {"highest_id": log_id})
+            numbered = run.withColumn("log_id", F.lit(log_id).cast("bigint"))
+            self.entries.append(as_entries(numbered, F.lit(payload)), {"highest_id": log_id})
 
         _in_turn(self.entries, add_entry)
         if status == FAILED:
+            report = run.withColumnsRenamed({"error_message": "activity_error", "end_time": "reported_at"})
             _in_turn(self.outbox, lambda: self.outbox.append(alerts(report)))
 
 

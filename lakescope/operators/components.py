@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     kind = edges.schema[0].dataType.simpleString()
     edges = edges.toDF("a", "b")
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_stars, _chunks(batches, edges_per_chunk))
 
     passes = []
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             # A task that is run again must form the same chunks, or links could fall between its two attempts.
             .sortWithinPartitions("b", "a")
             .select("a", "b", F.xxhash64("a").alias("a_hash"), F.xxhash64("b").alias("b_hash"))
-            .mapInArrow(contract, f"node {kind}, centre {kind}")
+            .mapInArrow(into_stars, f"node {kind}, centre {kind}")
         )
         ranked = F.sort_array(F.collect_set(F.struct(F.xxhash64("centre"), "centre")))
         centres = pin(stars.groupBy("node").agg(ranked["centre"].alias("centres")))

@@ -73,6 +73,7 @@ def rejection() -> Column:
 
 
 def rejected_exits(exits: DataFrame) -> DataFrame:
+    """The exits that do not fit into the log, with the `reason`."""
     return exits.withColumn("reason", rejection()).where(F.col("reason").isNotNull())
 
 

@@ -52,6 +52,7 @@ class DirectoryWalk:
         self._listed = listed.select(F.col("entry_id").alias("parent_id"), F.size("lineage").alias("depth"))
 
     def files(self) -> DataFrame:
+        """The files that the walk reached; `depth` is 1 directly inside a root."""
         return lookup(_files(self._entries), self._listed, ["parent_id"], "inner").select(
             "entry_id",
             F.col("entry_name").alias("file_name"),

@@ -67,6 +67,7 @@ def read_status() -> Column:
 
 
 def scan_status(file_extension: Column, if_supported: Column) -> Column:
+    """`unsupported_format`, or else the given status."""
     return F.when(paths.is_supported(file_extension), if_supported).otherwise("unsupported_format")
 
 
@@ -76,6 +77,7 @@ def files_and_first() -> tuple[Column, Column]:
 
 
 def opened(records: DataFrame) -> DataFrame:
+    """The records of the files whose schema could be read."""
     return records.where(F.isnotnull(NAMES))
 
 

@@ -15,7 +15,10 @@ _ROW_BITS = 33
 
 
 def unused_number(highest: int) -> Column:
-    """A different number above `highest` for every row, at no cost but with gaps. Write the rows only once."""
+    """A different number above `highest` for every row, without a pass of its own. Write the rows only once.
+
+    Each task uses up 2**33 numbers, so a bigint lasts for a billion tasks.
+    """
     return F.monotonically_increasing_id() + (highest + 1)
 
 

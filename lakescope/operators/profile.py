@@ -34,9 +34,11 @@ class Columns:
         self.rows = table.toDF(*self.slots)
 
     def slot(self, name: str) -> Column:
+        """The column of `rows` that stands for the named one."""
         return F.col(self.slots[self.names.index(name)])
 
     def each(self, encode: Callable[[Column, T.DataType], Encoded]) -> list[Encoded]:
+        """`encode(column, type)` for every column."""
         return [encode(F.col(slot), kind) for slot, kind in zip(self.slots, self.kinds)]
 
     def only(self, indexes: Sequence[int]) -> DataFrame:
@@ -52,6 +54,7 @@ class Columns:
         return [F.count("*").alias("row_count"), self.array_of("count(*) - count({})").alias("null_count")]
 
     def name_at(self, index: Column | str) -> Column:
+        """The `column_name` at a place, counted from 0."""
         return F.get(F.lit(self.names), index).alias("column_name")
 
     def per_column(self, totals: DataFrame, *lists: str) -> DataFrame:
@@ -63,6 +66,7 @@ class Columns:
 
 
 def with_null_pct(profile: DataFrame) -> DataFrame:
+    """Add `null_pct`: `null_count` as a percentage of `row_count`, with two decimals."""
     return profile.withColumn("null_pct", rounded_percent("null_count", "row_count").cast("double"))
 
 

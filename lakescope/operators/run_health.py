@@ -36,6 +36,7 @@ def decided_runs(log: DataFrame) -> DataFrame:
 
 
 def timed_successes(log: DataFrame) -> DataFrame:
+    """The successes that have a plausible duration."""
     return log.where(succeeded() & (F.col("duration_sec") >= 0))
 
 

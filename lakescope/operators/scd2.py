@@ -53,6 +53,7 @@ class Load:
 
 
 def all_filled(names: Sequence[str]) -> Column:
+    """Whether none of these columns is null."""
     return reduce(and_, [F.col(name).isNotNull() for name in names])
 
 

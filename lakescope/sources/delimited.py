@@ -97,6 +97,7 @@ def raw_cells(line: Column) -> Column:
 
 
 def unquoted(cell: Column) -> Column:
+    """A cell without its enclosing quotes, and with doubled quotes inside them made single."""
     inner = F.replace(F.regexp_extract(cell, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
     after_quotes = F.regexp_replace(cell, rf"\A{_QUOTED}", "")
     return F.when(cell.startswith('"'), F.concat(inner, after_quotes)).otherwise(cell)

@@ -41,6 +41,7 @@ def file_format() -> Column:
 
 
 def of_formats(files: DataFrame, *formats: str) -> DataFrame:
+    """The files whose extension names one of these formats."""
     return files.where(file_format().isin(*formats))
 
 
@@ -131,6 +132,7 @@ def resolve(location: str) -> tuple[pafs.FileSystem, str]:
 
 
 def open_file(file: File) -> pa.NativeFile:
+    """The file's bytes, whether it is packed or lies in storage."""
     if "file_bytes" in file:
         return pa.BufferReader(file["file_bytes"])
     system, path = resolve(file["location"])

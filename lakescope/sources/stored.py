@@ -84,6 +84,7 @@ class StoredTable:
         return self.write(rows, part, dropping=self.parts, notes=notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
+        """Add `rows` as a part of their own, without touching the others."""
         return self.write(rows, f"added-{self.version + 1}", notes=notes)
 
     def compact(self) -> StoredTable:

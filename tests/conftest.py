@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Thousands of tiny jobs spend their time compiling and loading classes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
