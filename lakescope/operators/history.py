@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakescope.functions.times import OPEN_END, moment, seconds_between
 from lakescope.operators.components import connected_components
-from lakescope.operators.joins import lookup, sorted_aggregate
+from lakescope.operators.joins import lookup
 from lakescope.operators.ordered import OrderedGroups, following, group_max, max_before, position, previous
 from lakescope.operators.scd2 import Dimension, all_filled
 
@@ -20,7 +20,7 @@ VERSION_ORDER = ["valid_from", "surrogate_key"]
 def _newest(versions: DataFrame, by: Sequence[str], dimension: Dimension, count_as: str) -> DataFrame:
     """Each group's last version, and how many it has."""
     newest = F.max(F.struct(*VERSION_ORDER, "valid_to", *dimension.tracked))
-    groups = sorted_aggregate(versions, by, newest.alias("newest"), F.count("*").alias(count_as))
+    groups = versions.groupBy(*by).agg(newest.alias("newest"), F.count("*").alias(count_as))
     return groups.select(*by, "newest.*", count_as)
 
 
@@ -36,7 +36,7 @@ def versions_at(history: DataFrame, dimension: Dimension, times: Sequence[dateti
     valid = history.withColumn("as_of", F.explode(F.array_distinct(F.array(*map(moment, times))))).where(
         (F.col("valid_from") <= F.col("as_of")) & (F.col("as_of") < F.col("valid_to"))
     )
-    return _newest(valid, ["as_of", *dimension.keys], dimension, "valid_rows").select(
+    return _newest(valid, [*dimension.keys, "as_of"], dimension, "valid_rows").select(
         "as_of", *dimension.columns, "valid_from", "valid_to", "valid_rows"
     )
 

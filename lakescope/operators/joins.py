@@ -38,8 +38,8 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 
 def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for minima and maxima of texts or structs, which Spark finds by sorting.
+    """`groupBy(keys).agg(...)` for very long keys, such as a file's packed column names.
 
-    The keys' hash gives that sort a number to compare first, where paths and product codes all begin alike.
+    Spark finds minima and maxima of texts by sorting, and the keys' hash gives that sort a number to compare first.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")

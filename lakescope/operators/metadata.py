@@ -13,7 +13,7 @@ from lakescope.functions.lists import unless_empty
 from lakescope.functions.numbers import friendly_size
 from lakescope.functions.schemas import NAMES, NULL_COUNTS, TYPES
 from lakescope.functions.times import iso_text
-from lakescope.operators.joins import sorted_aggregate, top_rows
+from lakescope.operators.joins import top_rows
 
 RECORD_KEY = ["scan_ts", "file_path"]
 
@@ -172,7 +172,7 @@ def merge_sightings(known: DataFrame | None, records: DataFrame) -> DataFrame:
     if known is not None:
         sightings = sightings.union(known.select("file_path", "latest", F.explode("seen_in")))
     seen_in = F.sort_array(F.collect_set("scan_ts")).alias("seen_in")
-    return sorted_aggregate(sightings, ["file_path"], F.max("latest").alias("latest"), seen_in)
+    return sightings.groupBy("file_path").agg(F.max("latest").alias("latest"), seen_in)
 
 
 def current_files(sightings: DataFrame) -> DataFrame:

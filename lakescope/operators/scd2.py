@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescope.functions.times import OPEN_END, moment
-from lakescope.operators.joins import lookup, sorted_aggregate
+from lakescope.operators.joins import lookup
 from lakescope.session import pin
 
 
@@ -166,7 +166,7 @@ def _values_on_both_sides(current: DataFrame, source: DataFrame, dimension: Dime
         allowMissingColumns=True,
     )
     in_source = (F.count("in_source") > 0).alias("in_source")
-    return sorted_aggregate(sides, dimension.columns, in_source, F.min("oldest").alias("oldest"))
+    return sides.groupBy(dimension.columns).agg(in_source, F.min("oldest").alias("oldest"))
 
 
 def validated_load(current: DataFrame, source: DataFrame, dimension: Dimension, load_time: datetime | str) -> Load:
