@@ -22,33 +22,25 @@ def with_valid_version(
     Versions may overlap or leave gaps; of the valid ones the newest wins. A null key matches nothing. The
     status is `no_time`, `unknown_key`, `no_version` or `matched`.
 
-    A key with up to `short_history` versions reaches its facts as one row that lists them. Longer histories
-    are flattened into a timeline and merged with their facts in time order. Neither way multiplies facts.
+    A key with up to `short_history` versions reaches its facts as one row that lists them. A longer history is
+    flattened into a timeline, which is usually short enough to be listed in turn. Only if it is not, it is merged
+    with its facts in time order. No way multiplies facts.
     """
-    keys = list(dimension.keys)
-    # Of versions with the same span only the newest can win.
-    newest = [F.max_by(name, "surrogate_key").alias(name) for name in ("surrogate_key", *dimension.tracked)]
-    versions = (
-        history.where(all_filled(keys))
-        .groupBy(*keys, "valid_from", "valid_to")
-        .agg(*newest)
-        .select(*keys, F.struct(*VERSION_ORDER, "valid_to", *dimension.tracked).alias("version"))
-    )
-    listed = pin(
-        top_rows(versions, keys, ["version"], short_history + 1)
-        .groupBy(keys)
-        .agg(F.collect_list("version").alias("versions"))
-        .withColumn("is_long", F.size("versions") > short_history)
-    )
-    at = F.col(time)
-    valid = F.filter("versions", lambda v: (v.valid_from <= at) & (at < v.valid_to))
-    matched = lookup(facts, listed, keys).withColumn("version", F.array_max(valid)).drop("versions")
-
-    long_keys = listed.where("is_long").select(*keys, "is_long")
-    if not long_keys.isEmpty():
+    keys, at = list(dimension.keys), F.col(time)
+    versions = _contending_versions(history, dimension)
+    listed = pin(_listed(versions, keys, F.col("version.valid_from"), F.col("version.valid_to"), short_history))
+    merged = None
+    if not (long_keys := _long_keys(listed)).isEmpty():
         timeline = _timeline(pin(lookup(versions, long_keys, keys, "left_semi")), keys)
-        merged = _merge(pin(lookup(facts, long_keys, keys, "inner")), timeline, keys, time)
-        matched = matched.where(~F.equal_null("is_long", F.lit(True))).unionByName(merged)
+        relisted = _listed(timeline, keys, F.col("at"), F.lit(None).cast("timestamp_ntz"), short_history)
+        listed = pin(listed.where("not is_long").union(relisted))
+        if not (long_keys := _long_keys(listed)).isEmpty():
+            merged = _merge(pin(lookup(facts, long_keys, keys, "inner")), timeline, keys, time)
+
+    covering = F.filter("spans", lambda span: (span.start <= at) & (span.end.isNull() | (at < span.end)))
+    matched = lookup(facts, listed, keys).withColumn("version", F.array_max(covering)["version"]).drop("spans")
+    if merged is not None:
+        matched = matched.where("is_long is not true").unionByName(merged)
 
     status = (
         F.when(at.isNull(), "no_time")
@@ -59,6 +51,32 @@ def with_valid_version(
     return matched.select(*facts.columns, status.alias("match_status"), "version")
 
 
+def _contending_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """(keys, version) for the versions that can match a fact. Of several with the same span only the newest can."""
+    newest = [F.max_by(name, "surrogate_key").alias(name) for name in ("surrogate_key", *dimension.tracked)]
+    return (
+        history.where(all_filled(dimension.keys))
+        .groupBy(*dimension.keys, "valid_from", "valid_to")
+        .agg(*newest)
+        .select(*dimension.keys, F.struct(*VERSION_ORDER, "valid_to", *dimension.tracked).alias("version"))
+    )
+
+
+def _listed(versions: DataFrame, keys: list[str], start: Column, end: Column, most: int) -> DataFrame:
+    """One row per key with the `spans` of its versions. If it `is_long`, it has over `most` and not all are listed."""
+    spans = versions.select(*keys, F.struct(start.alias("start"), "version", end.alias("end")).alias("span"))
+    return (
+        top_rows(spans, keys, ["span"], most + 1)
+        .groupBy(keys)
+        .agg(F.collect_list("span").alias("spans"))
+        .withColumn("is_long", F.size("spans") > most)
+    )
+
+
+def _long_keys(listed: DataFrame) -> DataFrame:
+    return listed.where("is_long").drop("spans")
+
+
 def _shifted(number: Column) -> Column:
     return F.call_function("shiftright", number, F.col("level"))
 

@@ -1,9 +1,12 @@
 import os
+import re
 
 import pytest
 
 from lakescope.operators import ordered
-from lakescope.session import build_session
+from lakescope.plans import catalog
+from lakescope.session import build_session, pin
+from tests.helpers import plan_of, side_by_side
 from tests.made_up import write_tables
 
 
@@ -46,6 +49,22 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
+@pytest.fixture(scope="session")
+def _results(request, spark, data_dir):
+    def run(name):
+        result = catalog()[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return pin(result)
+
+    return side_by_side({mark.args[0] for test in request.session.items for mark in test.iter_markers("query")}, run)
+
+
+@pytest.fixture
+def result(request, _results):
+    """The result, on `data_dir`, of the query that the test is marked with."""
+    return _results[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Make ordered calculations cut even the small groups of the tests into slices."""
@@ -53,6 +72,10 @@ def tiny_slices(monkeypatch):
     monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 7)
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "query(name): the ready-made query whose `result` the test looks at")
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01,awkward", help="folders under TEST_DATA_DIR, or 'awkward'")
 

@@ -37,12 +37,11 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def side_by_side(request, check):
-    """`check(name)` for the module's selected tests, several at a time, since small jobs leave most cores idle.
+def side_by_side(names, check):
+    """`check(name)` for all names, several at a time, since small jobs leave most cores idle.
 
     Returns a finished future per name, whose `result()` raises what the check raised.
     """
-    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in sorted(names)}
 

@@ -11,7 +11,8 @@ ROWS_WITHOUT_INPUT = {"watermark_candidates": 3, "logged_job_run": 3}
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), empty=True)
-    return side_by_side(request, lambda name: catalog()[name](spark, empty_dir).collect())
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    return side_by_side(names, lambda name: catalog()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", catalog())

@@ -15,8 +15,9 @@ from tests.helpers import assert_same_rows, dicts, frame, stopped_at_commit, tab
 from tests.made_up import parquet_bytes
 
 
-def test_discovery(spark, data_dir):
-    result, tables, expected = queries.table_discovery(spark, data_dir), feed_tables(data_dir), []
+@pytest.mark.query("table_discovery")
+def test_discovery(result, data_dir):
+    tables, expected = feed_tables(data_dir), []
     for name, table in tables.items():
         size = len(table.files), sum(len(lake_bytes(data_dir)[path]) for path in table.files)
         rows = len(table.rows)
@@ -32,23 +33,25 @@ def test_discovery(spark, data_dir):
         assert row["distinct_count"] == pytest.approx(exact, rel=0.1)
 
 
-def test_registry_template(spark, data_dir):
+@pytest.mark.query("registry_template")
+def test_registry_template(result, data_dir):
     expected = [
         (name, "market_feed", f"Files/feeds/parquet/{name}/*.parquet", [], None, "full_snapshot", [], [], 1)
         + ("additive", f"{name}.json", True, 1, "", 60, *zip(*table.fields.values()))
         for name, table in feed_tables(data_dir).items()
         if table.merges
     ]
-    assert_same_rows(queries.registry_template(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_single_table_report(spark, data_dir):
+@pytest.mark.query("target_table_report")
+def test_single_table_report(result, data_dir):
     table, expected = feed_tables(data_dir)["depot_balances"], []
     rows = len(table.rows)
     for position, (key, (name, kind)) in enumerate(table.fields.items(), 1):
         share, values = percent(table.column(key).count(None), rows, 1), distinct(table.column(key))
         expected.append((position, name, kind, f"{rows:,}", f"{share}%", f"{values:,}", "YES" * (values == rows)))
-    assert_same_rows(queries.target_table_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("table", ["ruined", "widened", "no rows", "absent"])
@@ -56,13 +59,14 @@ def test_a_table_without_readable_rows_has_no_report(spark, awkward_dir, table):
     assert queries.target_table_report(spark, awkward_dir, table).isEmpty()
 
 
-def test_merge_conflicts(spark, data_dir):
+@pytest.mark.query("schema_merge_conflicts")
+def test_merge_conflicts(result, data_dir):
     expected = []
     for name, table in feed_tables(data_dir).items():
         expected += [] if table.files else [(name, "no_files", None, None, None, None)]
         expected += [(name, "unreadable", path, None, None, None) for path, file in table.files.items() if not file]
         expected += [(name, "type_conflict", *conflict) for conflict in table.conflicts]
-    assert_same_rows(queries.schema_merge_conflicts(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def key_verdict(table, key):
@@ -77,12 +81,13 @@ def key_verdict(table, key):
     return "violated" if nulls or surplus else "holds", len(table.rows), nulls, surplus
 
 
-def test_declared_keys(spark, data_dir):
+@pytest.mark.query("registry_key_check")
+def test_declared_keys(result, data_dir):
     entries = sorted(table_rows(data_dir, "registry_settings"), key=lambda entry: entry["entry_no"])
     keys = {entry["table_name"]: entry["primary_keys"] for entry in entries if entry["table_name"] is not None}
     tables = feed_tables(data_dir)
     expected = [(name, *key_verdict(tables.get(name), key)) for name, key in keys.items()]
-    assert_same_rows(queries.registry_key_check(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("key", [["w"], ["x.y", "id"], ["t", "s"], ["id", None], ["nope"]], ids=str)

@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import combinations
 
 import pytest
 
@@ -7,7 +8,6 @@ from lakescope.operators.as_of import with_valid_version
 from lakescope.operators.scd2 import PRODUCTS, Dimension
 from lakescope.plans import equivalent_sql
 from lakescope.plans.products import queries
-from lakescope.plans.streams.queries import stream_scd2_load
 from lakescope.sources.stored import StoredTable
 from lakescope.sources.tables import read_table
 from tests.helpers import assert_same_rows, dicts, frame, run_sql, stopped_at_commit, table_rows
@@ -17,19 +17,22 @@ from tests.made_up import OPEN_END
 EARLIER, LOAD_TIME, LATER = datetime(2025, 6, 1), datetime(2025, 7, 1), datetime(2025, 8, 1)
 
 
-def test_plain_load(spark, data_dir):
+@pytest.mark.query("scd2_load")
+def test_plain_load(result, data_dir):
     expected = plain_load(table_rows(data_dir, "sku_history"), table_rows(data_dir, "sku_source"), LOAD_TIME)
-    assert_history(queries.scd2_load(spark, data_dir), expected)
+    assert_history(result, expected)
 
 
-def test_a_backlog_equals_its_loads_one_by_one(spark, data_dir):
+@pytest.mark.query("scd2_replay_snapshots")
+def test_a_backlog_equals_its_loads_one_by_one(result, data_dir):
     history, snapshots = table_rows(data_dir, "sku_history"), table_rows(data_dir, "sku_snapshots")
     for time in sorted({row["snapshot_ts"] for row in snapshots}):
         history = plain_load(history, [row for row in snapshots if row["snapshot_ts"] == time], time)
-    assert_history(queries.scd2_replay_snapshots(spark, data_dir), history)
+    assert_history(result, history)
 
 
-def test_validated_load(spark, data_dir):
+@pytest.mark.query("scd2_load_validated")
+def test_validated_load(result, data_dir):
     history = sorted(table_rows(data_dir, "sku_history"), key=lambda row: (row["valid_from"], row["surrogate_key"]))
     current = by_key(row for row in history if row["is_current"])
     for product, rows in by_key(table_rows(data_dir, "sku_source")).items():
@@ -39,10 +42,11 @@ def test_validated_load(spark, data_dir):
             for row in current.get(product, []):
                 if row is not staying:
                     close(row, LOAD_TIME)
-    assert_history(queries.scd2_load_validated(spark, data_dir), history)
+    assert_history(result, history)
 
 
-def test_full_load(spark, data_dir):
+@pytest.mark.query("scd2_load_with_deletes")
+def test_full_load(result, data_dir):
     history, source = table_rows(data_dir, "sku_history"), table_rows(data_dir, "sku_source")
     values, keys = set(map(value, source)), set(map(key, source))
     new = values - {value(row) for row in history if row["is_current"]}
@@ -52,11 +56,12 @@ def test_full_load(spark, data_dir):
             close(row, LOAD_TIME)
             row["load_action"] = "replaced" if key(row) in keys else "deleted"
     history += [{**opened(values, LOAD_TIME), "load_action": "inserted"} for values in new]
-    assert_history(queries.scd2_load_with_deletes(spark, data_dir), history)
+    assert_history(result, history)
 
 
-def test_streamed_history(spark, data_dir):
-    assert_history(stream_scd2_load(spark, data_dir), streamed_history(data_dir))
+@pytest.mark.query("stream_scd2_load")
+def test_streamed_history(result, data_dir):
+    assert_history(result, streamed_history(data_dir))
 
 
 @pytest.mark.parametrize("short_history", [0, 3])
@@ -68,6 +73,17 @@ def test_long_histories_are_joined_like_short_ones(spark, awkward_dir, short_his
     assert_same_rows(matches, expected)
 
 
+def test_many_overlapping_versions_with_few_instants_need_no_merge(spark, monkeypatch):
+    days = [datetime(2025, 1, day) for day in range(1, 13)]
+    spans = [*combinations(days[1:5], 2), *combinations(days[6:11], 2)]
+    history = frame(spark, "sku_history", [(i, "s", "e", "a", 1, *span, False) for i, span in enumerate(spans)])
+    facts = frame(spark, "sku string, ean string, asin string, at timestamp_ntz", [("s", "e", "a", at) for at in days])
+    monkeypatch.delattr("lakescope.operators.as_of._merge")
+    joined = with_valid_version(facts, history, PRODUCTS, "at", short_history=10)
+    newest = [max((i for i, (start, end) in enumerate(spans) if start <= at < end), default=None) for at in days]
+    assert_same_rows(joined.select("at", "version.surrogate_key"), zip(days, newest))
+
+
 JOBS = {
     "load": lambda table, source, snapshots: table.load(source, LOAD_TIME),
     "replay": lambda table, source, snapshots: table.replay(snapshots),

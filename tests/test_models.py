@@ -11,7 +11,6 @@ from lakescope.models.error_causes import cluster_errors
 from lakescope.models.renames import match_renamed_columns, with_renames
 from lakescope.models.row_counts import predict_row_counts
 from lakescope.models.runs import predict_failures
-from lakescope.plans.predictions import queries
 from lakescope.sources.tables import read_table
 from tests.brute_force import extension
 from tests.helpers import assert_same_rows, dicts, frame, grouped, table_rows
@@ -43,12 +42,13 @@ def started_runs(data_dir):
     return [run for run in table_rows(data_dir, "execution_log") if run["start_time"]]
 
 
-def test_row_counts_are_predicted_as_well_as_by_extension(spark, data_dir):
+@pytest.mark.query("row_count_model")
+def test_row_counts_are_predicted_as_well_as_by_extension(result, data_dir):
     records = sorted(table_rows(data_dir, "scan_records"), key=lambda record: record["scan_ts"])
     latest = {record["file_path"]: record for record in records}.values()
     usable = [file for file in latest if file["column_stats"] and file["modified_at"] and file["file_size_bytes"] > 0]
     training, recent = split(usable, "modified_at")
-    predicted = {path: rows for path, _, rows in queries.row_count_model(spark, data_dir).collect()}
+    predicted = {path: rows for path, _, rows in result.collect()}
     density = baseline(
         [file for file in training if (file["row_count"] or 0) > 0],
         lambda file: extension(file["file_path"]),
@@ -65,10 +65,11 @@ def test_row_counts_are_predicted_as_well_as_by_extension(spark, data_dir):
     assert error(lambda f: predicted[f["file_path"]]) <= 1.05 * error(lambda f: density(f) * f["file_size_bytes"])
 
 
-def test_durations_are_predicted_as_well_as_by_notebook(spark, data_dir):
+@pytest.mark.query("run_duration_model")
+def test_durations_are_predicted_as_well_as_by_notebook(result, data_dir):
     runs = [run for run in started_runs(data_dir) if run["status"] == "SUCCESS" and run["duration_sec"] is not None]
     training, recent = split([run for run in runs if run["duration_sec"] >= 0], "start_time")
-    predicted = {row.log_id: row.predicted_sec for row in queries.run_duration_model(spark, data_dir).collect()}
+    predicted = {row.log_id: row.predicted_sec for row in result.collect()}
     usual = baseline(training, notebook, lambda run: run["duration_sec"], median)
 
     def error(predict):
@@ -79,10 +80,11 @@ def test_durations_are_predicted_as_well_as_by_notebook(spark, data_dir):
     assert error(lambda run: predicted[run["log_id"]]) <= 1.05 * error(usual)
 
 
-def test_failures_are_ranked_as_well_as_by_notebook(spark, data_dir):
+@pytest.mark.query("run_failure_model")
+def test_failures_are_ranked_as_well_as_by_notebook(result, data_dir):
     runs = [run for run in started_runs(data_dir) if run["status"] in ("SUCCESS", "FAILED")]
     training, recent = split(runs, "start_time")
-    risks = {row.log_id: row.failure_risk for row in queries.run_failure_model(spark, data_dir).collect()}
+    risks = {row.log_id: row.failure_risk for row in result.collect()}
     rate = baseline(training, notebook, lambda run: run["status"] == "FAILED", fmean)
     assert risks.keys() == {run["log_id"] for run in recent} and all(0 <= risk <= 1 for risk in risks.values())
     assert area_under_curve(recent, lambda run: risks[run["log_id"]]) >= area_under_curve(recent, rate) - 0.05
@@ -128,10 +130,11 @@ def test_errors_cluster_by_cause_across_wordings_and_languages(spark):
     assert sum(row["failures"] for row in found) == len(rows)
 
 
-def test_every_failure_is_in_one_cluster(spark, data_dir):
+@pytest.mark.query("error_message_clusters")
+def test_every_failure_is_in_one_cluster(result, data_dir):
     failed = [row for row in table_rows(data_dir, "execution_log") if row["status"] == "FAILED"]
     reported = {row["exit_id"] for row in table_rows(data_dir, "notebook_exits") if row["status"] == "FAILED"}
-    found = dicts(queries.error_message_clusters(spark, data_dir))
+    found = dicts(result)
     sizes = {row["cluster_id"]: row["cluster_failures"] for row in found}
     assert sum(sizes.values()) == sum(row["failures"] for row in found) == len(failed) + len(reported)
     assert len({row["error_message"] for row in found}) == len(found)

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 
 from lakescope.jobs.growing_profile import GrowingProfile
 from lakescope.operators import keys, profile
-from lakescope.plans.archive.queries import file_size_quantiles
 from lakescope.plans.profiles import queries
-from lakescope.plans.runs.queries import run_duration_quantiles
 from lakescope.sources.tables import read_table
 from tests.brute_force import comparable, distinct, extension, percent
 from tests.helpers import assert_same_rows, dicts, grouped, stopped_at_commit, table_rows
@@ -46,8 +44,9 @@ def smallest_keys(rows):
     return [(",".join(names), len(names), len(rows)) for names in found]
 
 
-def test_approximate_profiles(spark, data_dir):
-    tables = grouped(dicts(queries.table_profile_approx(spark, data_dir)), lambda row: row["table_name"])
+@pytest.mark.query("table_profile_approx")
+def test_approximate_profiles(result, data_dir):
+    tables = grouped(dicts(result), lambda row: row["table_name"])
     assert tables.keys() == set(queries.LARGE_TABLES)
     for name, rows in tables.items():
         assert_estimated(rows, by_column(table_rows(data_dir, name)))
@@ -73,11 +72,12 @@ def test_any_names_and_types_can_be_profiled(spark, profiler):
     assert_same_rows(profiler(table).select("column_name", "distinct_count"), zip(names, values.values()))
 
 
-def test_capped_profiles(spark, data_dir):
+@pytest.mark.query("capped_table_profile")
+def test_capped_profiles(result, data_dir):
     columns = by_column(table_rows(data_dir, "stock_ledger"))
-    total, result = len(columns["ledger_id"]), dicts(queries.capped_table_profile(spark, data_dir))
-    assert len(result) == 2 * len(columns)
-    for row in result:
+    total, rows = len(columns["ledger_id"]), dicts(result)
+    assert len(rows) == 2 * len(columns)
+    for row in rows:
         values, left_out = columns[row["column_name"]], max(total - row["row_cap"], 0)
         assert (row["row_count"], row["is_sampled"]) == (total - left_out, left_out > 0)
         assert 0 <= values.count(None) - row["null_count"] <= left_out
@@ -89,10 +89,11 @@ def test_a_cap_of_zero_skips_profiling(spark):
     assert profile.capped_profile(spark.range(9).select(F.raise_error("was read").cast("int")), 0).isEmpty()
 
 
-def test_composite_keys(spark, data_dir):
+@pytest.mark.query("composite_key_candidates")
+def test_composite_keys(result, data_dir):
     tables = {name: table_rows(data_dir, name) for name in ("stock_ledger", "sku_history")}
     expected = [(name, *key) for name, rows in tables.items() for key in smallest_keys(rows)]
-    assert_same_rows(queries.composite_key_candidates(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_keys_do_not_depend_on_what_glance_and_screening_happen_to_see(spark, awkward_dir):
@@ -102,19 +103,21 @@ def test_keys_do_not_depend_on_what_glance_and_screening_happen_to_see(spark, aw
     assert_same_rows(keys.key_verdicts(ledger, glance_cells=40), keys.key_verdicts(ledger))
 
 
-def test_frequent_values(spark, data_dir):
+@pytest.mark.query("frequent_values")
+def test_frequent_values(result, data_dir):
     rows = table_rows(data_dir, "stock_ledger")
     counts = Counter(cell for row in rows for cell in row.items() if isinstance(cell[1], str))
-    found = {(name, value): rest for name, value, *rest in queries.frequent_values(spark, data_dir).collect()}
+    found = {(name, value): rest for name, value, *rest in result.collect()}
     assert found.keys() >= {cell for cell, count in counts.items() if count >= len(rows) / 100}
     for cell, (estimate, total) in found.items():
         assert total == len(rows) and counts[cell] >= total / 200 and abs(estimate - counts[cell]) <= total / 200
 
 
-def test_monthly_profiles(spark, data_dir):
+@pytest.mark.query("incremental_table_profile")
+def test_monthly_profiles(result, data_dir):
     rows = table_rows(data_dir, "stock_ledger")
     loaded = [row["loaded_at"].date().replace(day=1) for row in rows]
-    months = grouped(dicts(queries.incremental_table_profile(spark, data_dir)), lambda row: row["load_month"])
+    months = grouped(dicts(result), lambda row: row["load_month"])
     assert months.keys() == set(loaded)
     for month, found in months.items():
         assert_estimated(found, by_column([row for row, its_month in zip(rows, loaded) if its_month <= month]))
@@ -132,21 +135,23 @@ def test_catching_up_completes_the_last_month_and_reads_no_earlier_one(spark, aw
     assert_same_rows(caught_up.drop("distinct_count"), expected.drop("distinct_count"))
 
 
-def test_size_quantiles(spark, data_dir):
+@pytest.mark.query("file_size_quantiles")
+def test_size_quantiles(result, data_dir):
     files = (entry for entry in table_rows(data_dir, "archive_entries") if entry["is_file"])
     groups = grouped(files, lambda entry: extension(entry["entry_name"]))
-    for name, *exact, p50, p90, p99 in file_size_quantiles(spark, data_dir).collect():
+    for name, *exact, p50, p90, p99 in result.collect():
         sizes = [entry["size_bytes"] for entry in groups.pop(name)]
         assert exact == [len(sizes), sum(sizes), min(sizes), max(sizes)]
         assert_quantiles(sizes, {0.5: p50, 0.9: p90, 0.99: p99})
     assert not groups
 
 
-def test_duration_quantiles(spark, data_dir):
+@pytest.mark.query("run_duration_quantiles")
+def test_duration_quantiles(result, data_dir):
     runs = (run for run in table_rows(data_dir, "execution_log") if run["duration_sec"] is not None)
     timed = (run for run in runs if run["status"] == "SUCCESS" and run["duration_sec"] >= 0)
     groups = grouped(timed, lambda run: run["notebook_name"])
-    for name, *exact, p50, p95, p99 in run_duration_quantiles(spark, data_dir).collect():
+    for name, *exact, p50, p95, p99 in result.collect():
         durations = [run["duration_sec"] for run in groups.pop(name)]
         assert exact == [len(durations), max(durations)]
         assert_quantiles(durations, {0.5: p50, 0.95: p95, 0.99: p99})

@@ -1,27 +1,18 @@
-import re
-
 import pytest
 
 from lakescope.plans import catalog, equivalent_sql
-from tests.helpers import assert_same_rows, dicts, plan_of, run_sql, side_by_side
-
-WITH_SQL = {name: query for name, query in catalog().items() if equivalent_sql(query)}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    def run(name):
-        result = WITH_SQL[name](spark, data_dir)
-        return result, dicts(result)
+from tests.helpers import assert_same_rows, run_sql
 
-    return side_by_side(request, run)
+STATEMENTS = [
+    pytest.param(sql, id=name, marks=pytest.mark.query(name))
+    for name, query in catalog().items()
+    if (sql := equivalent_sql(query))
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_does(results, data_dir, name):
-    expected = run_sql(data_dir, equivalent_sql(WITH_SQL[name]))
-    result, rows = results[name].result()
+@pytest.mark.parametrize("sql", STATEMENTS)
+def test_query_returns_what_its_sql_does(result, data_dir, sql):
+    expected = run_sql(data_dir, sql)
     assert expected
     assert result.columns == list(expected[0])
-    assert_same_rows(rows, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, expected)

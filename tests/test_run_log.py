@@ -10,9 +10,10 @@ from lakescope.sources.tables import read_table
 from tests.helpers import assert_same_rows, dicts, grouped, run_sql, stopped_at_commit, table_rows
 
 
-def test_every_failed_exit_gets_one_card(spark, data_dir):
+@pytest.mark.query("failure_alerts")
+def test_every_failed_exit_gets_one_card(result, data_dir):
     failed = {row["exit_id"]: row for row in table_rows(data_dir, "notebook_exits") if row["status"] == "FAILED"}
-    for exit_id, *texts, card in queries.failure_alerts(spark, data_dir).collect():
+    for exit_id, *texts, card in result.collect():
         report, card = failed.pop(exit_id), json.loads(card)
         given = [report[name] or "" for name in ("pipeline_run_id", "notebook_name", "activity_error")]
         assert texts == [*given, report["reported_at"].isoformat(timespec="seconds") + "Z"]
@@ -36,11 +37,12 @@ def test_exported_payloads_give_the_log_back(spark, data_dir, tmp_path, monkeypa
     assert not log and sorted(lines) == sorted(row.payload.encode() for row in exported)
 
 
-def test_nightly_jobs_run_whatever_became_of_the_one_before(spark, data_dir):
+@pytest.mark.query("logged_job_run")
+def test_nightly_jobs_run_whatever_became_of_the_one_before(result, data_dir):
     whole = {tuple(row.values()) for row in table_rows(data_dir, "sku_source") if None not in row.values()}
     conflicts = sum(len(rows) > 1 for rows in grouped(whole, lambda row: row[:3]).values())
     check = ("FAILED", f"conflicting keys: {conflicts}", True) if conflicts else ("SUCCESS", None, False)
-    runs = sorted(queries.logged_job_run(spark, data_dir).collect())
+    runs = sorted(result.collect())
     assert [run[:6] for run in runs] == [
         (1, "nightly-1", "nb_profile_ledger", "SUCCESS", None, False),
         (2, "nightly-1", "nb_check_source", *check),
