@@ -5,6 +5,8 @@ A file may be reported more than once in a scan; such rows are copies and count
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,17 +101,23 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
     that have a null.
     """
     was_read = F.col("scan_status").isin("success", "partial_error")
-    files = (
+    return (
         records.select("*", extension())
         .withColumn("scan_status", scan_status(F.col("file_extension"), read_status()))
         .withColumn("column_stats", F.when(was_read, schemas.named("column_stats")))
         .withColumn("row_count", F.when(was_read, F.col("row_count")))
+        .select(*_metadata_columns(any_null), *[name for name in records.columns if name == "sample_values"])
     )
+
+
+@cache
+def _metadata_columns(any_null: bool) -> tuple[Column | str, ...]:
+    """Kept once built, which takes longer than a stream's small batch does to run."""
     has_rows = F.col("row_count") > 0
     tolerated = schemas.tolerated_nulls("row_count", any_null=any_null)
     with_nulls = unless_empty(schemas.columns_with_nulls(NAMES, NULL_COUNTS, tolerated))
     partition_columns = paths.partition_columns(paths.folder_segments("file_path"))
-    return files.select(
+    return (
         *RECORD_KEY,
         paths.file_name("file_path").alias("file_name"),
         folder(),
@@ -117,7 +125,7 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
         "file_size_bytes",
         friendly_size("file_size_bytes").alias("file_size_friendly"),
         paths.is_supported(F.col("file_extension")).alias("is_supported"),
-        F.when(was_read, paths.format_label(F.col("file_extension"))).alias("format_read_as"),
+        F.when(F.isnotnull("column_stats"), paths.format_label(F.col("file_extension"))).alias("format_read_as"),
         "row_count",
         F.array_size("column_stats").alias("column_count"),
         F.col(NAMES).alias("column_names"),
@@ -127,7 +135,6 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
         F.when(has_rows, with_nulls).alias("has_nulls_in_cols"),
         F.when(has_rows, _null_percentages()).alias("null_pct_per_col"),
         F.when(F.col("file_path").contains("="), partition_columns).alias("partition_columns"),
-        *[name for name in records.columns if name == "sample_values"],
         "scan_status",
         "scan_error",
         F.concat(iso_text(F.col("scan_ts")), F.lit("+00:00")).alias("scan_timestamp"),

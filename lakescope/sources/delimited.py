@@ -8,6 +8,7 @@ from __future__ import annotations
 import codecs
 import io
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -117,8 +118,10 @@ def _bits(*types: str) -> Column:
     return F.lit(sum(1 << INFERRED_TYPES.index(name) for name in types))
 
 
-def _fitting_types(cell: Column) -> Column:
-    """One bit per type that the cell fits. A column's types are the AND of its cells'."""
+@cache
+def _fitting_types() -> Column:
+    """One bit per type that the `cell` fits. A column's types are the AND of its cells'."""
+    cell = F.col("cell")
     # A cast that fails is very slow, so there is none to int, and none before a pattern has matched.
     number = cell.try_cast("bigint")
     integer = (
@@ -143,13 +146,20 @@ def _fitting_types(cell: Column) -> Column:
     )
 
 
-def _column_stats(name: Column, counts: Column) -> Column:
-    fitting = [F.when(counts.fits.bitwiseAND(_bits(kind)) != 0, kind) for kind in INFERRED_TYPES]
-    return F.struct(
-        name.alias("column_name"),
-        F.coalesce(*fitting, F.lit("string")).alias("column_type"),
-        (F.col("row_count") - F.coalesce(counts.filled, F.lit(0))).alias("null_count"),
-    )
+@cache
+def _column_stats() -> Column:
+    """A file's `column_stats`, from its `header` and the `counts` of the cells at each position."""
+
+    def entry(name: Column, position: Column) -> Column:
+        counts = F.get("counts", position)
+        fitting = [F.when(counts.fits.bitwiseAND(_bits(kind)) != 0, kind) for kind in INFERRED_TYPES]
+        return F.struct(
+            name.alias("column_name"),
+            F.coalesce(*fitting, F.lit("string")).alias("column_type"),
+            (F.col("row_count") - F.coalesce(counts.filled, F.lit(0))).alias("null_count"),
+        )
+
+    return F.transform(header_names(F.col("header")), entry)
 
 
 def delimited_records(splits: DataFrame) -> DataFrame:
@@ -170,7 +180,7 @@ def delimited_records(splits: DataFrame) -> DataFrame:
     positions = cells.groupBy("file_path", "file", "position").agg(
         F.count("cell").alias("cells"),
         F.count_if(is_filled).alias("filled"),
-        F.bit_and(F.when(is_filled, _fitting_types(F.col("cell")))).alias("fits"),
+        F.bit_and(F.when(is_filled, _fitting_types())).alias("fits"),
     )
     counts = F.when(F.col("position").isNotNull(), F.struct("position", "filled", "fits"))
     files = (
@@ -183,13 +193,12 @@ def delimited_records(splits: DataFrame) -> DataFrame:
         )
         .select("*", "file.*")
     )
-    stats = F.transform(header_names(F.col("header")), lambda name, i: _column_stats(name, F.get("counts", i)))
     was_read = F.col("scan_error").isNull()
     return files.select(
         "file_path",
         "file_size_bytes",
         "modified_at",
         F.when(was_read, F.col("row_count")).alias("row_count"),
-        F.when(was_read, stats).alias("column_stats"),
+        F.when(was_read, _column_stats()).alias("column_stats"),
         "scan_error",
     )
