@@ -39,6 +39,7 @@ ATTACK_WEIGHT = 0.6
 THREAT_WEIGHT = 3.0
 # How many linking words may stand between the parts of a pattern.
 REACH = 4
+STEM_LENGTHS = range(4, 9)
 
 HARMFUL = ("insult", "slight", "violence")
 ALPHABET = (*SEED_WORDS, "word", "mention", "comma", "quote", "stop", "line")
@@ -50,16 +51,17 @@ _MARKS = {",": "comma", "\n": "line", **dict.fromkeys(".!?;", "stop"), **dict.fr
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The class of each known word, and `stems` with which only insults begin."""
+    """The class of each known word, and of the other words that begin with one of the `stems`."""
 
     words: Mapping[str, str] = field(
         default_factory=lambda: {word: kind for kind, words in SEED_WORDS.items() for word in words.split()}
     )
-    stems: tuple[str, ...] = ()
+    stems: Mapping[str, str] = field(default_factory=dict)
 
     def classify(self, token: str) -> str:
         word = normal_form(token)
-        return "insult" if word.startswith(self.stems) else _MARKS.get(word) or self.words.get(word, "word")
+        by_stem = (self.stems[word[:length]] for length in reversed(STEM_LENGTHS) if word[:length] in self.stems)
+        return _MARKS.get(word) or self.words.get(word) or next(by_stem, "word")
 
     def trigger_pattern(self) -> str:
         """A regular expression that, ignoring case, finds something in every text that has a harmful word."""

@@ -13,17 +13,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakescope.llm.arrays import groups
 from lakescope.llm.sampling import sample_ids
 from lakescope.llm.text import slices
-from lakescope.llm.toxic_grammar import WORD, Lexicon, abusive_clauses, grammar, normal_form
+from lakescope.llm.toxic_grammar import STEM_LENGTHS, WORD, Lexicon, abusive_clauses, grammar, normal_form
 from lakescope.session import pin, temporary_pins
 
-STEM_LENGTHS = range(4, 8)
-MIN_PRECISION = 0.9
+# The share of its uses that must be in toxic examples for an entry to be learned as a slight, and as an insult.
+MIN_PRECISION = 0.7
+INSULT_PRECISION = 0.99
 # The log-likelihood ratio that a new entry needs, among some hundred thousand tried, and that a known slight needs.
 NEW_ENTRY_EVIDENCE = 12
 SLIGHT_EVIDENCE = 4
@@ -36,11 +37,14 @@ _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight":
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar's lexicon, and the line from the chance that some clause is abusive to the log-odds of the label."""
+    """The grammar's lexicon, and the `scale` that turns a text's clauses into the log-odds of the label.
+
+    The scale has an intercept and factors for the chance that some clause is abusive, for the logarithm of the
+    clauses' total weight, and for that of their weight per thousand characters.
+    """
 
     lexicon: Lexicon = field(default_factory=Lexicon)
-    intercept: float = -4.0
-    slope: float = 8.0
+    scale: tuple[float, ...] = (-4.0, 8.0, 0.0, 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -50,13 +54,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     from 0 to 1, rises with their weights. A null or empty text scores like any other without such a clause.
     Repeated rows, and rows without an id, each get their score.
     """
-    matched = docs.select("doc_id", _clauses(F.col("text"), model.lexicon).alias("clauses"))
-    return matched.select("doc_id", _score(F.col("clauses"), model).alias("score"), "clauses")
+    matched = docs.select("doc_id", _match(F.col("text"), model.lexicon).alias("match"))
+    return matched.select("doc_id", _score(F.col("match"), model).alias("score"), "match.clauses")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of `docs`, with all their columns, whose text scores under `threshold`."""
-    return docs.where(_score(_clauses(F.col("text"), model.lexicon), model) < threshold)
+    return docs.where(_score(_match(F.col("text"), model.lexicon), model) < threshold)
 
 
 def train_toxicity(
@@ -64,7 +68,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """The model learned from `labels` (doc_id, toxic) and a uniform sample of `max_examples` of their texts.
 
-    The seed lexicon gains up to `max_entries` insults and insult stems, in any language, and the scale is fitted
+    The seed lexicon gains up to `max_entries` words and stems, in any language, and the scale is fitted
     by logistic regression. Null ids, labels and texts teach nothing; of several labels for one id the highest
     counts. Without examples of both classes the result is the untrained `ToxicityModel()`.
     """
@@ -75,15 +79,15 @@ def train_toxicity(
         if examples.select("toxic").distinct().count() < 2:
             return ToxicityModel()
         lexicon = _learn_lexicon(examples, max_entries)
-        chance = F.round(_chance(_clauses(F.col("text"), lexicon)), 2).alias("chance")
-        histogram = examples.select(chance, "toxic").groupBy("chance", "toxic").count().collect()
-    return ToxicityModel(lexicon, *_fit_scale(np.array(sorted(histogram), float)))
+        matched = examples.select(_match(F.col("text"), lexicon).alias("match"), "toxic")
+        histogram = matched.groupBy(*[F.round(sign, 2) for sign in _signs(F.col("match"))], "toxic").count().collect()
+    return ToxicityModel(lexicon, _fit_scale(np.array(sorted(histogram), float)))
 
 
-def _clauses(text: Column, lexicon: Lexicon) -> Column:
+def _match(text: Column, lexicon: Lexicon) -> Column:
     machine, triggers = grammar(), lexicon.trigger_pattern()
 
-    @F.arrow_udf("array<struct<start int, end int, weight double>>")
+    @F.arrow_udf("clauses array<struct<start int, end int, weight double>>, length int")
     def match_clauses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classify = lru_cache(1 << 17)(lexicon.classify)
         for texts in batches:
@@ -92,17 +96,20 @@ def _clauses(text: Column, lexicon: Lexicon) -> Column:
             may_match = pc.match_substring_regex(texts, triggers, ignore_case=True)
             for row in pc.indices_nonzero(may_match).to_pylist():
                 found[row] += abusive_clauses(texts[row].as_py(), classify, machine)
-            yield pa.array(found, _CLAUSES)
+            lengths = pc.utf8_length(texts).fill_null(0).cast(pa.int32())
+            yield pa.StructArray.from_arrays([pa.array(found, _CLAUSES), lengths], ["clauses", "length"])
 
     return match_clauses(text)
 
 
-def _chance(clauses: Column) -> Column:
-    return 1 - F.exp(-F.aggregate(clauses["weight"], F.lit(0.0), lambda total, weight: total + weight))
+def _signs(match: Column) -> list[Column]:
+    weight = F.aggregate(match["clauses"]["weight"], F.lit(0.0), lambda total, own: total + own)
+    return [1 - F.exp(-weight), F.log1p(weight), F.log1p(weight / (1 + match["length"] / 1000))]
 
 
-def _score(clauses: Column, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-model.intercept - model.slope * _chance(clauses)))
+def _score(match: Column, model: ToxicityModel) -> Column:
+    intercept, *factors = model.scale
+    return 1 / (1 + F.exp(-intercept - sum(sign * factor for sign, factor in zip(_signs(match), factors))))
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +130,7 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
-    """The seed lexicon with the words and stems that are all but confined to toxic examples.
+    """The seed lexicon with the words and stems that mostly occur in toxic examples.
 
     Toxic uses count once per pair of neighbours, so that copies of one toxic text do not incriminate its other words.
     """
@@ -149,44 +156,47 @@ def _learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
         .orderBy(F.desc("evidence"), F.col("entry").endswith("*"), -F.length("entry"), "entry")
         .limit(max_entries)
     )
-    ranked = [row.entry for row in candidates.collect()]
-    if not ranked:
+    if not (ranked := candidates.collect()):
         return seeds
-    places = examples.sparkSession.createDataFrame(pa.table({"entry": ranked, "place": range(len(ranked))}))
+    places = pa.table({"entry": [row.entry for row in ranked], "place": range(len(ranked))})
+    places = examples.sparkSession.createDataFrame(places)
     hits = uses.where("doc_id IS NOT NULL").select(entry, "doc_id").join(F.broadcast(places), "entry")
     return _cover(seeds, ranked, hits.groupBy("place", "doc_id").count().toArrow())
 
 
-def _cover(seeds: Lexicon, ranked: list[str], hits: pa.Table) -> Lexicon:
+def _cover(seeds: Lexicon, ranked: list[Row], hits: pa.Table) -> Lexicon:
     """Adopt the `ranked` entries that occur in several toxic examples and help to explain at least one.
 
     `hits` (place, doc_id, count) has at most a row per entry and sampled example.
     """
     _, example = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
     counts, explained = hits["count"].to_numpy(), np.zeros(len(example), np.int64)
-    insults, stems = {}, ()
+    words, stems = dict(seeds.words), {}
     for place, own in groups(hits["place"].to_numpy()):
-        entry = ranked[place]
-        is_seed = seeds.words.get(entry) in ("insult", "slight")
-        is_needed = len(own) > 1 and (explained[example[own]] < EXPLAINED_BY).any()
-        if not entry.startswith(stems) and (is_seed or is_needed):
+        entry, precision, uses = ranked[place].entry, ranked[place].precision, counts[own].sum()
+        is_seed, is_covered = words.get(entry) in ("insult", "slight"), entry.startswith(tuple(stems))
+        if is_seed and precision >= INSULT_PRECISION:
+            words[entry] = "insult"
+        is_needed = len(own) > 1 and (explained[example[own]] < EXPLAINED_BY).any() and entry not in words
+        if is_needed and not is_covered:
+            kind = "insult" if precision * uses / (uses + 1) >= INSULT_PRECISION else "slight"
+            (stems if entry.endswith("*") else words)[entry.removesuffix("*")] = kind
+        if (is_seed or is_needed) and not is_covered:
             explained[example[own]] += counts[own]
-            if entry.endswith("*"):
-                stems += (entry[:-1],)
-            else:
-                insults[entry] = "insult"
-    return Lexicon({**seeds.words, **insults}, stems)
-
-
-def _fit_scale(histogram: np.ndarray) -> list[float]:
-    """Intercept and slope for rows of (chance, label, count), held near the untrained ones by a ridge penalty."""
-    chance, label, count = histogram.T
-    inputs = np.column_stack([np.ones_like(chance), chance])
-    line = prior = np.array([ToxicityModel.intercept, ToxicityModel.slope])
-    for _ in range(100):
-        predicted = 1 / (1 + np.exp(-inputs @ line))
-        gradient = inputs.T @ (count * (predicted - label)) + PRIOR_STRENGTH * (line - prior)
-        curvature = (inputs.T * count * predicted * (1 - predicted)) @ inputs + PRIOR_STRENGTH * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        line = line - step / max(1, np.abs(step).max())
-    return line.tolist()
+    return Lexicon(words, stems)
+
+
+def _fit_scale(histogram: np.ndarray) -> tuple[float, ...]:
+    """The scale for rows of (signs..., label, count): no factor below 0, and held near the untrained one by a ridge."""
+    *signs, label, count = histogram.T
+    inputs = np.column_stack([np.ones_like(label), *signs])
+    prior, floor = np.array(ToxicityModel.scale), np.array([-np.inf, *[0] * len(signs)])
+    scale = prior.copy()
+    for _ in range(200):
+        predicted = 1 / (1 + np.exp(-inputs @ scale))
+        gradient = inputs.T @ (count * (predicted - label)) + PRIOR_STRENGTH * (scale - prior)
+        curvature = (inputs.T * count * predicted * (1 - predicted)) @ inputs + PRIOR_STRENGTH * np.eye(len(scale))
+        free = (scale > floor) | (gradient < 0)
+        step = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
+        scale[free] = np.maximum(scale[free] - step / max(1, np.abs(step).sum()), floor[free])
+    return tuple(scale.tolist())
