@@ -24,6 +24,7 @@ DOMINANT_SHARE = 0.6
 LINK_LIST_SHARE = 0.8
 
 _HEADINGS = ("h1", "h2")
+_CONTENT_TAGS = ("article", "main")
 
 Slot = tuple
 
@@ -115,14 +116,8 @@ class Wrapper:
 
     def __init__(self, pages: Sequence[Node], slots: dict[Node, Slot]):
         self._slots = slots
-        # Copies and near copies of one article, known by its longest block, must not make it look like template.
-        different: dict[str, Node] = {}
-        repeats = Counter(text for page in pages for text in {block.text for block in page.all_blocks()})
-        for page in pages:
-            texts = [block.text for block in page.all_blocks()]
-            if texts:
-                different.setdefault(max(texts, key=lambda text: len(text) / min(repeats[text], 4)), page)
-        self._pages = len(different)
+        different = {_identity(page): page for page in pages}
+        self._pages, self._different_pages = len(pages), len(different)
         self._holders = Counter(
             filling
             for page in different.values()
@@ -140,18 +135,20 @@ class Wrapper:
             before = root.children[: root.children.index(inner)]
             title += [block.text for node in before for block in self._varying_blocks(node) if block.tag in _HEADINGS]
             root = inner
-        is_article = root.tag in ("article", "main")
         fullest = max(root.walk(), key=lambda node: self._varying[node] if node.blocks else -1)
-        return title + [
-            block.text
+        blocks = [
+            (block.text, self._is_constant(node, block, in_content=root.tag in _CONTENT_TAGS or node is fullest))
             for node in root.walk()
             for block in node.blocks
-            if not self._is_constant(node, block, in_content=is_article or node is fullest)
         ]
+        # Content that is more constant than varying is one article in near copies.
+        constant = sum(len(text) for text, is_constant in blocks if is_constant)
+        is_copied = constant * self._pages > self._varying_in_slot[self._slots[root]]
+        return title + [text for text, is_constant in blocks if is_copied or not is_constant]
 
     def _is_constant(self, node: Node, block: Block, in_content: bool = False) -> bool:
         share, least = (CONTENT_CONSTANT_SHARE, CONTENT_CONSTANT_PAGES) if in_content else (CONSTANT_SHARE, CONSTANT_PAGES)
-        return self._holders[self._slots[node], block.text] >= max(least, share * self._pages)
+        return self._holders[self._slots[node], block.text] >= max(least, share * self._different_pages)
 
     def _varying_blocks(self, top: Node) -> list[Block]:
         return [block for node in top.walk() for block in node.blocks if not self._is_constant(node, block)]
@@ -166,7 +163,7 @@ class Wrapper:
         """The child that holds the content, unless the content is the node as a whole."""
         if node.tag == "article":
             return None
-        declared = [child for child in node.children if any(inner.tag in ("article", "main") for inner in child.walk())]
+        declared = [child for child in node.children if any(inner.tag in _CONTENT_TAGS for inner in child.walk())]
         candidates = [child for child in declared or node.children if self._varying[child] or declared]
         if not candidates:
             return None
@@ -181,12 +178,19 @@ class Wrapper:
         return None if is_part_of_text or weights[self._slots[best]] < DOMINANT_SHARE * sum(weights.values()) else best
 
 
+def _identity(page: Node) -> tuple[Block, ...]:
+    """What copies of a page share, so that they do not make it look like template: a long titled run, or all."""
+    half = _own_text(page) / 2
+    titled = (node for node in page.walk() if any(block.tag == "h1" for block in node.blocks))
+    return tuple(next((node for node in titled if _own_text(node) > half), page).all_blocks())
+
+
 def _own_text(node: Node) -> int:
     return sum(len(block.text) - block.linked for block in node.all_blocks())
 
 
 def _strip_furniture(node: Node, page_text: int, in_article: bool) -> None:
-    in_article = in_article or node.tag in ("article", "main")
+    in_article = in_article or node.tag in _CONTENT_TAGS
     node.children = [child for child in node.children if not _is_furniture(child, page_text, in_article)]
     for child in node.children:
         _strip_furniture(child, page_text, in_article)
