@@ -119,7 +119,8 @@ def train_language_model(docs: DataFrame, max_examples: int = 10_000, ftrl: Ftrl
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text number, feature, count) for the n-grams of a slice of texts, read as lower-case letters and gaps."""
-    lowered = pc.utf8_lower(texts).fill_null("")
+    # The way through upper case joins letters that have two small forms, like sigma.
+    lowered = pc.utf8_lower(pc.utf8_upper(texts)).fill_null("")
     characters = np.frombuffer("".join(f" {text} " for text in lowered.to_pylist()).encode("utf-32-le"), "<U1")
     starts = offsets(pc.utf8_length(lowered).to_numpy() + 2)[:-1]
     is_letter = np.strings.isalpha(characters)
