@@ -177,7 +177,8 @@ class BenchmarkIndex:
                 low = np.searchsorted(size.keys, keys)
                 window, table = np.nonzero(size.keys.take(low, mode="clip") == keys)
                 counts = np.searchsorted(size.keys, keys[window, table], "right") - low[window, table]
-                pairs, _ = tally(np.repeat(starts[window], counts) << 32 | size.passages[ranges(low[window, table], counts)])
+                passages = size.passages[ranges(low[window, table], counts)]
+                pairs, _ = tally(np.repeat(starts[window], counts) << 32 | passages)
                 for lot in np.array_split(pairs, math.ceil(len(pairs) / ALIGNMENTS_AT_ONCE) or 1):
                     yield lot >> 32, lot & 0xFFFFFFFF
 
@@ -185,7 +186,8 @@ class BenchmarkIndex:
         """Text number, item id, edits and end of the collisions near which their passage really stands."""
         lengths, allowed = self._lengths[passages], self._edits[passages]
         rows = np.searchsorted(bounds, starts, "right") - 1
-        first, last = np.maximum(starts - allowed, bounds[rows]), np.minimum(starts + lengths + allowed, bounds[rows + 1])
+        first = np.maximum(starts - allowed, bounds[rows])
+        last = np.minimum(starts + lengths + allowed, bounds[rows + 1])
         regions = _stretches(words, first, last, (last - first).max(initial=0))
         edits, ends = best_alignments(self._passages[passages], lengths, regions)
         return np.stack([rows, self._item_ids[passages], edits, first + ends - bounds[rows]])[:, edits <= allowed]

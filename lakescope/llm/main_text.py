@@ -22,10 +22,10 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     A page that is alone on its host is judged by its own structure. Null or empty HTML gives an empty text. Pages
     without a usable URL count as one host. Repeated rows, and rows without an id, each get their text.
     """
-    hosted = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
+    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
     large_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = hosted.join(pin(large_hosts), "host", "left").select("page_id", "url", "html", "host", cohort.alias("cohort"))
+    dealt = hosted.join(pin(large_hosts), "host", "left").select(*hosted.columns, cohort.alias("cohort"))
     return dealt.groupBy("host", "cohort").applyInArrow(_extract, "page_id long, url string, text string")
 
 

@@ -95,7 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
     model = train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         is_finite = F.abs(component) < float("inf")
         return F.when(is_finite, F.floor(component.cast("double") * 256))
 
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", F.transform("embedding", quantised))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 

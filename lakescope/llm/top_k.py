@@ -58,7 +58,7 @@ def top_k(
 
 def _usable(rows: DataFrame) -> DataFrame:
     whole = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    return whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

@@ -73,7 +73,8 @@ def train_toxicity(
     counts. Without examples of both classes the result is the untrained `ToxicityModel()`.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    chosen = labels.join(sample_ids(labels, max_examples), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sampled = labels.join(sample_ids(labels, max_examples), "doc_id")
+    chosen = sampled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with temporary_pins(docs.sparkSession):
         examples = pin(docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id"))
         if examples.select("toxic").distinct().count() < 2:

@@ -61,7 +61,7 @@ class Shapes:
         return 2 * self.match(first, second)[0] / (self._shapes[first].size + self._shapes[second].size)
 
     def match(self, first: int, second: int) -> tuple[int, dict[int, int]]:
-        """Simple tree matching: the most nodes that can be paired level by level and in order, and the children's pairs."""
+        """Simple tree matching: the most nodes that pair up level by level and in order, and the children's pairs."""
         a, b = self._shapes[first], self._shapes[second]
         if a.label != b.label:
             return 0, {}
@@ -147,7 +147,8 @@ class Wrapper:
         return title + [text for text, is_constant in blocks if is_copied or not is_constant]
 
     def _is_constant(self, node: Node, block: Block, in_content: bool = False) -> bool:
-        share, least = (CONTENT_CONSTANT_SHARE, CONTENT_CONSTANT_PAGES) if in_content else (CONSTANT_SHARE, CONSTANT_PAGES)
+        share = CONTENT_CONSTANT_SHARE if in_content else CONSTANT_SHARE
+        least = CONTENT_CONSTANT_PAGES if in_content else CONSTANT_PAGES
         return self._holders[self._slots[node], block.text] >= max(least, share * self._different_pages)
 
     def _varying_blocks(self, top: Node) -> list[Block]:
@@ -173,7 +174,8 @@ class Wrapper:
             return best if self._varying[best] >= DOMINANT_SHARE * sum(map(self._varying.get, declared)) else None
         others = [child for child in candidates if child is not best]
         is_part_of_text = not best.tag or best.tag in FLOW or any(
-            self._slots[other] == self._slots[best] or any(block.tag == "p" for block in other.blocks) for other in others
+            self._slots[other] == self._slots[best] or any(block.tag == "p" for block in other.blocks)
+            for other in others
         )
         return None if is_part_of_text or weights[self._slots[best]] < DOMINANT_SHARE * sum(weights.values()) else best
 

@@ -24,7 +24,7 @@ def write_tables(folder, rows):
 @pytest.fixture(scope="module")
 def rows():
     # The insult is made up for the test.
-    planted = [(50, "12 34"), (51, f"{prose(51, 99)}. You idiot!"), (52, edited(prose(1, 300), 2, 0)), (53, f"Q: {ITEM}")]
+    planted = enumerate(["12 34", f"{prose(51, 99)}. You idiot!", edited(prose(1, 300), 2, 0), f"Q: {ITEM}"], 50)
     texts = [*((i, prose(i, 300)) for i in range(1, 30)), *planted, *odd_documents()]
     return [(doc_id, text, "en" if doc_id else None, "a" if doc_id else None) for doc_id, text in texts]
 

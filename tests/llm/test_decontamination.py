@@ -24,7 +24,8 @@ def distance_to_nearest_stretch(pattern, words):
 
 def test_alignment_is_the_exact_edit_distance():
     draw = np.random.default_rng(0)
-    patterns, regions, lengths = draw.integers(1, 4, (200, 9)), draw.integers(0, 4, (200, 12)), draw.integers(1, 10, 200)
+    patterns, lengths = draw.integers(1, 4, (200, 9)), draw.integers(1, 10, 200)
+    regions = draw.integers(0, 4, (200, 12))
     expected = [distance_to_nearest_stretch(p[:n], r) for p, n, r in zip(patterns, lengths, regions)]
     assert best_alignments(patterns, lengths, regions)[0].tolist() == expected
 
@@ -44,7 +45,8 @@ def test_recall_at_the_edit_limit_and_nothing_beyond_it(spark):
         item_id, item = items[doc_id % len(items)]
         allowed = len(item.split()) // 5
         leak = edited(item, allowed + 3 * (doc_id >= 480), doc_id)
-        rows.append((doc_id, f"{prose(-doc_id - 99, draw.randrange(3) * 20)} {leak} {prose(9999 + doc_id, draw.randrange(9))}"))
+        before, after = prose(-doc_id - 99, draw.randrange(3) * 20), prose(9999 + doc_id, draw.randrange(9))
+        rows.append((doc_id, f"{before} {leak} {after}"))
         if (edits := distance_to_nearest_stretch(item.split(), rows[-1][1].split())) <= allowed:
             expected.add((doc_id, item_id, edits))
     result = dicts(find_leaks(documents(spark, rows), documents(spark, items, ITEMS)))
@@ -69,7 +71,9 @@ def test_odd_rows_and_items(spark, index_bytes):
     assert_same_rows(kept, docs.where("doc_id > 2 OR doc_id IS NULL"))
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(1, 9))]), ([(1, "a")], []), ([(1, None)], [(1, prose(1, 9))])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], [(1, prose(1, 9))]), ([(1, "a")], []), ([(1, None)], [(1, prose(1, 9))])]
+)
 def test_empty_tables(spark, rows, items):
     assert_same_rows(find_leaks(documents(spark, rows), documents(spark, items, ITEMS)), [(1, False, [])] * len(rows))
 

@@ -40,7 +40,8 @@ class PlainKatz:
 
     @staticmethod
     def discounted(counts):
-        return dict(zip(counts, Discounts.good_turing(Counter(counts.values())).apply(np.array([*counts.values()], int))))
+        discounts = Discounts.good_turing(Counter(counts.values()))
+        return dict(zip(counts, discounts.apply(np.array([*counts.values()], int))))
 
     def trigrams(self, text):
         tokens = [START, START, *(word if word in self.ranked else RARE for word in words_of(text)), END]
@@ -87,7 +88,8 @@ def test_scores_equal_the_plain_recursion(spark, ranked_words, min_count, shard_
     plain = PlainKatz([text for _, text in training], max(counts[ranked_words:], default=0) + 1, min_count)
     result = dicts(score_texts(documents(spark, scored), model))
     assert Counter(row["doc_id"] for row in result) == Counter(doc_id for doc_id, _ in scored)
-    assert {row["doc_id"]: row["score"] for row in result} == pytest.approx({i: plain.score(text) for i, text in scored})
+    expected = {doc_id: plain.score(text) for doc_id, text in scored}
+    assert {row["doc_id"]: row["score"] for row in result} == pytest.approx(expected)
     for context in [(START, START), ("hot", "pair"), ("pair", "hot"), ("w1", RARE), (RARE, "w2"), ("w3", "w1")]:
         assert sum(plain.probability(context, token) for token in plain.seen[()]) == pytest.approx(1)
 

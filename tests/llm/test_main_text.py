@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpus import documents, edited, prose
 
 PAGES = "page_id long, url string, html string"
+SCRAPS = "<div> </div> <p> </p> <li> <ul> <td> <article> <nav> <a> <![x <!-- < & x y".split()
 
 
 def extracted(*pages):
@@ -70,7 +71,7 @@ def test_copies_and_shared_lines_are_no_template(container):
         assert extracted(*(f"<{container}>{paragraphs(blocks)}</{container}>" for blocks in articles)) == articles
 
 
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> </p> <li> <ul> <td> <article> <nav> <a> <![x <!-- < & x y".split()))))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_any_markup_is_survived(pages):
     assert all(block == block.strip() != "" for blocks in extracted(*map("".join, pages)) for block in blocks)
 
@@ -98,6 +99,7 @@ def test_query(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.S)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for part in parts)))
+        blocks = [" ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for part in parts]
+        text = "\n\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.page_main_texts(spark, sample_dir), expected)

@@ -46,7 +46,8 @@ def test_odd_rows(spark):
     docs = documents(spark, rows, SOURCED)
     mix = mix_sources(docs, {"odd": 1, "wordless": 1, None: 1, "absent": 1})
     assert_same_rows(mix.select("doc_id", "size"), [(doc_id, len(words_of(text))) for doc_id, text, _ in rows])
-    assert_same_rows(mix.where("doc_id < 4").select("doc_id", "target", "copies"), [(1, 0.0, 0), (2, 0.0, 0), (3, 3.0, 3)])
+    small = mix.where("doc_id < 4").select("doc_id", "target", "copies")
+    assert_same_rows(small, [(1, 0.0, 0), (2, 0.0, 0), (3, 3.0, 3)])
     taken = take_copies(docs, mix).where("doc_id < 4")
     assert_same_rows(taken.select("doc_id", "copy", "copies"), [(3, copy, "clash") for copy in (1, 2, 3)])
 

@@ -52,7 +52,8 @@ def test_composition_equals_running_one_after_the_other():
     ],
 )
 def test_clause_weights(text, weight):
-    assert sum(clause["weight"] for clause in abusive_clauses(text, Lexicon().classify, GRAMMAR)) == pytest.approx(weight)
+    clauses = abusive_clauses(text, Lexicon().classify, GRAMMAR)
+    assert sum(clause["weight"] for clause in clauses) == pytest.approx(weight)
 
 
 def test_odd_rows_and_a_clause_at_the_end_of_a_long_text(spark):
@@ -74,7 +75,8 @@ def test_stems_are_learned_and_copies_incriminate_no_bystander(spark):
     toxic = [abusive(seed) for seed in range(1000, 1040)]
     toxic += [f"{edited(prose(5, 40), 1, seed)} {abusive(7)} {bystanders}" for seed in range(30)]
     labels = [(i, int(i >= len(clean))) for i in range(len(clean + toxic))] + [(None, 1), (0, None), (1000, 1), (1, 0)]
-    model = train_toxicity(documents(spark, [*enumerate(clean + toxic), *odd_documents()]), documents(spark, labels, LABELS))
+    docs = documents(spark, [*enumerate(clean + toxic), *odd_documents()])
+    model = train_toxicity(docs, documents(spark, labels, LABELS))
     scored = by_id(score_toxicity(documents(spark, [(1, "Grobkish."), (2, bystanders), (3, "Not a grobk.")]), model))
     assert [doc_id for doc_id, row in scored.items() if row["score"] >= 0.7] == [1]
 

@@ -43,13 +43,15 @@ def test_colliding_hash_prefixes_are_told_apart(spark):
     draw = random.Random(2)
 
     def address():
-        return ".".join(draw.choices("abcd", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xyz/", k=draw.randint(1, 5)))
+        labels, letters = draw.choices("abcd", k=draw.randint(1, 4)), draw.choices("xyz/", k=draw.randint(1, 5))
+        return ".".join(labels), "/" + "".join(letters)
 
     rules = [(*address(), draw.choice(["allow", "block"])) for _ in range(300)]
     addresses = [address() for _ in range(500)]
     expected = []
     for i, (host, path) in enumerate(addresses):
-        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        of_host = [(h, p, v) for h, p, v in rules if f".{host}".endswith(f".{h}")]
+        fits = [(len(h + p), len(h), v, h + p) for h, p, v in of_host if path.startswith(p)]
         _, _, verdict, rule = max(fits, default=(0, 0, "block", None))
         expected.append((i, rule, verdict))
     pages = documents(spark, [(i, f"http://{host}{path}") for i, (host, path) in enumerate(addresses)], PAGES)
