@@ -28,11 +28,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A scan or a stream's batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams that remember every id they have seen must not keep their state on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _pinned_folders: ContextVar[list[str] | None] = ContextVar("pinned_folders", default=None)
@@ -62,15 +57,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lakescope-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` that an enclosing `temporary_pins` removes again."""
+    folder = new_folder(spark, label)
+    if (made := _pinned_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The result has no lineage, outlives any executor, and tells the optimizer its true size.
     """
-    folder = new_folder(rows.sparkSession, "pinned")
+    folder = scratch_folder(rows.sparkSession, "pinned")
     rows.write.parquet(folder)
-    if (made := _pinned_folders.get()) is not None:
-        made.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

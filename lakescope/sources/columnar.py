@@ -12,32 +12,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.orc as orc
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 
 from lakescope.sources.files import File, open_file, own_share
 
 ROWS_PER_BATCH = 16_384
 
-# Arrow's flat types under the names that Spark SQL gives them.
-_SQL_TYPES = {
-    "null": "void",
-    "bool": "boolean",
-    "int8": "tinyint",
-    "int16": "smallint",
-    "int32": "int",
-    "int64": "bigint",
-    "uint8": "smallint",
-    "uint16": "int",
-    "uint32": "bigint",
-    "uint64": "decimal(20,0)",
-    "halffloat": "float",
-    "large_string": "string",
-    "string_view": "string",
-    "large_binary": "binary",
-    "binary_view": "binary",
-    "fixed_size_binary": "binary",
-    "date32": "date",
-    "date64": "date",
-    "duration": "bigint",
+# Spark's type for each of Arrow's flat ones.
+_FLAT_TYPES = {
+    "null": T.NullType(),
+    "bool": T.BooleanType(),
+    "int8": T.ByteType(),
+    **dict.fromkeys(("int16", "uint8"), T.ShortType()),
+    **dict.fromkeys(("int32", "uint16", "time32"), T.IntegerType()),
+    **dict.fromkeys(("int64", "uint32", "time64", "duration"), T.LongType()),
+    "uint64": T.DecimalType(20, 0),
+    **dict.fromkeys(("halffloat", "float"), T.FloatType()),
+    "double": T.DoubleType(),
+    **dict.fromkeys(("string", "large_string", "string_view"), T.StringType()),
+    **dict.fromkeys(("binary", "large_binary", "binary_view", "fixed_size_binary"), T.BinaryType()),
+    **dict.fromkeys(("date32", "date64"), T.DateType()),
+    "timestamp": T.TimestampType(),
 }
 
 
@@ -85,22 +80,26 @@ def _is_list(kind: pa.DataType) -> bool:
     return pa.types.is_list(kind) or pa.types.is_large_list(kind) or pa.types.is_fixed_size_list(kind)
 
 
-def sql_type(kind: pa.DataType) -> str:
-    """An Arrow type as Spark SQL writes it, such as `array<decimal(10,2)>`."""
+def spark_type(kind: pa.DataType) -> T.DataType:
+    """Spark's counterpart of an Arrow type. Timestamps with and without a zone are one type."""
     if isinstance(kind, pa.BaseExtensionType):
-        return sql_type(kind.storage_type)
+        return spark_type(kind.storage_type)
     if pa.types.is_dictionary(kind):
-        return sql_type(kind.value_type)
+        return spark_type(kind.value_type)
     if pa.types.is_decimal(kind):
-        return f"decimal({kind.precision},{kind.scale})"
+        return T.DecimalType(kind.precision, kind.scale)
     if pa.types.is_map(kind):
-        return f"map<{sql_type(kind.key_type)},{sql_type(kind.item_type)}>"
+        return T.MapType(spark_type(kind.key_type), spark_type(kind.item_type))
     if _is_list(kind):
-        return f"array<{sql_type(kind.value_type)}>"
+        return T.ArrayType(spark_type(kind.value_type))
     if pa.types.is_struct(kind):
-        return "struct<" + ",".join(f"{field.name}:{sql_type(field.type)}" for field in kind) + ">"
-    name = str(kind).partition("[")[0]
-    return _SQL_TYPES.get(name, name)
+        return T.StructType([T.StructField(field.name, spark_type(field.type)) for field in kind])
+    return _FLAT_TYPES[str(kind).partition("[")[0]]
+
+
+def sql_type(kind: pa.DataType) -> str:
+    """An Arrow type as Spark SQL writes it, such as `array<decimal(10,2)>`."""
+    return spark_type(kind).simpleString()
 
 
 def value_bytes(values: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.functions.times import CLOCK_PATTERN, DATE_PATTERN
-from lakescope.sources.files import File, error_text, map_files, open_file, own_share
+from lakescope.sources.files import File, map_parts, open_file, own_share
 
 DELIMITERS = {"csv": ",", "tsv": "\t"}
 BLOCK_BYTES = 4 << 20
@@ -34,44 +34,42 @@ _BLOCK = (
 )
 
 
-def text_blocks(splits: DataFrame, first_lines: int | None = None, naming: Sequence[str] = ()) -> DataFrame:
-    """Each file's text in blocks of whole lines, or only its `first_lines` after the header.
+def text_blocks(splits: DataFrame) -> DataFrame:
+    """The `line_blocks` of some splits, or a `scan_error` for those that cannot be read."""
+    return map_parts(splits, line_blocks, _BLOCK)
+
+
+def line_blocks(split: File, first_lines: int | None = None, naming: Sequence[str] = ()) -> Iterator[dict]:
+    """A split's `text` in blocks of whole lines, or only the file's `first_lines` after the header.
 
     Every block carries the `header`, the first non-empty line. Each file also has a row without `text`, so
-    that empty and unreadable files do not vanish. Files whose lower-cased header lacks one of the words in
-    `naming` are not read any further.
+    that an empty one does not vanish. A file whose lower-cased header lacks one of the words in `naming` is not
+    read any further.
     """
-
-    def read(split: File) -> Iterator[dict]:
-        try:
-            source = open_file(split)
-            share = own_share(split, source.size())
-            stream = io.BufferedReader(source)
-            if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-                stream.seek(0)
-            filled_lines = (line for line in stream if _without_end(line))
-            header = _without_end(next(filled_lines, b"")).decode(errors="replace") or None
-            if split["split_no"] == 0:
-                yield {"block_at": -1, "header": header}
-            if not all(word in (header or "").lower().replace('""', '"') for word in naming):
-                return
-            if first_lines is None:
-                blocks = _line_blocks(stream, share)
-            else:
-                blocks = [(0, b"".join(islice(filled_lines, first_lines)))]
-            for at, block in blocks:
-                yield {"block_at": at, "header": header, "text": block.decode(errors="replace")}
-        except Exception as error:
-            yield {"block_at": -1, "scan_error": error_text(error)}
-
-    return map_files(splits, read, _BLOCK)
+    source = open_file(split)
+    share = own_share(split, source.size())
+    stream = io.BufferedReader(source)
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    filled_lines = (line for line in stream if _without_end(line))
+    header = _without_end(next(filled_lines, b"")).decode(errors="replace") or None
+    if split["split_no"] == 0:
+        yield {"block_at": -1, "header": header}
+    if not all(word in (header or "").lower().replace('""', '"') for word in naming):
+        return
+    if first_lines is None:
+        blocks = _whole_lines(stream, share)
+    else:
+        blocks = [] if split["split_no"] else [(0, b"".join(islice(filled_lines, first_lines)))]
+    for at, block in blocks:
+        yield {"block_at": at, "header": header, "text": block.decode(errors="replace")}
 
 
 def _without_end(line: bytes) -> bytes:
     return line.removesuffix(b"\n").removesuffix(b"\r")
 
 
-def _line_blocks(stream: io.BufferedReader, share: range) -> Iterator[tuple[int, bytes]]:
+def _whole_lines(stream: io.BufferedReader, share: range) -> Iterator[tuple[int, bytes]]:
     """The lines that begin within `share`, from the stream's position on."""
     if share.start > stream.tell():
         stream.seek(share.start - 1)
@@ -119,9 +117,9 @@ def _bits(*types: str) -> Column:
 
 
 @cache
-def _fitting_types() -> Column:
-    """One bit per type that the `cell` fits. A column's types are the AND of its cells'."""
-    cell = F.col("cell")
+def fitting_types(column: str) -> Column:
+    """One bit per type that the text in `column` fits. A column's types are the AND of its cells'."""
+    cell = F.col(column)
     # A cast that fails is very slow, so there is none to int, and none before a pattern has matched.
     number = cell.try_cast("bigint")
     integer = (
@@ -146,59 +144,26 @@ def _fitting_types() -> Column:
     )
 
 
-@cache
-def _column_stats() -> Column:
-    """A file's `column_stats`, from its `header` and the `counts` of the cells at each position."""
+def preferred_type(fits: Column, among: Sequence[str] = INFERRED_TYPES) -> Column:
+    """The name of the first type whose bit of `fitting_types` is set, or else `string`."""
+    return F.coalesce(*[F.when(fits.bitwiseAND(_bits(kind)) != 0, kind) for kind in among], F.lit("string"))
+
+
+def typed_columns(header: Column, tallies: Column, row_count: Column) -> Column:
+    """A file's columns with their null counts, from what the cells at each position fit and how many are filled.
+
+    Types are inferred from all cells, so a late stray word is not lost.
+    """
 
     def entry(name: Column, position: Column) -> Column:
-        counts = F.get("counts", position)
-        fitting = [F.when(counts.fits.bitwiseAND(_bits(kind)) != 0, kind) for kind in INFERRED_TYPES]
+        tally = F.get(tallies, position)
+        kind = preferred_type(tally.fits)
+        in_json = F.when(kind == "int", "integer").when(kind == "bigint", "long").otherwise(kind)
         return F.struct(
             name.alias("column_name"),
-            F.coalesce(*fitting, F.lit("string")).alias("column_type"),
-            (F.col("row_count") - F.coalesce(counts.filled, F.lit(0))).alias("null_count"),
+            kind.alias("column_type"),
+            F.concat(F.lit('"'), in_json, F.lit('"')).alias("type_json"),
+            (row_count - F.coalesce(tally.filled, F.lit(0))).alias("null_count"),
         )
 
-    return F.transform(header_names(F.col("header")), entry)
-
-
-def delimited_records(splits: DataFrame) -> DataFrame:
-    """One scan record per file. Types are inferred from all cells, so a late stray word is not lost."""
-    about_file = F.struct("file_size_bytes", "modified_at", "format", "header", "scan_error")
-    cells = (
-        text_blocks(splits)
-        .select(
-            "file_path",
-            "format",
-            F.when(F.col("text").isNull(), about_file).alias("file"),
-            F.explode_outer(lines("text")).alias("line"),
-        )
-        .select("file_path", "file", F.posexplode_outer(raw_cells(F.col("line"))).alias("position", "raw"))
-        .withColumn("cell", unquoted(F.col("raw")))
-    )
-    is_filled = F.col("cell") != ""
-    positions = cells.groupBy("file_path", "file", "position").agg(
-        F.count("cell").alias("cells"),
-        F.count_if(is_filled).alias("filled"),
-        F.bit_and(F.when(is_filled, _fitting_types())).alias("fits"),
-    )
-    counts = F.when(F.col("position").isNotNull(), F.struct("position", "filled", "fits"))
-    files = (
-        positions.groupBy("file_path")
-        .agg(
-            F.max("file").dropFields("scan_error").alias("file"),
-            F.max("file.scan_error").alias("scan_error"),
-            F.max("cells").alias("row_count"),
-            F.sort_array(F.collect_list(counts)).alias("counts"),
-        )
-        .select("*", "file.*")
-    )
-    was_read = F.col("scan_error").isNull()
-    return files.select(
-        "file_path",
-        "file_size_bytes",
-        "modified_at",
-        F.when(was_read, F.col("row_count")).alias("row_count"),
-        F.when(was_read, _column_stats()).alias("column_stats"),
-        "scan_error",
-    )
+    return F.transform(header_names(header), entry)

@@ -25,6 +25,9 @@ from lakescope.sources.hadoop import HadoopFiles
 
 File = dict[str, Any]
 
+# A file's columns, each with its type as Spark SQL text and as Spark's JSON.
+COLUMNS = "array<struct<column_name:string,column_type:string,type_json:string>>"
+
 FILES_PER_TASK = 1_000
 _ROWS_PER_BATCH = 256
 _BYTES_PER_BATCH = 8 << 20
@@ -55,7 +58,7 @@ def file_splits(files: DataFrame, *, whole: bool = False) -> DataFrame:
     if "location" not in files.columns:
         return spread(files, "file_path").withColumns({"split_count": F.lit(1), "split_no": F.lit(0)})
     spark = files.sparkSession
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = _split_bytes(spark)
     count, size = files.agg(F.count("*"), F.sum("file_size_bytes")).first()
     tasks = math.ceil(count / FILES_PER_TASK + (0 if whole else (size or 0) / split_bytes))
     splits = F.when(F.lit(not whole) & (F.col("format") != "json"), F.col("file_size_bytes") / split_bytes)
@@ -66,8 +69,39 @@ def file_splits(files: DataFrame, *, whole: bool = False) -> DataFrame:
     )
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def described(name: str, kind: T.DataType) -> tuple[str, str, str]:
+    """An entry of `COLUMNS`."""
+    return name, kind.simpleString(), kind.json()
+
+
+def map_parts(splits: DataFrame, read: Callable[[File], Iterable[dict]], schema: str) -> DataFrame:
+    """`map_files` where a failure becomes a last row with a `scan_error`.
+
+    A large JSON document in storage has to be cut by one task, so its blocks are dealt out by `block_at` afterwards.
+    """
+
+    def read_or_report(split: File) -> Iterator[dict]:
+        try:
+            yield from read(split)
+        except Exception as error:
+            yield {"block_at": -1, "scan_error": error_text(error)}
+
+    if "location" not in splits.columns:
+        return map_files(splits, read_or_report, schema)
+    is_large = F.col("format").eqNullSafe("json") & (F.col("file_size_bytes") > _split_bytes(splits.sparkSession))
+    dealt = map_files(splits.where(is_large), read_or_report, schema).repartition("file_path", "block_at")
+    return map_files(splits.where(~is_large), read_or_report, schema).union(dealt)
+
+
 def map_files(files: DataFrame, read: Callable[[File], Iterable[dict]], schema: str) -> DataFrame:
-    """The rows that `read` yields for each file. A column that it leaves out is taken from the file's row."""
+    """The rows that `read` yields for each file. A column that it leaves out is taken from the file's row.
+
+    A list may be given as an Arrow array, whose values then never become Python objects.
+    """
     result = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
     names = arrow_schema.names
@@ -82,14 +116,29 @@ def map_files(files: DataFrame, read: Callable[[File], Iterable[dict]], schema:
                     # A row may hold much of its file, so the rows of large files are passed on at once.
                     held_bytes += file.get("file_size_bytes") or 0
                     if len(held) >= _ROWS_PER_BATCH or held_bytes >= _BYTES_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                        yield _as_batch(held, arrow_schema)
                         held, held_bytes = [], 0
         if held:
-            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+            yield _as_batch(held, arrow_schema)
 
     return files.mapInArrow(read_all, result)
 
 
+def _as_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    def single(value: Any, kind: pa.DataType) -> pa.Array:
+        if isinstance(value, pa.Array):
+            return pa.ListArray.from_arrays([0, len(value)], value).cast(kind)
+        return pa.array([value], kind)
+
+    def column(field: pa.Field) -> pa.Array:
+        values = [row.get(field.name) for row in rows]
+        if any(isinstance(value, pa.Array) for value in values):
+            return pa.concat_arrays([single(value, field.type) for value in values])
+        return pa.array(values, field.type)
+
+    return pa.record_batch(list(map(column, schema)), schema)
+
+
 def map_file_batches(files: DataFrame, read: Callable[[File], Iterable[list]], schema: str) -> DataFrame:
     """Like `map_files`, for a `read` that yields many rows at a time as a list of Arrow columns."""
     result = T.StructType.fromDDL(schema)
