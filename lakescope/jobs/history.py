@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lakescope.functions.times import OPEN_END, moment, utc_time
 from lakescope.operators import history, scd2
-from lakescope.operators.numbering import highest_number, unused_number
+from lakescope.operators.numbering import highest_number, number_rows
 from lakescope.operators.scd2 import PRODUCTS, Dimension, Load
 from lakescope.session import temporary_pins
-from lakescope.sources.stored import Notes, StoredTable, store
+from lakescope.sources.stored import Notes, StoredTable, View, store
 
 # The part that holds the current rows. Closed rows lie in parts numbered by the commit that closed them.
 _CURRENT = 0
@@ -21,14 +21,20 @@ _CURRENT = 0
 class HistoryTable:
     """Current rows are stored apart from closed ones, so a load neither reads nor rewrites the past.
 
-    Until something is stored at `location`, the history is the `seed`, or empty without one.
+    Until something is stored at `location`, the history is the `seed`, or empty without one. With a `name`,
+    plain SQL reads the latest rows under that name.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, dimension: Dimension = PRODUCTS, seed: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        dimension: Dimension = PRODUCTS,
+        seed: DataFrame | None = None,
+        name: str | None = None,
     ):
         self._spark, self._dimension = spark, dimension
-        self._table = StoredTable(spark, location)
+        self._table = StoredTable(spark, location, view=View(name) if name else None)
         self._seed = None if seed is None or self._table.exists else seed.select(dimension.history_columns)
 
     def create_if_absent(self) -> HistoryTable:
@@ -74,8 +80,9 @@ class HistoryTable:
         self._start_empty_like(source)
         past, highest = self.read().where("not is_current"), self._highest_key()
         load = scd2.full_load(self.current(), source, self._dimension, load_time)
-        self._apply(load, highest)
-        action = F.when(F.col("surrogate_key") > highest, "inserted").otherwise("untouched")
+        new_keys = self._apply(load, highest)
+        is_new = F.col("surrogate_key").between(new_keys[0], new_keys[-1]) if new_keys else F.lit(False)
+        action = F.when(is_new, "inserted").otherwise("untouched")
         closed = scd2.why_closed(load.kept.where("not is_current"), source, self._dimension)
         return past.unionByName(self.current()).withColumn("load_action", action).unionByName(closed)
 
@@ -115,18 +122,22 @@ class HistoryTable:
             backlog = snapshots.where(F.col("snapshot_ts") >= moment(pending[0]))
             load = scd2.plain_loads(self.current(), backlog, self._dimension)
             notes = {"snapshots": [time.isoformat() for time in loaded + pending]}
-            return self._apply(load, self._highest_key(), notes)
+            self._apply(load, self._highest_key(), notes)
+        return self
 
     def _highest_key(self) -> int:
         if self._seed is not None:
             return self._seed.agg(highest_number("surrogate_key")).first()[0]
         return self._table.notes.get("highest_key", 0)
 
-    def _apply(self, load: Load, highest: int, notes: Notes | None = None) -> HistoryTable:
-        rows = load.kept.unionByName(load.inserted.withColumn("surrogate_key", unused_number(highest)))
+    def _apply(self, load: Load, highest: int, notes: Notes | None = None) -> range:
+        """Commit a load, and return the surrogate keys of the rows it inserted."""
+        inserted, new_keys = number_rows(load.inserted.drop("surrogate_key"), "surrogate_key", highest, self.read())
+        rows = load.kept.unionByName(inserted)
         if self._seed is not None:
             rows = rows.unionByName(self._seed.where("not is_current"))
-        return self._commit(rows, [str(_CURRENT)], highest, notes)
+        self._commit(rows, [str(_CURRENT)], highest, notes)
+        return new_keys
 
     def _replace(self, rows: DataFrame, highest: int, notes: Notes | None = None) -> HistoryTable:
         return self._commit(rows, self._table.parts, highest, notes)

@@ -12,14 +12,8 @@ from lakescope.session import pin
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits, and holds the task's number above.
 _ROW_BITS = 33
-
-
-def unused_number(highest: int) -> Column:
-    """A different number above `highest` for every row, without a pass of its own. Write the rows only once.
-
-    Each task uses up 2**33 numbers, so a bigint lasts for a billion tasks.
-    """
-    return F.monotonically_increasing_id() + (highest + 1)
+_LEAST_BIGINT, _GREATEST_BIGINT = -(2**63), 2**63 - 1
+_STRETCH_BITS = 52
 
 
 def highest_number(column: str, so_far: int = 0) -> Column:
@@ -27,15 +21,29 @@ def highest_number(column: str, so_far: int = 0) -> Column:
     return F.greatest(F.max(column), F.lit(so_far))
 
 
-def number_rows(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """`rows`, pinned, with the numbers following `after` without gaps and in any order; and how many there are.
+def number_rows(rows: DataFrame, name: str, after: int = 0, used: DataFrame | None = None) -> tuple[DataFrame, range]:
+    """`rows`, pinned, with the numbers following `after` without gaps and in any order; and those numbers.
 
-    Needs no shuffle: each task counts its own rows, and only one count per task is collected.
+    Needs no shuffle: each task counts its own rows, and only one count per task is collected. If a bigint has too
+    little room above `after`, the numbers come from the widest gap in the column `name` of `used`.
     """
     stored = pin(rows.withColumn("_id", F.monotonically_increasing_id()))
     task = F.shiftright("_id", _ROW_BITS).cast("int")
     counts = dict(stored.groupBy(task).count().collect())
-    starts = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=after + 1))
+    total, free = sum(counts.values()), range(after + 1, _GREATEST_BIGINT + 1)
+    if free.stop - free.start <= total and used is not None:
+        free = _widest_gap(used, name)
+    if free.stop - free.start <= total:
+        raise OverflowError(f"{name} has no room for {total} more numbers")
+    starts = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=free.start))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), task)
     number = start + F.col("_id") % (1 << _ROW_BITS)
-    return stored.select(number.alias(name), *rows.columns), sum(counts.values())
+    return stored.select(number.alias(name), *rows.columns), free[:total]
+
+
+def _widest_gap(rows: DataFrame, column: str) -> range:
+    """A long run of unused numbers, found from the least and greatest one in each of 4,096 stretches."""
+    stretches = rows.groupBy(F.shiftright(column, _STRETCH_BITS)).agg(F.min(column), F.max(column))
+    ends = [_LEAST_BIGINT - 1, *(end for _, *own in sorted(stretches.collect()) for end in own), _GREATEST_BIGINT + 1]
+    below, above = max(zip(ends[::2], ends[1::2]), key=lambda gap: gap[1] - gap[0])
+    return range(below + 1, above)

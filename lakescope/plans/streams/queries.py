@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,31 +14,32 @@ from lakescope.operators.scd2 import PRODUCTS
 from lakescope.session import new_folder
 from lakescope.sources.packed import packed_files
 from lakescope.sources.stored import StoredTable
-from lakescope.sources.tables import read_table, table_path
+from lakescope.sources.tables import read_table
 from lakescope.streaming import lake, runs
 from lakescope.streaming.batches import drain
-from lakescope.streaming.history import build_history
+from lakescope.streaming.history import build_history, streamed_versions
 from lakescope.streaming.profile import track_nulls
-from lakescope.streaming.replay import BATCHES, stream_by_arrival, stream_files
+from lakescope.streaming.replay import stream_by_arrival
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, arrival: str, unused: Sequence[str] = ()) -> DataFrame:
-    """The table as a stream: file by file where it lies, or cut by `arrival` if it has too few files for that."""
-    table = read_table(spark, data_dir, name).drop(*unused)
-    if (files := len(table.inputFiles())) >= BATCHES:
-        return stream_files(spark, table_path(data_dir, name), table.schema, files)
-    return stream_by_arrival(table, arrival, new_folder(spark, "landing"))
+    return stream_by_arrival(read_table(spark, data_dir, name).drop(*unused), arrival, new_folder(spark, "landing"))
 
 
 def _exits(spark: SparkSession, data_dir: str, unused: Sequence[str] = ()) -> DataFrame:
     return _stream(spark, data_dir, "notebook_exits", "reported_at", unused)
 
 
-def _kept_by(job: Callable[..., DataStreamWriter], stream: DataFrame, *arguments: object) -> DataFrame:
-    """The table that the job has kept once it has seen the whole stream."""
+def _kept_by(
+    job: Callable[..., DataStreamWriter],
+    stream: DataFrame,
+    *arguments: object,
+    table: Callable[[SparkSession, str], StoredTable] = StoredTable,
+) -> DataFrame:
+    """The rows of the `table` that the job has kept once it has seen the whole stream."""
     location = new_folder(stream.sparkSession, job.__name__)
     drain(job(stream, location, *arguments))
-    return StoredTable(stream.sparkSession, location).read()
+    return table(stream.sparkSession, location).read()
 
 
 def stream_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def stream_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_schema_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each schema first showed up in each folder, and whether that was drift."""
     unused = ["file_size_bytes", "modified_at", "row_count", "scan_error"]
-    return lake.with_drift(_kept_by(lake.watch_schemas, _stream(spark, data_dir, "scan_records", "scan_ts", unused)))
+    records = _stream(spark, data_dir, "scan_records", "scan_ts", unused)
+    return lake.with_drift(_kept_by(lake.watch_schemas, records, table=lake.known_schemas))
 
 
 def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +64,9 @@ def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history built from snapshot rows in the order they arrived, corrected for the late ones."""
-    rows = stream_by_arrival(read_table(spark, data_dir, "sku_snapshots"), "arrived_at", new_folder(spark, "landing"))
-    return _kept_by(build_history, rows, PRODUCTS).select(PRODUCTS.history_columns)
+    rows = _stream(spark, data_dir, "sku_snapshots", "arrived_at")
+    table = partial(streamed_versions, dimension=PRODUCTS)
+    return _kept_by(build_history, rows, PRODUCTS, table=table).select(PRODUCTS.history_columns)
 
 
 def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +78,10 @@ def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notebook's failure rate over 24-hour windows that slide by six hours."""
-    return _kept_by(runs.track_failure_rates, _exits(spark, data_dir, unused=["exit_payload", "activity_error"]))
+    exits = _exits(spark, data_dir, unused=["exit_payload", "activity_error"])
+    return _kept_by(runs.track_failure_rates, exits, table=runs.run_windows).where("failures > 0")
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures that come close together bundled into incidents, so that an outage is one alert."""
-    return _kept_by(runs.track_bursts, _exits(spark, data_dir, unused=["exit_payload"]))
+    return _kept_by(runs.track_bursts, _exits(spark, data_dir, unused=["exit_payload"]), table=runs.incidents)

@@ -41,8 +41,9 @@ class HadoopFiles:
         with self.open(file) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def set_modified(self, file: str, epoch_millis: int) -> None:
-        self.system.setTimes(self.path(file), epoch_millis, -1)
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self.system.getContentSummary(self.path(folder)).getLength()
 
     @contextmanager
     def publish(self, file: str, *, replace: bool) -> Iterator[JavaObject]:

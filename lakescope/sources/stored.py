@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,20 +26,31 @@ Notes = dict[str, Any]
 
 _log = logging.getLogger(__name__)
 
+# So many appended parts of one generation are rewritten as one of the next, which keeps their number logarithmic.
+PARTS_PER_GENERATION = 8
+
 _PART = "stored_part"
 # The name of the folder into which Spark writes the rows whose part is null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
+class View(NamedTuple):
+    """A name in the catalog, and the columns to be seen under it; all by default."""
+
+    name: str
+    columns: Sequence[str] = ()
+
+
 class StoredTable:
     """A table of named parts, which can be replaced one by one, and of notes that are committed with them.
 
     An instance sees the version that was latest when it was made, plus its own commits. If another writer
-    commits in between, its next commit raises `FileExistsError` instead of undoing that work.
+    commits in between, its next commit raises `FileExistsError` instead of undoing that work. With a `view`, it
+    keeps a view of that name in the catalog on the rows of its version, so that plain SQL can read them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
-        self.spark, self.location = spark, location.rstrip("/")
+    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet", view: View | None = None):
+        self.spark, self.location, self._view = spark, location.rstrip("/"), view
         self._files = HadoopFiles(spark, location)
         self._state = {"version": 0, "format": file_format, "schema": None, "parts": {}, "notes": {}}
         self.refresh()
@@ -47,6 +59,7 @@ class StoredTable:
         """Catch up with the commits of other writers."""
         if (latest := self._latest_version()) > self.version:
             self._state = json.loads(self._files.read_text(self._commit_file(latest)))
+            self._replace_view()
         return self
 
     @property
@@ -84,15 +97,20 @@ class StoredTable:
         return self.write(rows, part, dropping=self.parts, notes=notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
-        """Add `rows` as a part of their own, without touching the others."""
-        return self.write(rows, f"added-{self.version + 1}", notes=notes)
+        """Add `rows` as a part of their own. Now and then small parts are gathered, in further commits."""
+        self.write(rows, f"added-0-{self.version + 1}", notes=notes)
+        generation = 0
+        # If another writer gets in first, the next append gathers the parts instead.
+        with suppress(FileExistsError):
+            while len(alike := self._added(f"{generation}-")) >= PARTS_PER_GENERATION:
+                generation += 1
+                self._gather(alike, generation)
+        return self
 
     def compact(self) -> StoredTable:
-        """Rewrite what has been appended since the last compaction as one part of well-sized files."""
-        added = [part for part in self.parts if part.startswith("added-")]
-        if len(added) < 2:
-            return self
-        return self.write(self.read(added).hint("rebalance"), f"compacted-{self.version + 1}", dropping=added)
+        """Rewrite all that has been appended as one part of well-sized files."""
+        added = self._added()
+        return self._gather(added, 1 + max(int(part.split("-")[1]) for part in added)) if len(added) > 1 else self
 
     def write(
         self, rows: DataFrame, part: Column | str, dropping: Iterable[str] = (), notes: Notes | None = None
@@ -119,38 +137,41 @@ class StoredTable:
         with self._files.publish(self._commit_file(state["version"]), replace=False) as out:
             out.write(json.dumps(state).encode())
         self._state = state
+        self._replace_view()
         _log.info("Committed version %d of the table at %s", self.version, self.location)
         return self
 
-    def merge(
-        self,
-        changes: DataFrame,
-        part: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Notes | None = None,
-    ) -> StoredTable:
-        """Replace only the parts that `changes` fall into, by `combine(their rows, changes)`.
+    def upsert(self, changes: DataFrame, keys: Sequence[str], part: Column) -> StoredTable:
+        """Put `changes` in the place of the rows with the same keys, rewriting only the parts that they fall into.
 
-        `part` must take few values, such as a month or a hash bucket. `changes` is read twice, and lends its
-        columns to a table that does not exist yet.
+        `part` must depend on the keys alone and take few values, such as a year. `changes` is read several times.
         """
-        touched = []
+        merged, touched = changes, []
         if self.parts:
             names = changes.select(F.coalesce(part.cast("string"), F.lit(_NULL_PART))).distinct()
             touched = [name for (name,) in names.collect()]
-        merged = combine(self.read(touched) if self.exists else self._load([], changes.schema), changes)
+            same_key = [F.equal_null(f"stored.{key}", f"new.{key}") for key in keys]
+            others = self.read(touched).alias("stored").join(changes.alias("new"), same_key, "left_anti")
+            merged = others.unionByName(changes)
         # Without this, every task would leave a small file in every part.
-        gathered = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
-        return self.write(gathered, part, dropping=touched, notes=notes)
+        return self.write(merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART), part, dropping=touched)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], part: Column) -> StoredTable:
-        """Put `changes` in the place of the rows with the same keys. `part` must depend on the keys alone."""
+    def _added(self, generation: str = "") -> list[str]:
+        return [part for part in self.parts if part.startswith(f"added-{generation}")]
 
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [F.equal_null(f"stored.{key}", f"new.{key}") for key in keys]
-            return stored.alias("stored").join(new.alias("new"), same_key, "left_anti").unionByName(new)
+    def _gather(self, parts: list[str], generation: int) -> StoredTable:
+        return self.write(self.read(parts).hint("rebalance"), f"added-{generation}-{self.version + 1}", dropping=parts)
 
-        return self.merge(changes, part, replaced)
+    def _replace_view(self) -> None:
+        if self._view is None:
+            return
+        schema = T.StructType.fromJson(self._state["schema"])
+        fields = [schema[name] for name in self._view.columns or schema.names]
+        columns = ", ".join(_quoted(field.name) for field in fields)
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in fields)
+        parts = [f"SELECT {columns} FROM {self._state['format']}.{_quoted(folder)}" for folder in self.folders()]
+        name = ".".join(map(_quoted, self._view.name.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + (" UNION ALL ".join(parts) or f"SELECT {nulls} LIMIT 0"))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"
@@ -180,9 +201,8 @@ class StoredTable:
         return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in self._files.names(target)}
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A part for tables without a natural one. The number of buckets is fixed for the table's life."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def store(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:

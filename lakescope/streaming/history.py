@@ -2,46 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakescope.functions.times import OPEN_END, moment
-from lakescope.operators.joins import lookup
-from lakescope.operators.numbering import highest_number, unused_number
+from lakescope.operators.numbering import number_rows
 from lakescope.operators.scd2 import Dimension
-from lakescope.session import pin
-from lakescope.sources.stored import StoredTable, hash_bucket
-from lakescope.streaming.batches import BUCKETS, Batch, for_each_batch
+from lakescope.sources.folded import FoldedTable
+from lakescope.streaming.batches import Batch, for_each_batch
 
 
-def build_history(
-    snapshots: DataFrame, location: str, dimension: Dimension, buckets: int = BUCKETS
-) -> DataStreamWriter:
-    """Merge rows with a `snapshot_ts` into the stored history. Of a key's values in a snapshot the greatest counts.
+def streamed_versions(spark: SparkSession, location: str, dimension: Dimension) -> FoldedTable:
+    """A history in which each version lists the snapshots it was `seen_in`, so that a late row can split or join some.
 
-    Each stored version lists the snapshots it was `seen_in`, so that a late row can split or join versions. Every
-    sighting has an id of its own, and a version's surrogate key is that of the sighting which starts it. Only
-    the keys of a batch are worked out anew.
+    Every sighting has an id of its own, and a version's surrogate key is that of the sighting which starts it.
     """
-    keys = list(dimension.keys)
+    return FoldedTable(spark, location, lambda seen: _versions(seen, dimension))
 
-    def revise(stored: DataFrame, new: DataFrame) -> DataFrame:
-        earlier = lookup(stored, new.select(keys), keys, "left_semi").select(new.columns)
-        untouched = lookup(stored, new.select(keys), keys, "left_anti")
-        return untouched.unionByName(_versions(earlier.union(new), dimension))
+
+def build_history(snapshots: DataFrame, location: str, dimension: Dimension) -> DataStreamWriter:
+    """Merge rows with a `snapshot_ts` into `streamed_versions`. Of a key's values in a snapshot the greatest counts."""
 
     def merge(batch: Batch) -> None:
-        table = StoredTable(snapshots.sparkSession, location)
+        table = streamed_versions(snapshots.sparkSession, location, dimension)
         if batch.is_new_to(table):
-            new, highest = _sightings(batch.rows, dimension, table.notes.get("highest_key", 0))
-            notes = {**batch.receipt, "highest_key": highest}
-            if table.exists:
-                table.merge(new, hash_bucket(keys, buckets), revise, notes)
-            else:
-                table.replace(_versions(new, dimension), hash_bucket(keys, buckets), notes)
+            values = batch.rows.groupBy(*dimension.keys, "snapshot_ts").agg(_greatest_value(dimension))
+            numbered, ids = number_rows(values, "sighting_id", table.notes.get("highest_key", 0))
+            seen_in = F.array(F.struct("snapshot_ts", "sighting_id")).alias("seen_in")
+            notes = {**batch.receipt, "highest_key": ids.stop - 1}
+            table.merge_in(numbered.select(*dimension.keys, "value.*", seen_in), notes)
 
-    return for_each_batch(snapshots, location, merge, has_state=False)
+    return for_each_batch(snapshots, location, merge)
 
 
 def _greatest_value(dimension: Dimension) -> Column:
@@ -51,19 +43,6 @@ def _greatest_value(dimension: Dimension) -> Column:
     return greatest.alias("value")
 
 
-def _sightings(rows: DataFrame, dimension: Dimension, highest: int) -> tuple[DataFrame, int]:
-    """One pinned row per key and snapshot, with an id above `highest`; and the highest id after that."""
-    numbering = Observation()
-    sightings = pin(
-        rows.groupBy(*dimension.keys, "snapshot_ts")
-        .agg(_greatest_value(dimension))
-        .withColumn("sighting_id", unused_number(highest))
-        .observe(numbering, highest_number("sighting_id", highest).alias("highest"))
-        .select(*dimension.keys, "value.*", F.array(F.struct("snapshot_ts", "sighting_id")).alias("seen_in"))
-    )
-    return sightings, numbering.get["highest"]
-
-
 def _versions(seen: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that values `seen_in` snapshots amount to. One shuffle; a key has two rows per snapshot at most."""
     key = Window.partitionBy(*dimension.keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakescope.operators.profile import Columns, with_null_pct
+from lakescope.session import pin
 from lakescope.sources.stored import StoredTable
 from lakescope.streaming.batches import Batch, for_each_batch
 
@@ -23,6 +24,7 @@ def track_nulls(rows: DataFrame, location: str, event_time: str, loaded_at: str)
 
     def update(batch: Batch) -> None:
         table = StoredTable(rows.sparkSession, location)
-        table.upsert(batch.rows, ["event_date", "column_name"], F.year("event_date"))
+        # The state must advance once per batch, however often the upsert reads its rows.
+        table.upsert(pin(batch.rows), ["event_date", "column_name"], F.year("event_date"))
 
-    return for_each_batch(profile, location, update, "update", has_state=True)
+    return for_each_batch(profile, location, update, "update")

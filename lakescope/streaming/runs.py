@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +13,9 @@ from lakescope.operators.exits import alerts, log_rows, rejected_exits
 from lakescope.operators.numbering import number_rows
 from lakescope.operators.run_health import failed, succeeded
 from lakescope.session import concurrently
-from lakescope.sources.stored import StoredTable, hash_bucket
-from lakescope.streaming.batches import BUCKETS, Batch, first_arrivals, for_each_batch
+from lakescope.sources.folded import FoldedTable
+from lakescope.sources.stored import StoredTable
+from lakescope.streaming.batches import Batch, for_each_first_arrival
 
 BURST_GAP_MINUTES = 30
 
@@ -24,9 +25,9 @@ def log_exits(exits: DataFrame, location: str) -> DataStreamWriter:
 
     def add_entries(batch: Batch, log: RunLog) -> None:
         if batch.is_new_to(log.entries):
-            rows, count = number_rows(log_rows(batch.rows), "log_id", after=log.highest_id())
+            rows, ids = number_rows(log_rows(batch.rows), "log_id", after=log.highest_id())
             entries = as_entries(rows.withColumn("logged_at", moment(utc_now())))
-            log.entries.append(entries, {**batch.receipt, "highest_id": log.highest_id() + count})
+            log.entries.append(entries, {**batch.receipt, "highest_id": ids.stop - 1})
 
     def add_once(batch: Batch, table: StoredTable, rows: DataFrame) -> None:
         if batch.is_new_to(table):
@@ -41,64 +42,64 @@ def log_exits(exits: DataFrame, location: str) -> DataStreamWriter:
             lambda: add_once(batch, log.outbox, alerts(batch.rows)),
         )
 
-    return for_each_batch(first_arrivals(exits, "exit_id"), location, append, has_state=True)
+    return for_each_first_arrival(exits, "exit_id", location, append)
+
+
+def run_windows(spark: SparkSession, location: str) -> FoldedTable:
+    """Each notebook's runs, failures and their share per window."""
+
+    def summed(windows: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in ("runs", "failures")]
+        totals = windows.groupBy("notebook_name", "window_start", "window_end").agg(*counts)
+        return totals.withColumn("failure_pct", percent("failures", "runs"))
+
+    return FoldedTable(spark, location, summed)
 
 
 def track_failure_rates(
     exits: DataFrame, location: str, length: str = "24 hours", every: str = "6 hours"
 ) -> DataStreamWriter:
-    """Upsert each notebook's runs and failures for the sliding windows in which it failed."""
-    windows = (
-        exits.where(F.col("notebook_name").isNotNull() & (failed() | succeeded()))
-        .select("exit_id", "notebook_name", "status", "reported_at")
-        .transform(first_arrivals, "exit_id")
-        .groupBy("notebook_name", F.window("reported_at", length, every))
-        .agg(F.count("*").alias("runs"), F.count_if(failed()).alias("failures"))
-    )
-    rates = windows.where(F.col("failures") > 0).select(
-        "notebook_name",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "runs",
-        "failures",
-        percent("failures", "runs").alias("failure_pct"),
-    )
+    """Upsert the sliding windows that a batch changes into `run_windows`."""
 
     def update(batch: Batch) -> None:
-        month = F.trunc(F.col("window_start").cast("date"), "month")
-        StoredTable(exits.sparkSession, location).upsert(batch.rows, ["notebook_name", "window_start"], month)
+        table = run_windows(exits.sparkSession, location)
+        if batch.is_new_to(table):
+            runs = batch.rows.select("*", F.window("reported_at", length, every)).select(
+                "notebook_name",
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                F.lit(1).alias("runs"),
+                failed().cast("int").alias("failures"),
+            )
+            table.merge_in(runs, batch.receipt)
 
-    return for_each_batch(rates, location, update, "update", has_state=True)
+    counted = exits.where(F.col("notebook_name").isNotNull() & (failed() | succeeded()))
+    counted = counted.select("exit_id", "notebook_name", "status", "reported_at")
+    return for_each_first_arrival(counted, "exit_id", location, update)
 
 
-def track_bursts(
-    exits: DataFrame, location: str, gap_minutes: int = BURST_GAP_MINUTES, buckets: int = BUCKETS
-) -> DataStreamWriter:
-    """Keep one incident per series of a notebook's failures that are at most `gap_minutes` apart."""
-    failures = (
-        exits.where(F.col("notebook_name").isNotNull() & failed())
-        .select(
-            "notebook_name",
-            F.col("reported_at").alias("burst_start"),
-            F.col("reported_at").alias("burst_end"),
-            F.lit(1).cast("bigint").alias("failures"),
-            F.col("exit_id").alias("first_exit_id"),
-            F.col("activity_error").alias("first_error"),
-        )
-        .transform(first_arrivals, "first_exit_id")
+def incidents(spark: SparkSession, location: str, gap_minutes: int = BURST_GAP_MINUTES) -> FoldedTable:
+    """One row per series of a notebook's failures that are at most `gap_minutes` apart."""
+    return FoldedTable(spark, location, lambda bursts: joined_bursts(bursts, gap_minutes))
+
+
+def track_bursts(exits: DataFrame, location: str, gap_minutes: int = BURST_GAP_MINUTES) -> DataStreamWriter:
+    """Keep the `incidents` at `location`."""
+    failures = exits.where(F.col("notebook_name").isNotNull() & failed()).select(
+        "notebook_name",
+        F.col("reported_at").alias("burst_start"),
+        F.col("reported_at").alias("burst_end"),
+        F.lit(1).cast("bigint").alias("failures"),
+        F.col("exit_id").alias("first_exit_id"),
+        F.col("activity_error").alias("first_error"),
     )
 
     def merge(batch: Batch) -> None:
-        table = StoredTable(exits.sparkSession, location)
+        table = incidents(exits.sparkSession, location, gap_minutes)
         if batch.is_new_to(table):
-            table.merge(
-                batch.rows,
-                hash_bucket(["notebook_name"], buckets),
-                lambda stored, new: joined_bursts(stored.unionByName(new), gap_minutes),
-                batch.receipt,
-            )
+            table.merge_in(batch.rows, batch.receipt)
 
-    return for_each_batch(failures, location, merge, has_state=True)
+    return for_each_first_arrival(failures, "first_exit_id", location, merge)
 
 
 def joined_bursts(bursts: DataFrame, gap_minutes: int) -> DataFrame:

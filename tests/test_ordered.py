@@ -77,6 +77,7 @@ def test_a_group_with_a_third_of_all_rows_is_cut_even_where_its_times_tie(spark)
 
 def test_rows_are_numbered_without_gaps_although_tasks_are_empty(spark):
     rows = spark.range(1000, numPartitions=10).where("id % 7 = 0 and id not between 200 and 500 and id < 890")
-    numbered, count = number_rows(rows, "number", after=40)
+    numbered, numbers = number_rows(rows, "number", after=40)
+    count = len(numbers)
     assert count == rows.count()
     assert sorted(row.number for row in numbered.collect()) == list(range(41, 41 + count))

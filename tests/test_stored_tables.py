@@ -6,8 +6,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakescope import session
+from lakescope.sources import stored
 from lakescope.sources.exports import append_to_database
-from lakescope.sources.stored import StoredTable
+from lakescope.sources.folded import FoldedTable
+from lakescope.sources.stored import StoredTable, View
 from tests.helpers import assert_same_rows, frame, stopped_at_commit
 
 
@@ -34,6 +36,28 @@ def test_every_version_is_found_and_compaction_keeps_all_rows(spark, tmp_path):
     assert (table.read().count(), len(table.read().inputFiles()), table.compact().version) == (28, 1, 8)
 
 
+def test_a_small_merge_writes_only_its_own_keys_and_parts_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "PARTS_PER_GENERATION", 3)
+    table = FoldedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.merge_in(spark.range(10_000).withColumn("n", F.lit(1)))
+    all_over = spark.range(0, 10_000, 1000).withColumn("n", F.lit(1))
+    (large,) = table.folders()
+    untouched, small = table.merge_in(all_over).folders()
+    assert (untouched, spark.read.parquet(small).count()) == (large, 10)
+    assert [len(table.merge_in(all_over).parts) for _ in range(7)] == [1, 2, 3, 2, 3, 4, 1]
+    assert_same_rows(table.merge_in(all_over).read().groupBy("n").count(), [(1, 9990), (10, 10)])
+
+
+def test_a_view_in_the_catalog_follows_the_commits(spark, tmp_path):
+    def rows(count):
+        return spark.range(count).withColumn("hidden", F.lit(0))
+
+    table = StoredTable(spark, str(tmp_path), view=View("followed", ["id"])).replace(rows(0), F.col("id"))
+    assert spark.sql("select * from followed").collect() == []
+    table.append(rows(1)).append(rows(2))
+    assert_same_rows(spark.newSession().sql("select * from followed"), [(0,), (0,), (1,)])
+
+
 def test_rows_of_another_schema_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not the schema"):
         StoredTable(spark, str(tmp_path)).append(spark.range(1)).append(spark.range(1).toDF("other"))
