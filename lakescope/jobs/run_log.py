@@ -27,7 +27,7 @@ from lakescope.operators.numbering import highest_number
 from lakescope.operators.ordered import OrderedGroups, position
 from lakescope.session import concurrently, pin, temporary_pins
 from lakescope.sources.files import valid_text
-from lakescope.sources.stored import StoredTable
+from lakescope.sources.stored import StoredTable, View
 
 Result = TypeVar("Result")
 
@@ -38,12 +38,12 @@ class RunLog:
     """Tables under one location: `entries`, the `rejected` exits, and an `outbox` of alert cards as JSON lines.
 
     Every row remembers the `exit_id` it came from, so exits can be handed in again without harm. Nothing is
-    sent anywhere: whoever delivers alerts reads the outbox.
+    sent anywhere: whoever delivers alerts reads the outbox. With a `name`, plain SQL reads the log under it.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self._spark = spark
-        self.entries = StoredTable(spark, f"{location}/entries")
+        self.entries = StoredTable(spark, f"{location}/entries", view=View(name, LOG_COLUMNS) if name else None)
         self.rejected = StoredTable(spark, f"{location}/rejected")
         self.outbox = StoredTable(spark, f"{location}/outbox", "json")
 
@@ -93,8 +93,23 @@ class RunLog:
         with self.logged(pipeline_run_id, notebook_name):
             return job()
 
+    def attempt(self, pipeline_run_id: str, notebook_name: str, job: Callable[[], object]) -> Exception | None:
+        """`run` for a job whose failure is to stop nothing: returns its error. A failure to log is still raised."""
+        failure = None
+        try:
+            with self.logged(pipeline_run_id, notebook_name):
+                try:
+                    job()
+                except Exception as error:
+                    failure = error
+                    raise
+        except Exception as error:
+            if error is not failure:
+                raise
+        return failure
+
     def compact(self) -> RunLog:
-        """Gather the small files that many appends leave. Run it while nothing else writes to the log."""
+        """Gather all parts at once, which appends do only bit by bit. Run it while nothing else writes to the log."""
         for table in (self.entries, self.rejected, self.outbox):
             table.compact()
         return self
@@ -128,12 +143,19 @@ class RunLog:
         def add_entry() -> None:
             log_id = self.highest_id() + 1
             numbered = run.withColumn("log_id", F.lit(log_id).cast("bigint"))
-            self.entries.append(as_entries(numbered, F.lit(payload)), {"highest_id": log_id})
+            notes = {"highest_id": log_id, **({"last_own_failure": log_id} if status == FAILED else {})}
+            self.entries.append(as_entries(numbered, F.lit(payload)), notes)
 
         _in_turn(self.entries, add_entry)
-        if status == FAILED:
-            report = run.withColumnsRenamed({"error_message": "activity_error", "end_time": "reported_at"})
-            _in_turn(self.outbox, lambda: self.outbox.append(alerts(report)))
+        _in_turn(self.outbox, self._alert_own_failures)
+
+    def _alert_own_failures(self) -> None:
+        """Derive the cards from the logged failures, so that one which a stop has kept back is made up for."""
+        alerted, logged = (table.notes.get("last_own_failure", 0) for table in (self.outbox, self.entries))
+        if logged > alerted:
+            runs = self.entries.read().where((F.col("log_id") > alerted) & F.col("exit_payload").isNotNull())
+            reports = runs.withColumnsRenamed({"error_message": "activity_error", "end_time": "reported_at"})
+            self.outbox.append(alerts(reports), {"last_own_failure": logged})
 
 
 def _in_turn(table: StoredTable, change: Callable[[], object]) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +55,7 @@ def logged_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     log = RunLog(spark, f"{output}/run_log")
     for name, job in jobs.items():
-        # By the time a failure gets here it is logged and alerted, and the next job does not depend on it.
-        with suppress(Exception):
-            log.run(NIGHTLY_RUN, name, job)
+        log.attempt(NIGHTLY_RUN, name, job)
     alerted = F.col("exit_id").isin(log.outbox.read().select("exit_id")) if log.outbox.exists else F.lit(False)
     return log.entries.read().select(
         "log_id",

@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 
 from lakescope.jobs.run_log import RunLog
+from lakescope.operators.exits import checked_payloads, log_rows
 from lakescope.plans import equivalent_sql
 from lakescope.plans.runs import queries
 from lakescope.sources.tables import read_table
-from tests.helpers import assert_same_rows, dicts, grouped, run_sql, stopped_at_commit, table_rows
+from tests.helpers import assert_same_rows, dicts, frame, grouped, run_sql, stopped_at_commit, table_rows
 
 
 @pytest.mark.query("failure_alerts")
@@ -64,6 +65,21 @@ def test_the_wrapper_passes_on_results_and_failures_and_keeps_their_payloads(spa
     assert [alert["notebook_name"] for alert in dicts(log.outbox.read())] == ["fails"]
 
 
+def test_an_alert_that_a_stop_kept_back_is_made_up_for_by_the_next_run(spark, tmp_path):
+    with stopped_at_commit(2):
+        RunLog(spark, str(tmp_path)).attempt("r1", "fails", lambda: 1 / 0)
+    log = RunLog(spark, str(tmp_path))
+    assert [log.attempt(run, "works", lambda: None) for run in ("r2", "r3")] == [None, None]
+    assert_same_rows(log.outbox.read().select("notebook_name", "error_text"), [("fails", "division by zero")])
+
+
+def test_further_members_of_a_payload_may_have_any_name(spark):
+    payload = json.dumps({"_seal": "x", "start_time": "2025-01-01T00:00:00", "end_time": "2025-01-01T00:00:07"})
+    exits = frame(spark, "notebook_exits", [(1, "r", "n", "SUCCESS", payload)])
+    assert_same_rows(log_rows(exits).select("duration_sec"), [(7,)])
+    assert_same_rows(checked_payloads(exits).select("verdict"), [("incomplete",)])
+
+
 def test_jobs_that_share_a_log_do_not_lose_each_others_rows(spark, tmp_path):
     with RunLog(spark, str(tmp_path)).logged("r1", "slow"):
         RunLog(spark, str(tmp_path)).run("r2", "quick", lambda: None)
