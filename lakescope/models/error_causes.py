@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescope.models.glossary import FILLERS, IN_ENGLISH
 from lakescope.operators.components import with_component
 from lakescope.operators.exits import payload
 from lakescope.operators.joins import lookup
@@ -16,11 +17,13 @@ from lakescope.session import pin
 
 WORDING_SIMILARITY = Fraction(2, 3)
 LEAST_SHARED_INCIDENTS = 5
+PARTNERS_IN_INCIDENT = 3
 
 # Parts of a message that say where or to what it happened rather than what happened, and what stands in for them:
-# stack frames, line breaks, quoted names and paths.
+# Python's stack frames with their source lines, the JVM's, line breaks, quoted names and paths.
 _PARTICULARS = (
-    (r"\R[ \t].*|Traceback \(most recent call last\):", ""),
+    (r'Traceback \(most recent call last\):|\R(\h+)File ".*", line \d+.*(?:\R\1\h.*)*+', ""),
+    (r"\R\h+(?:at [^\s(]++(?:\(.*\))?|\.\.\. \d+ more)\h*+(?=\R|\z)", ""),
     (r"\R", " "),
     (r"""(?U)(?<!\w)(?:"[^"]*"|'[^']*'|`[^`]*`)(?!\w)""", "<text>"),
     (r"(?<!\S)[^\s/\\]*+[/\\]\S*+", "<path>"),
@@ -32,10 +35,10 @@ _WORD = r"<\w+>|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}_]+
 def cluster_errors(log: DataFrame, exits: DataFrame) -> DataFrame:
     """One row per distinct `error_message` of the failed runs and exits, with the cluster of its cause.
 
-    Messages belong together if they are worded alike once stack frames are dropped and ids, numbers, paths and
-    quoted names are masked. Wordings that share no words, such as translations, are joined if they keep
-    describing the same incident: one notebook failing in one scheduled run, as told by its retries, its payload
-    and the scheduler. A cluster is labelled with its commonest `pattern`.
+    Messages belong together if they are worded alike once stack frames are dropped, ids, numbers, paths and quoted
+    names are masked, and the words of the glossary are put into English. Wordings that still share too little are
+    joined if they keep describing the same incident: one notebook failing in one scheduled run, as told by its
+    retries, its payload and the scheduler. A cluster is labelled with its commonest `pattern`.
     """
     reports = pin(_reports(log, exits))
     patterns = pin(
@@ -81,27 +84,30 @@ def _pattern(message: Column) -> Column:
 
 
 def _words(pattern: Column) -> Column:
-    """The pattern's distinct words; one without any stands for itself."""
-    words = F.array_distinct(F.regexp_extract_all(pattern, F.lit(_WORD), 0))
+    """The pattern's distinct telling words, in English if the glossary has them. Without any it stands for itself."""
+    glossary = F.map_from_arrays(F.lit(list(IN_ENGLISH)), F.lit(list(IN_ENGLISH.values())))
+    written = F.array_except(F.regexp_extract_all(pattern, F.lit(_WORD), 0), F.lit(FILLERS))
+    words = F.array_distinct(F.transform(written, lambda word: F.coalesce(F.try_element_at(glossary, word), word)))
     return F.when(F.size(words) > 0, words).otherwise(F.array(pattern))
 
 
 def _same_incident_links(reports: DataFrame) -> DataFrame:
     """Pairs of wordings that appear together in most of the incidents of each.
 
-    An incident speaks for a pair only if it has exactly these two wordings; one with more is ambiguous.
+    Such wordings are about equally common. So however many an incident has, each is paired only with the next few
+    in order of their commonness, and a chain of these links joins larger families.
     """
     seen = reports.where(F.col("incident").isNotNull() & (F.col("pattern") != ""))
     seen = seen.select("incident", "wording").distinct()
-    pairs = (
-        seen.groupBy("incident")
-        .agg(F.min("wording").alias("a"), F.max("wording").alias("b"), F.count("*").alias("wordings"))
-        .where(F.col("wordings") == 2)
+    totals = seen.groupBy("wording").agg(F.count("*").alias("total")).where(F.col("total") >= LEAST_SHARED_INCIDENTS)
+    return (
+        lookup(seen, totals, ["wording"], "inner")
+        .groupBy("incident")
+        .agg(F.sort_array(F.collect_list(F.struct("total", "wording"))).alias("wordings"))
+        .select("wordings", F.posexplode("wordings").alias("place", "a"))
+        .select("a", F.explode(F.slice("wordings", F.col("place") + 2, PARTNERS_IN_INCIDENT)).alias("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= LEAST_SHARED_INCIDENTS)
+        .where((F.col("together") >= LEAST_SHARED_INCIDENTS) & (F.col("together") * 2 > F.col("b.total")))
+        .select("a.wording", "b.wording")
     )
-    totals = seen.groupBy("wording").count()
-    for end in "ab":
-        pairs = lookup(pairs, totals.toDF(end, f"{end}_total"), [end])
-    return pairs.where(F.col("together") * 2 > F.greatest("a_total", "b_total")).select("a", "b")

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.functions.evaluation import where_computed
+from lakescope.functions.paths import folder_segments, parent_folder, partition_segments, table_root
 from lakescope.functions.schemas import NULL_COUNTS, distinct_columns, unpacked
-from lakescope.operators.drift import changed_files
-from lakescope.operators.joins import top_rows
+from lakescope.operators.joins import sorted_aggregate, top_rows
+from lakescope.operators.metadata import opened, packed_names, packed_types
+from lakescope.operators.ordered import OrderedGroups, previous
 from lakescope.session import pin
 
 # Two files are of one table if they share this part of the wider one's column names.
@@ -22,29 +24,30 @@ PRIOR_ODDS = 0.1
 SIMILAR_NAME_RATE = 0.6
 NULL_SHARE_TOLERANCE = 0.05
 
+_CHANGE = ("scan_ts", "file_path", "folder")
 _SIGNS = ("same_type", "same_left", "same_right", "similar_nulls", "similar_name")
 
 
 def match_renamed_columns(records: DataFrame) -> DataFrame:
     """One row per `old_name` that may have become `new_name`, with the evidence and a `match_probability`.
 
-    Looks at successive files of a folder. A column that vanishes is compared with those that appear in its
-    place or under another spelling of its name. Each sign of a match is weighted as Fellegi and Sunter (1969)
-    do, with rates learnt from the same files: columns that kept their name show how often the sign holds for
-    one and the same column, and their neighbours how often it holds by chance.
+    Looks at the successive schemas of a table, over all scans and all its partition folders. A column that vanishes
+    is compared with those that appear in its place or under another spelling of its name. Each sign of a match is
+    weighted as Fellegi and Sunter (1969) do, with rates learnt from the same schemas: columns that kept their name
+    show how often the sign holds for one and the same column, and their neighbours how often it holds by chance.
     """
     changes = pin(_name_changes(records))
     log_odds = _log_odds(changes)
     proposals = (
         _unmatched_by_place(changes, "old")
-        .join(_unmatched_by_place(changes, "new"), ["file_path", "folder", "place"])
+        .join(_unmatched_by_place(changes, "new"), [*_CHANGE, "place"])
         .drop("place")
         .distinct()
         .withColumns(_signs())
         .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     )
     for side in ("old", "new"):
-        proposals = top_rows(proposals, ["file_path", f"{side}.name"], [F.desc("probability"), "old.name", "new.name"])
+        proposals = top_rows(proposals, [*_CHANGE, f"{side}.name"], [F.desc("probability"), "old.name", "new.name"])
     return (
         proposals.groupBy(F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name"))
         .agg(
@@ -75,9 +78,22 @@ def with_renames(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _schema_debuts(records: DataFrame) -> DataFrame:
+    """The first record of each list of names in each table `folder` as `now`, and that of the list `before` it."""
+    segments = folder_segments("file_path")
+    table = F.when(F.size(partition_segments(segments)) > 0, table_root(segments)).otherwise(parent_folder("file_path"))
+    now = F.struct(packed_names(), packed_types(), "row_count", F.col(NULL_COUNTS).alias("null_count")).alias("now")
+    sighting = F.struct(F.coalesce("modified_at", "scan_ts").alias("written_at"), "scan_ts", "file_path", now)
+    sightings = opened(records).select(table.alias("folder"), packed_names(), sighting.alias("first"))
+    firsts = sorted_aggregate(sightings, ["folder", "names"], F.min("first").alias("first"))
+    debuts = pin(firsts.select("folder", "first.*"))
+    tables = OrderedGroups(debuts, ["folder"], ["written_at", "scan_ts", "file_path"])
+    return tables.annotate(debuts, before=previous("now"))
+
+
 def _name_changes(records: DataFrame) -> DataFrame:
-    """Each change of names between related files: the `shared` names, and the `old_columns` and `new_columns`."""
-    changes = changed_files(records, "row_count", NULL_COUNTS).where("now.names != before.names")
+    """Each change of names between related schemas: the `shared` names, and the `old_columns` and `new_columns`."""
+    changes = _schema_debuts(records).where("now.names != before.names")
     for side, file in (("old", "before"), ("new", "now")):
         shares = F.expr(f"transform({file}.null_count, nulls -> try_divide(nulls, {file}.row_count))")
         columns = distinct_columns("names", type=unpacked(f"{file}.types"), null_share=shares)
@@ -86,7 +102,7 @@ def _name_changes(records: DataFrame) -> DataFrame:
     return (
         changes.withColumn("shared", F.array_intersect("old.column_name", "new.column_name"))
         .transform(where_computed, is_related)
-        .select("file_path", "folder", "shared", _with_neighbours("old"), _with_neighbours("new"))
+        .select(*_CHANGE, "shared", _with_neighbours("old"), _with_neighbours("new"))
     )
 
 
@@ -115,10 +131,10 @@ def _unmatched_by_place(changes: DataFrame, side: str) -> DataFrame:
     spelling = F.nullif(_letters(column["name"]), F.lit(""))
     places = F.array(column["left"], column["right"], column["index"].cast("string"), spelling)
     return (
-        changes.select("file_path", "folder", F.explode(unmatched).alias("column"))
+        changes.select(*_CHANGE, F.explode(unmatched).alias("column"))
         .select("*", F.posexplode(places).alias("kind", "where"))
         .where(F.col("where").isNotNull())
-        .select("file_path", "folder", F.struct("kind", "where").alias("place"), column.alias(side))
+        .select(*_CHANGE, F.struct("kind", "where").alias("place"), column.alias(side))
     )
 
 
@@ -126,12 +142,13 @@ def _signs() -> dict[str, Column]:
     """What speaks for `old` and `new` being one column; null where it cannot be told."""
     old, new = F.col("old"), F.col("new")
     a, b = _letters(old["name"]), _letters(new["name"])
+    is_abbreviation = (F.levenshtein(a, b) == F.abs(F.length(a) - F.length(b))) & (F.ascii(a) == F.ascii(b))
     signs = (
         old["type"] == new["type"],
         old["left"].eqNullSafe(new["left"]),
         old["right"].eqNullSafe(new["right"]),
         F.abs(old.null_share - new.null_share) <= NULL_SHARE_TOLERANCE,
-        F.levenshtein(a, b) * 2 <= F.greatest(F.length(a), F.length(b)),
+        (F.levenshtein(a, b) * 2 <= F.greatest(F.length(a), F.length(b))) | is_abbreviation,
     )
     return dict(zip(_SIGNS, signs))
 

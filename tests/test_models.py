@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
 from statistics import fmean, median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from lakescope.models.error_causes import cluster_errors
 from lakescope.models.renames import match_renamed_columns, with_renames
 from lakescope.models.row_counts import predict_row_counts
 from lakescope.models.runs import predict_failures
+from lakescope.plans.predictions.queries import column_rename_matching, error_message_clusters
 from lakescope.sources.tables import read_table
 from tests.brute_force import extension
-from tests.helpers import assert_same_rows, dicts, frame, grouped, table_rows
+from tests.helpers import arrow_table, assert_same_rows, dicts, frame, grouped, table_rows
 
 JUNE = datetime(2025, 6, 1)
 
@@ -130,6 +132,42 @@ def test_errors_cluster_by_cause_across_wordings_and_languages(spark):
     assert sum(row["failures"] for row in found) == len(rows)
 
 
+def run_on(spark, folder, query, **tables):
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return query(spark, str(folder))
+
+
+def test_indented_causes_stay_apart_and_translations_meet_without_sharing_a_run(spark, tmp_path):
+    # Made-up messages. Only the last three ever stand in one run.
+    causes = [
+        ["Job failed:\n  disk full", "Job failed:\n  disk full\n\tat a.B.c(B.java:7)\n\t... 3 more"],
+        ["Job failed:\n  at least one quota is used up"],
+        ["Access denied for folder /a", "Zugriff verweigert für Ordner /b", "Accès refusé au dossier /c"],
+        ["Lease lost", "租约丢失", "Аренда потеряна"],
+    ]
+    alone = [(f"own {message}", message) for cause in causes[:3] for message in cause]
+    together = [(f"r{run}", message) for run in range(5) for message in causes[3]]
+    rows = [(i, run, "nb", "FAILED", None, None, None, message) for i, (run, message) in enumerate(alone + together)]
+    found = dicts(run_on(spark, tmp_path, error_message_clusters, execution_log=rows, notebook_exits=[]))
+    clusters = grouped(found, lambda row: row["cluster_id"]).values()
+    assert sorted(sorted(row["error_message"] for row in own) for own in clusters) == sorted(map(sorted, causes))
+
+
+def test_renames_are_found_across_scans_and_partition_folders(spark, tmp_path):
+    def record(path, week, *columns):
+        time, around = JUNE + timedelta(weeks=week), [("id", "bigint", 0), ("day", "date", 0)]
+        return path, time, 1, time, 100, [around[0], *columns[:1], around[1], *columns[1:]]
+
+    rows = [record("a/file.csv", 0, ("qty", "int", 5)), record("a/file.csv", 1, ("quantity", "int", 5))]
+    rows += [record("t/d=1/x.csv", 0, ("addr", "string", 0)), record("t/d=2/x.csv", 0, ("address", "string", 0))]
+    rows += [record("u/1.csv", 0, ("note", "string", 90), ("z", "int", 0))]
+    dropped_and_added = [("id", "bigint", 0), ("day", "date", 0), ("z", "int", 0), ("tax", "double", 0)]
+    rows += [("u/2.csv", JUNE, 1, JUNE, 100, dropped_and_added)]
+    matches = run_on(spark, tmp_path, column_rename_matching, scan_records=rows).where("is_match")
+    assert_same_rows(matches.select("old_name", "new_name"), [("qty", "quantity"), ("addr", "address")])
+
+
 @pytest.mark.query("error_message_clusters")
 def test_every_failure_is_in_one_cluster(result, data_dir):
     failed = [row for row in table_rows(data_dir, "execution_log") if row["status"] == "FAILED"]
