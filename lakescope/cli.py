@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakescope.functions.times import utc_now, utc_time
 from lakescope.jobs.discover import discover_tables
 from lakescope.jobs.history import HistoryTable
+from lakescope.jobs.registry_load import Targets
 from lakescope.jobs.run_log import RunLog
 from lakescope.jobs.scan import scan_lake
 from lakescope.operators import metadata, profile, reports
@@ -30,9 +31,9 @@ SHOWN_ROWS = 50
 _PROFILE_REPORT = ["column_name", "row_count_text", "null_pct_text", "distinct_text", "pk_flag"]
 
 
-def _show(title: str, rows: DataFrame) -> None:
+def _show(options: Namespace, title: str, rows: DataFrame) -> None:
     print(title)
-    rows.show(SHOWN_ROWS, truncate=80)
+    rows.show(options.rows, truncate=80)
 
 
 def scan(spark: SparkSession, options: Namespace) -> None:
@@ -43,21 +44,22 @@ def scan(spark: SparkSession, options: Namespace) -> None:
         options.output,
         recursive=not options.top_only,
         incremental=options.incremental,
+        delta_tables=options.delta_tables,
         trust_footers=options.trust_footers,
         samples=options.samples,
     )
     if options.table:
         publish_table(metadata.summary(found.metadata), options.table, options.table_format)
-    _show("Totals", found.totals)
-    _show("Files by extension and status", reports.file_counts(found.records).orderBy("breakdown", "label"))
-    _show("Schema groups", found.schema_groups.orderBy(F.desc("file_count")))
-    _show("Folders that could not be listed", found.unlisted_folders)
+    _show(options, "Totals", found.totals)
+    _show(options, "Files by extension and status", reports.file_counts(found.records).orderBy("breakdown", "label"))
+    _show(options, "Schema groups", found.schema_groups.orderBy(F.desc("file_count")))
+    _show(options, "Folders that could not be listed", found.unlisted_folders)
 
 
 def scan_delta(spark: SparkSession, options: Namespace) -> None:
     """Describe every Delta table under a folder at its latest version."""
     tables = delta_tables(listed_files(list_tree(spark, options.root)))
-    _show("Delta tables", store(tables, options.output).orderBy("table_path"))
+    _show(options, "Delta tables", store(tables, options.output).orderBy("table_path"))
 
 
 def discover(spark: SparkSession, options: Namespace) -> None:
@@ -70,33 +72,43 @@ def discover(spark: SparkSession, options: Namespace) -> None:
         table=options.table,
         profile=not options.no_profile,
         exact=options.exact,
+        partitioned=options.partitioned,
     )
-    _show("Tables", found.tables.drop("fields").orderBy("table_name"))
+    _show(options, "Tables", found.tables.drop("fields").orderBy("table_name"))
     if found.profile is not None:
         columns = profile.printable(found.profile).orderBy("table_name", "position")
-        _show("Columns", columns.select("table_name", *_PROFILE_REPORT, "column_type"))
+        _show(options, "Columns", columns.select("table_name", *_PROFILE_REPORT, "column_type"))
 
 
 def profile_table(spark: SparkSession, options: Namespace) -> None:
     """Print the schema and the exact column profile of one file or folder of Parquet files."""
     table = read_any(spark, options.path)
     table.printSchema()
+    if options.row_cap == 0:
+        return
     columns = profile.capped_profile(table, options.row_cap) if options.row_cap else profile.exact_profile(table)
     profile.printable(columns).orderBy("position").select(_PROFILE_REPORT).show(len(table.columns), truncate=False)
 
 
+def load_tables(spark: SparkSession, options: Namespace) -> None:
+    """Load every enabled table of a filled-in registry into its own target."""
+    targets = Targets(spark, options.targets).load(read_any(spark, options.registry), options.base)
+    latest = targets.outcomes().where(F.col("load_no") == targets.manifest.version)
+    _show(options, "Tables", latest.orderBy("status", "table_name"))
+
+
 def load_history(spark: SparkSession, options: Namespace) -> None:
     """Load a snapshot into a type 2 history, which is created if absent."""
-    history = HistoryTable(spark, options.history, Dimension(options.keys, options.tracked))
+    history = HistoryTable(spark, options.history, Dimension(options.keys, options.tracked), name=options.name)
     load = {"plain": history.load, "validated": history.load_validated, "full": history.load_full}[options.mode]
     load(read_any(spark, options.source), options.at or utc_now())
-    _show("Versions", history.read().groupBy("is_current").count())
+    _show(options, "Versions", history.read().groupBy("is_current").count())
 
 
 def log_exits(spark: SparkSession, options: Namespace) -> None:
     """Append a scheduler's exit reports to a run log, and queue an alert for each failure."""
     exits = read_any(spark, options.exits)
-    log = RunLog(spark, options.log).append(exits).queue_alerts(exits)
+    log = RunLog(spark, options.log, options.name).append(exits).queue_alerts(exits)
     print(f"The log ends at id {log.highest_id()}.")
 
 
@@ -106,13 +118,14 @@ def query(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        _show(options.name, result)
+        _show(options, options.name, result)
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lakescope", description=__doc__)
     parser.add_argument("--run-log", metavar="LOCATION", help="log this command's own run, and alert if it fails")
     parser.add_argument("--run-id", default="manual", help="the scheduled run to log it under")
+    parser.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows of each report to print")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("queries", help="List the ready-made queries.")
 
@@ -126,6 +139,7 @@ def build_parser() -> ArgumentParser:
     option = command(scan, root="the folder to scan", output="where to store the results")
     option("--top-only", action="store_true", help="leave out subfolders")
     option("--incremental", action="store_true", help="read only files that are new, changed or failed")
+    option("--delta-tables", action="store_true", help="describe each Delta table by one row, not by its files")
     option("--trust-footers", action="store_true", help="take Parquet null counts from footers")
     option("--samples", type=int, default=0, help="first rows to keep per file")
     option("--table", help="also publish a summary as this catalog table")
@@ -137,17 +151,22 @@ def build_parser() -> ArgumentParser:
     option("--table", help="look at this table only")
     option("--no-profile", action="store_true", help="read footers only")
     option("--exact", action="store_true", help="count distinct values exactly")
+    option("--partitioned", action="store_true", help="follow key=value folders")
+
+    command(load_tables, registry="the filled-in registry", base="the feed's folder", targets="where the targets lie")
 
     option = command(profile_table, path="the file or folder")
-    option("--row-cap", type=int, help="profile a sample of this many rows")
+    option("--row-cap", type=int, help="profile a sample of this many rows; 0 prints only the schema")
 
     option = command(load_history, source="the snapshot", history="the history's location")
     option("--mode", choices=["plain", "validated", "full"], default="plain", help="the kind of load")
     option("--keys", nargs="+", default=PRODUCTS.keys, help="the business key")
     option("--tracked", nargs="+", default=PRODUCTS.tracked, help="columns whose change starts a version")
     option("--at", type=utc_time, help="the load time; now by default")
+    option("--name", help="offer the history to SQL under this name in the catalog")
 
-    command(log_exits, exits="the exit reports", log="the run log's location")
+    option = command(log_exits, exits="the exit reports", log="the run log's location")
+    option("--name", help="offer the log to SQL under this name in the catalog")
 
     option = command(query)
     option("name", choices=catalog(), metavar="name", help="one of those that `queries` lists")

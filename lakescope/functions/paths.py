@@ -47,6 +47,12 @@ def folder_segments(path: Column | str) -> Column:
     return F.split(parent_folder(path), "/")
 
 
+def ancestors(path: Column | str) -> Column:
+    """The paths of the folders above a file, from the top down. Only slashes separate them."""
+    depths = F.sequence(F.lit(0), F.size(F.split(path, "/")) - 1)
+    return F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))
+
+
 def _is_partition(segment: Column) -> Column:
     return F.instr(segment, "=") > 1
 

@@ -36,14 +36,16 @@ def discover_tables(
     table: str | None = None,
     profile: bool = True,
     exact: bool = False,
+    partitioned: bool = False,
     shown_as: str | None = None,
 ) -> FeedDiscovery:
     """Discover the table folders under `base`, or only `table`. A failing table stops no other.
 
-    Paths begin with `shown_as` in place of `base`.
+    With `partitioned`, `key=value` folders are followed and give columns. Paths begin with `shown_as` in place
+    of `base`.
     """
     with temporary_pins(spark):
-        feed = listed_feed(spark, base, table, shown_as)
+        feed = listed_feed(spark, base, table, shown_as, partitioned=partitioned)
         return discover_feed(feed, shown_as or base, source_system, output, profile=profile, exact=exact)
 
 

@@ -6,17 +6,23 @@ scheduling than one and a huge one is spread over the cluster.
 
 from __future__ import annotations
 
-from functools import cached_property
+import math
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakescope.functions.lists import with_null_in_front
+from lakescope.functions.lists import collect_in_order, with_null_in_front
 from lakescope.functions.numbers import megabytes
 from lakescope.operators.joins import lookup
 from lakescope.operators.profile import with_null_pct
 from lakescope.session import pin
 from lakescope.sources.feeds import read_column_values, read_footers, read_key_values
+from lakescope.sources.partitions import partition_profile
+
+# A sketch is off by about 1.6 percent, so a column whose estimate is under this share of its rows is no key.
+LEAST_KEY_ESTIMATE = 0.8
+BROADCAST_BYTES = 32 << 20
 
 _COLUMN = ["table_name", "column_key"]
 
@@ -25,17 +31,27 @@ class Discovery:
     """What can be learnt about a feed. Columns merge by name, ignoring case, with files in path order."""
 
     def __init__(self, feed: DataFrame):
-        self._feed = feed
+        self._feed, self._is_partitioned = feed, "partitions" in feed.columns
+
+    @cached_property
+    def _footers(self) -> DataFrame:
+        return pin(read_footers(self._feed)) if self._is_partitioned else read_footers(self._feed)
+
+    @cached_property
+    def _partition_columns(self) -> DataFrame:
+        return pin(partition_profile(self._footers))
 
     @cached_property
     def tables(self) -> DataFrame:
-        """One row per table, from footers alone: size, merged `fields`, and an `error` if it cannot be merged."""
+        """One row per table, from footers alone: size, merged `fields`, and an `error` if it cannot be merged.
+
+        The `partition_columns` come last among the fields, in the order of their folders.
+        """
         # Position 0 stands for the file itself, so that one aggregate gives both tables and columns.
         entries = with_null_in_front("fields")
         first_use = F.struct("file_path", "position", "field")
         columns = (
-            read_footers(self._feed)
-            .select("*", F.posexplode(entries).alias("position", "field"))
+            self._footers.select("*", F.posexplode(entries).alias("position", "field"))
             .groupBy("table_name", "field.column_key")
             .agg(
                 F.count_if("is_data").alias("files"),
@@ -45,6 +61,8 @@ class Discovery:
                 F.min(first_use).alias("first_use"),
                 (F.min("field.type") != F.max("field.type")).alias("types_differ"),
                 F.count_if(~F.col("field.nullable")).alias("required_in"),
+                F.min(_of_file("partitions.key")).alias("keys"),
+                F.max(_of_file("partitions.key")).alias("other_keys"),
             )
         )
         column = F.when(F.col("column_key").isNotNull(), F.struct("first_use", "required_in"))
@@ -55,12 +73,19 @@ class Discovery:
             F.min("error").alias("error"),
             F.min(F.when(F.col("types_differ"), F.col("column_key"))).alias("conflict"),
             F.sort_array(F.collect_list(column)).alias("columns"),
+            F.coalesce(F.min("keys"), F.array()).alias("partition_columns"),
+            (F.min("keys") != F.max("other_keys")).alias("layouts_differ"),
         )
         fields = F.transform(
             "columns", lambda c: c.first_use.field.withField("nullable", c.required_in < F.col("file_count"))
         )
+        if self._is_partitioned:
+            field = F.struct("column_key", F.col("column_key").alias("name"), "type", F.lit(True).alias("nullable"))
+            added = self._partition_columns.groupBy("table_name").agg(collect_in_order(field, "level").alias("added"))
+            tables, fields = tables.join(added, "table_name", "left"), F.concat(fields, F.coalesce("added", F.array()))
         error = F.coalesce(
             "error",
+            F.when(F.col("layouts_differ"), "the files lie below different partition keys"),
             F.when(F.col("file_count") == 0, "the folder holds no Parquet file"),
             F.concat(F.lit("the files disagree on the type of column "), "conflict"),
         )
@@ -72,6 +97,7 @@ class Discovery:
                 megabytes("total_bytes").alias("total_mb"),
                 "row_count",
                 fields.alias("fields"),
+                "partition_columns",
                 error.alias("error"),
             )
         )
@@ -111,7 +137,7 @@ class Discovery:
         """`tables`, with the errors that only reading values shows; and the column profile of the sound ones.
 
         Without `exact`, distinct counts come from sketches, and only the columns that showed neither a null
-        nor a repeat are read again and shuffled. `likely_pk_candidate` is exact either way.
+        nor a repeat, and whose estimate comes near their rows, are read again and shuffled for `likely_pk_candidate`.
         """
         mergeable = self.tables.where(F.col("error").isNull()).select("table_name")
         values = read_column_values(self._files_of(mergeable))
@@ -119,17 +145,23 @@ class Discovery:
         tables = self._with_read_errors(counts)
         columns = (
             tables.where(F.col("error").isNull() & (F.col("row_count") > 0))
-            .select("table_name", "row_count", F.posexplode("fields").alias("index", "field"))
+            .select("table_name", "row_count", "partition_columns", F.posexplode("fields").alias("index", "field"))
             .select("*", "field.column_key")
-            .join(counts, _COLUMN, "left")
-            .fillna(0, ["filled", "distinct_count", "most_rows"])
+            .withColumn("is_partition", F.array_contains("partition_columns", F.col("column_key")))
         )
+        in_folders = columns.where("is_partition")
+        columns = _with_counts(columns.where("not is_partition"), counts)
         columns = columns.withColumn("exact_count", F.col("distinct_count")) if exact else self._recount(columns)
+        if self._is_partitioned:
+            counted = _with_counts(in_folders, self._partition_columns)
+            counted = counted.withColumn("exact_count", F.col("distinct_count"))
+            columns = columns.unionByName(counted, allowMissingColumns=True)
         profile = columns.select(
             "table_name",
             (F.col("index") + 1).alias("position"),
             F.col("field.name").alias("column_name"),
             F.col("field.type").alias("column_type"),
+            "is_partition",
             "row_count",
             (F.col("row_count") - F.col("filled")).alias("null_count"),
             F.coalesce("exact_count", "distinct_count").alias("distinct_count"),
@@ -167,12 +199,23 @@ class Discovery:
     def _recount(self, columns: DataFrame) -> DataFrame:
         """Add the `exact_count` of distinct values to the columns that can still be keys."""
         hopeful = columns.where((F.col("filled") == F.col("row_count")) & (F.col("most_rows") == 1))
+        hopeful = hopeful.where(F.col("distinct_count") >= LEAST_KEY_ESTIMATE * F.col("row_count") - 2)
         wanted = pin(hopeful.groupBy("table_name").agg(F.collect_list("column_key").alias("column_keys")))
         counts = _exact_counts(read_column_values(self._files_of(wanted)))
         return columns.join(counts.select(*_COLUMN, F.col("distinct_count").alias("exact_count")), _COLUMN, "left")
 
     def _files_of(self, tables: DataFrame) -> DataFrame:
-        return lookup(self._feed.where("is_data"), tables, ["table_name"], "inner")
+        """The data files of `tables`, with their further columns. Packed files must not be shuffled for that.
+
+        The tables go to them instead, in as many lots of about `BROADCAST_BYTES` as it takes.
+        """
+        files = self._feed.where("is_data")
+        if "file_bytes" not in files.columns:
+            return lookup(files, tables, ["table_name"], "inner")
+        (size,) = tables.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        lots = math.ceil((size or 1) / BROADCAST_BYTES)
+        parts = (tables.where(F.pmod(F.xxhash64("table_name"), F.lit(lots)) == lot) for lot in range(lots))
+        return reduce(DataFrame.union, [files.join(F.broadcast(part), "table_name") for part in parts])
 
     def _with_read_errors(self, counts: DataFrame) -> DataFrame:
         failures = counts.where(F.col("column_key").isNull()).select("table_name", "read_error")
@@ -180,6 +223,14 @@ class Discovery:
         return tables.withColumn("error", F.coalesce("error", "read_error")).drop("read_error")
 
 
+def _with_counts(columns: DataFrame, counts: DataFrame) -> DataFrame:
+    return columns.join(counts, _COLUMN, "left").fillna(0, ["filled", "distinct_count"])
+
+
+def _of_file(figure: str) -> Column:
+    return F.when(F.col("position") == 0, F.col(figure))
+
+
 def _of_table(figure: str) -> Column:
     """The figure in rows that are about a whole table or file rather than a column."""
     return F.when(F.col("column_key").isNull(), F.col(figure))
@@ -213,6 +264,7 @@ def discovery_report(tables: DataFrame, profile: DataFrame) -> DataFrame:
         "file_count",
         "total_bytes",
         F.when(is_ok, F.col("row_count")).alias("row_count"),
+        F.when(F.col("is_partition"), F.col("column_type")).alias("partition_type"),
         "null_count",
         "null_pct",
         "distinct_count",

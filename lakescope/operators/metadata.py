@@ -29,8 +29,10 @@ JSON_COLUMNS = {
     "sample_values": "array<string>",
 }
 
+# What only some scans record about a file, and the metadata table takes over as it is.
+_PASSED_ON = ("schema_json", "sample_values", "is_table")
 # The metadata columns that the summary for a catalog table leaves out.
-_DETAIL_COLUMNS = ("scan_ts", "file_path", "is_supported", "schema_json", "partition_columns", "sample_values")
+_DETAIL_COLUMNS = ("scan_ts", "file_path", "is_supported", "partition_columns", *_PASSED_ON)
 
 
 def folder() -> Column:
@@ -101,12 +103,16 @@ def describe_files(records: DataFrame, *, any_null: bool = False) -> DataFrame:
     that have a null.
     """
     was_read = F.col("scan_status").isin("success", "partial_error")
+    in_path = F.when(F.col("file_path").contains("="), paths.partition_columns(paths.folder_segments("file_path")))
+    if "is_table" in records.columns:
+        in_path = F.when(F.col("is_table"), F.col("partition_columns")).otherwise(in_path)
     return (
         records.select("*", extension())
+        .withColumn("partition_columns", in_path)
         .withColumn("scan_status", scan_status(F.col("file_extension"), read_status()))
         .withColumn("column_stats", F.when(was_read, schemas.named("column_stats")))
         .withColumn("row_count", F.when(was_read, F.col("row_count")))
-        .select(*_metadata_columns(any_null), *[name for name in records.columns if name == "sample_values"])
+        .select(*_metadata_columns(any_null), *[name for name in records.columns if name in _PASSED_ON])
     )
 
 
@@ -116,7 +122,6 @@ def _metadata_columns(any_null: bool) -> tuple[Column | str, ...]:
     has_rows = F.col("row_count") > 0
     tolerated = schemas.tolerated_nulls("row_count", any_null=any_null)
     with_nulls = unless_empty(schemas.columns_with_nulls(NAMES, NULL_COUNTS, tolerated))
-    partition_columns = paths.partition_columns(paths.folder_segments("file_path"))
     return (
         *RECORD_KEY,
         paths.file_name("file_path").alias("file_name"),
@@ -130,11 +135,10 @@ def _metadata_columns(any_null: bool) -> tuple[Column | str, ...]:
         F.array_size("column_stats").alias("column_count"),
         F.col(NAMES).alias("column_names"),
         schemas.typed_names(NAMES, TYPES).alias("column_types"),
-        F.to_json(schemas.entries(name=NAMES, type=TYPES)).alias("schema_json"),
         fingerprint(),
         F.when(has_rows, with_nulls).alias("has_nulls_in_cols"),
         F.when(has_rows, _null_percentages()).alias("null_pct_per_col"),
-        F.when(F.col("file_path").contains("="), partition_columns).alias("partition_columns"),
+        "partition_columns",
         "scan_status",
         "scan_error",
         F.concat(iso_text(F.col("scan_ts")), F.lit("+00:00")).alias("scan_timestamp"),
@@ -169,16 +173,18 @@ def summary(metadata: DataFrame) -> DataFrame:
     return with_lists_as_json(metadata.drop(*_DETAIL_COLUMNS))
 
 
-def merge_sightings(known: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Fold scan records into one row per file: its `latest` record and the scans it was `seen_in`.
+def as_sightings(records: DataFrame) -> DataFrame:
+    """Each scan record as its file's `latest` one, with the only scan it was `seen_in`."""
+    latest = F.struct("scan_ts", "file_size_bytes", "modified_at", "row_count", "scan_error")
+    return records.select("file_path", latest.alias("latest"), F.array("scan_ts").alias("seen_in"))
+
+
+def merge_sightings(sightings: DataFrame) -> DataFrame:
+    """Sightings folded into one per file.
 
     Keeping the scans' times rather than their number makes merging blind to order, repeats and late rows.
     """
-    latest = F.struct("scan_ts", "file_size_bytes", "modified_at", "row_count", "scan_error")
-    sightings = records.select("file_path", latest.alias("latest"), "scan_ts")
-    if known is not None:
-        sightings = sightings.union(known.select("file_path", "latest", F.explode("seen_in")))
-    seen_in = F.sort_array(F.collect_set("scan_ts")).alias("seen_in")
+    seen_in = F.sort_array(F.array_distinct(F.flatten(F.collect_set("seen_in")))).alias("seen_in")
     return sightings.groupBy("file_path").agg(F.max("latest").alias("latest"), seen_in)
 
 

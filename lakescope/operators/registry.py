@@ -1,6 +1,6 @@
 """The table registry: one entry per table that says how it is meant to be loaded.
 
-Its settings are labels for the people and loaders who read it. Nothing here acts on them.
+Its settings are labels for the people and loaders who read it, such as `jobs.registry_load`.
 """
 
 from __future__ import annotations
@@ -38,13 +38,14 @@ def _default(setting: str) -> Column:
 
 def template_entries(tables: DataFrame, base: str, source_system: str) -> DataFrame:
     """An entry with defaults and the merged schema for every discovered table without an error."""
-    settings = [_default(setting) for setting in DEFAULTS]
+    settings = [F.col(setting) if setting == "partition_columns" else _default(setting) for setting in DEFAULTS]
+    files = F.concat(F.repeat(F.lit("/*=*"), F.size("partition_columns")), F.lit("/*.parquet"))
     rule_set = F.concat("table_name", F.lit(".json")).alias("dq_rule_set")
     settings.insert(list(DEFAULTS).index("enabled"), rule_set)
     return tables.where(F.col("error").isNull()).select(
         "table_name",
         F.lit(source_system).alias("source_system"),
-        F.concat(F.lit(f"{base.rstrip('/')}/"), "table_name", F.lit("/*.parquet")).alias("source_path_pattern"),
+        F.concat(F.lit(f"{base.rstrip('/')}/"), "table_name", files).alias("source_path_pattern"),
         *settings,
         F.transform("fields", lambda field: field.dropFields("column_key")).alias("inferred_schema"),
     )

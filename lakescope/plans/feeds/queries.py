@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescope.jobs.discover import discover_feed, discover_tables, refresh_registry
+from lakescope.jobs.registry_load import Targets
 from lakescope.operators.discovery import Discovery, discovery_report
 from lakescope.operators.profile import printable
 from lakescope.operators.registry import newest_settings, setting_problems
 from lakescope.session import new_folder
 from lakescope.sources.feeds import packed_feed
-from lakescope.sources.hadoop import HadoopFiles
-from lakescope.sources.packed import packed_files, unpack
+from lakescope.sources.packed import unpack
 from lakescope.sources.tables import read_table
 
 FEED_BASE = "Files/feeds/parquet"
@@ -23,14 +23,31 @@ def _feed(spark: SparkSession, data_dir: str, table: str | None = None) -> DataF
     return packed_feed(read_table(spark, data_dir, "lake_files"), FEED_BASE, table)
 
 
+def _laid_out(spark: SparkSession, data_dir: str, lake: str) -> str:
+    return unpack(read_table(spark, data_dir, lake), new_folder(spark, "lake"), FEED_BASE)
+
+
 def table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the feed out as real folders, then size and profile every table and write the registry template."""
-    root = new_folder(spark, "lake")
-    base = f"{root}/{FEED_BASE}"
-    HadoopFiles(spark, base).make_folder(base)
-    unpack(packed_files(read_table(spark, data_dir, "lake_files"), FEED_BASE), root)
+    base = _laid_out(spark, data_dir, "lake_files")
     found = discover_tables(spark, base, SOURCE_SYSTEM, new_folder(spark, "discovery"), shown_as=FEED_BASE)
-    return discovery_report(found.tables, found.profile)
+    return discovery_report(found.tables, found.profile).drop("partition_type")
+
+
+def partitioned_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the later feed, following `key=value` folders and profiling their columns with the stored ones."""
+    base, output = _laid_out(spark, data_dir, "lake_files_later"), new_folder(spark, "discovery")
+    found = discover_tables(spark, base, SOURCE_SYSTEM, output, partitioned=True, shown_as=FEED_BASE)
+    report = discovery_report(found.tables, found.profile).drop("total_bytes", "null_pct")
+    return report.withColumn("column_name", F.lower("column_name"))
+
+
+def registry_driven_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each enabled table fared when the feed, and then its later state, was loaded as the registry says."""
+    targets, registry = Targets(spark, new_folder(spark, "targets")), read_table(spark, data_dir, "registry_settings")
+    for state in ("lake_files", "lake_files_later"):
+        targets.load(registry, _laid_out(spark, data_dir, state))
+    return targets.outcomes().drop("error")
 
 
 def registry_template(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakescope.jobs.deliveries import gather_products, profile_files
-from lakescope.jobs.scan import scan_lake
+from lakescope.functions.times import moment, utc_now
+from lakescope.jobs.deliveries import gather_products, profile_files, profile_footers
+from lakescope.jobs.scan import LakeScan, publish_metadata, scan_lake
+from lakescope.operators.metadata import describe_files
 from lakescope.operators.profile import with_null_pct
-from lakescope.session import new_folder
+from lakescope.session import new_folder, scratch_folder, temporary_pins
 from lakescope.sources.delta import delta_tables, stray_files
 from lakescope.sources.files import file_format, of_formats
 from lakescope.sources.packed import packed_files, unpack
@@ -25,9 +27,8 @@ def _files(spark: SparkSession, data_dir: str, under: str = "") -> DataFrame:
 
 def lake_metadata_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the lake out as real files, then list, read and describe every one of them."""
-    root = new_folder(spark, "lake")
-    unpack(_files(spark, data_dir, FILES_ROOT), root)
-    scan = scan_lake(spark, f"{root}/{FILES_ROOT}", new_folder(spark, "scan"), shown_as=FILES_ROOT)
+    root = unpack(read_table(spark, data_dir, "lake_files"), new_folder(spark, "lake"), FILES_ROOT)
+    scan = scan_lake(spark, root, new_folder(spark, "scan"), shown_as=FILES_ROOT)
     return scan.metadata.select(
         "file_path",
         "file_size_bytes",
@@ -43,6 +44,54 @@ def lake_metadata_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a second scan does with each file once the lake has moved on to its later state, and what it then knows."""
+    output = new_folder(spark, "scan")
+
+    def scan(state: str, lake: str) -> LakeScan:
+        root = unpack(read_table(spark, data_dir, state), lake, FILES_ROOT)
+        return scan_lake(spark, root, output, incremental=True, shown_as=FILES_ROOT)
+
+    # The first state is cleared away with the block, so that the later one can take its place.
+    with temporary_pins(spark):
+        lake = scratch_folder(spark, "lake")
+        scan("lake_files", lake)
+    second = scan("lake_files_later", lake)
+    return second.actions.join(second.metadata, "file_path", "left").select(
+        "file_path", "action", "file_size_bytes", "scan_status", "row_count", "column_count", "schema_fingerprint"
+    )
+
+
+def lakehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole lake laid out and scanned, with each Delta table as one row beside the loose files."""
+    root = unpack(read_table(spark, data_dir, "lake_files"), new_folder(spark, "lake"))
+    return scan_lake(spark, root, new_folder(spark, "scan"), delta_tables=True, shown_as="").metadata.select(
+        F.col("file_path").alias("path"),
+        "is_table",
+        F.col("file_size_bytes").alias("size_bytes"),
+        "scan_status",
+        "row_count",
+        "column_count",
+        F.when(F.col("is_table"), F.col("partition_columns")).alias("partition_columns"),
+    )
+
+
+def schema_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's schema as the stored metadata has it, ready for `StructType.fromJson`."""
+    with temporary_pins(spark):
+        records = read_records(_files(spark, data_dir)).withColumn("scan_ts", moment(utc_now()))
+        stored = publish_metadata(describe_files(records), new_folder(spark, "file-metadata"))
+    return stored.where(F.isnotnull("schema_json")).select("file_path", "column_count", "schema_json")
+
+
+def footer_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls and bounds of every Parquet file's columns in the later lake, from footers alone."""
+    files = packed_files(read_table(spark, data_dir, "lake_files_later"))
+    return with_null_pct(profile_footers(files, new_folder(spark, "footers"))).select(
+        "file_path", "position", "column_name", "row_count", "null_count", "null_pct", "min_value", "max_value"
+    )
+
+
 def delimited_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every CSV and TSV file, with the types and nulls that its own cells show."""
     return file_columns(read_records(_files(spark, data_dir), ["csv", "tsv"]))

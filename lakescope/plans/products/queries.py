@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescope.jobs.history import HistoryTable
+from lakescope.jobs.logged_loads import load_and_reconcile
 from lakescope.operators import history, scd2
 from lakescope.operators.as_of import with_valid_version
 from lakescope.operators.scd2 import PRODUCTS
@@ -56,6 +57,12 @@ def scd2_replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_history(spark, data_dir).replay(read_table(spark, data_dir, "sku_snapshots")).read()
 
 
+def history_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekly load as a logged run, with what it did to the history and the log as SQL sees them."""
+    snapshots, log = (read_table(spark, data_dir, name) for name in ("sku_snapshots", "execution_log"))
+    return load_and_reconcile(snapshots, _history(spark, data_dir), log, new_folder(spark, "weekly-loads"))
+
+
 def scd2_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with all loads after the restore point undone."""
     return _stored_history(spark, data_dir).create_if_absent().roll_back(RESTORE_POINT).read()

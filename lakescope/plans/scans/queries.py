@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakescope.jobs.scan import merge_scans, publish_metadata
 from lakescope.operators import drift, reports
@@ -18,7 +19,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_metadata_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata table of all scans, stored and offered as the view `file_metadata`."""
-    described = describe_files(_records(spark, data_dir).distinct()).drop("schema_json", "partition_columns")
+    described = describe_files(_records(spark, data_dir).distinct()).drop("partition_columns")
     return publish_metadata(described, new_folder(spark, "file-metadata")).select(
         "scan_ts",
         "file_path",
@@ -93,8 +94,11 @@ def scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scans merged into one stored row per file, with vanished files marked rather than lost."""
-    return merge_scans(_records(spark, data_dir), new_folder(spark, "known-files"))
+    """One stored row per file, vanished ones marked rather than lost: the backlog of scans, then the newest."""
+    records, location = _records(spark, data_dir), new_folder(spark, "known-files")
+    is_newest = F.col("scan_ts") == records.agg(F.max("scan_ts")).scalar()
+    merge_scans(records.where(~is_newest), location)
+    return merge_scans(records.where(is_newest), location)
 
 
 def file_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:

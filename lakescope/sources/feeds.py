@@ -1,7 +1,7 @@
 """Feeds: a base folder with one folder of Parquet files per table.
 
 A feed is a file set with two more columns: `table_name`, and `is_data` for the files that make up the table.
-Its other rows only show that a table folder exists.
+Its other rows only show that a table folder exists. In a partitioned feed, files also have their `partitions`.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakescope.functions.paths import partition_segments
 from lakescope.sources.columnar import ColumnarSplit, counted_values, sql_type, tuple_bytes
 from lakescope.sources.files import File, error_text, file_splits, map_file_batches, map_files
 from lakescope.sources.listing import list_tree
 from lakescope.sources.packed import packed_files
+from lakescope.sources.partitions import partitions
 
 _FOOTER = (
     "table_name string, file_path string, file_size_bytes bigint, is_data boolean, row_count bigint, "
-    "fields array<struct<column_key:string,name:string,type:string,nullable:boolean>>, error string"
+    "fields array<struct<column_key:string,name:string,type:string,nullable:boolean>>, "
+    "partitions array<struct<key:string,value:string>>, error string"
 )
 _VALUE_COUNTS = "table_name string, column_key string, value binary, rows bigint"
 
@@ -33,28 +36,44 @@ def packed_feed(lake: DataFrame, base: str, table: str | None = None) -> DataFra
     return _with_tables(files.withColumn("is_dir", F.lit(False)), base)
 
 
-def listed_feed(spark: SparkSession, base: str, table: str | None = None, shown_as: str | None = None) -> DataFrame:
-    """The feed in the folder `base`, or just one of its tables, in which case no other is listed."""
+def listed_feed(
+    spark: SparkSession, base: str, table: str | None = None, shown_as: str | None = None, *, partitioned: bool = False
+) -> DataFrame:
+    """The feed in the folder `base`, or just one of its tables, in which case no other is listed.
+
+    If it is `partitioned`, files below `key=value` folders are data too, and hidden ones are not.
+    """
     base, shown = base.rstrip("/"), (shown_as or base).rstrip("/")
-    if table:
-        tree = list_tree(spark, f"{base}/{table}", shown_as=f"{shown}/{table}", max_depth=1)
-    else:
-        tree = list_tree(spark, base, shown_as=shown, max_depth=2)
-        if failure := tree.where((F.col("depth") == 0) & F.col("list_error").isNotNull()).first():
-            raise FileNotFoundError(f"cannot list {base}: {failure.list_error}")
-        tree = tree.where(F.col("depth") > 0)
-    return _with_tables(tree.withColumnRenamed("list_error", "error"), shown)
+    below, depth = (f"/{table}", 1) if table else ("", 2)
+    depth = None if partitioned else depth
+    tree = list_tree(spark, base + below, shown_as=shown + below, max_depth=depth, needs_root=not table)
+    entries = tree if table else tree.where(F.col("depth") > 0)
+    return _with_tables(entries.withColumnRenamed("list_error", "error"), shown, partitioned)
 
 
-def _with_tables(entries: DataFrame, base: str) -> DataFrame:
+def _with_tables(entries: DataFrame, base: str, partitioned: bool = False) -> DataFrame:
     segments = F.split(F.substr("file_path", F.lit(len(base) + 2)), "/")
-    is_data = (F.size(segments) == 2) & F.col("file_path").endswith(".parquet") & ~F.col("is_dir")
-    in_table = entries.where(F.col("is_dir") | (F.size(segments) > 1))
-    return in_table.withColumns({"table_name": F.get(segments, 0), "is_data": is_data})
+    is_parquet = F.col("file_path").endswith(".parquet") & ~F.col("is_dir")
+    in_table = entries.where(F.col("is_dir") | (F.size(segments) > 1)).withColumn("table_name", F.get(segments, 0))
+    if not partitioned:
+        return in_table.withColumn("is_data", is_parquet & (F.size(segments) == 2))
+    folders = F.slice(segments, 2, F.size(segments) - F.when(F.col("is_dir"), 1).otherwise(2))
+    in_layout = F.size(partition_segments(folders)) == F.size(folders)
+    is_data = is_parquet & in_layout & ~F.element_at(segments, -1).rlike(r"\A[._]")
+    return in_table.withColumns(
+        {
+            "is_data": is_data,
+            "partitions": F.when(is_data, partitions(folders)),
+            "error": F.when(in_layout, F.col("error")),
+        }
+    )
 
 
 def read_footers(feed: DataFrame) -> DataFrame:
-    """Every row of the feed, for data files with their `fields` and `row_count`, or an `error`."""
+    """Every row of the feed, for data files with their `fields` and `row_count`, or an `error`.
+
+    A stored column that has the name of one of the file's partitions is left out.
+    """
 
     def read(file: File) -> Iterator[dict]:
         footer = {}
@@ -62,9 +81,11 @@ def read_footers(feed: DataFrame) -> DataFrame:
             if file["is_data"]:
                 reader = ColumnarSplit(file)
                 fields = [(f.name.lower(), f.name, sql_type(f.type), f.nullable) for f in reader.schema]
+                keys = {partition["key"] for partition in file.get("partitions") or ()}
+                fields = [field for field in fields if field[0] not in keys]
                 footer = {"fields": fields, "row_count": reader.declared_rows}
         except Exception as error:
-            footer = {"error": _blame(file, error)}
+            footer = {"error": blame(file, error)}
         yield footer
 
     return map_files(file_splits(feed, whole=True), read, _FOOTER)
@@ -111,7 +132,7 @@ def _read_values(files: DataFrame, read: Callable[[File], Iterator[list]]) -> Da
         try:
             yield from read(split)
         except Exception as error:
-            yield _value_counts(split, None, pa.array([_blame(split, error).encode()]))
+            yield _value_counts(split, None, pa.array([blame(split, error).encode()]))
 
     return map_file_batches(file_splits(files), read_or_report, _VALUE_COUNTS)
 
@@ -127,5 +148,6 @@ def _value_counts(split: File, column_key: str | None, values: pa.Array) -> list
     return [*labels, distinct, counts]
 
 
-def _blame(file: File, error: Exception) -> str:
+def blame(file: File, error: Exception) -> str:
+    """A table's error, with the file that caused it."""
     return f"{file['file_path']}: {error_text(error)}"

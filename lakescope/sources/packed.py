@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.session import spread
 from lakescope.sources.files import File, map_files, qualified, resolve
+from lakescope.sources.hadoop import HadoopFiles
 
 
 def packed_files(table: DataFrame, under: str = "") -> DataFrame:
@@ -18,9 +22,14 @@ def packed_files(table: DataFrame, under: str = "") -> DataFrame:
     return inside.select("file_path", size.alias("file_size_bytes"), "modified_at", "file_bytes")
 
 
-def unpack(files: DataFrame, root: str) -> int:
-    """Lay packed files out under `root` and return their number. A repeated task writes the same bytes."""
-    root = qualified(files.sparkSession, root)
+def unpack(table: DataFrame, root: str, folder: str = "") -> str:
+    """Lay the packed files of `folder`, or all, out under `root`, and return where that folder then lies.
+
+    A repeated task writes the same bytes. Files keep their times on a mounted file system; a remote store sets its own.
+    """
+    spark = table.sparkSession
+    root = qualified(spark, root)
+    HadoopFiles(spark, root).make_folder(laid_out := f"{root}/{folder}".rstrip("/"))
 
     def write(file: File) -> Iterator[dict]:
         if ".." in file["file_path"].split("/"):
@@ -29,6 +38,11 @@ def unpack(files: DataFrame, root: str) -> int:
         system.create_dir(path.rpartition("/")[0])
         with system.open_output_stream(path, compression=None) as out:
             out.write(file["file_bytes"])
+        if isinstance(system, pafs.LocalFileSystem):
+            nanoseconds = (file["modified_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
+            os.utime(path, ns=(nanoseconds, nanoseconds))
         yield {}
 
-    return map_files(spread(files, "file_path"), write, "file_path string").count()
+    written = map_files(spread(packed_files(table, folder), "file_path"), write, "file_path string")
+    written.write.save(format="noop", mode="append")
+    return laid_out

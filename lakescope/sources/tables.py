@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakescope.functions.schemas import COLUMN_STATS
 
+_PACKED_FILES = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 _PRODUCT = "sku string, ean string, asin string, ean_qty_per_sku int"
 
 # Tables whose shape the jobs depend on. Any other table is read with the schema that it has.
 SCHEMAS = {
-    "lake_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "lake_files": _PACKED_FILES,
+    "lake_files_later": _PACKED_FILES,
     "registry_settings": (
         "entry_no bigint, table_name string, primary_keys array<string>, watermark_column string, "
         "load_type string, partition_columns array<string>, z_order_columns array<string>, "

@@ -103,7 +103,10 @@ def _json_type(values):
 
 
 def _document(data):
-    value, _ = json.JSONDecoder().raw_decode(data.decode().lstrip())
+    text = data.decode("utf-8-sig", "surrogateescape").lstrip()
+    value, end = json.JSONDecoder().raw_decode(text)
+    if re.search("[\udc80-\udcff]", text[:end]):
+        return None
     records = value if isinstance(value, list) else [value]
     names = sorted({key for record in records for key in record.keys()})
     types = [_json_type([record.get(name) for record in records]) for name in names]
@@ -136,14 +139,14 @@ def read_content(suffix, data):
 
 
 @cache
-def lake_bytes(data_dir):
-    return dict(sorted((row["file_path"], row["file_bytes"]) for row in table_rows(data_dir, "lake_files")))
+def lake_bytes(data_dir, lake="lake_files"):
+    return dict(sorted((row["file_path"], row["file_bytes"]) for row in table_rows(data_dir, lake)))
 
 
 @cache
-def lake_contents(data_dir):
+def lake_contents(data_dir, lake="lake_files"):
     csv.field_size_limit(1 << 30)
-    return {path: read_content(extension(path), data) for path, data in lake_bytes(data_dir).items()}
+    return {path: read_content(extension(path), data) for path, data in lake_bytes(data_dir, lake).items()}
 
 
 def readable(data_dir, *suffixes, under=""):
@@ -176,9 +179,9 @@ class FeedTable:
         return [row.get(key) for row in self.rows]
 
 
-def feed_tables(data_dir):
+def feed_tables(data_dir, lake="lake_files"):
     folders = {}
-    for path, content in lake_contents(data_dir).items():
+    for path, content in lake_contents(data_dir, lake).items():
         if found := re.fullmatch("Files/feeds/parquet/([^/]+)/(.+)", path):
             files = folders.setdefault(found[1], {})
             if "/" not in found[2] and path.endswith(".parquet"):

@@ -97,12 +97,19 @@ def _landing():
         "products_cut.json": b'[{"sku":"a","ean":"b","asin":"c","ean_qty_per_sku":1},',
         "products.parquet": parquet_bytes(products),
         "products.orc": orc_bytes({**products, "ean_qty_per_sku": [3.0, None]}),
+        "products_decimal.parquet": parquet_bytes({**products, "ean_qty_per_sku": [Decimal(3), None]}),
         "products_ruined.parquet": with_ruined_pages(parquet_bytes(products)),
         "nested.json": (
             b' [{"a":1,"A":[1,2.5],"s":{"b":[],"B":null},"m":1,"big":9223372036854775808,"e":{}},\n'
             b'{"a":1e2,"A":[null],"s":{"a":{"z":true}},"m":"1","n":null,"l":[[1],[{"k":1}]]}] junk'
         ),
         "lines.json": b'{"a":1}\n{"b":2}\n',
+        "tail.json": b'\xef\xbb\xbf{"a":"]}\\\\"}\ncaf\xe9',
+        "latin.json": b'{"a":"caf\xe9"}',
+        "cases.json": b'[{"s":{"id":1},"d":"x","d":1,"f":1.0,"\\u00c4":{"a:b,c>":0}},{"s":{"ID":1},"f":1,"q":"\\","}]',
+        "hole.json": b'[{"a":1},]',
+        "no_comma.json": b'[{"a":1} {"a":2}]',
+        "break.json": b'{"a":"line\nbreak"}',
         "none.json": b"[]",
         "bare.json": b"{}",
         "numbers.json": b'[{"a":1},2]',
@@ -180,6 +187,33 @@ def lake():
     return {f"{area}/{path}": content for area, files in areas.items() for path, content in files.items()}
 
 
+def later_lake():
+    def rows(count):
+        return parquet_bytes({"id": pa.array(range(count), pa.int64()), "Day": pa.nulls(count, pa.int8())})
+
+    days = [date(2025, 1, 2), None, date(1, 1, 1), None]
+    bounded = {"s": [{"a": 1, "b": 2}] * 4, "day": days, "text": ["é", "z", None, None], "m": [Decimal("-1.50")] * 4}
+    added = {
+        "parts/day=2025-01-01/n=01/a.parquet": rows(1),
+        "parts/DAY=2025-01-02/n=1/a.parquet": parquet_bytes({"day": ["stored"]}),
+        "parts/day=2025-01-03/n=__HIVE_DEFAULT_PARTITION__/a.parquet": rows(1),
+        "parts/day=2025-01-03/n=2/_hidden.parquet": b"junk",
+        "parts/_temporary/day=2025-01-04/n=1/a.parquet": b"junk",
+        "escaped/k=a%20b/x=1.0/a.parquet": rows(1),
+        "escaped/k=a b/x=1/a.parquet": rows(2),
+        "escaped/k=a+b%/x=3000000000/a.parquet": rows(1),
+        "mixed/a.parquet": rows(1),
+        "mixed/k=1/a.parquet": rows(1),
+        "rowless/k=1/a.parquet": rows(0),
+        "resent/c.parquet": parquet_bytes(bounded, row_group_size=2),
+        "resent/d.parquet": parquet_bytes(bounded, write_statistics=["day"]),
+        "depot_balances/a.parquet": b"cut",
+    }
+    files = {path: data for path, data in lake().items() if "tabs" not in path}
+    files["Files/landing/bare.json"] = b"[]"
+    return files | {f"Files/feeds/parquet/{path}": data for path, data in added.items()}
+
+
 class _Dice(random.Random):
     def maybe(self, value, chance=0.9):
         return value if self.random() < chance else None
@@ -323,6 +357,9 @@ def write_tables(folder, *, empty=False):
         "notebook_exits": _exits(dice),
         "execution_log": _log(dice),
     }
+    times = {path: time for path, time, _ in tables["lake_files"] if "types" not in path}
+    later = datetime(2025, 7, 1)
+    tables["lake_files_later"] = [(path, times.get(path, later), data) for path, data in later_lake().items()]
     tables = {name: arrow_table(name, rows) for name, rows in tables.items()}
     tables["stock_ledger"] = arrow_table(LEDGER, _ledger(dice))
     for name in ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events"):

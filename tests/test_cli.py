@@ -50,6 +50,11 @@ def test_a_table_is_profiled_up_to_a_cap(run, root):
     assert "id: long" in printed and "1,200" in printed
 
 
+def test_a_cap_of_zero_skips_the_profile_and_reports_can_be_lengthened(run, root, awkward_dir):
+    assert "row_count" not in run("profile-table", f"{root}/Files/feeds/parquet/resent", "--row-cap", 0)
+    assert "top 70 rows" in run("--rows", 70, "query", "file_path_facts", awkward_dir)
+
+
 def test_a_snapshot_is_loaded_under_the_run_log(spark, run, tmp_path):
     write_files(tmp_path, {"cities.csv": b"id,city\n1,Ulm\n"})
     logged = "--run-log", tmp_path / "log", "load-history"

@@ -1,4 +1,6 @@
 import json
+import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from lakescope.plans.feeds import queries
 from lakescope.sources.columnar import counted_values
 from lakescope.sources.feeds import packed_feed
 from lakescope.sources.tables import read_table
-from tests.brute_force import comparable, distinct, feed_tables, lake_bytes, percent
+from tests.brute_force import Content, FeedTable, comparable, distinct, feed_tables, lake_bytes, lake_contents, percent
 from tests.helpers import assert_same_rows, dicts, frame, stopped_at_commit, table_rows, write_files
 from tests.made_up import parquet_bytes
 
@@ -33,6 +35,58 @@ def test_discovery(result, data_dir):
         assert row["distinct_count"] == pytest.approx(exact, rel=0.1)
 
 
+def with_folder_columns(file, folders):
+    values = {key.lower(): None if "HIVE" in value else unquote(value) for key, value in folders}
+    kept = [i for i, name in enumerate(file.names) if name.lower() not in values]
+    rows = file.rows and [[*(row[i] for i in kept), *values.values()] for row in file.rows]
+    names, types = [file.names[i] for i in kept] + [*values], [file.types[i] for i in kept] + ["folder"] * len(values)
+    return Content(names, types, file.row_count, rows)
+
+
+def typed_partition(values):
+    numbers = ("int", r"-?\d{1,9}", int), ("bigint", r"-?\d+", int), ("double", r"-?[\d.]+", float)
+    for kind, pattern, read in numbers:
+        if all(value is None or re.fullmatch(pattern, value) for value in values):
+            return kind, [None if value is None else read(value) for value in values]
+    return "date" if all(re.fullmatch(r"\d{4}-\d\d-\d\d", v) for v in values if v is not None) else "string", values
+
+
+@pytest.mark.query("partitioned_table_discovery")
+def test_partitioned_discovery(result, data_dir):
+    files, layouts, expected, counts = {}, {}, [], {}
+    for path, file in lake_contents(data_dir, "lake_files_later").items():
+        if found := re.fullmatch("Files/feeds/parquet/([^/]+)/(.+)", path):
+            own = files.setdefault(found[1], {})
+            if re.fullmatch(r"([^/=]+=[^/]*/)*[^._/][^/]*\.parquet", found[2]):
+                folders = re.findall("([^/=]+)=([^/]*)/", found[2])
+                own[path] = file and with_folder_columns(file, folders)
+                layouts.setdefault(found[1], set()).add(tuple(key.lower() for key, _ in folders))
+    for name, table in ((name, FeedTable(own)) for name, own in files.items()):
+        is_ok, rows = table.is_sound and len(layouts[name]) == 1, len(table.rows)
+        if not (is_ok and rows):
+            status, rows = ("ok", 0) if is_ok else ("error", None)
+            expected.append((name, None, status, len(table.files), rows, None, None, None))
+            continue
+        for key, (_, kind) in table.fields.items():
+            kind, values = typed_partition(table.column(key)) if kind == "folder" else (None, table.column(key))
+            counts[name, key] = distinct(values)
+            is_key = distinct(values) == rows
+            expected.append((name, key, "ok", len(table.files), rows, kind, values.count(None), is_key))
+    assert_same_rows(result.drop("distinct_count"), expected)
+    estimates = {row[:2]: row.distinct_count for row in result.where("column_name is not null").collect()}
+    assert estimates == pytest.approx(counts, rel=0.1)
+
+
+def test_registry_entries_end_with_their_partition_columns(spark, tmp_path):
+    base = write_files(tmp_path / "feed", {"t/Year=2025/area=x/1.parquet": parquet_bytes({"year": ["old"], "n": [1]})})
+    discover_tables(spark, base, "shop", str(tmp_path / "out"), table="t", partitioned=True, profile=False)
+    (entry,) = json.loads((tmp_path / "out/table_registry.json").read_text())
+    fields = [(field["name"], field["type"]) for field in entry["inferred_schema"]]
+    assert fields == [("n", "bigint"), ("year", "int"), ("area", "string")]
+    assert entry["partition_columns"] == ["year", "area"]
+    assert spark.read.parquet(entry["source_path_pattern"]).count() == 1
+
+
 @pytest.mark.query("registry_template")
 def test_registry_template(result, data_dir):
     expected = [

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from lakescope.jobs.history import HistoryTable
+from lakescope.jobs.logged_loads import load_and_reconcile
 from lakescope.operators.as_of import with_valid_version
 from lakescope.operators.scd2 import PRODUCTS, Dimension
 from lakescope.plans import equivalent_sql
@@ -31,6 +32,45 @@ def test_a_backlog_equals_its_loads_one_by_one(result, data_dir):
     assert_history(result, history)
 
 
+def reconciled_loads(data_dir):
+    history, snapshots, log = (table_rows(data_dir, name) for name in ("sku_history", "sku_snapshots", "execution_log"))
+    for number, time in enumerate(sorted({row["snapshot_ts"] for row in snapshots}), 1):
+        source, before = [row for row in snapshots if row["snapshot_ts"] == time], len(history)
+        were_current = [row for row in history if row["is_current"]]
+        history = plain_load(history, source, time)
+        changes = sum(not row["is_current"] for row in were_current), len(history) - before
+        sizes = len(history), sum(row["is_current"] for row in history), len(log) + number
+        run = max(row["log_id"] for row in log) + number, f"sku-load-{number}", "SUCCESS"
+        yield time, *run, len(source), *changes, *sizes
+
+
+@pytest.mark.query("history_load_reconciliation")
+def test_loads_are_reconciled(result, data_dir):
+    assert_same_rows(result.where("duration_sec >= 0").drop("duration_sec"), reconciled_loads(data_dir))
+
+
+def test_stopped_loads_are_neither_applied_nor_logged_twice(spark, tmp_path):
+    snapshots = frame(spark, "sku_snapshots", [(EARLIER, "s", "e", "a", 1), (LATER, "s", "e", "a", 2)])
+    tables = snapshots, frame(spark, "sku_history", []), frame(spark, "execution_log", [])
+    # Three tables are created and the first load is in. Then one stop comes before its log row, and one after.
+    for commit, after in ((5, False), (1, True)):
+        with stopped_at_commit(commit, after=after):
+            load_and_reconcile(*tables, str(tmp_path), "own_history", "own_log")
+    loads = load_and_reconcile(*tables, str(tmp_path), "own_history", "own_log")
+    assert_same_rows(loads.select("log_id", "expired_rows", "inserted_rows"), [(1, 0, 1), (2, 1, 1)])
+    assert_same_rows(spark.sql("select surrogate_key, is_current from own_history"), [(1, False), (2, True)])
+    assert_same_rows(spark.sql("select pipeline_run_id from own_log"), [("sku-load-1",), ("sku-load-2",)])
+
+
+def test_new_keys_are_found_when_the_old_ones_reach_the_top_of_bigint(spark, tmp_path):
+    old_keys = [2**63 - 1, -(2**63), 5]
+    seed = frame(spark, "sku_history", [(key, f"s{key}", "e", "a", 1, EARLIER, OPEN_END, True) for key in old_keys])
+    source = frame(spark, "sku_source", [(f"s{key}", "e", "a", 1) for key in (*old_keys, 1, 2)])
+    loaded = dicts(HistoryTable(spark, str(tmp_path), seed=seed).load_full(source, LOAD_TIME))
+    assert len({row["surrogate_key"] for row in loaded}) == 5
+    assert {row["sku"] for row in loaded if row["load_action"] == "inserted"} == {"s1", "s2"}
+
+
 @pytest.mark.query("scd2_load_validated")
 def test_validated_load(result, data_dir):
     history = sorted(table_rows(data_dir, "sku_history"), key=lambda row: (row["valid_from"], row["surrogate_key"]))

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from lakescope.operators.joins import lookup
 from lakescope.plans import catalog
+from lakescope.sources import files
+from lakescope.sources.packed import packed_files
+from lakescope.sources.records import read_records
+from lakescope.sources.rows import sample_rows
+from lakescope.sources.tables import read_table
 from tests.helpers import plan_of, settings
 
 
@@ -54,6 +59,23 @@ def test_fingerprints_are_taken_per_schema_and_not_per_file(plan, name):
     assert "Exchange" in plan(name).partition("sha2(")[2]
 
 
+@pytest.mark.parametrize("read", [read_records, sample_rows])
+def test_packed_files_of_all_formats_are_scanned_once(spark, awkward_dir, read):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(read(packed_files(read_table(spark, awkward_dir, "lake_files"), "Files")))
+    assert len(re.findall("ReadSchema: .*file_bytes", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["registry_key_check", "delta_table_scan"])
+def test_no_join_shuffles_the_bytes_of_files(spark, awkward_dir, monkeypatch, name):
+    inputs = []
+    monkeypatch.setattr(files, "spread", lambda rows, by: inputs.append(rows) or rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        catalog()[name](spark, awkward_dir)
+        above_the_bytes = [plan_of(rows).partition("FileScan")[0] for rows in inputs]
+    assert len(inputs) > 1 and not any("Exchange" in plan for plan in above_the_bytes)
+
+
 def test_the_hot_key_of_a_lookup_is_split(spark):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 1000)"))
     as_if_large = {

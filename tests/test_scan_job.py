@@ -12,13 +12,14 @@ from lakescope.jobs.scan import merge_scans, scan_lake
 from lakescope.operators.hierarchy import DirectoryWalk
 from lakescope.plans.scans.queries import file_metadata_upsert
 from lakescope.sources import delimited, json_documents, listing
+from lakescope.sources.files import file_splits, map_parts
 from lakescope.sources.native import read_any
 from lakescope.sources.records import read_records
 from lakescope.sources.rows import rows_with_columns, sample_rows
 from lakescope.sources.stored import StoredTable
 from lakescope.sources.tables import read_table
 from tests.helpers import assert_same_rows, dicts, frame, settings, stopped_at_commit, write_files
-from tests.made_up import avro_bytes, avro_long, avro_sized, orc_bytes, parquet_bytes, with_ruined_pages
+from tests.made_up import avro_bytes, avro_long, avro_sized, lake, orc_bytes, parquet_bytes, with_ruined_pages
 
 
 @pytest.fixture
@@ -36,7 +37,8 @@ def files_in(spark, folder, files):
     return listing.listed_files(listing.list_tree(spark, write_files(folder, files), shown_as="lake"))
 
 
-def test_a_scan_stores_metadata_and_reports_and_skips_what_it_cannot_list(spark, root, tmp_path, monkeypatch):
+def lock(monkeypatch):
+    """From now on, folders named `locked` cannot be listed."""
     entries = listing._folder_entries
 
     def refusing(system, path):
@@ -45,10 +47,15 @@ def test_a_scan_stores_metadata_and_reports_and_skips_what_it_cannot_list(spark,
         return entries(system, path)
 
     monkeypatch.setattr(listing, "_folder_entries", refusing)
+
+
+def test_a_scan_stores_metadata_and_reports_and_skips_what_it_cannot_list(spark, root, tmp_path, monkeypatch):
+    lock(monkeypatch)
     os.symlink(root, f"{root}/loop")
     scan = scan_lake(spark, root, str(tmp_path / "out"), shown_as="lake", samples=2)
 
-    assert_same_rows(scan.unlisted_folders, [("lake/locked", "PermissionError: denied")])
+    unlisted = [("lake/locked", "PermissionError: denied"), ("lake/loop", "a link to a folder is not followed")]
+    assert_same_rows(scan.unlisted_folders, unlisted)
     assert_same_rows(scan.totals.select("total_files", "total_rows", "unique_schemas"), [(3, 4, 1)])
     assert_same_rows(scan.schema_groups.select("file_count", "folder_count", "column_names"), [(2, 2, ["name", "ID"])])
     stored = {row["file_name"]: row for row in dicts(spark.sql("select * from file_metadata"))}
@@ -81,6 +88,25 @@ def test_an_incremental_scan_reads_only_what_changed_or_failed(spark, tmp_path):
     assert_same_rows(found, [("same.csv", 1), ("grown.csv", 2), ("failed.json", 1), ("new.csv", 0)])
 
 
+def test_what_cannot_be_listed_is_not_forgotten(spark, root, tmp_path, monkeypatch):
+    output = str(tmp_path / "out")
+    first = scan_lake(spark, root, output, incremental=True)
+    lock(monkeypatch)
+    second = scan_lake(spark, root, output, incremental=True)
+    for unreachable in (f"{root}/locked", f"{root}/absent", "unknown://store/lake"):
+        with pytest.raises(FileNotFoundError, match="cannot list"):
+            scan_lake(spark, unreachable, output, incremental=True)
+    assert_same_rows(second.actions.select("action"), [("keep",)] * 4)
+    assert_same_rows(StoredTable(spark, f"{output}/scan_records").read().drop("scan_ts"), first.records.drop("scan_ts"))
+
+
+def test_a_large_folder_is_looked_up_by_several_tasks(spark, tmp_path):
+    root = write_files(tmp_path, {f"inbox/{size}": b"x" * size for size in range(60)})
+    files = listing.listed_files(listing.list_tree(spark, root, files_per_visit=5))
+    assert_same_rows(files.select("file_size_bytes"), zip(range(60)))
+    assert len(files.inputFiles()) > 2
+
+
 def test_folders_are_handed_from_pass_to_pass(spark, tmp_path):
     files = {f"{a}/{b}/{c}/f": b"" for a in "abc" for b in "de" for c in "fg"}
     tree = listing.list_tree(spark, write_files(tmp_path, files), shown_as="r", folders_per_visit=2)
@@ -101,11 +127,11 @@ def test_large_files_give_the_same_results_in_splits(spark, tmp_path, monkeypatc
     }
     files = files_in(spark, tmp_path, contents)
     monkeypatch.setattr(delimited, "BLOCK_BYTES", 500)
-    monkeypatch.setattr(json_documents, "READ_CHARS", 37)
+    monkeypatch.setattr(json_documents, "READ_BYTES", 370)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         counts = read_records(files).select("row_count", "column_stats.null_count", "scan_error")
         assert_same_rows(counts, [(3000, [0, columns["text"].count(None)], None)] * 5)
-        numbered = rows_with_columns(files, ["text", "id"]).drop("file_path")
+        numbered = rows_with_columns(files, ["text", "id"]).drop("file_path", "stored_types")
         assert_same_rows(numbered, [(i + 1, text, str(i)) for i, text in rows] * 4)
         assert_same_rows(sample_rows(files, 2).select("row_no", "null_values"), [(1, 0), (2, 1)] * 5)
 
@@ -137,6 +163,60 @@ def test_avro_types_and_codecs(spark, tmp_path):
     assert_same_rows(records.select("column_stats"), [(expected,), ([("n", "int", 1)],)] * 2)
 
 
+@pytest.mark.parametrize("split_bytes", ["1m", "60"])
+def test_a_damaged_avro_file_keeps_all_its_declared_rows_and_stops_no_other(spark, tmp_path, split_bytes):
+    sound, ruined, sync = [avro_sized(b"value")] * 10, [b"\xff" * 6] * 10, bytes(range(100, 116))
+    whole = avro_bytes({"a": "string"}, [sound] * 4)
+    contents = {
+        "whole.avro": whole,
+        "values.avro": avro_bytes({"a": "string"}, [sound, ruined, sound, sound]),
+        "length.avro": whole.replace(sync + avro_long(10) + avro_long(60), sync + avro_long(10) + avro_long(59), 1),
+        "cut.avro": whole[:-20],
+        "codec.avro": avro_bytes({"a": "string"}, [sound] * 4, "unheard-of"),
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = read_records(files_in(spark, tmp_path, contents))
+        found = records.selectExpr("file_path", "row_count", "column_stats[0].null_count", "scan_error is null")
+        expected = [(f"lake/{name}", 40, None, False) for name in contents if name != "whole.avro"]
+        assert_same_rows(found, [("lake/whole.avro", 40, 0, True), *expected])
+
+
+def test_an_avro_record_may_refer_to_itself_and_hold_unions(spark, tmp_path):
+    suit = {"type": "enum", "name": "suit", "symbols": ["a"]}
+    fields = {"next": ["null", "row"], "either": ["null", "int", "string"], "suit": suit, "nothing": "null"}
+    last = b"\0" + b"\2\2" + b"\0"
+    contents = {"list.avro": avro_bytes(fields, [[last, b"\2" + last + b"\0\0", last]])}
+    records = read_records(files_in(spark, tmp_path, contents))
+    assert_same_rows(records.select("row_count", "column_stats.null_count", "scan_error"), [(3, [2, 1, 0, 3], None)])
+
+
+def test_a_large_json_array_is_dealt_out_and_what_follows_it_never_matters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_documents, "READ_BYTES", 100)
+    array = json.dumps([{"a": i} for i in range(500)]).encode()
+    files = files_in(spark, tmp_path, {f"{gap}.json": array + b" " * gap + b"\xe9" for gap in (0, 30, 5000)})
+    as_if_large = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, as_if_large):
+        assert_same_rows(read_records(files).select("row_count", "scan_error"), [(500, None)] * 3)
+        one = file_splits(files.where("file_path = 'lake/0.json'"))
+        blocks = map_parts(one, json_documents.object_lines, "file_path string, block_at bigint, scan_error string")
+        assert blocks.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_json_numbers_keep_their_spelling(spark, tmp_path):
+    files = files_in(spark, tmp_path, {"a.json": b'{"a": 1.50, "b": 1e3, "c": {"n": 1}, "d": "x \\"1\\" 2"}'})
+    assert_same_rows(rows_with_columns(files, "abcd").select(*"abcd"), [("1.50", "1e3", '{"n":1}', 'x "1" 2')])
+
+
+def test_a_delta_table_inside_another_belongs_to_the_outer_one(spark, tmp_path):
+    table = {path: data for path, data in lake().items() if path.startswith("Tables/emptied.delta/")}
+    inner = {f"Tables/emptied.delta/{path}": data for path, data in table.items()}
+    root = write_files(tmp_path / "lake", {**table, **inner, "no.delta/a.csv": b"A"})
+    scan = scan_lake(spark, root, str(tmp_path / "out"), delta_tables=True, shown_as="")
+    expected = [("Tables/emptied.delta", True, "delta", ["a: bigint"]), ("no.delta/a.csv", False, "csv", ["A: string"])]
+    assert_same_rows(scan.metadata.select("file_path", "is_table", "format_read_as", "column_types"), expected)
+    assert_same_rows(scan.totals.select("total_files", "unique_schemas"), [(2, 1)])
+
+
 def test_unreadable_files_and_rejected_rows_are_kept_aside(spark, tmp_path):
     contents = {"bad.json": b"{", "list.csv": b"sku,ean,asin,ean_qty_per_sku\na,b,c,1\n\na,b,c,many\n"}
     files = files_in(spark, tmp_path / "lake", contents)
