@@ -11,7 +11,7 @@ from lakescope.functions.times import OPEN_END, moment, utc_time
 from lakescope.operators import history, scd2
 from lakescope.operators.numbering import highest_number, number_rows
 from lakescope.operators.scd2 import PRODUCTS, Dimension, Load
-from lakescope.session import temporary_pins
+from lakescope.session import pin_only_result, temporary_pins
 from lakescope.sources.stored import Notes, StoredTable, View, store
 
 # The part that holds the current rows. Closed rows lie in parts numbered by the commit that closed them.
@@ -77,14 +77,7 @@ class HistoryTable:
 
         That is `inserted`, `replaced`, `deleted` or `untouched`.
         """
-        self._start_empty_like(source)
-        past, highest = self.read().where("not is_current"), self._highest_key()
-        load = scd2.full_load(self.current(), source, self._dimension, load_time)
-        new_keys = self._apply(load, highest)
-        is_new = F.col("surrogate_key").between(new_keys[0], new_keys[-1]) if new_keys else F.lit(False)
-        action = F.when(is_new, "inserted").otherwise("untouched")
-        closed = scd2.why_closed(load.kept.where("not is_current"), source, self._dimension)
-        return past.unionByName(self.current()).withColumn("load_action", action).unionByName(closed)
+        return pin_only_result(self._spark, lambda: self._load_full(source, load_time))
 
     def roll_back(self, restore_point: datetime | str) -> HistoryTable:
         """Undo the loads after `restore_point`, so that they can be run again. Their keys are not used again."""
@@ -111,6 +104,16 @@ class HistoryTable:
             added = {"surrogate_key": key, "valid_from": end, "valid_to": end, "is_current": F.lit(True)}
             self._seed = source.limit(0).withColumns(added).select(self._dimension.history_columns)
 
+    def _load_full(self, source: DataFrame, load_time: datetime | str) -> DataFrame:
+        self._start_empty_like(source)
+        past, highest = self.read().where("not is_current"), self._highest_key()
+        load = scd2.full_load(self.current(), source, self._dimension, load_time)
+        new_keys = self._apply(load, highest)
+        is_new = F.col("surrogate_key").between(new_keys[0], new_keys[-1]) if new_keys else F.lit(False)
+        action = F.when(is_new, "inserted").otherwise("untouched")
+        closed = scd2.why_closed(load.kept.where("not is_current"), source, self._dimension)
+        return past.unionByName(self.current()).withColumn("load_action", action).unionByName(closed)
+
     def _load_new(self, snapshots: DataFrame, times: list[datetime]) -> HistoryTable:
         self._start_empty_like(snapshots)
         loaded = self.snapshots

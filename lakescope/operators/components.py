@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.operators.joins import lookup
-from lakescope.session import pin
+from lakescope.session import pin, pin_only_result
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -23,6 +23,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Centres are chosen by hash, so a chain shrinks by a constant factor per pass whatever its nodes are
     called, and a hub reaches the shuffle as one row per chunk rather than one per edge.
     """
+    return pin_only_result(edges.sparkSession, lambda: _contracted(edges, edges_per_chunk))
+
+
+def _contracted(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     kind = edges.schema[0].dataType.simpleString()
     edges = edges.toDF("a", "b")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -40,13 +42,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. Only a single-machine session may leave it unset.
+
+    It then gets a temporary one, which is removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakescope-"))
+        own = tempfile.mkdtemp(prefix="lakescope-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -70,9 +77,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, outlives any executor, and tells the optimizer its true size.
     """
-    folder = scratch_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "pinned"))
 
 
 @contextmanager
@@ -89,6 +94,18 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
             files.system.delete(files.path(folder), True)
 
 
+def pin_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`pin(build())`, with all that `build` pinned on its way removed again."""
+    folder = scratch_folder(spark, "pinned")
+    with temporary_pins(spark):
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal an input that is too small to occupy every core out over all of them; leave larger ones alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
