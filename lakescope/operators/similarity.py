@@ -45,19 +45,22 @@ def _reaches(shared: Column, sizes: Column, threshold: Fraction) -> Column:
 
 
 def _bucket_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(token, id, size, rest): a set's rarest tokens, each with the number of its tokens from there on."""
+    """(token, id, size, rest, bits): a set's rarest tokens, each with the number of its tokens from there on.
+
+    Every token of the set flips one of its `bits`, so two sets differ in at least as many tokens as bits.
+    """
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     usage = tokens.groupBy("token").agg(F.count("*").alias("used_by"))
     rare_first = F.sort_array(F.collect_list(F.struct("used_by", "token")))
     return (
         lookup(tokens, usage, ["token"], "inner")
         .groupBy("id")
-        .agg(rare_first.alias("tokens"))
-        .select("id", F.size("tokens").alias("size"), F.posexplode("tokens").alias("passed", "entry"))
+        .agg(rare_first.alias("tokens"), F.expr("bit_xor(shiftleft(1L, hash(token)))").alias("bits"))
+        .select("id", "bits", F.size("tokens").alias("size"), F.posexplode("tokens").alias("passed", "entry"))
         .withColumn("rest", F.col("size") - F.col("passed"))
         .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
         .where(F.col("entry.used_by") > 1)
-        .select("entry.token", "id", "size", "rest")
+        .select("entry.token", "id", "size", "rest", "bits")
     )
 
 
@@ -66,7 +69,8 @@ def _open_pairs(entries: DataFrame, threshold: Fraction, tile_size: int) -> Data
 
     The smaller set of such a pair is `strong`: it has enough left for a partner of its own size (Bayardo, Ma and
     Srikant, 2007). So weak sets never meet, however many share a bucket. The bucket's largest connected part does
-    not probe either, and the bucket is cut into tiles for separate tasks.
+    not probe either, and the bucket is cut into tiles for separate tasks. Sets whose bits differ too much are told
+    apart inside the join (Sandes, Teodoro and Melo, 2020), so two unlike families in one bucket yield no rows.
     """
     parts = entries.groupBy("token", "seed").agg(F.count("*").alias("members"))
     largest = parts.groupBy("token").agg(F.max(F.struct("members", "seed")).seed.alias("largest"))
@@ -86,11 +90,13 @@ def _open_pairs(entries: DataFrame, threshold: Fraction, tile_size: int) -> Data
         .transform(lookup, tiling, ["token", "strong"], "inner")
         .withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
     )
+    sizes = F.col("a.size") + F.col("b.size")
+    most_shared = (sizes - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2
     return (
         probes.alias("a")
         .join(members.alias("b"), ["token", "strong", "tile"])
         .where(F.col("b.settled") | (F.col("a.seed") < F.col("b.seed")))
-        .where(_reaches(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), threshold))
+        .where(_reaches(F.least("a.rest", "b.rest", most_shared), sizes, threshold))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
 
