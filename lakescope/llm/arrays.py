@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+MERGE_KEYS = 1_000_000
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values (the finaliser of SplitMix64)."""
@@ -42,6 +44,25 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], counts
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sum of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts, _ = runs(keys)
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """`summed` over any number of parts, each sorted and distinct, in memory that follows the distinct keys."""
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > MERGE_KEYS:
+            held, waiting = [summed(*map(np.concatenate, zip(*held)))], 0
+    return summed(*map(np.concatenate, zip(*held))) if len(held) > 1 else held[0]
+
+
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label with the rising positions at which it stands."""
     order = np.argsort(labels, kind="stable")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.llm import ngrams
-from lakescope.llm.arrays import find, groups, offsets, pack, runs, scramble, tally, unpack
+from lakescope.llm.arrays import find, groups, merged, offsets, pack, runs, scramble, summed, tally, unpack
 from lakescope.llm.ngrams import Backoff, Discounts, Unigrams, pack_keys, unpack_keys
 from lakescope.llm.term_tables import ROW_KEY, add_up, commonest, count_of_counts, count_terms, keyed, term_sums
 from lakescope.llm.text import lower_words, slices
@@ -211,7 +211,7 @@ def _count_ngrams(docs: DataFrame, layout: Layout, min_count: int) -> tuple[Data
                 "trigram_counts": [pack(counts[kept])],
                 "trigram_totals": [pack(np.add.reduceat(counts, starts)[np.logical_or.reduceat(kept, starts)])],
                 "trigram_spectrum": [ngrams.spectrum(counts)],
-                **_bigram_columns(*ngrams.summed(ngrams.shorten(keys), counts)),
+                **_bigram_columns(*summed(ngrams.shorten(keys), counts)),
             }
         )
 
@@ -239,7 +239,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    return ngrams.merged((unpack_keys(row["keys"]), unpack(row["counts"], np.int64)) for row in _rows(batches))
+    return merged((unpack_keys(row["keys"]), unpack(row["counts"], np.int64)) for row in _rows(batches))
 
 
 def _bigram_columns(keys: np.ndarray, counts: np.ndarray) -> dict[str, list]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakescope.llm.arrays import offsets, tally
+from lakescope.llm.arrays import merged, offsets, tally
 from lakescope.llm.sampling import sample_ids
 from lakescope.llm.text import ROW_BYTES, slices
 from lakescope.session import pin, temporary_pins
@@ -27,6 +27,7 @@ LONGEST_NGRAM = 3
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 CALIBRATE_ON_ONE_IN = 5
+WINDOW = 1 << 21
 
 # So few texts fit into a slice that a text's number and a feature share 32 bits.
 _SLICE_BYTES = ROW_BYTES << (32 - FEATURE_BITS)
@@ -129,14 +130,20 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.add.reduceat(is_kept, starts)
     points = (characters.view(np.uint32) * is_letter)[is_kept]
     row_bits = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, lengths)
+    # A very long text is counted window by window.
+    windows = (slice(start, start + WINDOW + LONGEST_NGRAM - 1) for start in range(0, len(points), WINDOW))
+    distinct, counts = merged(tally(_ngram_keys(points[window], row_bits[window])) for window in windows)
+    return (distinct >> FEATURE_BITS).astype(np.intp), (distinct & (FEATURES - 1)).astype(np.intp), counts
+
 
+def _ngram_keys(points: np.ndarray, row_bits: np.ndarray) -> np.ndarray:
+    """Text number and feature in one, for each n-gram that starts in the first `WINDOW` code points."""
     keys, hashes = [], np.ones(len(points) + 1, np.uint32)
     for extra in range(LONGEST_NGRAM):
         hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + points[extra:]) * _HASH_FACTOR
         is_ngram = row_bits[extra:] == row_bits[: len(hashes)] if extra else points > 0
-        keys.append((row_bits[extra:] | hashes >> (32 - FEATURE_BITS))[is_ngram])
-    distinct, counts = tally(np.concatenate(keys))
-    return (distinct >> FEATURE_BITS).astype(np.intp), (distinct & (FEATURES - 1)).astype(np.intp), counts
+        keys.append((row_bits[extra:] | hashes >> (32 - FEATURE_BITS))[:WINDOW][is_ngram[:WINDOW]])
+    return np.concatenate(keys)
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

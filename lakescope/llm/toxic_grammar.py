@@ -8,6 +8,7 @@ weight w is abusive with probability 1 - exp(-w).
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
@@ -81,8 +82,11 @@ def grammar() -> Transducer:
 
 def abusive_clauses(text: str, classify: Callable[[str], str], machine: Transducer) -> Iterator[dict]:
     """The start, end (in code points, exclusive) and weight of each clause that has any weight."""
-    tokens = list(_TOKEN.finditer(f"{text}\n"))
-    symbols = [classify(token[0]) for token in tokens]
+    symbols, starts, ends = [], array("i"), array("i")
+    for token in _TOKEN.finditer(f"{text}\n"):
+        symbols.append(classify(token[0]))
+        starts.append(token.start())
+        ends.append(token.end())
     if "quote" in symbols:
         _drop_unclosed_quotes(symbols)
     first, total = 0, 0.0
@@ -90,7 +94,7 @@ def abusive_clauses(text: str, classify: Callable[[str], str], machine: Transduc
         total += weight
         if symbol in ("stop", "line"):
             if total:
-                yield {"start": tokens[first].start(), "end": tokens[number - 1].end(), "weight": total}
+                yield {"start": starts[first], "end": ends[number - 1], "weight": total}
             first, total = number + 1, 0.0
 
 

@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from lakescope.llm import ngrams, queries
+from lakescope.llm import arrays, ngrams, queries
 from lakescope.llm.katz import score_texts, train_katz
 from lakescope.llm.ngrams import Discounts
 from tests.helpers import dicts, table_rows
@@ -72,10 +72,10 @@ def test_discounts_stay_usable_on_degenerate_counts(seen):
 
 
 def test_keys_survive_packing_and_merging(monkeypatch):
-    monkeypatch.setattr(ngrams, "MERGE_KEYS", 10)
+    monkeypatch.setattr(arrays, "MERGE_KEYS", 10)
     keys = np.sort(ngrams.trigram(*np.random.default_rng(0).integers(0, 1 << ngrams.RANK_BITS, (3, 50), np.uint64)))
     parts = [(ngrams.unpack_keys(ngrams.pack_keys(keys[:n])), np.ones(n, int)) for n in range(51)]
-    merged, counts = ngrams.merged(parts)
+    merged, counts = arrays.merged(parts)
     assert merged.tolist() == keys.tolist() and counts.tolist() == list(range(50, 0, -1))
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakescope.llm import queries
@@ -35,6 +36,13 @@ def test_unseen_texts_are_identified_from_their_whole_length(spark, model):
     assert_same_rows(identified.where("score > 0.8").select("doc_id", "language"), [(i, own) for i, _, own in rows])
 
 
+def test_windows_change_no_logit(model, monkeypatch):
+    texts = pa.array([text_in("ka", 1), None, text_in("el", 2), "a"])
+    whole, _ = model.logits(texts)
+    monkeypatch.setattr("lakescope.llm.language.WINDOW", 7)
+    assert np.array_equal(model.logits(texts)[0], whole)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*odd_documents(), (1, "12 + 3 🙂")])
     result = dicts(identify_languages(docs, model))
