@@ -66,24 +66,28 @@ class Shapes:
         if a.label != b.label:
             return 0, {}
         if (first, second) not in self._matchings:
-            same = a.size, {place: place for place in range(len(a.children))}
-            self._matchings[first, second] = same if first == second else self._match_children(a.children, b.children)
+            self._matchings[first, second] = self._match_children(a.children, b.children)
         return self._matchings[first, second]
 
     def _match_children(self, a: Sequence[int], b: Sequence[int]) -> tuple[int, dict[int, int]]:
+        # Equal leading shapes are best paired with each other, which spares long articles most of the table.
+        same = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        matched = 1 + sum(self._shapes[number].size for number in a[:same])
+        a, b = a[same:], b[same:]
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
         for i in reversed(range(len(a))):
             for j in reversed(range(len(b))):
                 best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + self.match(a[i], b[j])[0])
-        pairs, i, j = {}, 0, 0
+        pairs, i, j = {place: place for place in range(same)}, 0, 0
         while best[i][j]:
             if (gain := self.match(a[i], b[j])[0]) and best[i][j] == best[i + 1][j + 1] + gain:
-                pairs[i], i, j = j, i + 1, j + 1
+                pairs[same + i] = same + j
+                i, j = i + 1, j + 1
             elif best[i][j] == best[i + 1][j]:
                 i += 1
             else:
                 j += 1
-        return 1 + best[0][0], pairs
+        return matched + best[0][0], pairs
 
     def assign_slots(self, node: Node, reference: int | None, slot: Slot, slots: dict[Node, Slot]) -> None:
         """Give every node the path of its partner in the `reference` shape, or, lacking one, a path of labels."""
