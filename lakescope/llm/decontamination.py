@@ -28,6 +28,8 @@ INDEX_BYTES = 8 << 20
 WINDOWS_AT_ONCE = 2048
 ALIGNMENTS_AT_ONCE = 8192
 
+# In scripts that are written without spaces, every character counts as a word.
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _MATCHES = "array<struct<item_id long, edits int, end_word int>>"
 
 
@@ -100,7 +102,8 @@ def _matches(text: Column, index: BenchmarkIndex) -> Column:
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of some texts, and how many each text has."""
     spaced = Terms.from_lists(pc.ascii_split_whitespace(texts))
-    words = spaced.split_into(pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pN\pM]+"))
+    lowered = pc.replace_substring_regex(pc.utf8_lower(spaced.vocabulary), _UNSPACED_SCRIPTS, r" \0 ")
+    words = spaced.split_into(pc.split_pattern_regex(lowered, r"[^\pL\pN\pM]+"))
     return words.hashes() | np.uint64(1), words.lengths
 
 

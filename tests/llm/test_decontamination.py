@@ -2,11 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakescope.llm import queries
 from lakescope.llm.cgk import CgkHasher, best_alignments
-from lakescope.llm.decontamination import Tolerance, drop_contaminated, find_leaks
+from lakescope.llm.decontamination import BenchmarkIndex, Tolerance, drop_contaminated, find_leaks
 from tests.helpers import assert_same_rows, dicts, table_rows
 from tests.llm.corpus import by_id, documents, edited, odd_documents, prose
 
@@ -54,6 +55,12 @@ def test_recall_at_the_edit_limit_and_nothing_beyond_it(spark):
     assert found <= expected and len(found) >= Tolerance().recall * len(expected)
 
 
+def test_scripts_without_spaces_are_compared_by_character():
+    index = BenchmarkIndex(pa.table({"item_id": [1], "text": ["奥地利的首都叫什么名字"]}), Tolerance())
+    found = index.search(pa.array(["请问奥地利的首都叫什么名称呢", "首都"])).to_pylist()
+    assert [[match["edits"] for match in matches] for matches in found] == [[1], []]
+
+
 @pytest.mark.parametrize("index_bytes", [10**6, 500])
 def test_odd_rows_and_items(spark, index_bytes):
     question, essay = "Wie heißt die Hauptstadt von Österreich, und warum?", prose(7, 300)
