@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,21 +46,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
         "verdict",
     )
     labels = F.split("host", r"\.")
-    # Both sets are bounded by the length of the longest rule.
-    depths, lengths = rules.agg(F.collect_set(F.size(labels)), F.collect_set(F.length("path"))).first()
-
-    def each_up_to(sizes: list[int], limit: Column) -> Column:
-        return F.explode(F.filter(F.lit(sorted(sizes)).cast("array<int>"), lambda size: size <= limit))
+    # How many labels and path characters the rules have. The longest rule bounds the number of such forms.
+    forms = sorted(map(list, rules.select(F.size(labels), F.length("path")).distinct().collect()))
+    depth, length = F.col("form")[0], F.col("form")[1]
 
     def digest(host: Column, path: Column) -> Column:
         return F.unhex(F.sha2(F.concat(host, F.lit("#"), path), 256))
 
     urls = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    suffix = F.array_join(F.slice(labels, -F.col("depth"), F.col("depth")), ".")
+    suffix = F.array_join(F.slice(labels, -depth, depth), ".")
     expressions = (
-        urls.withColumn("depth", each_up_to(depths, F.size(labels)))
-        .withColumn("length", each_up_to(lengths, F.length("path")))
-        .select("host", "path", digest(suffix, F.left("path", "length")).alias("digest"))
+        urls.withColumn("form", F.explode(F.from_json(F.lit(json.dumps(forms)), "array<array<int>>")))
+        .where((depth <= F.size(labels)) & (length <= F.length("path")))
+        .select("host", "path", digest(suffix, F.left("path", length)).alias("digest"))
     )
     precedence = F.struct(
         (F.length("host") + F.length("path")).alias("length"),
