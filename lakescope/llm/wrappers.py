@@ -21,10 +21,13 @@ CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 2
 CONTENT_CONSTANT_SHARE, CONTENT_CONSTANT_PAGES = 0.9, 5
 # The content lies in one child if that holds this share of a node's varying text.
 DOMINANT_SHARE = 0.6
+# A child with a content tag but no title must hold this share.
+DECLARED_SHARE = 0.25
 LINK_LIST_SHARE = 0.8
 
 _HEADINGS = ("h1", "h2")
 _CONTENT_TAGS = ("article", "main")
+_ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
 
 Slot = tuple
 
@@ -168,35 +171,47 @@ class Wrapper:
         """The child that holds the content, unless the content is the node as a whole."""
         if node.tag == "article":
             return None
-        declared = [child for child in node.children if any(inner.tag in _CONTENT_TAGS for inner in child.walk())]
-        candidates = [child for child in declared or node.children if self._varying[child] or declared]
-        if not candidates:
-            return None
-        weights = {self._slots[child]: self._varying_in_slot[self._slots[child]] for child in candidates}
-        best = max(candidates, key=lambda child: (weights[self._slots[child]], self._varying[child]))
-        if declared:
+        weights = {self._slots[child]: self._varying_in_slot[self._slots[child]] for child in node.children}
+
+        def weight(child: Node) -> tuple[int, int]:
+            return weights[self._slots[child]], self._varying[child]
+
+        # Markup that declares the content is believed, unless it marks a mere teaser.
+        declared = [
+            child
+            for child in node.children
+            if any(inner.tag in _CONTENT_TAGS for inner in child.walk())
+            if _has_title(child) or weight(child)[0] >= DECLARED_SHARE * sum(weights.values())
+        ]
+        if declared := [child for child in declared if _has_title(child)] or declared:
+            best = max(declared, key=weight)
             return best if self._varying[best] >= DOMINANT_SHARE * sum(map(self._varying.get, declared)) else None
-        others = [child for child in candidates if child is not best]
-        is_part_of_text = not best.tag or best.tag in FLOW or any(
-            self._slots[other] == self._slots[best] or any(block.tag == "p" for block in other.blocks)
-            for other in others
-        )
-        return None if is_part_of_text or weights[self._slots[best]] < DOMINANT_SHARE * sum(weights.values()) else best
+
+        *others, best = sorted((child for child in node.children if self._varying[child]), key=weight) or [None]
+        if best is None or not best.tag or best.tag in FLOW or weight(best)[0] < DOMINANT_SHARE * sum(weights.values()):
+            return None
+        is_repeated = any(self._slots[other] == self._slots[best] for other in others)
+        stands_among_paragraphs = any(block.tag == "p" for other in others for block in other.blocks)
+        return None if is_repeated or stands_among_paragraphs else best
 
 
 def _identity(page: Node) -> tuple[Block, ...]:
     """What copies of a page share, so that they do not make it look like template: a long titled run, or all."""
     half = _own_text(page) / 2
-    titled = (node for node in page.walk() if any(block.tag == "h1" for block in node.blocks))
+    titled = (node for node in page.walk() if node.blocks and _has_title(node))
     return tuple(next((node for node in titled if _own_text(node) > half), page).all_blocks())
 
 
+def _has_title(node: Node) -> bool:
+    return any(block.tag == "h1" for block in node.all_blocks())
+
+
 def _own_text(node: Node) -> int:
     return sum(len(block.text) - block.linked for block in node.all_blocks())
 
 
 def _strip_furniture(node: Node, page_text: int, in_article: bool) -> None:
-    in_article = in_article or node.tag in _CONTENT_TAGS
+    in_article = in_article or node.tag in _CONTENT_TAGS or not _ARTICLE_NAMES.isdisjoint(node.names)
     node.children = [child for child in node.children if not _is_furniture(child, page_text, in_article)]
     for child in node.children:
         _strip_furniture(child, page_text, in_article)
@@ -207,11 +222,11 @@ def _is_furniture(node: Node, page_text: int, in_article: bool) -> bool:
         return False
     blocks = node.all_blocks()
     marks = FURNITURE_NAMES.intersection(node.names) | FURNITURE.intersection([node.tag])
-    has_title = any(block.tag == "h1" for block in blocks)
+    has_title = _has_title(node)
     if not marks:
         is_link_list = sum(block.linked for block in blocks) > LINK_LIST_SHARE * sum(len(b.text) for b in blocks)
         return is_link_list and not has_title and node.tag != "article" and (node.tag == "div" or not in_article)
-    if marks == {"header"} and in_article:
+    if marks == {"header"} and (in_article or not _ARTICLE_NAMES.isdisjoint(node.names)):
         return False
     # A form or a class like "has-sidebar" may wrap the whole page.
     wraps_content = any(inner.tag == "main" for inner in node.walk()) or has_title and 2 * _own_text(node) > page_text

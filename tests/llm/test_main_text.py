@@ -62,6 +62,21 @@ def test_lone_page_is_judged_by_its_structure():
     assert extracted(page) == [["Café & more", "First part goes on ☺", "1 < 2", "one", "two", "a", "b", "last"]]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><p>{}</p><p>{}</p></main><div><article>Read on</article></div>",
+        '<div><div class="entry-header"><h1>{}</h1></div><div><p>{}</p><p>{}</p></div></div><article>Next</article>',
+        "<table><tr><td><a href=/>Home</a><td><h1>{}</h1><div>{}</div><blockquote>{}</blockquote></table>",
+        "<div><h1>{}</h1><section><p>{}</p></section><section><p>{}</p></section></div>",
+    ],
+)
+def test_other_layouts(layout):
+    articles = [article(seed) for seed in (1, 5, 9)]
+    assert extracted(*(layout.format(*blocks) for blocks in articles)) == articles
+    assert extracted(layout.format(*articles[0])) == articles[:1]
+
+
 @pytest.mark.parametrize("container", ["article", "div"])
 def test_copies_and_shared_lines_are_no_template(container):
     text = [prose(i, 30) for i in range(4)]
