@@ -1,5 +1,6 @@
 """Operators that prepare text for training language models: filter, de-duplicate, score, count and mix.
 
-Every operator reads only the columns that its docstring names, so further columns may have any name.
+Every operator reads only the columns that its docstring names, so further columns may have any name. Texts are
+processed whole however long they are, and an empty table gives an empty result with the usual columns.
 Nothing else in the library depends on this package.
 """

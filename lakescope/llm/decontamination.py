@@ -56,7 +56,8 @@ def find_leaks(
     The corpus is not shuffled: the benchmark travels to it, with one pass for every `index_bytes` of its text.
 
     Null and empty texts match nothing, on either side. Items without an id are ignored. Repeated items change
-    nothing, and repeated documents and those without an id each get their answer.
+    nothing, and repeated documents and those without an id each get their answer. An empty benchmark finds nothing,
+    no documents give no rows, and other columns are ignored.
     """
 
     def add_matches(rows: DataFrame, matches: Column) -> DataFrame:

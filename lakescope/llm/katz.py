@@ -157,6 +157,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     `score` is the log10 probability of the whole text, end token included. `base_score` is the same under unigram
     counts with a half added to each, as a yardstick, and `n_known` counts the tokens that training has seen.
     A null or empty text is its end token alone. Repeated rows, and rows without an id, each get their score.
+    No rows give no rows; other columns are ignored.
     """
     base_total = model.train_tokens + 0.5 * (sum(model.spectrum.values()) + bool(model.texts) + 1)
     count = F.col("occurrences")

@@ -83,7 +83,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the calibrated probability of `language`; ties go to the name that sorts first. A text that is null
     or has no letter is `UNDETERMINED` with score 0, and so is every text if the model knows no language.
-    Repeated rows, and rows without an id, each get their answer.
+    Repeated rows, and rows without an id, each get their answer. No rows give no rows; other columns are ignored.
     """
     guessed = docs.select("doc_id", _guess(F.col("text"), model).alias("guess"))
     return guessed.select("doc_id", "guess.language", "guess.score")

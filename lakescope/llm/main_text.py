@@ -21,6 +21,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
 
     A page that is alone on its host is judged by its own structure. Null or empty HTML gives an empty text. Pages
     without a usable URL count as one host. Repeated rows, and rows without an id, each get their text.
+    No rows give no rows; other columns are ignored.
     """
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
     large_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")

@@ -39,7 +39,7 @@ def mix_sources(
     large source. The result depends on the rows and the `seed` only.
 
     A null text has size 0. A null source is a source like any other, named None. A source without weight or words
-    gives nothing. Repeated rows are drawn each on its own.
+    gives nothing. Repeated rows are drawn each on its own. No rows give no rows; other columns are ignored.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -29,7 +29,8 @@ def top_k(
     `exclude_self` a query never finds the candidate that has its id.
 
     A row with a null id, vector or component takes no part. Shorter vectors count as padded with zeros. Of rows
-    that share an id, the greatest vector counts. Scores must fit a long.
+    that share an id, the greatest vector counts. Scores must fit a long. If either side is empty, so is the result;
+    other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -52,7 +52,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     `clauses` has the start, end and weight of every clause of the whole text that the grammar matches, and `score`,
     from 0 to 1, rises with their weights. A null or empty text scores like any other without such a clause.
-    Repeated rows, and rows without an id, each get their score.
+    Repeated rows, and rows without an id, each get their score. No rows give no rows; other columns are ignored.
     """
     matched = docs.select("doc_id", _match(F.col("text"), model.lexicon).alias("match"))
     return matched.select("doc_id", _score(F.col("match"), model).alias("score"), "match.clauses")

@@ -36,7 +36,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
     A URL that no rule fits, such as a null or malformed one, has a null rule and the `default` verdict. Repeated
     pages stay repeated and repeated rules change nothing. A rule's null path fits every path; a rule without a
-    host or with an unknown verdict is ignored.
+    host or with an unknown verdict is ignored. No pages give no rows; other columns are ignored.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
