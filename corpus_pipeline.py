@@ -1,7 +1,9 @@
 """From raw documents to a training mix: language, toxicity, near duplicates, benchmark leaks, source weights.
 
 A stage is a function of the session, the documents that are still in, and the folder of tables. All but the last
-return some of their input rows unchanged.
+return some of their input rows unchanged, further columns included whatever their names. Texts count whole however
+long they are, a null language or source rejects nothing, and an empty table stays empty. Repeated rows share their
+fate until the third stage keeps one of them.
 """
 
 from __future__ import annotations
