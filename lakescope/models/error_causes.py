@@ -23,7 +23,7 @@ PARTNERS_IN_INCIDENT = 3
 # Python's stack frames with their source lines, the JVM's, line breaks, quoted names and paths.
 _PARTICULARS = (
     (r'Traceback \(most recent call last\):|\R(\h+)File ".*", line \d+.*(?:\R\1\h.*)*+', ""),
-    (r"\R\h+(?:at [^\s(]++(?:\(.*\))?|\.\.\. \d+ more)\h*+(?=\R|\z)", ""),
+    (r"\R\h+(?:at [^\s(]++(?:\(.*\)|,? line \d+)?|\.\.\. \d+ more)\h*+(?=\R|\z)", ""),
     (r"\R", " "),
     (r"""(?U)(?<!\w)(?:"[^"]*"|'[^']*'|`[^`]*`)(?!\w)""", "<text>"),
     (r"(?<!\S)[^\s/\\]*+[/\\]\S*+", "<path>"),

@@ -140,9 +140,10 @@ def run_on(spark, folder, query, **tables):
 
 def test_indented_causes_stay_apart_and_translations_meet_without_sharing_a_run(spark, tmp_path):
     # Made-up messages. Only the last three ever stand in one run.
+    frames = "".join(f"\n\tat step_{name} line 7" for name in "abcdefgh")
     causes = [
         ["Job failed:\n  disk full", "Job failed:\n  disk full\n\tat a.B.c(B.java:7)\n\t... 3 more"],
-        ["Job failed:\n  at least one quota is used up"],
+        ["Job failed:\n  at least one quota is gone", "Job failed:\n  at least one quota is gone" + frames],
         ["Access denied for folder /a", "Zugriff verweigert für Ordner /b", "Accès refusé au dossier /c"],
         ["Lease lost", "租约丢失", "Аренда потеряна"],
     ]
