@@ -26,7 +26,7 @@ _FOOTER = (
     "fields array<struct<column_key:string,name:string,type:string,nullable:boolean>>, "
     "partitions array<struct<key:string,value:string>>, error string"
 )
-_VALUE_COUNTS = "table_name string, column_key string, value binary, rows bigint"
+_VALUE_COUNTS = "table_name string, column_key string, counts array<struct<value:binary,rows:bigint>>"
 
 
 def packed_feed(lake: DataFrame, base: str, table: str | None = None) -> DataFrame:
@@ -134,7 +134,9 @@ def _read_values(files: DataFrame, read: Callable[[File], Iterator[list]]) -> Da
         except Exception as error:
             yield _value_counts(split, None, pa.array([blame(split, error).encode()]))
 
-    return map_file_batches(file_splits(files), read_or_report, _VALUE_COUNTS)
+    # Table and column are named once per batch of values, and only Spark repeats them.
+    counted = map_file_batches(file_splits(files), read_or_report, _VALUE_COUNTS)
+    return counted.select("table_name", "column_key", F.inline("counts"))
 
 
 def _by_key(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -143,9 +145,9 @@ def _by_key(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 
 
 def _value_counts(split: File, column_key: str | None, values: pa.Array) -> list:
-    distinct, counts = counted_values(values)
-    labels = [pa.repeat(pa.scalar(label, pa.string()), len(distinct)) for label in (split["table_name"], column_key)]
-    return [*labels, distinct, counts]
+    counts = pa.StructArray.from_arrays(counted_values(values), ["value", "rows"])
+    labels = [pa.array([label], pa.string()) for label in (split["table_name"], column_key)]
+    return [*labels, pa.ListArray.from_arrays([0, len(counts)], counts)]
 
 
 def blame(file: File, error: Exception) -> str:
