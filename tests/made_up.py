@@ -107,6 +107,7 @@ def _landing():
         "tail.json": b'\xef\xbb\xbf{"a":"]}\\\\"}\ncaf\xe9',
         "latin.json": b'{"a":"caf\xe9"}',
         "cases.json": b'[{"s":{"id":1},"d":"x","d":1,"f":1.0,"\\u00c4":{"a:b,c>":0}},{"s":{"ID":1},"f":1,"q":"\\","}]',
+        "nan.json": b'[{"NaN":"Infinity","n":NaN},{"n":-1,"i":[-Infinity]}]',
         "hole.json": b'[{"a":1},]',
         "no_comma.json": b'[{"a":1} {"a":2}]',
         "break.json": b'{"a":"line\nbreak"}',

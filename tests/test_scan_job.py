@@ -171,6 +171,7 @@ def test_a_damaged_avro_file_keeps_all_its_declared_rows_and_stops_no_other(spar
         "whole.avro": whole,
         "values.avro": avro_bytes({"a": "string"}, [sound, ruined, sound, sound]),
         "length.avro": whole.replace(sync + avro_long(10) + avro_long(60), sync + avro_long(10) + avro_long(59), 1),
+        "huge.avro": avro_bytes({"a": "string"}, [sound] * 3 + [[avro_long(2**31 - 99)] * 10]),
         "cut.avro": whole[:-20],
         "codec.avro": avro_bytes({"a": "string"}, [sound] * 4, "unheard-of"),
     }
@@ -181,13 +182,20 @@ def test_a_damaged_avro_file_keeps_all_its_declared_rows_and_stops_no_other(spar
         assert_same_rows(found, [("lake/whole.avro", 40, 0, True), *expected])
 
 
+def test_records_that_do_not_fill_the_last_avro_block_are_damage(spark, tmp_path):
+    files = files_in(spark, tmp_path, {"a.avro": avro_bytes({"a": "long"}, [[avro_long(1)], [avro_long(1) * 2]])})
+    assert_same_rows(read_records(files).selectExpr("row_count", "scan_error is null"), [(2, False)])
+
+
 def test_an_avro_record_may_refer_to_itself_and_hold_unions(spark, tmp_path):
     suit = {"type": "enum", "name": "suit", "symbols": ["a"]}
     fields = {"next": ["null", "row"], "either": ["null", "int", "string"], "suit": suit, "nothing": "null"}
     last = b"\0" + b"\2\2" + b"\0"
     contents = {"list.avro": avro_bytes(fields, [[last, b"\2" + last + b"\0\0", last]])}
-    records = read_records(files_in(spark, tmp_path, contents))
-    assert_same_rows(records.select("row_count", "column_stats.null_count", "scan_error"), [(3, [2, 1, 0, 3], None)])
+    files = files_in(spark, tmp_path, contents)
+    counts = read_records(files).select("row_count", "column_stats.null_count", "scan_error")
+    assert_same_rows(counts, [(3, [2, 1, 0, 3], None)])
+    assert_same_rows(sample_rows(files).selectExpr("get_json_object(sample_values, '$.suit')"), [("a",)] * 3)
 
 
 def test_a_large_json_array_is_dealt_out_and_what_follows_it_never_matters(spark, tmp_path, monkeypatch):
