@@ -170,20 +170,27 @@ def _cover(seeds: Lexicon, ranked: list[Row], hits: pa.Table) -> Lexicon:
 
     `hits` (place, doc_id, count) has at most a row per entry and sampled example.
     """
-    _, example = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
-    counts, explained = hits["count"].to_numpy(), np.zeros(len(example), np.int64)
+    ids, example = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
+    counts, explained, adopted = hits["count"].to_numpy(), np.zeros(len(ids), np.int32), {}
     words, stems = dict(seeds.words), {}
     for place, own in groups(hits["place"].to_numpy()):
         entry, precision, uses = ranked[place].entry, ranked[place].precision, counts[own].sum()
-        is_seed, is_covered = words.get(entry) in ("insult", "slight"), entry.startswith(tuple(stems))
+        letters, is_stem = entry.removesuffix("*"), entry.endswith("*")
+        is_seed = words.get(entry) in ("insult", "slight")
         if is_seed and precision >= INSULT_PRECISION:
             words[entry] = "insult"
-        is_needed = len(own) > 1 and (explained[example[own]] < EXPLAINED_BY).any() and entry not in words
-        if is_needed and not is_covered:
-            kind = "insult" if precision * uses / (uses + 1) >= INSULT_PRECISION else "slight"
-            (stems if entry.endswith("*") else words)[entry.removesuffix("*")] = kind
-        if (is_seed or is_needed) and not is_covered:
-            explained[example[own]] += counts[own]
+        if entry.startswith(tuple(stems)):
+            continue
+        # A stem gains nothing from the uses that longer entries have explained already.
+        gain = np.bincount(example[own], counts[own], len(ids)).astype(np.int32)
+        gain -= sum(earlier for longer, earlier in adopted.items() if is_stem and longer.startswith(letters))
+        is_needed = np.count_nonzero(gain) > 1 and gain[explained < EXPLAINED_BY].any() and entry not in words
+        if is_needed:
+            is_sure = precision * uses / (uses + 1) >= INSULT_PRECISION
+            (stems if is_stem else words)[letters] = "insult" if is_sure else "slight"
+        if is_seed or is_needed:
+            explained += gain
+            adopted[entry] = gain
     return Lexicon(words, stems)
 
 
