@@ -3,8 +3,8 @@
 Two sets as similar as a threshold asks must share a shingle among the first few of each, whatever the order. Rare
 shingles first makes that filter sharp, and a shingle that no other document has is left out of the prefix at once.
 
-Document frequencies are exact and cover the whole corpus, yet no row is shuffled per shingle: each block of
-documents sends a packed list of its shingles to each shard, and gets back one byte for each.
+Document frequencies cover the whole corpus. Each block of documents sends one row to each shard, with five bytes
+for every shingle that it has there, and gets back one byte for each.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakescope.llm.arrays import offsets, pack, ranges, runs, scramble, tally, unpack
+from lakescope.llm.arrays import offsets, ranges, runs, scramble, tally
 from lakescope.llm.text import ROW_BYTES, SLICE_BYTES, lower_words
 
 BLOCKS_PER_SHARD = 4
@@ -37,7 +38,7 @@ def shingle_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes:
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
     shards = math.ceil(blocks / BLOCKS_PER_SHARD)
-    tasks = max(math.ceil(blocks / BLOCKS_PER_SHARD), min(blocks, docs.sparkSession.sparkContext.defaultParallelism))
+    tasks = max(shards, min(blocks, docs.sparkSession.sparkContext.defaultParallelism))
 
     def by_block():
         placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
@@ -46,20 +47,19 @@ def shingle_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes:
     def ask(block: pa.Table) -> pa.Table:
         distinct, counts = tally(_hashed_sets(block["text"].combine_chunks(), words)[0])
         shard = ((distinct >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-        starts, _ = runs(shard)
-        keys, counts = (np.split(values.astype(np.uint32), starts)[1:] for values in (distinct, counts))
+        starts, lengths = runs(shard)
         return pa.table(
             {
                 "shard": shard[starts],
                 "block": pa.repeat(block["block"][0], len(starts)),
-                "keys": pa.array([part.tobytes() for part in keys], pa.binary()),
-                "counts": pa.array(map(pack, counts), pa.binary()),
+                "keys": _as_rows(distinct.astype(np.uint32), lengths),
+                "counts": _as_rows(np.minimum(counts, 255).astype(np.uint8), lengths),
             }
         )
 
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
-        bands = [unpack(packed, np.uint8) for packed in answers.sort_by("shard")["bands"].to_pylist()]
-        return _describe(block.sort_by("doc_id"), np.concatenate([np.zeros(0, np.uint8), *bands]), words, threshold)
+        bands = _from_rows(answers.sort_by("shard")["bands"], np.uint8)
+        return _describe(block.sort_by("doc_id"), bands, words, threshold)
 
     questions = by_block().applyInArrow(ask, "shard long, block long, keys binary, counts binary")
     answers = questions.repartition(shards, "shard").groupBy("shard")
@@ -67,6 +67,15 @@ def shingle_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes:
     return by_block().cogroup(answers.groupBy("block")).applyInArrow(describe, SETS)
 
 
+def _as_rows(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    bounds = (offsets(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
+def _from_rows(rows: pa.ChunkedArray, kind: type[np.generic]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy()), kind)
+
+
 def _hashed_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, one text after another, and how many each has."""
     terms = lower_words(texts)
@@ -91,18 +100,17 @@ def _hashed_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _answer(questions: pa.Table) -> pa.Table:
     """For each shingle asked about, its frequency band: 0 if one document has it, 1 for two or three, and so on.
 
-    Shingles that agree in their shard and 32 further bits are counted together. That makes them look commoner, to
-    every document alike, which any order may.
+    Shingles that agree in their shard and 32 further bits are counted together, and a block adds at most 255. That
+    moves some bands, but for every document alike, and none to 0. Results are exact under any such order.
     """
-    keys = [np.frombuffer(part, np.uint32) for part in questions["keys"].to_pylist()]
-    counts = np.concatenate([unpack(part, np.uint32) for part in questions["counts"].to_pylist()])
-    placed = np.sort(np.concatenate(keys).astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
+    keys, counts = _from_rows(questions["keys"], np.uint32), _from_rows(questions["counts"], np.uint8)
+    placed = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     order = placed.astype(np.uint32)
     starts, lengths = runs(placed >> 32)
     bands = np.empty(len(order), np.uint8)
-    bands[order] = np.repeat(np.log2(np.add.reduceat(counts[order], starts)).astype(np.uint8), lengths)
-    parts = np.split(bands, offsets([len(part) for part in keys])[1:-1])
-    return questions.select(["shard", "block"]).append_column("bands", pa.array(map(pack, parts), pa.binary()))
+    bands[order] = np.repeat(np.log2(np.add.reduceat(counts[order], starts, dtype=np.int64)), lengths)
+    asked = pc.binary_length(questions["counts"]).to_numpy()
+    return questions.select(["shard", "block"]).append_column("bands", _as_rows(bands, asked))
 
 
 def _describe(block: pa.Table, distinct_bands: np.ndarray, words: int, threshold: Fraction) -> pa.Table:
