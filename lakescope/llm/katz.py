@@ -142,7 +142,7 @@ def train_katz(
         spectrum=spectrum,
         texts=texts,
         ranked_words=ranked_words,
-        shard_tokens=capacity,
+        shard_tokens=shard_tokens,
         layout=layout,
         unigrams=unigrams,
         discounts=(word_discounts, bigram_discounts, trigram_discounts),
@@ -282,11 +282,12 @@ def _with_backoff_weights(counted: DataFrame, unigrams: Unigrams, *discounts: Di
 def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     """`ROW_KEY` and the part of the score that one shard contributes.
 
-    A context that fills several shards' worth of text cannot be divided, so its shard is copied instead and the
-    documents are dealt over the copies.
+    A shard that will be asked about much more than `shard_tokens`, because it holds a hot context or because far
+    more is scored than was learned from, is copied, and the partitions of `docs` are dealt over the copies.
     """
     layout, unigrams, discounts = model.layout, model.unigrams, model.discounts[1:]
-    shards = model.shards.withColumn("replicas", F.ceil(F.col("tokens") / (2 * model.shard_tokens)))
+    asked_tokens = F.col("tokens") * (max(docs.count(), 1) / max(model.texts, 1))
+    shards = model.shards.withColumn("replicas", F.ceil(asked_tokens / (2 * model.shard_tokens)))
     crowded = shards.where("replicas > 1").select("shard", "replicas").toArrow().sort_by("shard")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,12 +323,13 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
                 yield pa.RecordBatch.from_struct_array(documents.values).append_column("score", pa.array(sums))
 
     asked = "route long, keys binary, askers binary, documents array<struct<doc_id long, checksum int>>"
-    questions = keyed(docs).withColumn("lot", F.hash(*ROW_KEY)).mapInArrow(ask, asked)
+    questions = keyed(docs).withColumn("lot", F.spark_partition_id()).mapInArrow(ask, asked)
     routes = F.transform(F.sequence(F.lit(0), F.col("replicas") - 1), lambda n: F.col("shard") + n * layout.shards)
     copies = shards.withColumn("route", F.explode(routes)).drop("shard", "tokens", "replicas")
     return (
         copies.unionByName(questions, allowMissingColumns=True)
-        .repartition(layout.shards, "route")
+        .withColumn("route", F.col("route").cast("int"))
+        .repartitionById(layout.shards + sum(crowded["replicas"].to_pylist()) - len(crowded), "route")
         .sortWithinPartitions("route", F.col("keys").isNotNull())
         .mapInArrow(answer, "doc_id long, checksum int, score double")
     )
