@@ -1,11 +1,14 @@
-"""Token counts without token ids: each distinct pre-token of the corpus is cut into pieces only once."""
+"""Token counts without token ids: each distinct pre-token of the corpus is cut into pieces only once.
+
+Texts are cut into pre-tokens, as they are written, at places across which the tokenizer forms no piece: before the
+space that starts a word and, if its pre-tokenizer agrees, around sentence marks. That takes array operations only.
+Normalising, any finer splitting and the merges are left to the library, once per distinct pre-token.
+"""
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +23,10 @@ from lakescope.llm.term_tables import add_up, commonest, count_of_counts, count_
 from lakescope.llm.text import Terms
 from lakescope.session import pin
 
-CACHED_CHUNKS = 1 << 18
+SENTENCE_MARKS = ".,;:!?\n"
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, common_pre_tokens: int = 1 << 16) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, common_pre_tokens: int = 1 << 19) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row of `docs` (doc_id, text).
 
     `tokenizer_file` is a `tokenizers` .json or a `sentencepiece` .model file whose pieces do not reach across
@@ -32,92 +35,81 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common_pre_tokens: int =
     shuffle; the number changes no result.
 
     A null or empty text has no bytes and no tokens. Repeated rows, and rows without an id, each get their count.
+    No rows give no rows; other columns are ignored.
     """
     file = Path(tokenizer_file)
-    if file.suffix not in _KINDS:
-        raise ValueError(f"expected a {' or '.join(_KINDS)} tokenizer file, not {file.name}")
-    tokenizer = _KINDS[file.suffix](file.read_bytes())
+    if file.suffix not in _LOADERS:
+        raise ValueError(f"expected a {' or '.join(_LOADERS)} tokenizer file, not {file.name}")
+    pre_tokenizer, pieces = _LOADERS[file.suffix](file.read_bytes())
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = pa.array(map(tokenizer.pieces, batch["term"].to_pylist()), pa.int64())
-            yield batch.append_column("n_tokens", pieces)
+            yield batch.append_column("n_tokens", pa.array(map(pieces, batch["term"].to_pylist()), pa.int64()))
 
-    distinct = count_terms(docs, tokenizer.pre_tokens)
+    distinct = count_terms(docs, pre_tokenizer.split)
     table = pin(distinct.mapInArrow(count_pieces, "term string, occurrences long, n_tokens long"))
     common = commonest(table, count_of_counts(table), common_pre_tokens)
-    totals = add_up(term_sums(docs, tokenizer.pre_tokens, table, common, {"n_tokens": 0}))
+    totals = add_up(term_sums(docs, pre_tokenizer.split, table, common, {"n_tokens": 0}))
     return totals.select("doc_id", "n_bytes", "n_tokens")
 
 
-class _JsonTokenizer:
-    """The stages of a `tokenizers` pipeline, run one by one. The pipeline is built when a task first needs it."""
-
-    def __init__(self, definition: bytes):
-        self._definition = definition
-        added = json.loads(definition)["added_tokens"]
-        if any(token[option] for token in added for option in ("normalized", "single_word", "lstrip", "rstrip")):
-            raise ValueError("only added tokens that are matched as they stand are supported")
-        self._added = {token["content"] for token in added}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    @cached_property
-    def _stages(self) -> tuple:
-        library = Tokenizer.from_buffer(self._definition)
-        return library.normalizer, library.pre_tokenizer, library.model
-
-    @cached_property
-    def _cached_split(self):
-        return lru_cache(CACHED_CHUNKS)(self._split)
-
-    def _split(self, chunk: str) -> tuple[str, ...]:
-        normalizer, pre_tokenizer, _ = self._stages
-        found = []
-        for part in filter(None, self._around_added.split(chunk)):
-            if part in self._added:
-                found.append(part)
-            else:
-                normal = normalizer.normalize_str(part) if normalizer else part
-                found += [pre_token for pre_token, _ in pre_tokenizer.pre_tokenize_str(normal)]
-        return tuple(found)
-
-    def pre_tokens(self, texts: pa.Array) -> Terms:
-        chunks = _chunks(texts)
-        parts = list(map(self._cached_split, chunks.vocabulary.to_numpy(zero_copy_only=False)))
-        return chunks.split_into(pa.array(parts, pa.list_(pa.string())))
-
-    def pieces(self, pre_token: str) -> int:
-        _, _, model = self._stages
-        return 1 if pre_token in self._added else len(model.tokenize(pre_token))
-
-
-class _SentencePieceTokenizer:
-    """A `sentencepiece` model, whose pre-tokens are words with the space before them."""
-
-    def __init__(self, definition: bytes):
-        self._model = SentencePieceProcessor(model_proto=definition)
-
-    def pre_tokens(self, texts: pa.Array) -> Terms:
-        return _chunks(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")))
-
-    def pieces(self, pre_token: str) -> int:
-        # The library puts the leading space back, except before nothing at all.
-        return len(self._model.encode(pre_token[1:])) or len(self._model.encode("a ")) - len(self._model.encode("a"))
-
-
-_KINDS = {".json": _JsonTokenizer, ".model": _SentencePieceTokenizer}
-
-
-def _chunks(texts: pa.Array) -> Terms:
-    """Texts cut before every space that follows a visible character, which is inside no pre-token."""
-    _, bounds, content = texts.cast(pa.string()).buffers()
-    bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)
-    spaces = np.flatnonzero(data[bounds[0] : bounds[-1]] == 0x20) + bounds[0]
-    last, second_last, third_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
-    # In UTF-8, white space beyond ASCII is two bytes from C2 or three bytes from E1, E2 or E3.
-    may_be_blank = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    cuts = np.sort(np.concatenate([bounds, spaces[~may_be_blank]]).astype(np.int32))
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return Terms.from_lists(list_array(chunks, np.diff(np.searchsorted(cuts, bounds))))
+@dataclass(frozen=True)
+class PreTokenizer:
+    """The `marks` that a tokenizer keeps apart from letters, and whether it puts a space before the text."""
+
+    marks: bytes
+    adds_space: bool
+
+    def split(self, texts: pa.Array) -> Terms:
+        if self.adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        texts = texts.cast(pa.string())
+        _, bounds, content = texts.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        inner = self._cuts(np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]) + bounds[0]
+        cuts = np.sort(np.concatenate([bounds, inner]).astype(np.int32))
+        pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        return Terms.from_lists(list_array(pre_tokens, np.diff(np.searchsorted(cuts, bounds))))
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        def is_letter(places: np.ndarray) -> np.ndarray:
+            return (data.take(places, mode="clip") | 0x20) - ord("a") < 26
+
+        spaces = np.flatnonzero(data == ord(" "))
+        last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+        # A run of white space stays whole. Beyond ASCII that is two bytes from C2, or three from E1, E2 or E3.
+        may_follow_blank = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+        marks = np.flatnonzero(np.isin(data, np.frombuffer(self.marks, np.uint8), kind="sort"))
+        ends_run = is_letter(marks + 1) & (data.take(marks - 1, mode="clip") - 0x21 < 0x5E)
+        return np.concatenate([spaces[~may_follow_blank], marks[is_letter(marks - 1)], marks[ends_run] + 1])
+
+
+def _load_json(definition: bytes) -> tuple[PreTokenizer, Callable[[str], int]]:
+    library = Tokenizer.from_buffer(definition)
+    library.no_padding()
+    library.no_truncation()
+
+    def ids(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
+
+    def may_cut(*parts: str) -> bool:
+        return ids("".join(parts)) == [piece for part in parts for piece in ids(part)]
+
+    def stands_apart(mark: str) -> bool:
+        spans = [span for _, span in library.pre_tokenizer.pre_tokenize_str(f"a{mark}b")]
+        return (spans[0], spans[-1]) == ((0, 1), (2, 3)) and may_cut("a", mark, "b") and mark not in added
+
+    added = "".join(token.content for token in library.get_added_tokens_decoder().values())
+    if library.pre_tokenizer is None or not may_cut("a", " b"):
+        raise ValueError("the tokenizer does not cut texts into words")
+    return PreTokenizer("".join(filter(stands_apart, SENTENCE_MARKS)).encode(), False), lambda text: len(ids(text))
+
+
+def _load_sentencepiece(definition: bytes) -> tuple[PreTokenizer, Callable[[str], int]]:
+    model = SentencePieceProcessor(model_proto=definition)
+    lone_space = len(model.encode("a ")) - len(model.encode("a"))
+    # The library puts the leading space back, except before nothing at all.
+    return PreTokenizer(b"", True), lambda text: lone_space if text == " " else len(model.encode(text[1:]))
+
+
+_LOADERS = {".json": _load_json, ".model": _load_sentencepiece}
