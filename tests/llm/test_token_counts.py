@@ -11,8 +11,8 @@ from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpus import documents, odd_documents
 
 FRAGMENTS = [
-    *["it's", "I'LL", "12", "3.5", "Σ", "İ", "é", "e\u0301", "\u0301", "漢", "🙂", "'", "!?", "▁", "\x1c", "word", ".", ","],
-    *[" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85"],
+    *["it's", "I'LL", "12", "3.5", "Σ", "İ", "é", "e\u0301", "\u0301", "漢", "🙂", "'", "!?", "▁", "\x1c", "word"],
+    *[" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", ".", ","],
     *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<s>"],
 ]
 
