@@ -210,6 +210,12 @@ def test_a_large_json_array_is_dealt_out_and_what_follows_it_never_matters(spark
         assert blocks.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_a_document_that_is_nested_too_deeply_stops_no_other(spark, tmp_path):
+    depths = json_documents.MAX_DEPTH, 900
+    files = files_in(spark, tmp_path, {f"{depth}.json": b'{"a":' * depth + b"1" + b"}" * depth for depth in depths})
+    assert_same_rows(read_records(files).selectExpr("row_count", "schema_json is null"), [(1, False), (None, True)])
+
+
 def test_json_numbers_keep_their_spelling(spark, tmp_path):
     files = files_in(spark, tmp_path, {"a.json": b'{"a": 1.50, "b": 1e3, "c": {"n": 1}, "d": "x \\"1\\" 2"}'})
     assert_same_rows(rows_with_columns(files, "abcd").select(*"abcd"), [("1.50", "1e3", '{"n":1}', 'x "1" 2')])
