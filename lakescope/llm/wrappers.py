@@ -6,7 +6,7 @@ slot. Menus, adverts and comments can vary too, so parts that the markup itself
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -21,7 +21,7 @@ CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 2
 CONTENT_CONSTANT_SHARE, CONTENT_CONSTANT_PAGES = 0.9, 5
 # The content lies in one child if that holds this share of a node's varying text.
 DOMINANT_SHARE = 0.6
-# A child with a content tag but no title must hold this share.
+# This share is enough for a child that has a content tag, or the title together with the longest run of text.
 DECLARED_SHARE = 0.25
 LINK_LIST_SHARE = 0.8
 
@@ -53,7 +53,7 @@ class Shapes:
     def number(self, node: Node) -> int:
         if node not in self._of_node:
             children = tuple(number for number, _ in groupby(map(self.number, node.children)))
-            shape = Shape((node.tag, *node.names[:1]), children, 1 + sum(self._shapes[n].size for n in children))
+            shape = Shape(_label(node), children, 1 + sum(self._shapes[n].size for n in children))
             if shape not in self._numbers:
                 self._numbers[shape] = len(self._shapes)
                 self._shapes.append(shape)
@@ -131,7 +131,8 @@ class Wrapper:
             for filling in {(slots[node], block.text) for node in page.walk() for block in node.blocks}
         )
         self._varying: dict[Node, int] = {}
-        self._varying_in_slot: dict[Slot, int] = defaultdict(int)
+        self._varying_in_slot: Counter[Slot] = Counter()
+        self._fillings = Counter(slots[node] for page in pages for node in page.walk())
         for page in pages:
             self._weigh(page)
 
@@ -142,7 +143,7 @@ class Wrapper:
             before = root.children[: root.children.index(inner)]
             title += [block.text for node in before for block in self._varying_blocks(node) if block.tag in _HEADINGS]
             root = inner
-        fullest = max(root.walk(), key=lambda node: self._varying[node] if node.blocks else -1)
+        fullest = self._fullest_run(root)
         blocks = [
             (block.text, self._is_constant(node, block, in_content=root.tag in _CONTENT_TAGS or node is fullest))
             for node in root.walk()
@@ -187,12 +188,30 @@ class Wrapper:
             best = max(declared, key=weight)
             return best if self._varying[best] >= DOMINANT_SHARE * sum(map(self._varying.get, declared)) else None
 
-        *others, best = sorted((child for child in node.children if self._varying[child]), key=weight) or [None]
-        if best is None or not best.tag or best.tag in FLOW or weight(best)[0] < DOMINANT_SHARE * sum(weights.values()):
+        filled = [child for child in node.children if self._varying[child]]
+        if not filled:
             return None
-        is_repeated = any(self._slots[other] == self._slots[best] for other in others)
-        stands_among_paragraphs = any(block.tag == "p" for other in others for block in other.blocks)
-        return None if is_repeated or stands_among_paragraphs else best
+        # The longest run of text, if it begins with the title, outweighs many short ones such as comments.
+        fullest = self._fullest_run(node)
+        is_titled = _has_title(fullest) and len(fullest.blocks) > 1
+        best = max(filled, key=lambda child: (is_titled and fullest in child.walk(), weight(child)))
+
+        def continues_text(other: Node) -> bool:
+            is_alike = _label(other) == _label(best)
+            has_paragraphs = any(block.tag == "p" for block in (other.all_blocks() if is_alike else other.blocks))
+            return has_paragraphs or self._slots[other] == self._slots[best]
+
+        is_large = weight(best)[0] >= (DECLARED_SHARE if is_titled else DOMINANT_SHARE) * sum(weights.values())
+        stands_alone = not any(continues_text(other) for other in filled if other is not best)
+        return best if best.tag and best.tag not in FLOW and is_large and stands_alone else None
+
+    def _fullest_run(self, top: Node) -> Node:
+        """The run whose slot holds the most varying text each time that it is filled."""
+
+        def usual_weight(run: Node) -> tuple[float, int]:
+            return self._varying_in_slot[self._slots[run]] / self._fillings[self._slots[run]], self._varying[run]
+
+        return max((node for node in top.walk() if node.blocks), key=usual_weight, default=top)
 
 
 def _identity(page: Node) -> tuple[Block, ...]:
@@ -202,6 +221,11 @@ def _identity(page: Node) -> tuple[Block, ...]:
     return tuple(next((node for node in titled if _own_text(node) > half), page).all_blocks())
 
 
+def _label(node: Node) -> tuple:
+    """What two nodes must agree in to be matched. A run of text that holds the title differs from the others."""
+    return (node.tag, *node.names[:1]) if node.tag else ("", _has_title(node))
+
+
 def _has_title(node: Node) -> bool:
     return any(block.tag == "h1" for block in node.all_blocks())
 

@@ -51,6 +51,16 @@ def test_template_is_induced_without_any_hint_in_the_markup(count):
     assert extracted(*map(unlabelled_page, range(count))) == list(map(article, range(count)))
 
 
+def test_varying_adverts_and_long_comments_need_no_hint_either():
+    def page(seed):
+        title, *body = article(seed)
+        comments = "".join(f"<div><p>{prose(-seed * 9 - n, 20)}</p></div>" for n in range(4))
+        content = f"<div>Offer {seed}</div><div><h1>{title}</h1>{paragraphs(body)}</div><div>Visitor {seed}</div>"
+        return f"<div class=a>{content}</div><div class=b>{comments}</div>"
+
+    assert extracted(*map(page, range(8))) == list(map(article, range(8)))
+
+
 def test_lone_page_is_judged_by_its_structure():
     page = """\ufeff<html><head><title>Site</title><style>p{}</style><script>var t="</p>";</script><body>
         <header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div><div><a href=/a>Home</a></div>
