@@ -106,12 +106,12 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, by: str, small_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal an input that is too small to occupy every core out over all of them; leave larger ones alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return rows.repartition(cores, by) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores, by) if size < cores * small_per_core else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

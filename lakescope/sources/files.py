@@ -52,14 +52,18 @@ def file_splits(files: DataFrame, *, whole: bool = False) -> DataFrame:
     """The file set as evenly dealt units of work, with `format`, `split_no` and `split_count`.
 
     A large file becomes several splits of `spark.sql.files.maxPartitionBytes`, unless it is a JSON document
-    or the caller wants files `whole`, to read only their first or last bytes.
+    or the caller wants files `whole`, to read only their first or last bytes. If there are such documents in
+    storage, the column `is_large_document` marks them.
     """
     files = files.withColumn("format", file_format())
     if "location" not in files.columns:
         return spread(files, "file_path").withColumns({"split_count": F.lit(1), "split_no": F.lit(0)})
     spark = files.sparkSession
     split_bytes = _split_bytes(spark)
-    count, size = files.agg(F.count("*"), F.sum("file_size_bytes")).first()
+    is_large_document = F.col("format").eqNullSafe("json") & (F.col("file_size_bytes") > split_bytes)
+    count, size, documents = files.agg(F.count("*"), F.sum("file_size_bytes"), F.count_if(is_large_document)).first()
+    if documents:
+        files = files.withColumn("is_large_document", is_large_document)
     tasks = math.ceil(count / FILES_PER_TASK + (0 if whole else (size or 0) / split_bytes))
     splits = F.when(F.lit(not whole) & (F.col("format") != "json"), F.col("file_size_bytes") / split_bytes)
     return (
@@ -90,9 +94,9 @@ def map_parts(splits: DataFrame, read: Callable[[File], Iterable[dict]], schema:
         except Exception as error:
             yield {"block_at": -1, "scan_error": error_text(error)}
 
-    if "location" not in splits.columns:
+    if "is_large_document" not in splits.columns:
         return map_files(splits, read_or_report, schema)
-    is_large = F.col("format").eqNullSafe("json") & (F.col("file_size_bytes") > _split_bytes(splits.sparkSession))
+    is_large = F.col("is_large_document")
     dealt = map_files(splits.where(is_large), read_or_report, schema).repartition("file_path", "block_at")
     return map_files(splits.where(~is_large), read_or_report, schema).union(dealt)
 
