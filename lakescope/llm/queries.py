@@ -19,6 +19,7 @@ from lakescope.llm.token_counts import count_tokens
 from lakescope.llm.top_k import top_k
 from lakescope.llm.toxicity import score_toxicity, train_toxicity
 from lakescope.llm.url_rules import judge_urls
+from lakescope.session import spread
 from lakescope.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -50,9 +51,14 @@ def cycled_weights(docs: DataFrame) -> dict[str | None, int]:
     return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(SOURCE_WEIGHTS)))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of a few megabytes is often one row group, which would leave all cores but one idle."""
+    return spread(read_table(spark, data_dir, "documents"), "doc_id", small_per_core=2 << 20)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and abusive clauses, learned without the held-out labels."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = is_held_out(CLASSIFIER_FOLDS)
     scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
@@ -61,13 +67,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it contains."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows the context. TOKENIZER_DIR is the default folder."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), file)
+    counts = count_tokens(_documents(spark, data_dir), file)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -92,7 +98,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a Katz trigram model of the documents that are not held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
+    docs, held_out = _documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
     model = train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     scored = score_texts(docs, model)
@@ -101,7 +107,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned without the held-out documents."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(CLASSIFIER_FOLDS)
+    docs, held_out = _documents(spark, data_dir), is_held_out(CLASSIFIER_FOLDS)
     identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out, F.col("language").alias("lang_pred"), "score")
 
