@@ -167,8 +167,8 @@ def _draw(table: DataFrame, count: int, total: int, seed: int) -> DataFrame:
     """Exactly `count` rows, pinned. Unlike `limit`, a slightly too large sample trimmed by number is parallel."""
     columns, surplus = Columns(table), 4 * math.sqrt(count) + 8
     while True:
-        drawn, size = number_rows(columns.rows.sample(min(1.0, (count + surplus) / total), seed), "_row_no")
-        if size >= count or count + surplus >= total:
+        drawn, places = number_rows(columns.rows.sample(min(1.0, (count + surplus) / total), seed), "_row_no")
+        if len(places) >= count or count + surplus >= total:
             return drawn.where(F.col("_row_no") <= count).drop("_row_no").toDF(*columns.names)
         surplus *= 2
 
