@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lakescope.llm.arrays import list_array
+from lakescope.llm.arrays import find, list_array
 from lakescope.llm.term_tables import add_up, commonest, count_of_counts, count_terms, term_sums
 from lakescope.llm.text import Terms
 from lakescope.session import pin
@@ -66,12 +66,14 @@ class PreTokenizer:
         texts = texts.cast(pa.string())
         _, bounds, content = texts.buffers()
         bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-        inner = self._cuts(np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]) + bounds[0]
+        inner = self._cuts(np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]) + bounds[0]
         cuts = np.sort(np.concatenate([bounds, inner]).astype(np.int32))
         pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         return Terms.from_lists(list_array(pre_tokens, np.diff(np.searchsorted(cuts, bounds))))
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Where to cut texts that lie end to end. No cut may depend on a neighbour, or two passes could disagree."""
+
         def is_letter(places: np.ndarray) -> np.ndarray:
             return (data.take(places, mode="clip") | 0x20) - ord("a") < 26
 
@@ -81,6 +83,7 @@ class PreTokenizer:
         may_follow_blank = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
         marks = np.flatnonzero(np.isin(data, np.frombuffer(self.marks, np.uint8), kind="sort"))
         ends_run = is_letter(marks + 1) & (data.take(marks - 1, mode="clip") - 0x21 < 0x5E)
+        ends_run &= ~find(text_starts, marks)[0]
         return np.concatenate([spaces[~may_follow_blank], marks[is_letter(marks - 1)], marks[ends_run] + 1])
 
 
