@@ -29,11 +29,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of equal values."""
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
     is_start = np.ones(len(values), dtype=bool)
     np.not_equal(values[1:], values[:-1], out=is_start[1:])
-    starts = np.flatnonzero(is_start)
+    return np.flatnonzero(is_start)
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal values."""
+    starts = run_starts(values)
     return starts, np.diff(starts, append=len(values))
 
 
@@ -44,12 +49,15 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], counts
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, with the sum of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts, _ = runs(keys)
-    return keys[starts], np.add.reduceat(counts[order], starts)
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some (keys, counts) in order, with their total counts. Empties `parts`, to free them."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    parts.clear()
+    counts = counts[np.argsort(keys)]
+    keys.sort()
+    starts = run_starts(keys)
+    keys = keys[starts]
+    return keys, np.add.reduceat(counts, starts)
 
 
 def merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +67,8 @@ def merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
         held.append(part)
         waiting += len(part[0])
         if waiting > MERGE_KEYS:
-            held, waiting = [summed(*map(np.concatenate, zip(*held)))], 0
-    return summed(*map(np.concatenate, zip(*held))) if len(held) > 1 else held[0]
+            held, waiting = [summed(held)], 0
+    return summed(held) if len(held) > 1 else held[0]
 
 
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

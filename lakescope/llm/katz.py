@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.llm import ngrams
-from lakescope.llm.arrays import find, groups, merged, offsets, pack, runs, scramble, summed, tally, unpack
+from lakescope.llm.arrays import find, groups, merged, offsets, pack, run_starts, scramble, summed, tally, unpack
 from lakescope.llm.ngrams import Backoff, Discounts, Unigrams, pack_keys, unpack_keys
 from lakescope.llm.term_tables import ROW_KEY, add_up, commonest, count_of_counts, count_terms, keyed, term_sums
 from lakescope.llm.text import lower_words, slices
@@ -201,20 +201,12 @@ def _count_ngrams(docs: DataFrame, layout: Layout, min_count: int) -> tuple[Data
 
     def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _merge(batches)
-        starts, _ = runs(ngrams.context(keys))
-        kept = counts >= min_count
-        yield pa.record_batch(
-            {
-                "shard": [key[0].as_py()],
-                "family": pa.array([layout.family_of(key[0].as_py())], pa.int64()),
-                "tokens": [counts.sum()],
-                "trigrams": [pack_keys(keys[kept])],
-                "trigram_counts": [pack(counts[kept])],
-                "trigram_totals": [pack(np.add.reduceat(counts, starts)[np.logical_or.reduceat(kept, starts)])],
-                "trigram_spectrum": [ngrams.spectrum(counts)],
-                **_bigram_columns(*summed(ngrams.shorten(keys), counts)),
-            }
-        )
+        shard = key[0].as_py()
+        row = {"shard": [shard], "family": pa.array([layout.family_of(shard)], pa.int64()), "tokens": [counts.sum()]}
+        row |= _trigram_columns(keys, counts, min_count)
+        bigrams = [(ngrams.shorten(keys), counts)]
+        del keys, counts
+        yield pa.record_batch(row | _bigram_columns(*summed(bigrams)))
 
     def count_family(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"family": [key[0].as_py()], **_bigram_columns(*_merge(batches))})
@@ -243,6 +235,16 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return merged((unpack_keys(row["keys"]), unpack(row["counts"], np.int64)) for row in _rows(batches))
 
 
+def _trigram_columns(keys: np.ndarray, counts: np.ndarray, min_count: int) -> dict[str, list]:
+    starts, kept = run_starts(ngrams.context(keys)), counts >= min_count
+    return {
+        "trigrams": [pack_keys(keys[kept])],
+        "trigram_counts": [pack(counts[kept])],
+        "trigram_totals": [pack(np.add.reduceat(counts, starts)[np.logical_or.reduceat(kept, starts)])],
+        "trigram_spectrum": [ngrams.spectrum(counts)],
+    }
+
+
 def _bigram_columns(keys: np.ndarray, counts: np.ndarray) -> dict[str, list]:
     return {"bigrams": [pack_keys(keys)], "bigram_counts": [pack(counts)], "bigram_spectrum": [ngrams.spectrum(counts)]}
 

@@ -25,6 +25,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         starts, _ = runs(offsets(sizes)[:-1] // size)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and an idle one would otherwise hold on to all that it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
