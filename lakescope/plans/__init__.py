@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,5 +31,5 @@ def catalog() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL, over views named after the input tables, that returns what the query does; if there is any."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
