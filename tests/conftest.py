@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Keeps the checkout off the workers' path, so that tasks run as on executors without a copy of the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
