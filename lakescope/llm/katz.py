@@ -1,11 +1,11 @@
 """A trigram language model with Katz backoff (Katz, 1987), trained and evaluated in shards.
 
-An n-gram is one 64-bit key, made of the frequency ranks of its words. It lives in the shard of the last word of its
-context, where everything it backs off to lives too. So weights are normalised, and the recursion runs, without a
-further join. A word too frequent for one shard has several, which divide its trigram contexts among them.
+An n-gram lives in the shard of the last word of its context, where everything it backs off to lives too. So weights
+are normalised, and the recursion runs, within one task. A word too frequent for one shard has several, which divide
+its trigram contexts among them.
 
-Words too rare for a rank share one class, within which each has the probability of its own discounted count. The
-model therefore sums to one over all training words, the end of text and one unknown word.
+Every training word is told apart, in contexts and as the word predicted: the commonest by their frequency ranks, all
+others by 64-bit hashes. The model sums to one over all training words, the end of text and one unknown word.
 """
 
 from __future__ import annotations
@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.llm import ngrams
-from lakescope.llm.arrays import find, groups, merged, offsets, pack, run_starts, scramble, summed, tally, unpack
-from lakescope.llm.ngrams import Backoff, Discounts, Unigrams, pack_keys, unpack_keys
+from lakescope.llm.arrays import find, groups, offsets, pack, scramble, summed, tally, unpack
+from lakescope.llm.ngrams import FIRST_HASHED, Backoff, Discounts, Grams, Unigrams
 from lakescope.llm.term_tables import ROW_KEY, add_up, commonest, count_of_counts, count_terms, keyed, term_sums
-from lakescope.llm.text import lower_words, slices
-from lakescope.session import new_folder, pin, temporary_pins
+from lakescope.llm.text import Terms, lower_words, slices
+from lakescope.session import pin
 
-START, END, RARE, FIRST_RANK = range(4)
+# `UNRANKED` is no token. It is the entry of the layout over whose shards the words without a rank are dealt.
+START, END, UNRANKED, FIRST_RANK = range(4)
 MIN_SHARDS = 32
 MIN_SHARD_TOKENS = 50_000
 
-_BIGRAMS = "bigrams binary, bigram_counts binary, bigram_spectrum array<long>"
+_BIGRAMS = "bigrams array<binary>, bigram_counts binary, bigram_spectrum array<long>"
 _COUNTED = (
-    "shard long, family long, tokens long, trigrams binary, trigram_counts binary, trigram_totals binary, "
+    "shard long, family long, tokens long, trigrams array<binary>, trigram_counts binary, "
     f"trigram_spectrum array<long>, {_BIGRAMS}"
 )
 
@@ -62,27 +63,46 @@ class Layout:
     def family_of(self, shard: int) -> int | None:
         """The first shard of the word that `shard` holds a part of; None if it holds whole words."""
         firsts = self.first_shard[(self.shard_count > 1) & (self.first_shard <= shard)]
-        return int(firsts.max()) if len(firsts) else None
+        return int(firsts.max()) if len(firsts) and firsts.max() != self.first_shard[UNRANKED] else None
 
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        word = ngrams.previous_word(trigrams)
-        return self.first_shard[word] + scramble(ngrams.context(trigrams)).view(np.int64) % self.shard_count[word]
+    def shard_of(self, trigrams: Grams) -> np.ndarray:
+        is_ranked = trigrams.words[0] < FIRST_HASHED
+        entry = np.where(is_ranked, trigrams.words[0], UNRANKED)
+        dealt_by = np.where(is_ranked, trigrams.identities(1), trigrams.identities(0))
+        return self.first_shard[entry] + scramble(dealt_by).view(np.int64) % self.shard_count[entry]
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def trigrams(self, texts: pa.Array) -> tuple[Grams, np.ndarray]:
         """The trigram that ends at each token of some texts, and the number of its text."""
         terms = lower_words(texts)
-        ranks = pc.add(pc.index_in(terms.vocabulary, self.words), FIRST_RANK).fill_null(RARE).to_numpy()
-        tokens = np.insert(ranks[terms.codes], offsets(terms.lengths)[1:], END).astype(np.uint64)
-        history = [tokens]
+        ranks = pc.add(pc.index_in(terms.vocabulary, self.words), FIRST_RANK).fill_null(UNRANKED).to_numpy()
+        hashes, places = np.unique(_hashes(terms.vocabulary.filter(ranks == UNRANKED)), return_inverse=True)
+        numbers = ranks.astype(np.uint32)
+        numbers[ranks == UNRANKED] = places + FIRST_HASHED
+        history = [np.insert(numbers[terms.codes], offsets(terms.lengths)[1:], END)]
         for _ in range(2):
             history.append(np.roll(history[-1], 1))
             history[-1][offsets(terms.lengths + 1)[:-1]] = START
-        return ngrams.trigram(*reversed(history)), np.repeat(np.arange(len(texts)), terms.lengths + 1)
+        return Grams(np.stack([*history[1:], history[0]]), hashes), np.repeat(np.arange(len(texts)), terms.lengths + 1)
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """What turns counts into probabilities. `discounts` are those of words, bigrams and trigrams."""
+
+    discounts: tuple[Discounts, Discounts, Discounts]
+    min_trigram_count: int
+    ranked_masses: np.ndarray
+    unknown_mass: float
+    total_mass: float
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model: two tables in the shared folder, and the bounded part that travels to every task."""
+    """A trained model: tables in the shared folder, and the bounded part that travels to every task.
+
+    A shard has up to three rows in `shards`: its trigrams, its family's bigrams, and the counts of the words without
+    a rank in which these end.
+    """
 
     word_counts: DataFrame
     shards: DataFrame
@@ -91,10 +111,7 @@ class KatzModel:
     ranked_words: int
     shard_tokens: int
     layout: Layout
-    unigrams: Unigrams
-    discounts: tuple[Discounts, Discounts, Discounts]
-    unknown_mass: float
-    rare_mass: float
+    smoothing: Smoothing
 
     @property
     def train_tokens(self) -> int:
@@ -106,15 +123,13 @@ def train_katz(
 ) -> KatzModel:
     """The model of all texts of `docs` (doc_id, text): their lower-cased words, and one end token each.
 
-    Up to `ranked_words` of the commonest words are told apart as contexts. Every n-gram is counted and enters the
-    discounts and totals; as Katz proposes, a trigram seen fewer than `min_trigram_count` times then leaves its
-    whole mass to the backoff. `shard_tokens` bounds the memory of a task and changes no result.
+    Every n-gram is counted and enters the discounts and totals. A trigram seen fewer than `min_trigram_count` times
+    then leaves its whole mass to the backoff. Up to `ranked_words` of the commonest words travel to every task, to
+    balance the shards, and `shard_tokens` is the size that a shard may grow to. Neither changes any result.
 
     A null text is empty, and repeated rows count as often as they occur. Without any rows, every word is unknown.
     """
-    if ranked_words + FIRST_RANK > 1 << ngrams.RANK_BITS:
-        raise ValueError(f"at most {(1 << ngrams.RANK_BITS) - FIRST_RANK} words can have a rank")
-    spark, texts = docs.sparkSession, docs.count()
+    texts = docs.count()
     word_counts = pin(count_terms(docs, lower_words))
     spectrum = count_of_counts(word_counts)
     ranked = commonest(word_counts, spectrum, ranked_words)
@@ -123,31 +138,23 @@ def train_katz(
     ranked_counts, word_discounts = ranked["occurrences"].to_numpy(), Discounts.good_turing(spectrum)
     tokens, kept_mass = int(counts @ words), math.fsum(word_discounts.apply(counts) * words)
     unknown_mass = max(tokens - kept_mass, 1.0)
-    rare_mass = kept_mass - word_discounts.apply(ranked_counts).sum() + unknown_mass
-    masses = np.concatenate([[0, max(texts, 1), rare_mass], word_discounts.apply(ranked_counts)])
-    unigrams = Unigrams(masses / masses.sum())
+    total_mass = kept_mass + unknown_mass + max(texts, 1)
+    ranked_masses = np.concatenate([[0, max(texts, 1), 0], word_discounts.apply(ranked_counts)])
 
     capacity = min(shard_tokens, max(tokens // MIN_SHARDS, MIN_SHARD_TOKENS))
     as_context = np.concatenate([[texts, 0, tokens - ranked_counts.sum()], ranked_counts])
     layout = Layout.balanced(ranked["term"], as_context, capacity)
 
-    location = new_folder(spark, "katz")
-    with temporary_pins(spark):
-        counted, bigram_discounts, trigram_discounts = _count_ngrams(docs, layout, min_trigram_count)
-        weighed = _with_backoff_weights(counted, unigrams, bigram_discounts, trigram_discounts)
-        weighed.write.parquet(location)
+    shards, *discounts = _count_ngrams(docs, layout, word_counts)
     return KatzModel(
         word_counts=word_counts,
-        shards=spark.read.schema(weighed.schema).parquet(location),
+        shards=shards,
         spectrum=spectrum,
         texts=texts,
         ranked_words=ranked_words,
         shard_tokens=shard_tokens,
         layout=layout,
-        unigrams=unigrams,
-        discounts=(word_discounts, bigram_discounts, trigram_discounts),
-        unknown_mass=unknown_mass,
-        rare_mass=float(rare_mass),
+        smoothing=Smoothing((word_discounts, *discounts), min_trigram_count, ranked_masses, unknown_mass, total_mass),
     )
 
 
@@ -160,21 +167,21 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     No rows give no rows; other columns are ignored.
     """
     base_total = model.train_tokens + 0.5 * (sum(model.spectrum.values()) + bool(model.texts) + 1)
-    count = F.col("occurrences")
-    factors = model.discounts[0].factors.tolist()
+    count, smoothing = F.col("occurrences"), model.smoothing
+    factors = smoothing.discounts[0].factors.tolist()
     discounted = count * F.get(F.lit(factors), F.least(count, F.lit(len(factors) - 1)).cast("int"))
     table = model.word_counts.withColumns(
         {
             "known": F.lit(1).cast("long"),
             "base_score": F.log10((count + 0.5) / base_total),
-            "score": F.log10(discounted / model.rare_mass),
+            "score": F.log10(discounted / smoothing.total_mass),
         }
     )
-    ranked = commonest(table.withColumn("score", F.lit(0.0)), model.spectrum, model.ranked_words)
+    ranked = commonest(table, model.spectrum, model.ranked_words)
     unknown = {
         "known": 0,
         "base_score": math.log10(0.5 / base_total),
-        "score": math.log10(model.unknown_mass / model.rare_mass),
+        "score": math.log10(smoothing.unknown_mass / smoothing.total_mass),
     }
     by_word = term_sums(docs, lower_words, table, ranked, unknown)
     return add_up(by_word.unionByName(_ngram_scores(docs, model), allowMissingColumns=True)).select(
@@ -182,122 +189,156 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         (F.col("n_terms") + 1).alias("n_tokens"),
         (F.col("known") + int(model.texts > 0)).alias("n_known"),
         (F.col("base_score") + math.log10((model.texts + 0.5) / base_total)).alias("base_score"),
-        "score",
+        (F.col("score") + math.log10(smoothing.ranked_masses[END] / smoothing.total_mass)).alias("score"),
     )
 
 
-def _count_ngrams(docs: DataFrame, layout: Layout, min_count: int) -> tuple[DataFrame, Discounts, Discounts]:
-    """One row of `_COUNTED` per shard, and the discounts of bigrams and trigrams."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    return Terms(words, np.arange(len(words)), np.array([len(words)])).hashes()
+
+
+def _count_ngrams(docs: DataFrame, layout: Layout, word_counts: DataFrame) -> tuple[DataFrame, Discounts, Discounts]:
+    """The rows of `KatzModel.shards`, and the discounts of bigrams and trigrams."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys, counts = tally(layout.trigrams(batch["text"])[0])
+            grams, rows = layout.trigrams(batch["text"])
+            grams, counts = ngrams.summed([(grams, np.ones_like(rows))])
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"shard": shard, "keys": pack_keys(keys[own]), "counts": pack(counts[own])}
-                    for shard, own in groups(layout.shard_of(keys))
+                    {"shard": shard, "trigrams": grams.take(own).packed(), "trigram_counts": pack(counts[own])}
+                    for shard, own in groups(layout.shard_of(grams))
                 ]
             )
 
     def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _merge(batches)
+        grams, counts = _merge(batches, "trigram")
         shard = key[0].as_py()
-        row = {"shard": [shard], "family": pa.array([layout.family_of(shard)], pa.int64()), "tokens": [counts.sum()]}
-        row |= _trigram_columns(keys, counts, min_count)
-        bigrams = [(ngrams.shorten(keys), counts)]
-        del keys, counts
-        yield pa.record_batch(row | _bigram_columns(*summed(bigrams)))
+        family = layout.family_of(shard)
+        row = {"shard": [shard], "family": pa.array([family], pa.int64()), "tokens": [counts.sum()]}
+        row |= _columns("trigram", grams, counts) | _columns("bigram", *_bigrams(grams, counts))
+        if family is None:
+            # The bigrams of whole words follow from the shard's own trigrams.
+            row |= {"bigrams": pa.nulls(1, pa.list_(pa.binary())), "bigram_counts": pa.nulls(1, pa.binary())}
+        yield pa.record_batch(row)
 
     def count_family(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"family": [key[0].as_py()], **_bigram_columns(*_merge(batches))})
+        yield pa.record_batch({"family": [key[0].as_py()], **_columns("bigram", *_merge(batches, "bigram"))})
 
-    dealt = keyed(docs).select("text").mapInArrow(deal, "shard long, keys binary, counts binary")
+    dealt = keyed(docs).select("text").mapInArrow(deal, "shard long, trigrams array<binary>, trigram_counts binary")
     counted = pin(dealt.repartition(layout.shards, "shard").groupBy("shard").applyInArrow(count_shard, _COUNTED))
     whole, split = counted.where("family IS NULL"), counted.where("family IS NOT NULL")
-    # The shards of a frequent word all need its bigrams, of which there is at most one per rank.
-    parts = split.select("family", F.col("bigrams").alias("keys"), F.col("bigram_counts").alias("counts"))
+    # The shards of a frequent word all need its bigrams, of which there is at most one per distinct word.
+    parts = split.select("family", "bigrams", "bigram_counts")
     families = pin(parts.groupBy("family").applyInArrow(count_family, f"family long, {_BIGRAMS}"))
-    rejoined = split.drop(*families.columns[1:]).join(families.hint("merge"), "family")
+
+    # A shard of whole words is a family of its own.
+    members = counted.select("shard", "tokens", F.coalesce("family", "shard").alias("family"))
+    tables = families.select("family", F.col("bigrams").alias("grams")).union(whole.select("shard", "trigrams"))
+    shards = counted.select("shard", "tokens", "trigrams", "trigram_counts")
+    for shared in (families.drop("bigram_spectrum"), pin(_follower_counts(tables, word_counts))):
+        shards = shards.unionByName(shared.join(F.broadcast(members), "family"), allowMissingColumns=True)
     return (
-        whole.unionByName(rejoined),
+        shards.drop("family"),
         _discounts(whole.select("bigram_spectrum").union(families.select("bigram_spectrum"))),
         _discounts(counted.select("trigram_spectrum")),
     )
 
 
+def _follower_counts(tables: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """(family, follower_counts): how often each of the `ngrams.followers` of a family's `grams` occurs in all texts."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            grams = Grams.unpacked(row["grams"])
+            hashes = grams.hashes[ngrams.followers(grams.words)].view(np.int64)
+            yield pa.record_batch({"family": np.full(len(hashes), row["family"]), "hash": hashes})
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"hash": _hashes(batch["term"]).view(np.int64), "occurrences": batch["occurrences"]})
+
+    def gather(found: pa.Table) -> pa.Table:
+        _, counts = summed([(found["hash"].to_numpy().view(np.uint64), found["occurrences"].to_numpy())])
+        return pa.table({"family": found["family"][:1], "follower_counts": [pack(counts)]})
+
+    known = word_counts.mapInArrow(hashed, "hash long, occurrences long")
+    found = tables.mapInArrow(wanted, "family long, hash long").join(known.hint("merge"), "hash")
+    return found.groupBy("family").applyInArrow(gather, "family long, follower_counts binary")
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):
             yield batch.slice(row, 1).to_pylist()[0]
 
 
-def _merge(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    return merged((unpack_keys(row["keys"]), unpack(row["counts"], np.int64)) for row in _rows(batches))
+def _counted(row: Mapping, order: str) -> tuple[Grams, np.ndarray]:
+    return Grams.unpacked(row[f"{order}s"]), unpack(row[f"{order}_counts"], np.int64)
 
 
-def _trigram_columns(keys: np.ndarray, counts: np.ndarray, min_count: int) -> dict[str, list]:
-    starts, kept = run_starts(ngrams.context(keys)), counts >= min_count
-    return {
-        "trigrams": [pack_keys(keys[kept])],
-        "trigram_counts": [pack(counts[kept])],
-        "trigram_totals": [pack(np.add.reduceat(counts, starts)[np.logical_or.reduceat(kept, starts)])],
-        "trigram_spectrum": [ngrams.spectrum(counts)],
-    }
+def _merge(batches: Iterable[pa.RecordBatch], order: str) -> tuple[Grams, np.ndarray]:
+    return ngrams.merged(_counted(row, order) for row in _rows(batches))
 
 
-def _bigram_columns(keys: np.ndarray, counts: np.ndarray) -> dict[str, list]:
-    return {"bigrams": [pack_keys(keys)], "bigram_counts": [pack(counts)], "bigram_spectrum": [ngrams.spectrum(counts)]}
+def _bigrams(trigrams: Grams, counts: np.ndarray) -> tuple[Grams, np.ndarray]:
+    keys, counts = summed([(trigrams.words[0].astype(np.uint64) << 32 | trigrams.words[-1], counts)])
+    return Grams(np.stack([(keys >> 32).astype(np.uint32), keys.astype(np.uint32)]), trigrams.hashes), counts
+
+
+def _columns(order: str, grams: Grams, counts: np.ndarray) -> dict[str, list]:
+    return {
+        f"{order}s": [grams.packed()],
+        f"{order}_counts": [pack(counts)],
+        f"{order}_spectrum": [ngrams.spectrum(counts)],
+    }
 
 
 def _discounts(spectra: DataFrame) -> Discounts:
     return Discounts.good_turing(dict(spectra.select(F.posexplode(spectra[0])).groupBy("pos").sum("col").collect()))
 
 
-def _load(shard: Mapping, unigrams: Unigrams, bigram_discounts: Discounts, trigram_discounts: Discounts) -> Backoff:
-    """A row of the shard table as a model. Backoff weights that it does not hold yet are worked out."""
-    model = unigrams
-    for order, discounts in (("bigram", bigram_discounts), ("trigram", trigram_discounts)):
-        totals, weights = shard.get(f"{order}_totals"), shard.get(f"{order}_weights")
-        model = Backoff(
-            keys=unpack_keys(shard[f"{order}s"]),
-            counts=unpack(shard[f"{order}_counts"], np.int64),
-            discounts=discounts,
-            lower=model,
-            totals=unpack(totals, np.int64) if totals else None,
-            weights=unpack(weights, np.float64) if weights else None,
-        )
-    return model
-
-
-def _with_backoff_weights(counted: DataFrame, unigrams: Unigrams, *discounts: Discounts) -> DataFrame:
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, shard in enumerate(_rows([batch])):
-                model = _load(shard, unigrams, *discounts)
-                row = batch.slice(number, 1).append_column("bigram_weights", pa.array([pack(model.lower.weights)]))
-                yield row.append_column("trigram_weights", pa.array([pack(model.weights)]))
+class _Shard:
+    """The columns of one shard's rows as a model."""
 
-    counted = counted.drop("family", "bigram_spectrum", "trigram_spectrum")
-    return counted.mapInArrow(weigh, f"{counted.schema.toDDL()}, bigram_weights binary, trigram_weights binary")
+    def __init__(self, stored: Mapping, smoothing: Smoothing):
+        trigrams, trigram_counts = _counted(stored, "trigram")
+        is_split = "bigrams" in stored
+        bigrams, bigram_counts = _counted(stored, "bigram") if is_split else _bigrams(trigrams, trigram_counts)
+        self._hashes = tally(np.concatenate([bigrams.hashes, trigrams.hashes]))[0]
+        bigrams, trigrams = bigrams.numbered_by(self._hashes), trigrams.numbered_by(self._hashes)
+
+        # The probability of a word that ends no n-gram here cancels out of its gain, so 1 stands in for it.
+        hashed, (of_words, of_bigrams, of_trigrams) = np.ones(len(self._hashes) + 1), smoothing.discounts
+        if "follower_counts" in stored:
+            masses = of_words.apply(unpack(stored["follower_counts"], np.int64))
+            hashed[ngrams.followers(bigrams)] = masses / smoothing.total_mass
+        self._unigrams = Unigrams(smoothing.ranked_masses / smoothing.total_mass, hashed)
+        lower = Backoff(bigrams, bigram_counts, of_bigrams, self._unigrams)
+        self._trigrams = Backoff(trigrams, trigram_counts, of_trigrams, lower, smoothing.min_trigram_count)
+
+    def gains(self, trigrams: Grams) -> np.ndarray:
+        """How many times likelier each trigram's word is in its context than without any."""
+        words = trigrams.numbered_by(self._hashes)
+        return self._trigrams.probability(words) / self._unigrams.probability(words)
 
 
 def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """`ROW_KEY` and the part of the score that one shard contributes.
+    """`ROW_KEY` and what the contexts of one shard add to the score of the words alone.
 
     A shard that will be asked about much more than `shard_tokens`, because it holds a hot context or because far
     more is scored than was learned from, is copied, and the partitions of `docs` are dealt over the copies.
     """
-    layout, unigrams, discounts = model.layout, model.unigrams, model.discounts[1:]
+    layout, smoothing = model.layout, model.smoothing
     asked_tokens = F.col("tokens") * (max(docs.count(), 1) / max(model.texts, 1))
     shards = model.shards.withColumn("replicas", F.ceil(asked_tokens / (2 * model.shard_tokens)))
-    crowded = shards.where("replicas > 1").select("shard", "replicas").toArrow().sort_by("shard")
+    crowded = shards.where("replicas > 1").select("shard", "replicas").distinct().toArrow().sort_by("shard")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys, rows = layout.trigrams(batch["text"])
-            order = np.argsort(keys)
-            keys, rows = keys[order], rows[order]
-            routes = layout.shard_of(keys)
+            grams, rows = layout.trigrams(batch["text"])
+            order, _ = ngrams.sort_order(grams.words)
+            routes, rows = layout.shard_of(grams)[order], rows[order]
             is_crowded, at = find(crowded["shard"].to_numpy(), routes)
             replica = batch["lot"].to_numpy()[rows[is_crowded]] % crowded["replicas"].to_numpy()[at]
             routes[is_crowded] += replica * layout.shards
@@ -307,24 +348,29 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "route": [route],
-                        "keys": [pack_keys(keys[own])],
+                        "grams": [grams.take(order[own]).packed()],
                         "askers": [pack((np.cumsum(is_asking) - 1).astype(np.int32)[rows[own]])],
                         "documents": pa.ListArray.from_arrays([0, len(asking)], asking),
                     }
                 )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        route = shard = None
+        route = None
         for batch in batches:
             for row, documents in zip(_rows([batch.drop_columns("documents")]), batch["documents"]):
-                if row["keys"] is None:
-                    route, shard = row["route"], _load(row, unigrams, *discounts)
+                if row["route"] != route:
+                    route, stored, shard = row["route"], {}, None
+                if row["grams"] is None:
+                    stored |= {name: value for name, value in row.items() if value is not None}
+                    continue
+                if stored:
+                    stored, shard = {}, _Shard(stored, smoothing)
+                if shard is None:
                     continue
-                chances = (shard if row["route"] == route else unigrams).probability(unpack_keys(row["keys"]))
-                sums = np.bincount(unpack(row["askers"], np.int32), np.log10(chances))
+                sums = np.bincount(unpack(row["askers"], np.int32), np.log10(shard.gains(Grams.unpacked(row["grams"]))))
                 yield pa.RecordBatch.from_struct_array(documents.values).append_column("score", pa.array(sums))
 
-    asked = "route long, keys binary, askers binary, documents array<struct<doc_id long, checksum int>>"
+    asked = "route long, grams array<binary>, askers binary, documents array<struct<doc_id long, checksum int>>"
     questions = keyed(docs).withColumn("lot", F.spark_partition_id()).mapInArrow(ask, asked)
     routes = F.transform(F.sequence(F.lit(0), F.col("replicas") - 1), lambda n: F.col("shard") + n * layout.shards)
     copies = shards.withColumn("route", F.explode(routes)).drop("shard", "tokens", "replicas")
@@ -332,6 +378,6 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
         copies.unionByName(questions, allowMissingColumns=True)
         .withColumn("route", F.col("route").cast("int"))
         .repartitionById(layout.shards + sum(crowded["replicas"].to_pylist()) - len(crowded), "route")
-        .sortWithinPartitions("route", F.col("keys").isNotNull())
+        .sortWithinPartitions("route", F.col("grams").isNotNull())
         .mapInArrow(answer, "doc_id long, checksum int, score double")
     )

@@ -1,51 +1,118 @@
-"""The arithmetic of one shard of a backoff model: n-gram keys, Good-Turing discounts and the recursion.
+"""The arithmetic of one shard of a backoff model: tables of n-grams, Good-Turing discounts and the recursion.
 
-A key holds, from its high end, the previous word, the word before that (trigrams only) and the word itself.
-Sorted keys are therefore grouped by context.
+A table has one row of numbers each for the previous word, the word before that (trigrams only) and the word itself.
+Sorted n-grams are therefore grouped by context. A common word's number is its rank. Any other word is known by its
+64-bit hash, and its number points into the table's own list of hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from lakescope.llm.arrays import find, pack, runs, unpack
+from lakescope.llm import arrays
+from lakescope.llm.arrays import find, pack, run_starts, runs, tally, unpack
 
-RANK_BITS = 20
+FIRST_HASHED = 1 << 31
 TRUSTED_ABOVE = 5
+LOOKUPS_AT_ONCE = 1 << 17
 
-# The word itself takes whole bytes, so that it is packed apart from its context.
-_WORD_BITS = 24
-_WORD = np.uint64((1 << _WORD_BITS) - 1)
 
+@dataclass(frozen=True)
+class Grams:
+    """N-grams as columns of `words`. The number `FIRST_HASHED + i` stands for the i-th of the sorted `hashes`."""
+
+    words: np.ndarray
+    hashes: np.ndarray
+
+    def take(self, places: np.ndarray) -> Grams:
+        """Some of the n-grams, with only the hashes that they use."""
+        words = self.words.take(places, axis=1)
+        is_hashed = words >= FIRST_HASHED
+        used, numbers = np.unique(words[is_hashed], return_inverse=True)
+        words[is_hashed] = numbers + FIRST_HASHED
+        return Grams(words, self.hashes[used - FIRST_HASHED])
+
+    def numbered_by(self, hashes: np.ndarray) -> np.ndarray:
+        """`words` in the numbers of other sorted `hashes`. Those that are not among them get the next free number."""
+        found, at = find(hashes, self.hashes)
+        numbers = np.full(len(self.hashes), FIRST_HASHED + len(hashes), np.uint32)
+        numbers[found] = at + FIRST_HASHED
+        words, is_hashed = self.words.copy(), self.words >= FIRST_HASHED
+        words[is_hashed] = numbers[words[is_hashed] - FIRST_HASHED]
+        return words
+
+    def identities(self, row: int) -> np.ndarray:
+        """The rank or the hash of each word in a row, which is the same in every table."""
+        words = self.words[row].astype(np.uint64)
+        is_hashed = words >= FIRST_HASHED
+        words[is_hashed] = self.hashes[words[is_hashed] - FIRST_HASHED]
+        return words
+
+    def packed(self) -> list[bytes]:
+        """Sorted n-grams, with each context and each hash as its distance from the one before."""
+        steps = [np.diff(row, prepend=row.dtype.type(0)) for row in (self.hashes, *self.words[:-1])]
+        return [*map(pack, steps), pack(self.words[-1])]
 
-def trigram(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (second << RANK_BITS | first) << _WORD_BITS | word
+    @classmethod
+    def unpacked(cls, packed: Sequence[bytes]) -> Grams:
+        words = np.stack([unpack(row, np.uint32) for row in packed[1:]])
+        np.cumsum(words[:-1], axis=1, dtype=np.uint32, out=words[:-1])
+        return cls(words, np.cumsum(unpack(packed[0], np.uint64)))
 
 
-def context(keys: np.ndarray) -> np.ndarray:
-    return keys >> _WORD_BITS
+def context(words: np.ndarray) -> np.ndarray:
+    return words[0] if len(words) == 2 else words[0].astype(np.uint64) << 32 | words[1]
 
 
-def previous_word(trigrams: np.ndarray) -> np.ndarray:
-    return context(trigrams) >> RANK_BITS
+def shorten(words: np.ndarray) -> np.ndarray:
+    """The n-grams without their oldest word."""
+    return words[1:] if len(words) == 2 else words[::2]
 
 
-def shorten(keys: np.ndarray) -> np.ndarray:
-    """The n-grams without their oldest word."""
-    return context(keys) >> RANK_BITS << _WORD_BITS | keys & _WORD
+def followers(words: np.ndarray) -> np.ndarray:
+    """The rising places, among the hashes, of the words in which some n-gram ends."""
+    return tally(words[-1][words[-1] >= FIRST_HASHED])[0] - FIRST_HASHED
+
 
+def sort_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts n-grams, and where in it each distinct one starts."""
+    order = np.argsort(context(words))
+    keys = _keys(runs(context(words)[order])[1], words[-1][order])
+    order = order[np.argsort(keys)]
+    keys.sort()
+    return order, run_starts(keys)
 
-def pack_keys(ordered: np.ndarray) -> bytes:
-    """Sorted keys, with each context as its distance from the one before."""
-    return pack(np.diff(context(ordered), prepend=np.uint64(0)) << _WORD_BITS | ordered & _WORD)
 
+def summed(parts: list[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray]:
+    """The distinct n-grams of some (n-grams, counts) in order, with their totals. Empties `parts`, to free them."""
+    hashes = tally(np.concatenate([grams.hashes for grams, _ in parts]))[0]
+    words = np.concatenate([grams.numbered_by(hashes) for grams, _ in parts], axis=1)
+    counts = np.concatenate([counts for _, counts in parts])
+    parts.clear()
+    order, starts = sort_order(words)
+    counts = np.add.reduceat(counts[order], starts)
+    return Grams(words.take(order[starts], axis=1), hashes), counts
 
-def unpack_keys(packed: bytes) -> np.ndarray:
-    steps = unpack(packed, np.uint64)
-    return np.cumsum(context(steps)) << _WORD_BITS | steps & _WORD
+
+def merged(parts: Iterable[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray]:
+    """`summed` over any number of parts, each sorted and distinct, in memory that follows the distinct n-grams."""
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[1])
+        if waiting > arrays.MERGE_KEYS:
+            held, waiting = [summed(held)], 0
+    return summed(held) if len(held) > 1 else held[0]
+
+
+def _keys(lengths: np.ndarray, last_words: np.ndarray) -> np.ndarray:
+    """One number per n-gram, for n-grams whose contexts come in runs of these `lengths`."""
+    keys = np.repeat(np.arange(len(lengths)) << 32, lengths)
+    keys |= last_words
+    return keys
 
 
 def spectrum(counts: np.ndarray) -> np.ndarray:
@@ -81,50 +148,54 @@ class Discounts:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The end of the recursion: a probability for each rank."""
+    """The end of the recursion: a probability for each rank, and for each of a table's hashes."""
 
-    probabilities: np.ndarray
+    ranked: np.ndarray
+    hashed: np.ndarray
 
-    def probability(self, keys: np.ndarray) -> np.ndarray:
-        return self.probabilities[keys & _WORD]
+    def probability(self, words: np.ndarray) -> np.ndarray:
+        is_hashed = words[-1] >= FIRST_HASHED
+        result = self.ranked.take(words[-1], mode="clip")
+        result[is_hashed] = self.hashed[words[-1][is_hashed] - FIRST_HASHED]
+        return result
 
 
 class Backoff:
-    """One order of the model over its sorted `keys`, resting on the `lower` one.
+    """One order of the model over the sorted n-grams `words`, resting on the `lower` one.
 
-    `totals` and `weights` are per context. Totals default to the sums of `counts`, and weights to those with which
-    each context's probabilities sum to one.
+    N-grams seen fewer than `min_count` times enter their context's total and then leave their mass to the backoff.
+    Each context has the weight with which its probabilities sum to one.
     """
 
     def __init__(
-        self,
-        keys: np.ndarray,
-        counts: np.ndarray,
-        discounts: Discounts,
-        lower: Backoff | Unigrams,
-        totals: np.ndarray | None = None,
-        weights: np.ndarray | None = None,
+        self, words: np.ndarray, counts: np.ndarray, discounts: Discounts, lower: Backoff | Unigrams, min_count: int = 1
     ):
-        starts, lengths = runs(context(keys))
+        starts, lengths = runs(context(words))
+        totals, is_kept = np.add.reduceat(counts, starts), counts >= min_count
+        if not is_kept.all():
+            words, counts, totals = words[:, is_kept], counts[is_kept], totals[np.logical_or.reduceat(is_kept, starts)]
+            starts, lengths = runs(context(words))
+        left_below = 1 - np.add.reduceat(lower.probability(shorten(words)), starts)
         discounted = discounts.apply(counts)
         kept = np.add.reduceat(discounted, starts)
-        totals = np.add.reduceat(counts, starts) if totals is None else totals
         # A context of which no count is discounted gets one more occurrence, so that no word is impossible in it.
-        totals = totals + (kept >= totals)
-        if weights is None:
-            weights = (1 - kept / totals) / (1 - np.add.reduceat(lower.probability(shorten(keys)), starts))
-        self.lower, self.weights = lower, weights
-        self._keys, self._contexts = keys, context(keys[starts])
-        self._probabilities = discounted / np.repeat(totals, lengths)
-
-    def probability(self, keys: np.ndarray) -> np.ndarray:
+        totals += kept >= totals
+        discounted /= np.repeat(totals, lengths)
+        self._lower, self._weights, self._probabilities = lower, (1 - kept / totals) / left_below, discounted
+        del kept, totals, left_below
+        self._keys, self._contexts = _keys(lengths, words[-1]), context(words)[starts]
+
+    def probability(self, words: np.ndarray) -> np.ndarray:
         """For a stored n-gram its discounted share, else its context's weight times the lower order's probability."""
-        result = np.empty(len(keys))
-        is_stored, at = find(self._keys, keys)
-        result[is_stored] = self._probabilities[at]
-        unseen = keys[~is_stored]
-        backed_off = self.lower.probability(shorten(unseen))
-        has_context, at = find(self._contexts, context(unseen))
-        backed_off[has_context] *= self.weights[at]
-        result[~is_stored] = backed_off
+        lots = np.array_split(words, words.shape[1] // LOOKUPS_AT_ONCE + 1, axis=1)
+        return np.concatenate([self._look_up(lot) for lot in lots])
+
+    def _look_up(self, words: np.ndarray) -> np.ndarray:
+        result, is_unseen = np.ones(words.shape[1]), np.ones(words.shape[1], bool)
+        has_context, contexts = find(self._contexts, context(words))
+        result[has_context] = self._weights[contexts]
+        is_stored, at = find(self._keys, contexts << 32 | words[-1][has_context])
+        stored = np.flatnonzero(has_context)[is_stored]
+        result[stored], is_unseen[stored] = self._probabilities[at], False
+        result[is_unseen] *= self._lower.probability(shorten(words).compress(is_unseen, axis=1))
         return result

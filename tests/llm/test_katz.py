@@ -8,23 +8,20 @@ import pytest
 
 from lakescope.llm import arrays, ngrams, queries
 from lakescope.llm.katz import score_texts, train_katz
-from lakescope.llm.ngrams import Discounts
+from lakescope.llm.ngrams import FIRST_HASHED, Discounts, Grams
 from tests.helpers import dicts, table_rows
 from tests.llm.corpus import by_id, documents, odd_documents, prose, words_of
 
-START, END, RARE = " start", " end", " rare"
+START, END, UNKNOWN = " start", " end", " unknown"
 
 
 class PlainKatz:
-    """The same model in dictionaries, with the words seen at least `ranked_from` times told apart."""
+    """The same model in dictionaries."""
 
-    def __init__(self, texts, ranked_from, min_trigram_count):
+    def __init__(self, texts, min_trigram_count):
         counts = Counter(word for text in texts for word in words_of(text))
-        self.ranked = {word for word, count in counts.items() if count >= ranked_from and len(word) <= 256}
         self.mass = self.discounted(counts)
-        self.unknown = max(counts.total() - sum(self.mass.values()), 1)
-        self.rare = self.unknown + sum(mass for word, mass in self.mass.items() if word not in self.ranked)
-        masses = {END: max(len(texts), 1), RARE: self.rare, **{word: self.mass[word] for word in self.ranked}}
+        masses = {END: max(len(texts), 1), UNKNOWN: max(counts.total() - sum(self.mass.values()), 1), **self.mass}
         self.seen = defaultdict(dict, {(): {token: mass / sum(masses.values()) for token, mass in masses.items()}})
         for order, least in ((2, 1), (3, min_trigram_count)):
             grams = Counter(gram[-order:] for text in texts for gram in self.trigrams(text))
@@ -44,7 +41,7 @@ class PlainKatz:
         return dict(zip(counts, discounts.apply(np.array([*counts.values()], int))))
 
     def trigrams(self, text):
-        tokens = [START, START, *(word if word in self.ranked else RARE for word in words_of(text)), END]
+        tokens = [START, START, *(word if word in self.mass else UNKNOWN for word in words_of(text)), END]
         return zip(tokens, tokens[1:], tokens[2:])
 
     def weight(self, context):
@@ -55,8 +52,7 @@ class PlainKatz:
         return self.seen[context].get(token) or self.weight(context) * self.probability(context[1:], token)
 
     def score(self, text):
-        in_class = [self.mass.get(word, self.unknown) / self.rare for word in words_of(text) if word not in self.ranked]
-        return sum(map(math.log10, in_class + [self.probability(gram[:2], gram[2]) for gram in self.trigrams(text)]))
+        return sum(math.log10(self.probability(gram[:2], gram[2])) for gram in self.trigrams(text))
 
 
 def test_discounts_free_exactly_the_mass_of_the_singletons():
@@ -73,9 +69,16 @@ def test_discounts_stay_usable_on_degenerate_counts(seen):
 
 def test_keys_survive_packing_and_merging(monkeypatch):
     monkeypatch.setattr(arrays, "MERGE_KEYS", 10)
-    keys = np.sort(ngrams.trigram(*np.random.default_rng(0).integers(0, 1 << ngrams.RANK_BITS, (3, 50), np.uint64)))
-    parts = [(ngrams.unpack_keys(ngrams.pack_keys(keys[:n])), np.ones(n, int)) for n in range(51)]
-    merged, counts = arrays.merged(parts)
+    draw = np.random.default_rng(0)
+    ranks, hashed = draw.integers(0, FIRST_HASHED, (3, 50)), FIRST_HASHED + draw.integers(0, 40, (3, 50))
+    words = np.where(draw.random((3, 50)) < 0.5, ranks, hashed).astype(np.uint32)
+    grams = Grams(words, np.sort(draw.integers(0, 2**64, 40, np.uint64))).take(np.lexsort(words[::-1]))
+    parts = [(Grams.unpacked(grams.take(np.arange(n)).packed()), np.ones(n, int)) for n in range(51)]
+    merged, counts = ngrams.merged(parts)
+    assert merged.words.tolist() == grams.words.tolist() and merged.hashes.tolist() == grams.hashes.tolist()
+    assert counts.tolist() == list(range(50, 0, -1))
+    keys = np.sort(ranks[0])
+    merged, counts = arrays.merged((keys[:n], np.ones(n, int)) for n in range(51))
     assert merged.tolist() == keys.tolist() and counts.tolist() == list(range(50, 0, -1))
 
 
@@ -84,16 +87,26 @@ def test_scores_equal_the_plain_recursion(spark, ranked_words, min_count, shard_
     training = [(i, prose(i, i % 70) + " hot pair" * (i % 40)) for i in range(1, 400)] + odd_documents()
     scored = training + [(i, f"{prose(i, 50, 9000)} unheard HOT pair") for i in range(400, 450)]
     model = train_katz(documents(spark, training), ranked_words, min_count, shard_tokens)
-    counts = sorted(Counter(word for _, text in training for word in words_of(text)).values(), reverse=True)
-    plain = PlainKatz([text for _, text in training], max(counts[ranked_words:], default=0) + 1, min_count)
+    plain = PlainKatz([text for _, text in training], min_count)
     result = dicts(score_texts(documents(spark, scored), model))
     assert Counter(row["doc_id"] for row in result) == Counter(doc_id for doc_id, _ in scored)
     expected = {doc_id: plain.score(text) for doc_id, text in scored}
     assert {row["doc_id"]: row["score"] for row in result} == pytest.approx(expected)
-    for context in [(START, START), ("hot", "pair"), ("pair", "hot"), ("w1", RARE), (RARE, "w2"), ("w3", "w1")]:
+    for context in [(START, START), ("hot", "pair"), ("pair", "hot"), ("w1", UNKNOWN), (UNKNOWN, "w2"), ("w3", "w1")]:
         assert sum(plain.probability(context, token) for token in plain.seen[()]) == pytest.approx(1)
 
 
+def test_words_without_a_rank_keep_their_own_ngrams(spark):
+    long = "x" * 300
+    training = ["red apple", "blue sky", f"{long}a {long}b"] * 7
+    scored = ["red apple", "red sky", f"{long}a {long}b", f"{long}b {long}a"]
+    model = train_katz(documents(spark, list(enumerate(training))), ranked_words=0, shard_tokens=10)
+    result = by_id(score_texts(documents(spark, list(enumerate(scored))), model))
+    scores = [result[doc_id]["score"] for doc_id in range(len(scored))]
+    assert scores == pytest.approx(list(map(PlainKatz(training, 1).score, scored)))
+    assert scores[0] > scores[1] and scores[2] > scores[3]
+
+
 def test_empty_tables(spark):
     model = train_katz(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
