@@ -119,13 +119,14 @@ class KatzModel:
 
 
 def train_katz(
-    docs: DataFrame, ranked_words: int = 1 << 18, min_trigram_count: int = 2, shard_tokens: int = 4_000_000
+    docs: DataFrame, ranked_words: int = 1 << 18, min_trigram_count: int = 1, shard_tokens: int = 4_000_000
 ) -> KatzModel:
     """The model of all texts of `docs` (doc_id, text): their lower-cased words, and one end token each.
 
-    Every n-gram is counted and enters the discounts and totals. A trigram seen fewer than `min_trigram_count` times
-    then leaves its whole mass to the backoff. Up to `ranked_words` of the commonest words travel to every task, to
-    balance the shards, and `shard_tokens` is the size that a shard may grow to. Neither changes any result.
+    Every n-gram is scored by its own discounted count, unless `min_trigram_count` is raised: a trigram seen less
+    often then only enters the discounts and totals, and leaves its whole mass to the backoff. Up to `ranked_words`
+    of the commonest words travel to every task, to balance the shards, and `shard_tokens` is the size that a shard
+    may grow to. Neither of these two changes any result.
 
     A null text is empty, and repeated rows count as often as they occur. Without any rows, every word is unknown.
     """

@@ -107,6 +107,15 @@ def test_words_without_a_rank_keep_their_own_ngrams(spark):
     assert scores[0] > scores[1] and scores[2] > scores[3]
 
 
+def test_trigrams_seen_once_are_scored_by_their_own_count(spark):
+    training, scored = ["a b c", "d b e"], ["a b c", "a b e", "a b"]
+    model = train_katz(documents(spark, list(enumerate(training))))
+    result = by_id(score_texts(documents(spark, list(enumerate(scored))), model))
+    scores = [result[doc_id]["score"] for doc_id in range(len(scored))]
+    assert scores == pytest.approx(list(map(PlainKatz(training, 1).score, scored)))
+    assert scores != pytest.approx(list(map(PlainKatz(training, 2).score, scored)))
+
+
 def test_empty_tables(spark):
     model = train_katz(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
