@@ -2,35 +2,166 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Mapping, Sequence
+
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakescope.llm.dom import parse
+from lakescope.llm import wrappers
+from lakescope.llm.dom import Block, Node, parse
 from lakescope.llm.url_rules import host_of
-from lakescope.llm.wrappers import main_blocks
+from lakescope.llm.wrappers import LayoutCounts, Shapes, Wrapper, digest
+from lakescope.operators.joins import lookup
 from lakescope.session import pin
 
+# Tree matchings are remembered for so many shapes, which bounds their memory.
+SHAPES_AT_ONCE = 256
+
+_PARSED = (
+    "outline string, identity long, tree binary, "
+    "blocks array<struct<part int, text long, weight long, opens_run boolean>>"
+)
+_PARTS = "shape long, layout long, part long, slot long, enclosing array<long>"
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     """(page_id, url, text) for every row of `pages` (page_id, url, html).
 
-    The text is the article's blocks in page order, each with single spaces, joined by blank lines. A host's pages
-    are dealt into cohorts of about `cohort_pages`, and each cohort learns its wrappers from all its own pages. So
-    every page is shuffled and parsed once, and no task holds a whole large host.
+    The text is the article's blocks in page order, each with single spaces, joined by blank lines. Every page is
+    parsed once. A host's distinct shapes are sorted into layouts, and each layout's blocks are counted over all its
+    pages and joined back, so no task holds the pages of a whole host. A task works on `cohort_pages` pages at a
+    time, which changes no result.
 
     A page that is alone on its host is judged by its own structure. Null or empty HTML gives an empty text. Pages
     without a usable URL count as one host. Repeated rows, and rows without an id, each get their text.
     No rows give no rows; other columns are ignored.
     """
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    large_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = hosted.join(pin(large_hosts), "host", "left").select(*hosted.columns, cohort.alias("cohort"))
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract, "page_id long, url string, text string")
+    parsed_type = pa.struct(to_arrow_schema(T.StructType.fromDDL(_PARSED)))
+
+    def parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cohort in _cohorts(batches, cohort_pages):
+            parsed = pa.array([_parsed(html or "") for html in cohort["html"].to_pylist()], parsed_type)
+            yield cohort.drop_columns("html").append_column("parsed", parsed)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cohort in _cohorts(batches, cohort_pages):
+            texts = pa.array(map(_main_text, cohort.to_pylist()), pa.string())
+            yield cohort.select(["page_id", "url"]).append_column("text", texts)
+
+    trees = pin(
+        pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
+        .mapInArrow(parse_pages, f"page_id long, url string, host string, parsed struct<{_PARSED}>")
+        .select("page_id", "url", "host", "parsed.*", F.xxhash64("host", "parsed.outline").alias("shape"))
+    )
+    shapes = trees.groupBy("host", "shape", "outline").agg(F.min("page_id").alias("first_page"))
+    parts = pin(shapes.groupBy("host").applyInArrow(_aligned_parts, _PARTS))
+    counted = lookup(trees.select("page_id", "url", "shape", "tree"), pin(_layout_counts(trees, parts)), ["shape"])
+    return counted.mapInArrow(extract, "page_id long, url string, text string")
+
+
+def _cohorts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+
+
+def _parsed(html: str) -> tuple:
+    """A page without its furniture, as the fields of `_PARSED`."""
+    page, shapes = parse(html), Shapes()
+    wrappers.strip_furniture(page)
+    parts = dict(shapes.parts(page))
+    blocks = [
+        (part, digest(block.text), len(block.text) - block.linked, place == 0)
+        for node, part in parts.items()
+        for place, block in enumerate(node.blocks)
+    ]
+    tree = zstandard.compress(json.dumps(_as_lists(page, parts), ensure_ascii=False).encode(), 1)
+    return json.dumps(shapes.outline(shapes.number(page))), digest(repr(wrappers.identity(page))), tree, blocks
+
+
+def _as_lists(node: Node, parts: Mapping[Node, int]) -> list:
+    blocks = [(block.text, block.tag, block.linked) for block in node.blocks]
+    return [parts[node], node.tag, node.names, [_as_lists(child, parts) for child in node.children], blocks]
+
+
+def _from_lists(lists: Sequence, parts: dict[Node, int]) -> Node:
+    part, tag, names, children, blocks = lists
+    node = Node(tag, tuple(names), [_from_lists(child, parts) for child in children], [Block(*own) for own in blocks])
+    parts[node] = part
+    return node
+
+
+def _aligned_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_PARTS` for the shapes of one host. A layout is named after its first shape; a slot encloses itself too."""
+    distinct = pa.Table.from_batches(batches).sort_by([("first_page", "ascending"), ("outline", "ascending")])
+    references = {}
+    for batch in distinct.to_batches(SHAPES_AT_ONCE):
+        shapes, rows = Shapes(), []
+        numbers = {layout: shapes.number_outline(outline) for layout, outline in references.items()}
+        for shape, outline in zip(batch["shape"].to_pylist(), map(json.loads, batch["outline"].to_pylist())):
+            own = shapes.number_outline(outline)
+            alike = (known for known in numbers if shapes.similarity(own, numbers[known]) >= wrappers.SAME_LAYOUT)
+            if (layout := next(alike, shape)) == shape:
+                references[shape], numbers[shape] = outline, own
+            for part, slot in enumerate(shapes.slots(own, numbers[layout])):
+                path = [digest(repr((layout, slot[:depth]))) for depth in range(len(slot) + 1)]
+                rows.append({"shape": shape, "layout": layout, "part": part, "slot": path[-1], "enclosing": path})
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _layout_counts(trees: DataFrame, parts: DataFrame) -> DataFrame:
+    """For each shape, its layout's numbers of pages and, in the order of its parts, the totals of their `slots`."""
+    layouts = parts.where("part = 0").select("shape", "layout")
+    sizes = pin(
+        lookup(trees.select("shape", "identity"), layouts, ["shape"])
+        .groupBy("layout")
+        .agg(F.count("*").alias("pages"), F.count_distinct("identity").alias("different_pages"))
+    )
+    blocks = (
+        lookup(trees.select("shape", "identity", F.inline("blocks")), parts.drop("enclosing"), ["shape", "part"])
+        .groupBy("layout", "slot", "text")
+        .agg(
+            F.count_distinct("identity").alias("holders"),
+            F.sum("weight").alias("weight"),
+            F.count_if("opens_run").alias("fillings"),
+        )
+    )
+    # What is constant inside the content is constant by this looser rule too.
+    least = F.greatest(F.lit(wrappers.CONSTANT_PAGES), wrappers.CONSTANT_SHARE * F.col("different_pages"))
+    is_constant = F.col("holders") >= least
+    runs = pin(
+        lookup(blocks, sizes, ["layout"])
+        .groupBy("slot")
+        .agg(
+            F.sum("fillings").alias("fillings"),
+            F.sum(F.when(~is_constant, F.col("weight"))).alias("weight"),
+            F.collect_list(F.when(is_constant, F.struct("text", "holders"))).alias("constants"),
+        )
+    )
+    varying = (
+        lookup(parts.select("slot", "enclosing").distinct(), runs, ["slot"], "inner")
+        .select(F.explode("enclosing").alias("slot"), "weight")
+        .groupBy("slot")
+        .agg(F.sum("weight").alias("varying"))
+    )
+    totals = F.struct("part", "slot", "fillings", "varying", "constants")
+    slots = (
+        lookup(lookup(parts, runs, ["slot"]), varying, ["slot"])
+        .fillna(0, ["fillings", "varying"])
+        .groupBy("shape", "layout")
+        .agg(F.to_json(F.sort_array(F.collect_list(totals)), {"ignoreNullFields": "false"}).alias("slots"))
+    )
+    return lookup(slots, sizes, ["layout"]).drop("layout")
 
 
-def _extract(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by([("page_id", "ascending"), ("html", "ascending")])
-    blocks = main_blocks([parse(html or "") for html in cohort["html"].to_pylist()])
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(map("\n\n".join, blocks), pa.string()))
+def _main_text(row: Mapping) -> str:
+    parts, slots, counts = {}, json.loads(row["slots"]), LayoutCounts(row["pages"], row["different_pages"])
+    page = _from_lists(json.loads(zstandard.decompress(row["tree"])), parts)
+    for own in slots:
+        counts.fillings[own["slot"]], counts.varying_in_slot[own["slot"]] = own["fillings"], own["varying"]
+        for block in own["constants"] or ():
+            counts.holders[own["slot"], block["text"]] = block["holders"]
+    return "\n\n".join(Wrapper(counts, {node: slots[part]["slot"] for node, part in parts.items()}).extract(page))

@@ -7,10 +7,12 @@ slot. Menus, adverts and comments can vary too, so parts that the markup itself
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import groupby
 
+import xxhash
+
 from lakescope.llm.dom import FLOW, FURNITURE, FURNITURE_NAMES, Block, Node
 
 # The share of its nodes that a page must have in common with a reference page to be of its layout.
@@ -53,13 +55,23 @@ class Shapes:
     def number(self, node: Node) -> int:
         if node not in self._of_node:
             children = tuple(number for number, _ in groupby(map(self.number, node.children)))
-            shape = Shape(_label(node), children, 1 + sum(self._shapes[n].size for n in children))
-            if shape not in self._numbers:
-                self._numbers[shape] = len(self._shapes)
-                self._shapes.append(shape)
-            self._of_node[node] = self._numbers[shape]
+            self._of_node[node] = self._numbered(_label(node), children)
         return self._of_node[node]
 
+    def outline(self, number: int) -> list:
+        """A shape as nested lists, which mean the same without these numbers."""
+        return [self._shapes[number].label, *map(self.outline, self._shapes[number].children)]
+
+    def number_outline(self, outline: Sequence) -> int:
+        return self._numbered(tuple(outline[0]), tuple(map(self.number_outline, outline[1:])))
+
+    def _numbered(self, label: tuple, children: tuple[int, ...]) -> int:
+        shape = Shape(label, children, 1 + sum(self._shapes[n].size for n in children))
+        if shape not in self._numbers:
+            self._numbers[shape] = len(self._shapes)
+            self._shapes.append(shape)
+        return self._numbers[shape]
+
     def similarity(self, first: int, second: int) -> float:
         return 2 * self.match(first, second)[0] / (self._shapes[first].size + self._shapes[second].size)
 
@@ -92,52 +104,90 @@ class Shapes:
                 j += 1
         return matched + best[0][0], pairs
 
-    def assign_slots(self, node: Node, reference: int | None, slot: Slot, slots: dict[Node, Slot]) -> None:
-        """Give every node the path of its partner in the `reference` shape, or, lacking one, a path of labels."""
-        slots[node] = slot
-        pairs = {} if reference is None else self.match(self.number(node), reference)[1]
-        for place, (number, alike) in enumerate(groupby(node.children, self.number)):
+    def slots(self, number: int, reference: int | None, slot: Slot = ()) -> Iterator[Slot]:
+        """For each part of a shape the path of its partner in the `reference`, or, lacking one, a path of labels."""
+        yield slot
+        pairs = {} if reference is None else self.match(number, reference)[1]
+        for place, child in enumerate(self._shapes[number].children):
             partner = self._shapes[reference].children[pairs[place]] if place in pairs else None
+            yield from self.slots(child, partner, (*slot, pairs.get(place, self._shapes[child].label)))
+
+    def parts(self, node: Node, part: int = 0) -> Iterator[tuple[Node, int]]:
+        """Every node with the part of the shape that it fills, counted in the order of `slots`."""
+        yield node, part
+        part += 1
+        for number, alike in groupby(node.children, self.number):
             for child in alike:
-                self.assign_slots(child, partner, (*slot, pairs.get(place, self._shapes[number].label)), slots)
+                yield from self.parts(child, part)
+            part += self._shapes[number].size
+
+
+def digest(text: str) -> int:
+    """A signed 64-bit hash."""
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def strip_furniture(page: Node) -> None:
+    """Remove the parts that the markup declares to be no content."""
+    _strip_furniture(page, _own_text(page), False)
 
 
 def main_blocks(pages: Sequence[Node]) -> list[list[str]]:
-    """The blocks of each page's main text, by wrappers induced from all these pages of one site."""
+    """The blocks of each page's main text, by wrappers induced in memory from all these pages of one site."""
     shapes, layouts, slots = Shapes(), {}, {}
     for page in pages:
-        _strip_furniture(page, _own_text(page), False)
+        strip_furniture(page)
         own = shapes.number(page)
         reference = next((known for known in layouts if shapes.similarity(own, known) >= SAME_LAYOUT), own)
         layouts.setdefault(reference, []).append(page)
-        shapes.assign_slots(page, reference, (), slots)
+        of_part = list(shapes.slots(own, reference))
+        slots.update({node: of_part[part] for node, part in shapes.parts(page)})
     extracted = {}
     for alike in layouts.values():
-        wrapper = Wrapper(alike, slots)
+        wrapper = Wrapper.induced(alike, slots)
         extracted.update({page: wrapper.extract(page) for page in alike})
     return [extracted[page] for page in pages]
 
 
+@dataclass(frozen=True)
+class LayoutCounts:
+    """Totals over a layout's pages. `holders` counts the different pages with a (slot, digest of a block's text)."""
+
+    pages: int
+    different_pages: int
+    holders: Counter = field(default_factory=Counter)
+    fillings: Counter = field(default_factory=Counter)
+    varying_in_slot: Counter = field(default_factory=Counter)
+
+
 class Wrapper:
     """How constant each block of a layout is, and how much varying text each of its slots holds."""
 
-    def __init__(self, pages: Sequence[Node], slots: dict[Node, Slot]):
+    def __init__(self, counts: LayoutCounts, slots: Mapping[Node, Hashable]):
         self._slots = slots
-        different = {_identity(page): page for page in pages}
-        self._pages, self._different_pages = len(pages), len(different)
-        self._holders = Counter(
-            filling
-            for page in different.values()
-            for filling in {(slots[node], block.text) for node in page.walk() for block in node.blocks}
-        )
+        self._pages, self._different_pages = counts.pages, counts.different_pages
+        self._holders, self._fillings, self._varying_in_slot = counts.holders, counts.fillings, counts.varying_in_slot
         self._varying: dict[Node, int] = {}
-        self._varying_in_slot: Counter[Slot] = Counter()
-        self._fillings = Counter(slots[node] for page in pages for node in page.walk())
+
+    @classmethod
+    def induced(cls, pages: Sequence[Node], slots: Mapping[Node, Slot]) -> Wrapper:
+        """The wrapper of a layout of which these are all the pages."""
+        held = {}
+        for page in pages:
+            blocks = ((slots[node], digest(block.text)) for node in page.walk() for block in node.blocks)
+            held.setdefault(identity(page), set()).update(blocks)
+        counts = LayoutCounts(len(pages), len(held), Counter(block for own in held.values() for block in own))
+        wrapper = cls(counts, slots)
         for page in pages:
-            self._weigh(page)
+            wrapper._weigh(page)
+        for node, varying in wrapper._varying.items():
+            counts.fillings[slots[node]] += 1
+            counts.varying_in_slot[slots[node]] += varying
+        return wrapper
 
     def extract(self, page: Node) -> list[str]:
         """The title and the blocks of the content slot, without the template inside it."""
+        self._weigh(page)
         root, title = page, []
         while (inner := self._dominant_child(root)) is not None:
             before = root.children[: root.children.index(inner)]
@@ -157,7 +207,7 @@ class Wrapper:
     def _is_constant(self, node: Node, block: Block, in_content: bool = False) -> bool:
         share = CONTENT_CONSTANT_SHARE if in_content else CONSTANT_SHARE
         least = CONTENT_CONSTANT_PAGES if in_content else CONSTANT_PAGES
-        return self._holders[self._slots[node], block.text] >= max(least, share * self._different_pages)
+        return self._holders[self._slots[node], digest(block.text)] >= max(least, share * self._different_pages)
 
     def _varying_blocks(self, top: Node) -> list[Block]:
         return [block for node in top.walk() for block in node.blocks if not self._is_constant(node, block)]
@@ -165,7 +215,6 @@ class Wrapper:
     def _weigh(self, node: Node) -> int:
         own = sum(len(block.text) - block.linked for block in node.blocks if not self._is_constant(node, block))
         self._varying[node] = own + sum(map(self._weigh, node.children))
-        self._varying_in_slot[self._slots[node]] += self._varying[node]
         return self._varying[node]
 
     def _dominant_child(self, node: Node) -> Node | None:
@@ -214,7 +263,7 @@ class Wrapper:
         return max((node for node in top.walk() if node.blocks), key=usual_weight, default=top)
 
 
-def _identity(page: Node) -> tuple[Block, ...]:
+def identity(page: Node) -> tuple[Block, ...]:
     """What copies of a page share, so that they do not make it look like template: a long titled run, or all."""
     half = _own_text(page) / 2
     titled = (node for node in page.walk() if node.blocks and _has_title(node))

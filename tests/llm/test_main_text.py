@@ -1,6 +1,7 @@
 """All pages in this file are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -116,6 +117,24 @@ def test_hot_host_and_odd_rows(spark):
     assert_same_rows(result, [(page_id, url, text) for page_id, url, _, text in rows])
 
 
+def test_rare_layout_of_a_large_host_is_learned_from_all_its_pages(spark):
+    pages = [unlabelled_page(i) if i < 3 else f"<article>{paragraphs(article(i))}</article>" for i in range(600)]
+    rows = [(i, f"http://large.example/{i}", page) for i, page in enumerate(pages)]
+    expected = [(i, url, "\n\n".join(article(i))) for i, url, _ in rows]
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)), expected)
+
+
+def test_texts_equal_those_induced_from_each_whole_host_in_memory(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for host in range(12):
+        frame = "".join(draw.choices(SCRAPS, k=20))
+        pages = [frame + unlabelled_page(i % 7) * (i % 3) + "".join(draw.choices(SCRAPS, k=9)) for i in range(host * 9)]
+        for page, blocks in zip(pages, extracted(*pages)):
+            rows.append((len(rows), f"http://site{host}.example/", page))
+            expected.append((*rows[-1][:2], "\n\n".join(blocks)))
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)), expected)
+
+
 def test_empty_table(spark):
     assert extract_main_text(documents(spark, [], PAGES)).count() == 0
 
