@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescope.models.glossary import FILLERS, IN_ENGLISH
@@ -17,7 +17,6 @@ from lakescope.session import pin
 
 WORDING_SIMILARITY = Fraction(2, 3)
 LEAST_SHARED_INCIDENTS = 5
-PARTNERS_IN_INCIDENT = 3
 
 # Parts of a message that say where or to what it happened rather than what happened, and what stands in for them:
 # Python's stack frames with their source lines, the JVM's, line breaks, quoted names and paths.
@@ -94,20 +93,42 @@ def _words(pattern: Column) -> Column:
 def _same_incident_links(reports: DataFrame) -> DataFrame:
     """Pairs of wordings that appear together in most of the incidents of each.
 
-    Such wordings are about equally common. So however many an incident has, each is paired only with the next few
-    in order of their commonness, and a chain of these links joins larger families.
+    Two such wordings must meet in the `_least_crowded` incidents of both, so only those yield candidates. Each
+    candidate's shared incidents are then counted in full.
     """
     seen = reports.where(F.col("incident").isNotNull() & (F.col("pattern") != ""))
     seen = seen.select("incident", "wording").distinct()
     totals = seen.groupBy("wording").agg(F.count("*").alias("total")).where(F.col("total") >= LEAST_SHARED_INCIDENTS)
+    totals = totals.withColumn("needed", F.greatest(F.floor(F.col("total") / 2) + 1, F.lit(LEAST_SHARED_INCIDENTS)))
+    seen = pin(lookup(seen, totals, ["wording"], "inner"))
+    entries = _least_crowded(seen).select("incident", F.struct("total", "needed", "wording"))
+    candidates = (
+        entries.toDF("incident", "a")
+        .join(entries.toDF("incident", "b"), "incident")
+        .where((F.col("a") < F.col("b")) & (F.col("a.total") >= F.col("b.needed")))
+        .select("a.wording", F.col("b.wording").alias("partner"), "b.needed")
+        .distinct()
+    )
     return (
-        lookup(seen, totals, ["wording"], "inner")
-        .groupBy("incident")
-        .agg(F.sort_array(F.collect_list(F.struct("total", "wording"))).alias("wordings"))
-        .select("wordings", F.posexplode("wordings").alias("place", "a"))
-        .select("a", F.explode(F.slice("wordings", F.col("place") + 2, PARTNERS_IN_INCIDENT)).alias("b"))
-        .groupBy("a", "b")
+        candidates.join(seen.select("wording", "incident"), "wording")
+        .join(seen.select(F.col("wording").alias("partner"), "incident"), ["partner", "incident"])
+        .groupBy("wording", "partner", "needed")
         .agg(F.count("*").alias("together"))
-        .where((F.col("together") >= LEAST_SHARED_INCIDENTS) & (F.col("together") * 2 > F.col("b.total")))
-        .select("a.wording", "b.wording")
+        .where(F.col("together") >= F.col("needed"))
+        .select("wording", "partner")
+    )
+
+
+def _least_crowded(seen: DataFrame) -> DataFrame:
+    """`seen` without each wording's most crowded incidents, of which fewer are left out than are `needed` to link."""
+    sized = pin(lookup(seen, seen.groupBy("incident").agg(F.count("*").alias("crowd")), ["incident"], "inner"))
+    as_crowded = F.sum("count").over(Window.partitionBy("wording").orderBy(F.desc("crowd")))
+    limits = (
+        sized.groupBy("wording", "needed", "crowd")
+        .count()
+        .withColumn("as_crowded", as_crowded)
+        .where(F.col("as_crowded") >= F.col("needed"))
+        .groupBy("wording")
+        .agg(F.max("crowd").alias("largest_crowd"))
     )
+    return lookup(sized, limits, ["wording"], "inner").where(F.col("crowd") <= F.col("largest_crowd"))

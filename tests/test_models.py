@@ -132,6 +132,18 @@ def test_errors_cluster_by_cause_across_wordings_and_languages(spark):
     assert sum(row["failures"] for row in found) == len(rows)
 
 
+def test_wordings_are_linked_however_many_others_share_their_incidents(spark):
+    # Made-up messages. Four bystanders, too seldom with either, rank between the two that belong together.
+    runs = {"disk full": range(6), "quota exceeded": range(9)}
+    for number, bystander in enumerate(["alpha", "beta", "gamma", "delta"], 1):
+        runs[bystander] = [0, 1, *range(100 * number, 100 * number + 5)]
+    reports = [(run, message) for message, own in runs.items() for run in own]
+    rows = [(i, f"r{run}", "nb", "FAILED", None, None, None, message) for i, (run, message) in enumerate(reports)]
+    found = dicts(cluster_errors(frame(spark, "execution_log", rows), frame(spark, "notebook_exits", [])))
+    expected = {message: message for message in runs} | {"disk full": "quota exceeded"}
+    assert {row["error_message"]: row["cluster_label"] for row in found} == expected
+
+
 def run_on(spark, folder, query, **tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
