@@ -30,6 +30,7 @@ ALIGNMENTS_AT_ONCE = 8192
 
 # In scripts that are written without spaces, every character counts as a word.
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+_LINE_BREAK = r"[\n-\r\x{85}\x{2028}\x{2029}]"
 _MATCHES = "array<struct<item_id long, edits int, end_word int>>"
 
 
@@ -38,8 +39,9 @@ class Tolerance:
     """What counts as a leak, and how surely it must be found.
 
     An item has leaked if a stretch of the document is within `edit_rate` word edits per word of it. `recall` is the
-    chance of finding a leak with that many edits; a verbatim one is always found. Items under `min_words` words
-    prove nothing and are not sought. One over `LONGEST_PASSAGE` words is sought in passages, of which any suffices.
+    chance of finding a leak with that many edits; a verbatim one is always found. An item under `min_words` words
+    occurs in running text by chance, so it has leaked only if its words are exactly those of a whole line or of the
+    whole document. One over `LONGEST_PASSAGE` words is sought in passages, of which any suffices.
     """
 
     edit_rate: float = 0.2
@@ -130,6 +132,13 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         words, sizes = _words(items["text"].combine_chunks())
+        self._short_items: dict[bytes, list[int]] = {}
+        is_short = (sizes > 0) & (sizes < tolerance.min_words)
+        short_starts, short_sizes = offsets(sizes)[:-1][is_short], sizes[is_short]
+        for item_id, start, size in zip(items["item_id"].to_numpy()[is_short], short_starts, short_sizes):
+            self._short_items.setdefault(words[start : start + size].tobytes(), []).append(item_id)
+        self._short_sizes = np.unique(short_sizes)
+
         pieces = -(-sizes // LONGEST_PASSAGE) * (sizes >= tolerance.min_words)
         item = np.repeat(np.arange(len(sizes)), pieces)
         piece = ranges(np.zeros_like(pieces), pieces)
@@ -157,6 +166,8 @@ class BenchmarkIndex:
         words, sizes = _words(texts)
         bounds = offsets(sizes)
         found = [self._verify(words, bounds, starts, passages) for starts, passages in self._collisions(words, bounds)]
+        if self._short_items:
+            found.append(self._short_matches(texts, words, bounds))
         matches = np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
         row, item_id, edits, end = matches[:, np.lexsort(matches[::-1])]
         best = np.union1d(runs(row)[0], runs(item_id)[0])
@@ -164,6 +175,18 @@ class BenchmarkIndex:
         structs = pa.StructArray.from_arrays(fields, ["item_id", "edits", "end_word"])
         return list_array(structs, np.bincount(row[best], minlength=len(texts)))
 
+    def _short_matches(self, texts: pa.Array, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Text number, item id, edits and end of the lines and texts that are exactly a short item."""
+        _, line_sizes = _words(pc.split_pattern_regex(texts, _LINE_BREAK).flatten())
+        found = []
+        for cuts in (offsets(line_sizes), bounds):
+            fitting = np.flatnonzero(np.isin(np.diff(cuts), self._short_sizes))
+            rows = np.searchsorted(bounds, cuts[fitting], "right") - 1
+            for row, start, end in zip(rows, cuts[fitting], cuts[fitting + 1]):
+                item_ids = self._short_items.get(words[start:end].tobytes(), ())
+                found += [(row, item_id, 0, end - bounds[row]) for item_id in item_ids]
+        return np.array(found, np.int64).reshape(-1, 4).T
+
     def _pairs(self, words: np.ndarray) -> np.ndarray:
         return ((words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) >> (64 - self._pair_bits)).view(np.int64)
 

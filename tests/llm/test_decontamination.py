@@ -61,6 +61,21 @@ def test_scripts_without_spaces_are_compared_by_character():
     assert [[match["edits"] for match in matches] for matches in found] == [[1], []]
 
 
+def test_short_items_leak_as_a_whole_line_or_document_only():
+    items = pa.table({"item_id": [1, 2, 3], "text": ["Who wrote Hamlet?", "who wrote hamlet", "?"]})
+    ends = {
+        "WHO wrote Hamlet": 3,
+        None: None,
+        "A quiz\r\n\r\nWho wrote Hamlet?\nWho wrote Hamlet?": 5,
+        "?": None,
+        "Who wrote\nHamlet?": 3,
+        "Nobody asks who wrote Hamlet.": None,
+        "Who wrote Faust?": None,
+    }
+    found = BenchmarkIndex(items, Tolerance()).search(pa.array(list(ends))).to_pylist()
+    assert found == [[{"item_id": i, "edits": 0, "end_word": end} for i in (1, 2) if end] for end in ends.values()]
+
+
 @pytest.mark.parametrize("index_bytes", [10**6, 500])
 def test_odd_rows_and_items(spark, index_bytes):
     question, essay = "Wie heißt die Hauptstadt von Österreich, und warum?", prose(7, 300)
@@ -73,9 +88,10 @@ def test_odd_rows_and_items(spark, index_bytes):
     docs, benchmark = documents(spark, leaks + halves + odd_documents()), documents(spark, items, ITEMS)
     result = dicts(find_leaks(docs, benchmark, index_bytes=index_bytes))
     assert len(result) == docs.count()
-    assert_same_rows([row for row in result if row["matches"]], [(1, True, [(1, 0, 50_008)]), (2, True, [(2, 0, 80)])])
+    expected = [(1, True, [(1, 0, 50_008)]), (2, True, [(2, 0, 80)]), *[(1003, True, [(3, 0, 1)])] * 2]
+    assert_same_rows([row for row in result if row["matches"]], expected)
     kept = drop_contaminated(docs, benchmark, index_bytes=index_bytes)
-    assert_same_rows(kept, docs.where("doc_id > 2 OR doc_id IS NULL"))
+    assert_same_rows(kept, docs.where("doc_id NOT IN (1, 2, 1003) OR doc_id IS NULL"))
 
 
 @pytest.mark.parametrize(
