@@ -137,6 +137,8 @@ def _verify(meeting: pa.Table, ratio: Fraction) -> pa.Table:
         own_size, sizes = size[leaders[own_group]], size[leaders]
         passes = np.minimum(sizes, own_size) * ratio.denominator >= np.maximum(sizes, own_size) * ratio.numerator
         passes[passes] = (prefixes[passes] & prefixes[own_group]).any(axis=1)
+        # The members of a group share their whole prefix, also where no other group has it and so it has no bits.
+        passes[own_group] = True
         partners = offered[passes[group[offered]]]
         for member in asking[own]:
             others = partners if side[member] else partners[partners > member]
