@@ -44,6 +44,14 @@ def test_equals_brute_force_over_many_blocks_and_tiles(spark, words, threshold):
     assert_same_rows(joined, compared_pair_by_pair(rows, words, threshold))
 
 
+@pytest.mark.parametrize("tile_sets", [500, 2])
+def test_sets_with_the_same_size_and_prefix_link_with_each_other(spark, tile_sets):
+    passage = " ".join(f"u{i}" for i in range(40))
+    rows = [(i, f"{passage} ending{i % 6}") for i in range(8)]
+    joined = jaccard_join(documents(spark, rows), tile_sets=tile_sets)
+    assert_same_rows(joined, [(i, 37, 0, 7) for i in range(8)])
+
+
 def test_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     words = [f"u{i}" for i in range(14)]
     rows = [(5, " ".join(words)), (7, " ".join(words[:12])), (8, " ".join(words[3:])), (5, " ".join(words))]
@@ -62,3 +70,17 @@ def test_no_words_at_all(spark, rows):
 def test_query(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     assert_same_rows(queries.near_duplicate_components(spark, sample_dir), compared_pair_by_pair(rows, 3, 0.9))
+
+
+def test_query_joins_lone_pairs_of_near_copies_from_the_threshold_on(spark, tmp_path):
+    # With 20 words in common, 18 of 20 shingles are shared. With 19 words, 17 of 19 are too few.
+    passages = {length: " ".join(f"p{length}w{i}" for i in range(length)) for length in (19, 20, 100)}
+    rows = [(length, f"{passage} first") for length, passage in passages.items()]
+    rows += [(-length, f"\t{passage.upper()}\r\nsecond ") for length, passage in passages.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        queries.near_duplicate_components(spark, str(tmp_path)),
+        [(19, 18, 19, 0), (-19, 18, -19, 0)]
+        + [(20, 19, -20, 1), (-20, 19, -20, 1)]
+        + [(100, 99, -100, 1), (-100, 99, -100, 1)],
+    )
