@@ -95,7 +95,7 @@ def pack(values: np.ndarray) -> bytes:
     """Numbers compressed one byte position at a time, which leaves next to nothing of their unused high bytes."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     stream = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    blocks = [stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join(blocks) + stream.flush()
 
 

@@ -2,7 +2,8 @@
 
 An n-gram lives in the shard of the last word of its context, where everything it backs off to lives too. So weights
 are normalised, and the recursion runs, within one task. A word too frequent for one shard has several, which divide
-its trigram contexts among them.
+its trigram contexts among them. Each occurrence of a word is followed by exactly one token, so a shard also knows how
+often its words occur, and texts are scored in one pass, without a join to the vocabulary.
 
 Every training word is told apart, in contexts and as the word predicted: the commonest by their frequency ranks, all
 others by 64-bit hashes. The model sums to one over all training words, the end of text and one unknown word.
@@ -11,7 +12,7 @@ others by 64-bit hashes. The model sums to one over all training words, the end
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescope.llm import ngrams
-from lakescope.llm.arrays import find, groups, offsets, pack, scramble, summed, tally, unpack
+from lakescope.llm.arrays import find, groups, offsets, pack, run_starts, scramble, summed, tally, unpack
 from lakescope.llm.ngrams import FIRST_HASHED, Backoff, Discounts, Grams, Unigrams
-from lakescope.llm.term_tables import ROW_KEY, add_up, commonest, count_of_counts, count_terms, keyed, term_sums
+from lakescope.llm.term_tables import ROW_KEY, add_up, commonest, count_of_counts, count_terms, keyed
 from lakescope.llm.text import Terms, lower_words, slices
-from lakescope.session import pin
+from lakescope.session import pin, temporary_shuffles
 
 # `UNRANKED` is no token. It is the entry of the layout over whose shards the words without a rank are dealt.
 START, END, UNRANKED, FIRST_RANK = range(4)
@@ -37,6 +38,8 @@ _COUNTED = (
     "shard long, family long, tokens long, trigrams array<binary>, trigram_counts binary, "
     f"trigram_spectrum array<long>, {_BIGRAMS}"
 )
+_ASKED = "route long, grams array<binary>, askers binary, documents array<binary>, sums binary"
+_PARTS = "doc_id long, checksum int, copies long, n_terms long, known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ class KatzModel:
     shards: DataFrame
     spectrum: Mapping[int, int]
     texts: int
-    ranked_words: int
+    ranked_counts: np.ndarray
     shard_tokens: int
     layout: Layout
     smoothing: Smoothing
@@ -131,7 +134,8 @@ def train_katz(
     A null text is empty, and repeated rows count as often as they occur. Without any rows, every word is unknown.
     """
     texts = docs.count()
-    word_counts = pin(count_terms(docs, lower_words))
+    with temporary_shuffles(docs.sparkSession):
+        word_counts = pin(count_terms(docs, lower_words))
     spectrum = count_of_counts(word_counts)
     ranked = commonest(word_counts, spectrum, ranked_words)
 
@@ -146,13 +150,14 @@ def train_katz(
     as_context = np.concatenate([[texts, 0, tokens - ranked_counts.sum()], ranked_counts])
     layout = Layout.balanced(ranked["term"], as_context, capacity)
 
-    shards, *discounts = _count_ngrams(docs, layout, word_counts)
+    with temporary_shuffles(docs.sparkSession):
+        shards, *discounts = _count_ngrams(docs, layout, word_counts)
     return KatzModel(
         word_counts=word_counts,
         shards=shards,
         spectrum=spectrum,
         texts=texts,
-        ranked_words=ranked_words,
+        ranked_counts=ranked_counts,
         shard_tokens=shard_tokens,
         layout=layout,
         smoothing=Smoothing((word_discounts, *discounts), min_trigram_count, ranked_masses, unknown_mass, total_mass),
@@ -168,24 +173,8 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     No rows give no rows; other columns are ignored.
     """
     base_total = model.train_tokens + 0.5 * (sum(model.spectrum.values()) + bool(model.texts) + 1)
-    count, smoothing = F.col("occurrences"), model.smoothing
-    factors = smoothing.discounts[0].factors.tolist()
-    discounted = count * F.get(F.lit(factors), F.least(count, F.lit(len(factors) - 1)).cast("int"))
-    table = model.word_counts.withColumns(
-        {
-            "known": F.lit(1).cast("long"),
-            "base_score": F.log10((count + 0.5) / base_total),
-            "score": F.log10(discounted / smoothing.total_mass),
-        }
-    )
-    ranked = commonest(table, model.spectrum, model.ranked_words)
-    unknown = {
-        "known": 0,
-        "base_score": math.log10(0.5 / base_total),
-        "score": math.log10(smoothing.unknown_mass / smoothing.total_mass),
-    }
-    by_word = term_sums(docs, lower_words, table, ranked, unknown)
-    return add_up(by_word.unionByName(_ngram_scores(docs, model), allowMissingColumns=True)).select(
+    smoothing = model.smoothing
+    return add_up(_score_parts(docs, model, base_total)).select(
         "doc_id",
         (F.col("n_terms") + 1).alias("n_tokens"),
         (F.col("known") + int(model.texts > 0)).alias("n_known"),
@@ -299,6 +288,29 @@ def _discounts(spectra: DataFrame) -> Discounts:
     return Discounts.good_turing(dict(spectra.select(F.posexplode(spectra[0])).groupBy("pos").sum("col").collect()))
 
 
+def _word_figures(counts: np.ndarray, smoothing: Smoothing, base_total: float) -> np.ndarray:
+    """What words with these training counts add to n_terms, known, base_score and, without a context, score."""
+    masses = np.where(counts > 0, smoothing.discounts[0].apply(counts), smoothing.unknown_mass)
+    scores = np.log10((counts + 0.5) / base_total), np.log10(masses / smoothing.total_mass)
+    return np.stack([np.ones(len(counts)), counts > 0, *scores])
+
+
+def _packed_keys(keys: pa.RecordBatch) -> list[bytes]:
+    """The `ROW_KEY` of some documents, with each id as its distance from the one before."""
+    ids, checksums = keys.columns
+    steps = np.diff(ids.fill_null(0).to_numpy(), prepend=0)
+    return [pack(steps), pack(ids.is_null().to_numpy(zero_copy_only=False)), pack(checksums.to_numpy())]
+
+
+def _parts(keys: Sequence[bytes], copies: int, sums: np.ndarray) -> pa.RecordBatch:
+    """Rows of `_PARTS`, from `_packed_keys` and each document's `sums` of `_word_figures`."""
+    ids = pa.array(np.cumsum(unpack(keys[0], np.int64)), mask=unpack(keys[1], np.bool_))
+    return pa.record_batch(
+        [ids, unpack(keys[2], np.int32), np.full(len(ids), copies), *sums[:2].astype(np.int64), *sums[2:]],
+        names=[*ROW_KEY, "copies", "n_terms", "known", "base_score", "score"],
+    )
+
+
 class _Shard:
     """The columns of one shard's rows as a model."""
 
@@ -308,6 +320,8 @@ class _Shard:
         bigrams, bigram_counts = _counted(stored, "bigram") if is_split else _bigrams(trigrams, trigram_counts)
         self._hashes = tally(np.concatenate([bigrams.hashes, trigrams.hashes]))[0]
         bigrams, trigrams = bigrams.numbered_by(self._hashes), trigrams.numbered_by(self._hashes)
+        starts = run_starts(bigrams[0])
+        self._words, self._occurrences = bigrams[0][starts], np.add.reduceat(bigram_counts, starts)
 
         # The probability of a word that ends no n-gram here cancels out of its gain, so 1 stands in for it.
         hashed, (of_words, of_bigrams, of_trigrams) = np.ones(len(self._hashes) + 1), smoothing.discounts
@@ -318,14 +332,16 @@ class _Shard:
         lower = Backoff(bigrams, bigram_counts, of_bigrams, self._unigrams)
         self._trigrams = Backoff(trigrams, trigram_counts, of_trigrams, lower, smoothing.min_trigram_count)
 
-    def gains(self, trigrams: Grams) -> np.ndarray:
-        """How many times likelier each trigram's word is in its context than without any."""
+    def look_up(self, trigrams: Grams) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each trigram's previous word, and how many times likelier its context makes its word."""
         words = trigrams.numbered_by(self._hashes)
-        return self._trigrams.probability(words) / self._unigrams.probability(words)
+        counts, (is_known, at) = np.zeros(words.shape[1], np.int64), find(self._words, words[0])
+        counts[is_known] = self._occurrences[at]
+        return counts, self._trigrams.probability(words) / self._unigrams.probability(words)
 
 
-def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """`ROW_KEY` and what the contexts of one shard add to the score of the words alone.
+def _score_parts(docs: DataFrame, model: KatzModel, base_total: float) -> DataFrame:
+    """`_PARTS`, for `add_up`: a document's ranked words, and per shard its other words and what the contexts add.
 
     A shard that will be asked about much more than `shard_tokens`, because it holds a hot context or because far
     more is scored than was learned from, is copied, and the partitions of `docs` are dealt over the copies.
@@ -334,51 +350,58 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     asked_tokens = F.col("tokens") * (max(docs.count(), 1) / max(model.texts, 1))
     shards = model.shards.withColumn("replicas", F.ceil(asked_tokens / (2 * model.shard_tokens)))
     crowded = shards.where("replicas > 1").select("shard", "replicas").distinct().toArrow().sort_by("shard")
+    ranked_counts = model.ranked_counts
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The start of a text adds nothing, and nor do the words without a rank, which are clipped to the last place.
+        by_rank = np.pad(_word_figures(ranked_counts, smoothing, base_total), [(0, 0), (FIRST_RANK, 1)])
         for batch in slices(batches):
             grams, rows = layout.trigrams(batch["text"])
-            order, _ = ngrams.sort_order(grams.words)
+            keys, lot, starts = batch.select(ROW_KEY), batch["lot"][0].as_py(), run_starts(rows)
+            sums = [np.add.reduceat(figures.take(grams.words[0], mode="clip"), starts) for figures in by_rank]
+            asked = [(lot % layout.shards, None, None, _packed_keys(keys), pack(np.concatenate(sums)))]
+
+            order = ngrams.sort_order(grams.words)
             routes, rows = layout.shard_of(grams)[order], rows[order]
             is_crowded, at = find(crowded["shard"].to_numpy(), routes)
-            replica = batch["lot"].to_numpy()[rows[is_crowded]] % crowded["replicas"].to_numpy()[at]
-            routes[is_crowded] += replica * layout.shards
+            routes[is_crowded] += lot % crowded["replicas"].to_numpy()[at] * layout.shards
             for route, own in groups(routes):
                 is_asking = np.bincount(rows[own], minlength=len(batch)) > 0
-                asking = batch.select(ROW_KEY).filter(is_asking).to_struct_array()
-                yield pa.record_batch(
-                    {
-                        "route": [route],
-                        "grams": [grams.take(order[own]).packed()],
-                        "askers": [pack((np.cumsum(is_asking) - 1).astype(np.int32)[rows[own]])],
-                        "documents": pa.ListArray.from_arrays([0, len(asking)], asking),
-                    }
-                )
+                askers = pack((np.cumsum(is_asking) - 1).astype(np.int32)[rows[own]])
+                documents = _packed_keys(keys.filter(is_asking))
+                asked.append((route, grams.take(order[own]).packed(), askers, documents, None))
+            yield pa.record_batch(list(map(list, zip(*asked))), names=["route", "grams", "askers", "documents", "sums"])
+
+    def sums_of(row: Mapping, shard: _Shard | None) -> np.ndarray:
+        grams, askers = Grams.unpacked(row["grams"]), unpack(row["askers"], np.int32)
+        counts, gains = shard.look_up(grams) if shard else (np.zeros_like(askers), np.ones(len(askers)))
+        by_context, is_hashed = np.bincount(askers, np.log10(gains)), grams.words[0] >= FIRST_HASHED
+        by_word = _word_figures(counts[is_hashed], smoothing, base_total)
+        sums = np.stack([np.bincount(askers[is_hashed], figures, len(by_context)) for figures in by_word], dtype=float)
+        sums[-1] += by_context
+        return sums
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         route = None
-        for batch in batches:
-            for row, documents in zip(_rows([batch.drop_columns("documents")]), batch["documents"]):
-                if row["route"] != route:
-                    route, stored, shard = row["route"], {}, None
-                if row["grams"] is None:
-                    stored |= {name: value for name, value in row.items() if value is not None}
-                    continue
+        for row in _rows(batches):
+            if row["route"] != route:
+                route, stored, shard = row["route"], {}, None
+            if row["documents"] is None:
+                stored |= {name: value for name, value in row.items() if value is not None}
+            elif row["grams"] is None:
+                yield _parts(row["documents"], 1, unpack(row["sums"], np.float64).reshape(4, -1))
+            else:
                 if stored:
                     stored, shard = {}, _Shard(stored, smoothing)
-                if shard is None:
-                    continue
-                sums = np.bincount(unpack(row["askers"], np.int32), np.log10(shard.gains(Grams.unpacked(row["grams"]))))
-                yield pa.RecordBatch.from_struct_array(documents.values).append_column("score", pa.array(sums))
+                yield _parts(row["documents"], 0, sums_of(row, shard))
 
-    asked = "route long, grams array<binary>, askers binary, documents array<struct<doc_id long, checksum int>>"
-    questions = keyed(docs).withColumn("lot", F.spark_partition_id()).mapInArrow(ask, asked)
+    questions = keyed(docs).withColumn("lot", F.spark_partition_id()).mapInArrow(ask, _ASKED)
     routes = F.transform(F.sequence(F.lit(0), F.col("replicas") - 1), lambda n: F.col("shard") + n * layout.shards)
     copies = shards.withColumn("route", F.explode(routes)).drop("shard", "tokens", "replicas")
     return (
         copies.unionByName(questions, allowMissingColumns=True)
         .withColumn("route", F.col("route").cast("int"))
         .repartitionById(layout.shards + sum(crowded["replicas"].to_pylist()) - len(crowded), "route")
-        .sortWithinPartitions("route", F.col("grams").isNotNull())
-        .mapInArrow(answer, "doc_id long, checksum int, score double")
+        .sortWithinPartitions("route", F.col("documents").isNotNull())
+        .mapInArrow(answer, _PARTS)
     )

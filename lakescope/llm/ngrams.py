@@ -18,6 +18,7 @@ from lakescope.llm.arrays import find, pack, run_starts, runs, tally, unpack
 FIRST_HASHED = 1 << 31
 TRUSTED_ABOVE = 5
 LOOKUPS_AT_ONCE = 1 << 17
+HALVINGS = 5
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,24 @@ def followers(words: np.ndarray) -> np.ndarray:
     return tally(words[-1][words[-1] >= FIRST_HASHED])[0] - FIRST_HASHED
 
 
-def sort_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts n-grams, and where in it each distinct one starts."""
-    order = np.argsort(context(words))
-    keys = _keys(runs(context(words)[order])[1], words[-1][order])
-    order = order[np.argsort(keys)]
-    keys.sort()
-    return order, run_starts(keys)
+def sort_order(words: np.ndarray) -> np.ndarray:
+    """The order that sorts n-grams.
+
+    NumPy sorts numbers much faster than it finds their order. So each pass, from the last row to the first, sorts
+    numbers that hold an n-gram's place and as many of its words as fit beside that.
+    """
+    word_bits = (int(np.bitwise_or.reduce(words, axis=None)) % FIRST_HASHED).bit_length() + 1
+    order, place_bits = np.arange(words.shape[1]), words.shape[1].bit_length()
+    at_once, gap = (64 - place_bits) // word_bits, FIRST_HASHED - (1 << word_bits - 1)
+    for first in range(0, len(words), at_once):
+        keys = np.arange(len(order), dtype=np.uint64)
+        for n, row in enumerate(words[::-1][first : first + at_once]):
+            row = row[order] if first else row
+            keys |= np.left_shift(row - row // FIRST_HASHED * gap, place_bits + n * word_bits, dtype=np.uint64)
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = order[keys.view(np.int64)] if first else keys.view(np.int64)
+    return order
 
 
 def summed(parts: list[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray]:
@@ -92,9 +104,12 @@ def summed(parts: list[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray]:
     words = np.concatenate([grams.numbered_by(hashes) for grams, _ in parts], axis=1)
     counts = np.concatenate([counts for _, counts in parts])
     parts.clear()
-    order, starts = sort_order(words)
-    counts = np.add.reduceat(counts[order], starts)
-    return Grams(words.take(order[starts], axis=1), hashes), counts
+    order, is_start = sort_order(words), np.arange(len(counts)) == 0
+    for row in words:
+        row[:] = row[order]
+        is_start[1:] |= row[1:] != row[:-1]
+    counts = np.add.reduceat(counts[order], np.flatnonzero(is_start))
+    return Grams(words.compress(is_start, axis=1), hashes), counts
 
 
 def merged(parts: Iterable[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray]:
@@ -160,6 +175,23 @@ class Unigrams:
         return result
 
 
+class SortedKeys:
+    """`find` among distinct keys too many for the processor's cache: among evenly spaced ones, then by halving."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._marks = keys, keys[:: 1 << HALVINGS][1:].copy()
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self._marks):
+            return find(self._keys, wanted)
+        at = np.searchsorted(self._marks, wanted, "right") << HALVINGS
+        for step in 1 << np.arange(HALVINGS)[::-1]:
+            at += (self._keys.take(at + step, mode="clip") <= wanted) * step
+        at = np.minimum(at, len(self._keys) - 1)
+        found = self._keys[at] == wanted
+        return found, at[found]
+
+
 class Backoff:
     """One order of the model over the sorted n-grams `words`, resting on the `lower` one.
 
@@ -183,7 +215,7 @@ class Backoff:
         discounted /= np.repeat(totals, lengths)
         self._lower, self._weights, self._probabilities = lower, (1 - kept / totals) / left_below, discounted
         del kept, totals, left_below
-        self._keys, self._contexts = _keys(lengths, words[-1]), context(words)[starts]
+        self._keys, self._contexts = SortedKeys(_keys(lengths, words[-1])), SortedKeys(context(words)[starts])
 
     def probability(self, words: np.ndarray) -> np.ndarray:
         """For a stored n-gram its discounted share, else its context's weight times the lower order's probability."""
@@ -192,9 +224,9 @@ class Backoff:
 
     def _look_up(self, words: np.ndarray) -> np.ndarray:
         result, is_unseen = np.ones(words.shape[1]), np.ones(words.shape[1], bool)
-        has_context, contexts = find(self._contexts, context(words))
+        has_context, contexts = self._contexts.find(context(words))
         result[has_context] = self._weights[contexts]
-        is_stored, at = find(self._keys, contexts << 32 | words[-1][has_context])
+        is_stored, at = self._keys.find(contexts << 32 | words[-1][has_context])
         stored = np.flatnonzero(has_context)[is_stored]
         result[stored], is_unseen[stored] = self._probabilities[at], False
         result[is_unseen] *= self._lower.probability(shorten(words).compress(is_unseen, axis=1))

@@ -1,4 +1,5 @@
 import math
+import time
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -9,7 +10,8 @@ import pytest
 from lakescope.llm import arrays, ngrams, queries
 from lakescope.llm.katz import score_texts, train_katz
 from lakescope.llm.ngrams import FIRST_HASHED, Discounts, Grams
-from tests.helpers import dicts, table_rows
+from lakescope.session import SHUFFLE_CLEANUP_SETTING
+from tests.helpers import dicts, plan_of, table_rows
 from tests.llm.corpus import by_id, documents, odd_documents, prose, words_of
 
 START, END, UNKNOWN = " start", " end", " unknown"
@@ -116,6 +118,54 @@ def test_trigrams_seen_once_are_scored_by_their_own_count(spark):
     assert scores != pytest.approx(list(map(PlainKatz(training, 2).score, scored)))
 
 
+@pytest.mark.parametrize("highest", [3, 1 << 25, FIRST_HASHED])
+def test_ngrams_sort_alike_however_many_words_fit_into_a_number(highest):
+    draw = np.random.default_rng(0)
+    numbers = np.append(draw.integers(0, highest, 5), [0, highest - 1])
+    words = draw.choice(np.append(numbers, numbers + FIRST_HASHED), (3, 3000)).astype(np.uint32)
+    assert ngrams.sort_order(words).tolist() == np.lexsort(words[::-1]).tolist()
+
+
+@pytest.mark.parametrize("size", [0, 32, 33, 64, 1000])
+def test_sorted_keys_are_found_up_to_both_ends(size):
+    keys, wanted = np.arange(size) * 2, np.arange(-2, 2 * size + 2)
+    found, at = ngrams.SortedKeys(keys).find(wanted)
+    assert wanted[found].tolist() == keys.tolist() and at.tolist() == list(range(size))
+
+
+@pytest.mark.parametrize("ranked_words", [0, 30])
+def test_words_are_counted_in_the_same_pass_as_the_ngrams(spark, ranked_words):
+    training = [(i, prose(i, 40)) for i in range(30)]
+    scored = [*training, (-(2**63), prose(50, 200)), (2**63 - 1, "unheard"), (None, "w1 W1 unheard"), (99, None)]
+    model = train_katz(documents(spark, training), ranked_words, shard_tokens=300)
+    result = score_texts(documents(spark, scored), model)
+    assert plan_of(result).count("MapInArrow") == 2
+    counts = Counter(token for _, text in training for token in [*words_of(text), END])
+    plain, rows = PlainKatz([text for _, text in training], 1), by_id(result)
+    for doc_id, text in scored:
+        own = [counts[token] for token in [*words_of(text), END]]
+        base = sum(math.log10((count + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for count in own)
+        expected = [doc_id, len(own), sum(map(bool, own)), base, plain.score(text)]
+        assert list(rows[doc_id].values()) == pytest.approx(expected)
+
+
+def test_training_leaves_none_of_its_large_shuffles_on_disk(spark, tmp_path):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {path for path in files.mkString("\n").split("\n") if path.endswith(".data")}
+
+    def bytes_left():
+        return sum(spark._jvm.java.io.File(path).length() for path in shuffle_files() - before)
+
+    documents(spark, [(i, prose(i, 500, 10**6)) for i in range(100)]).write.parquet(str(tmp_path / "texts"))
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    train_katz(spark.read.parquet(str(tmp_path / "texts")))
+    deadline = time.monotonic() + 10
+    while bytes_left() >= 20_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() < 20_000 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_empty_tables(spark):
     model = train_katz(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
