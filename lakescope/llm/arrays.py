@@ -102,4 +102,7 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes, kind: type[np.generic]) -> np.ndarray:
     """The numbers that `pack` was given."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.stack(planes, axis=1).view(kind).ravel()
+    values = np.zeros(planes.shape[::-1], np.uint8)
+    for place in np.flatnonzero(planes.max(axis=1, initial=0)):
+        values[:, place] = planes[place]
+    return values.view(kind).ravel()

@@ -5,8 +5,8 @@ are normalised, and the recursion runs, within one task. A word too frequent for
 its trigram contexts among them. Each occurrence of a word is followed by exactly one token, so a shard also knows how
 often its words occur, and texts are scored in one pass, without a join to the vocabulary.
 
-Every training word is told apart, in contexts and as the word predicted: the commonest by their frequency ranks, all
-others by 64-bit hashes. The model sums to one over all training words, the end of text and one unknown word.
+Every training word is told apart by its 64-bit hash, in contexts and as the word predicted; the commonest are stored as
+their frequency ranks. The model sums to one over all training words, the end of text and one unknown word.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +24,15 @@ from lakescope.llm import ngrams
 from lakescope.llm.arrays import find, groups, offsets, pack, run_starts, scramble, summed, tally, unpack
 from lakescope.llm.ngrams import FIRST_HASHED, Backoff, Discounts, Grams, Unigrams
 from lakescope.llm.term_tables import ROW_KEY, add_up, commonest, count_of_counts, count_terms, keyed
-from lakescope.llm.text import Terms, lower_words, slices
-from lakescope.session import pin, temporary_shuffles
+from lakescope.llm.text import SLICE_BYTES, Terms, lower_words, slices
+from lakescope.session import pin, small_batches, temporary_shuffles
 
 # `UNRANKED` is no token. It is the entry of the layout over whose shards the words without a rank are dealt.
 START, END, UNRANKED, FIRST_RANK = range(4)
 MIN_SHARDS = 32
 MIN_SHARD_TOKENS = 50_000
+RARE_BELOW = 100
+JOINED_BYTES = 4 * SLICE_BYTES
 
 _BIGRAMS = "bigrams array<binary>, bigram_counts binary, bigram_spectrum array<long>"
 _COUNTED = (
@@ -44,9 +45,10 @@ _PARTS = "doc_id long, checksum int, copies long, n_terms long, known long, base
 
 @dataclass(frozen=True)
 class Layout:
-    """The ranked `words`, and for each rank the first of its shards and how many it has."""
+    """The ranked words' sorted `hashes` and `ranks`, and for each rank the first of its shards and how many it has."""
 
-    words: pa.ChunkedArray
+    hashes: np.ndarray
+    ranks: np.ndarray
     first_shard: np.ndarray
     shard_count: np.ndarray
 
@@ -57,7 +59,8 @@ class Layout:
         is_split = shard_count > 1
         first_shard = offsets(np.where(is_split, 0, counts))[:-1] // capacity
         first_shard[is_split] = first_shard[-1] + 1 + offsets(shard_count[is_split])[:-1]
-        return cls(words, first_shard, shard_count)
+        hashes, places = np.unique(_hashes(words.combine_chunks()), return_index=True)
+        return cls(hashes, places.astype(np.uint32) + FIRST_RANK, first_shard, shard_count)
 
     @property
     def shards(self) -> int:
@@ -69,18 +72,21 @@ class Layout:
         return int(firsts.max()) if len(firsts) and firsts.max() != self.first_shard[UNRANKED] else None
 
     def shard_of(self, trigrams: Grams) -> np.ndarray:
-        is_ranked = trigrams.words[0] < FIRST_HASHED
-        entry = np.where(is_ranked, trigrams.words[0], UNRANKED)
-        dealt_by = np.where(is_ranked, trigrams.identities(1), trigrams.identities(0))
-        return self.first_shard[entry] + scramble(dealt_by).view(np.int64) % self.shard_count[entry]
+        entry = np.where(trigrams.words[0] < FIRST_HASHED, trigrams.words[0], UNRANKED).astype(np.intp)
+        shards, split = self.first_shard[entry], np.flatnonzero((self.shard_count > 1)[entry])
+        contexts, entry = Grams(trigrams.words[:2].take(split, axis=1), trigrams.hashes), entry[split]
+        dealt_by = np.where(entry == UNRANKED, contexts.identities(0), contexts.identities(1))
+        shards[split] += scramble(dealt_by).view(np.int64) % self.shard_count[entry]
+        return shards
 
     def trigrams(self, texts: pa.Array) -> tuple[Grams, np.ndarray]:
         """The trigram that ends at each token of some texts, and the number of its text."""
         terms = lower_words(texts)
-        ranks = pc.add(pc.index_in(terms.vocabulary, self.words), FIRST_RANK).fill_null(UNRANKED).to_numpy()
-        hashes, places = np.unique(_hashes(terms.vocabulary.filter(ranks == UNRANKED)), return_inverse=True)
-        numbers = ranks.astype(np.uint32)
-        numbers[ranks == UNRANKED] = places + FIRST_HASHED
+        hashes, places = np.unique(_hashes(terms.vocabulary), return_inverse=True)
+        is_ranked, at = find(self.hashes, hashes)
+        numbers = (np.cumsum(~is_ranked) - 1 + FIRST_HASHED).astype(np.uint32)
+        numbers[is_ranked] = self.ranks[at]
+        hashes, numbers = hashes[~is_ranked], numbers[places]
         history = [np.insert(numbers[terms.codes], offsets(terms.lengths)[1:], END)]
         for _ in range(2):
             history.append(np.roll(history[-1], 1))
@@ -147,10 +153,12 @@ def train_katz(
     ranked_masses = np.concatenate([[0, max(texts, 1), 0], word_discounts.apply(ranked_counts)])
 
     capacity = min(shard_tokens, max(tokens // MIN_SHARDS, MIN_SHARD_TOKENS))
-    as_context = np.concatenate([[texts, 0, tokens - ranked_counts.sum()], ranked_counts])
+    # Nearly every token of a rare word brings a new bigram and context too, so it takes twice the room in a shard.
+    loads = np.where(ranked_counts < RARE_BELOW, 2, 1) * ranked_counts
+    as_context = np.concatenate([[texts, 0, 2 * (tokens - ranked_counts.sum())], loads])
     layout = Layout.balanced(ranked["term"], as_context, capacity)
 
-    with temporary_shuffles(docs.sparkSession):
+    with temporary_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         shards, *discounts = _count_ngrams(docs, layout, word_counts)
     return KatzModel(
         word_counts=word_counts,
@@ -170,7 +178,8 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     `score` is the log10 probability of the whole text, end token included. `base_score` is the same under unigram
     counts with a half added to each, as a yardstick, and `n_known` counts the tokens that training has seen.
     A null or empty text is its end token alone. Repeated rows, and rows without an id, each get their score.
-    No rows give no rows; other columns are ignored.
+    No rows give no rows; other columns are ignored. Executors need least memory if the result is computed inside
+    `small_batches`.
     """
     base_total = model.train_tokens + 0.5 * (sum(model.spectrum.values()) + bool(model.texts) + 1)
     smoothing = model.smoothing
@@ -191,7 +200,7 @@ def _count_ngrams(docs: DataFrame, layout: Layout, word_counts: DataFrame) -> tu
     """The rows of `KatzModel.shards`, and the discounts of bigrams and trigrams."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(_joined(batches)):
             grams, rows = layout.trigrams(batch["text"])
             grams, counts = ngrams.summed([(grams, np.ones_like(rows))])
             yield pa.RecordBatch.from_pylist(
@@ -206,7 +215,7 @@ def _count_ngrams(docs: DataFrame, layout: Layout, word_counts: DataFrame) -> tu
         shard = key[0].as_py()
         family = layout.family_of(shard)
         row = {"shard": [shard], "family": pa.array([family], pa.int64()), "tokens": [counts.sum()]}
-        row |= _columns("trigram", grams, counts) | _columns("bigram", *_bigrams(grams, counts))
+        row |= _columns("trigram", grams, counts) | _columns("bigram", *ngrams.bigrams_of(grams, counts))
         if family is None:
             # The bigrams of whole words follow from the shard's own trigrams.
             row |= {"bigrams": pa.nulls(1, pa.list_(pa.binary())), "bigram_counts": pa.nulls(1, pa.binary())}
@@ -257,6 +266,26 @@ def _follower_counts(tables: DataFrame, word_counts: DataFrame) -> DataFrame:
     return found.groupBy("family").applyInArrow(gather, "family long, follower_counts binary")
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches of texts put together. Each slice sends a row to every shard, so slices should be full."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= JOINED_BYTES:
+            joined, held, size = pa.concat_batches(held) if len(held) > 1 else batch, [], 0
+            yield joined
+    if held:
+        held = [pa.concat_batches(held)]
+        yield held[0]
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker would otherwise carry it from one task to the next."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):
@@ -264,16 +293,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _counted(row: Mapping, order: str) -> tuple[Grams, np.ndarray]:
-    return Grams.unpacked(row[f"{order}s"]), unpack(row[f"{order}_counts"], np.int64)
+    """A row's n-grams, and their counts in the narrowest type that holds them."""
+    counts = unpack(row[f"{order}_counts"], np.int64)
+    counts = counts.astype(np.min_scalar_type(counts.max()))
+    return Grams.unpacked(row[f"{order}s"]), counts
 
 
 def _merge(batches: Iterable[pa.RecordBatch], order: str) -> tuple[Grams, np.ndarray]:
-    return ngrams.merged(_counted(row, order) for row in _rows(batches))
-
-
-def _bigrams(trigrams: Grams, counts: np.ndarray) -> tuple[Grams, np.ndarray]:
-    keys, counts = summed([(trigrams.words[0].astype(np.uint64) << 32 | trigrams.words[-1], counts)])
-    return Grams(np.stack([(keys >> 32).astype(np.uint32), keys.astype(np.uint32)]), trigrams.hashes), counts
+    _release_memory()
+    grams, counts = ngrams.merged(_counted(row, order) for row in _rows(batches))
+    return grams, counts.astype(np.int64, copy=False)
 
 
 def _columns(order: str, grams: Grams, counts: np.ndarray) -> dict[str, list]:
@@ -317,11 +346,11 @@ class _Shard:
     def __init__(self, stored: Mapping, smoothing: Smoothing):
         trigrams, trigram_counts = _counted(stored, "trigram")
         is_split = "bigrams" in stored
-        bigrams, bigram_counts = _counted(stored, "bigram") if is_split else _bigrams(trigrams, trigram_counts)
+        bigrams, bigram_counts = _counted(stored, "bigram") if is_split else ngrams.bigrams_of(trigrams, trigram_counts)
         self._hashes = tally(np.concatenate([bigrams.hashes, trigrams.hashes]))[0]
-        bigrams, trigrams = bigrams.numbered_by(self._hashes), trigrams.numbered_by(self._hashes)
+        bigrams, trigrams = (grams.numbered_by(self._hashes, out=grams.words) for grams in (bigrams, trigrams))
         starts = run_starts(bigrams[0])
-        self._words, self._occurrences = bigrams[0][starts], np.add.reduceat(bigram_counts, starts)
+        self._words, self._occurrences = bigrams[0][starts], np.add.reduceat(bigram_counts, starts, dtype=np.int64)
 
         # The probability of a word that ends no n-gram here cancels out of its gain, so 1 stands in for it.
         hashed, (of_words, of_bigrams, of_trigrams) = np.ones(len(self._hashes) + 1), smoothing.discounts
@@ -330,6 +359,8 @@ class _Shard:
             hashed[ngrams.followers(bigrams)] = masses / smoothing.total_mass
         self._unigrams = Unigrams(smoothing.ranked_masses / smoothing.total_mass, hashed)
         lower = Backoff(bigrams, bigram_counts, of_bigrams, self._unigrams)
+        del bigrams, bigram_counts, starts
+        _release_memory()
         self._trigrams = Backoff(trigrams, trigram_counts, of_trigrams, lower, smoothing.min_trigram_count)
 
     def look_up(self, trigrams: Grams) -> tuple[np.ndarray, np.ndarray]:
@@ -355,10 +386,11 @@ def _score_parts(docs: DataFrame, model: KatzModel, base_total: float) -> DataFr
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The start of a text adds nothing, and nor do the words without a rank, which are clipped to the last place.
         by_rank = np.pad(_word_figures(ranked_counts, smoothing, base_total), [(0, 0), (FIRST_RANK, 1)])
-        for batch in slices(batches):
+        for batch in slices(_joined(batches)):
             grams, rows = layout.trigrams(batch["text"])
             keys, lot, starts = batch.select(ROW_KEY), batch["lot"][0].as_py(), run_starts(rows)
-            sums = [np.add.reduceat(figures.take(grams.words[0], mode="clip"), starts) for figures in by_rank]
+            ranks = grams.words[0].astype(np.intp).clip(max=by_rank.shape[1] - 1)
+            sums = [np.add.reduceat(figures[ranks], starts) for figures in by_rank]
             asked = [(lot % layout.shards, None, None, _packed_keys(keys), pack(np.concatenate(sums)))]
 
             order = ngrams.sort_order(grams.words)
@@ -386,6 +418,7 @@ def _score_parts(docs: DataFrame, model: KatzModel, base_total: float) -> DataFr
         for row in _rows(batches):
             if row["route"] != route:
                 route, stored, shard = row["route"], {}, None
+                _release_memory()
             if row["documents"] is None:
                 stored |= {name: value for name, value in row.items() if value is not None}
             elif row["grams"] is None:

@@ -3,11 +3,13 @@
 A table has one row of numbers each for the previous word, the word before that (trigrams only) and the word itself.
 Sorted n-grams are therefore grouped by context. A common word's number is its rank. Any other word is known by its
 64-bit hash, and its number points into the table's own list of hashes.
+
+Tables are worked through in lots, so that a task needs little memory beyond the table and its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ from lakescope.llm.arrays import find, pack, run_starts, runs, tally, unpack
 
 FIRST_HASHED = 1 << 31
 TRUSTED_ABOVE = 5
-LOOKUPS_AT_ONCE = 1 << 17
+GRAMS_AT_ONCE = 1 << 17
 HALVINGS = 5
 
 
@@ -36,14 +38,21 @@ class Grams:
         words[is_hashed] = numbers + FIRST_HASHED
         return Grams(words, self.hashes[used - FIRST_HASHED])
 
-    def numbered_by(self, hashes: np.ndarray) -> np.ndarray:
-        """`words` in the numbers of other sorted `hashes`. Those that are not among them get the next free number."""
+    def numbered_by(self, hashes: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """`words` in the numbers of other sorted `hashes`. Those that are not among them get the next free number.
+
+        The result is written to `out`, if given, which may be `words` itself.
+        """
         found, at = find(hashes, self.hashes)
         numbers = np.full(len(self.hashes), FIRST_HASHED + len(hashes), np.uint32)
         numbers[found] = at + FIRST_HASHED
-        words, is_hashed = self.words.copy(), self.words >= FIRST_HASHED
-        words[is_hashed] = numbers[words[is_hashed] - FIRST_HASHED]
-        return words
+        out = np.empty_like(self.words) if out is None else out
+        for lot in _lots(0, out.shape[1]):
+            words = self.words[:, lot].copy()
+            is_hashed = words >= FIRST_HASHED
+            words[is_hashed] = numbers[words[is_hashed] - FIRST_HASHED]
+            out[:, lot] = words
+        return out
 
     def identities(self, row: int) -> np.ndarray:
         """The rank or the hash of each word in a row, which is the same in every table."""
@@ -54,7 +63,7 @@ class Grams:
 
     def packed(self) -> list[bytes]:
         """Sorted n-grams, with each context and each hash as its distance from the one before."""
-        steps = [np.diff(row, prepend=row.dtype.type(0)) for row in (self.hashes, *self.words[:-1])]
+        steps = (np.diff(row, prepend=row.dtype.type(0)) for row in (self.hashes, *self.words[:-1]))
         return [*map(pack, steps), pack(self.words[-1])]
 
     @classmethod
@@ -64,6 +73,29 @@ class Grams:
         return cls(words, np.cumsum(unpack(packed[0], np.uint64)))
 
 
+def _lots(start: int, stop: int) -> Iterator[slice]:
+    for first in range(start, stop, GRAMS_AT_ONCE):
+        yield slice(first, min(first + GRAMS_AT_ONCE, stop))
+
+
+def _is_run_start(rows: np.ndarray) -> np.ndarray:
+    """Whether each n-gram differs from the one before it in one of these `rows`."""
+    is_start = np.zeros(rows.shape[1], bool)
+    is_start[:1] = True
+    for row in rows:
+        is_start[1:] |= row[1:] != row[:-1]
+    return is_start
+
+
+def _lots_of_runs(is_start: np.ndarray) -> Iterator[slice]:
+    """Lots that each go on to the end of their last run."""
+    stop = 0
+    while stop < len(is_start):
+        start, rest = stop, is_start[stop + GRAMS_AT_ONCE :]
+        stop = start + GRAMS_AT_ONCE + int(rest.argmax()) if rest.any() else len(is_start)
+        yield slice(start, stop)
+
+
 def context(words: np.ndarray) -> np.ndarray:
     return words[0] if len(words) == 2 else words[0].astype(np.uint64) << 32 | words[1]
 
@@ -85,30 +117,41 @@ def sort_order(words: np.ndarray) -> np.ndarray:
     numbers that hold an n-gram's place and as many of its words as fit beside that.
     """
     word_bits = (int(np.bitwise_or.reduce(words, axis=None)) % FIRST_HASHED).bit_length() + 1
-    order, place_bits = np.arange(words.shape[1]), words.shape[1].bit_length()
+    order, size, place_bits = None, words.shape[1], words.shape[1].bit_length()
     at_once, gap = (64 - place_bits) // word_bits, FIRST_HASHED - (1 << word_bits - 1)
     for first in range(0, len(words), at_once):
-        keys = np.arange(len(order), dtype=np.uint64)
+        keys = np.arange(size, dtype=np.uint64)
         for n, row in enumerate(words[::-1][first : first + at_once]):
-            row = row[order] if first else row
-            keys |= np.left_shift(row - row // FIRST_HASHED * gap, place_bits + n * word_bits, dtype=np.uint64)
+            shift = place_bits + n * word_bits
+            for lot in _lots(0, size):
+                own = row[order[lot] if first else lot]
+                keys[lot] |= np.left_shift(own - own // FIRST_HASHED * gap, shift, dtype=np.uint64)
         keys.sort()
         keys &= (1 << place_bits) - 1
-        order = order[keys.view(np.int64)] if first else keys.view(np.int64)
+        places = keys.view(np.int64)
+        if first:
+            for lot in _lots(0, size):
+                places[lot] = order[places[lot]]
+        order = places
     return order
 
 
 def summed(parts: list[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray]:
     """The distinct n-grams of some (n-grams, counts) in order, with their totals. Empties `parts`, to free them."""
     hashes = tally(np.concatenate([grams.hashes for grams, _ in parts]))[0]
-    words = np.concatenate([grams.numbered_by(hashes) for grams, _ in parts], axis=1)
-    counts = np.concatenate([counts for _, counts in parts])
-    parts.clear()
-    order, is_start = sort_order(words), np.arange(len(counts)) == 0
-    for row in words:
+    stop = sum(len(counts) for _, counts in parts)
+    words, counts = np.empty((len(parts[0][0].words), stop), np.uint32), np.empty(stop, np.int64)
+    while parts:
+        start = stop - len(parts[-1][1])
+        parts[-1][0].numbered_by(hashes, out=words[:, start:stop])
+        counts[start:stop] = parts.pop()[1]
+        stop = start
+    order = sort_order(words)
+    for row in (*words, counts):
         row[:] = row[order]
-        is_start[1:] |= row[1:] != row[:-1]
-    counts = np.add.reduceat(counts[order], np.flatnonzero(is_start))
+    del order, row
+    is_start = _is_run_start(words)
+    counts = np.add.reduceat(counts, np.flatnonzero(is_start))
     return Grams(words.compress(is_start, axis=1), hashes), counts
 
 
@@ -123,11 +166,20 @@ def merged(parts: Iterable[tuple[Grams, np.ndarray]]) -> tuple[Grams, np.ndarray
     return summed(held) if len(held) > 1 else held[0]
 
 
-def _keys(lengths: np.ndarray, last_words: np.ndarray) -> np.ndarray:
-    """One number per n-gram, for n-grams whose contexts come in runs of these `lengths`."""
-    keys = np.repeat(np.arange(len(lengths)) << 32, lengths)
-    keys |= last_words
-    return keys
+def bigrams_of(trigrams: Grams, counts: np.ndarray) -> tuple[Grams, np.ndarray]:
+    """The distinct bigrams in which some sorted trigrams end, in order, with their totals."""
+
+    def summed_lot(lot: slice) -> tuple[np.ndarray, np.ndarray]:
+        previous, last = shorten(trigrams.words[:, lot])
+        return arrays.summed([(previous.astype(np.uint64) << 32 | last, counts[lot].astype(np.int64))])
+
+    words, totals = [], []
+    for lot in _lots_of_runs(_is_run_start(trigrams.words[:1])):
+        keys, sums = arrays.merged(map(summed_lot, _lots(lot.start, lot.stop)))
+        words.append(np.stack([(keys >> 32).astype(np.uint32), keys.astype(np.uint32)]))
+        totals.append(sums)
+    words = np.concatenate(words, axis=1)
+    return Grams(words, trigrams.hashes), np.concatenate(totals)
 
 
 def spectrum(counts: np.ndarray) -> np.ndarray:
@@ -191,6 +243,16 @@ class SortedKeys:
         found = self._keys[at] == wanted
         return found, at[found]
 
+    def find_guessed(self, wanted: np.ndarray, guesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`find`, with a search only for the keys that are not at their guessed positions."""
+        at = guesses.astype(np.int64)
+        found = self._keys[at] == wanted
+        missed = np.flatnonzero(~found)
+        is_elsewhere, places = self.find(wanted[missed])
+        moved = missed[is_elsewhere]
+        found[moved], at[moved] = True, places
+        return found, at[found]
+
 
 class Backoff:
     """One order of the model over the sorted n-grams `words`, resting on the `lower` one.
@@ -202,32 +264,56 @@ class Backoff:
     def __init__(
         self, words: np.ndarray, counts: np.ndarray, discounts: Discounts, lower: Backoff | Unigrams, min_count: int = 1
     ):
-        starts, lengths = runs(context(words))
-        totals, is_kept = np.add.reduceat(counts, starts), counts >= min_count
-        if not is_kept.all():
-            words, counts, totals = words[:, is_kept], counts[is_kept], totals[np.logical_or.reduceat(is_kept, starts)]
-            starts, lengths = runs(context(words))
-        left_below = 1 - np.add.reduceat(lower.probability(shorten(words)), starts)
-        discounted = discounts.apply(counts)
-        kept = np.add.reduceat(discounted, starts)
-        # A context of which no count is discounted gets one more occurrence, so that no word is impossible in it.
-        totals += kept >= totals
-        discounted /= np.repeat(totals, lengths)
-        self._lower, self._weights, self._probabilities = lower, (1 - kept / totals) / left_below, discounted
-        del kept, totals, left_below
-        self._keys, self._contexts = SortedKeys(_keys(lengths, words[-1])), SortedKeys(context(words)[starts])
+        is_start = _is_run_start(words[:-1])
+        keys = np.empty(np.count_nonzero(counts >= min_count), np.int64)
+        contexts = np.empty(np.count_nonzero(is_start), context(words[:, :0]).dtype)
+        self._lower, self._weights, self._probabilities = lower, np.empty(len(contexts)), np.empty(len(keys))
+        self._starts = np.empty(len(contexts), np.min_scalar_type(len(keys)))
+        at_keys = at_contexts = slice(0, 0)
+        for lot in _lots_of_runs(is_start):
+            kept, shares, weights = _estimate(words[:, lot], counts[lot].astype(np.int64), discounts, lower, min_count)
+            starts, lengths = runs(context(kept))
+            at_keys = slice(at_keys.stop, at_keys.stop + len(shares))
+            at_contexts = slice(at_contexts.stop, at_contexts.stop + len(weights))
+            keys[at_keys] = np.repeat(np.arange(at_contexts.start, at_contexts.stop) << 32, lengths) | kept[-1]
+            contexts[at_contexts], self._starts[at_contexts] = context(kept)[starts], starts + at_keys.start
+            self._probabilities[at_keys], self._weights[at_contexts] = shares, weights
+        self._keys, self._contexts = SortedKeys(keys), SortedKeys(contexts[: at_contexts.stop])
 
     def probability(self, words: np.ndarray) -> np.ndarray:
         """For a stored n-gram its discounted share, else its context's weight times the lower order's probability."""
-        lots = np.array_split(words, words.shape[1] // LOOKUPS_AT_ONCE + 1, axis=1)
-        return np.concatenate([self._look_up(lot) for lot in lots])
+        result = np.empty(words.shape[1])
+        for lot in _lots(0, len(result)):
+            result[lot] = self._look_up(words[:, lot])
+        return result
 
     def _look_up(self, words: np.ndarray) -> np.ndarray:
         result, is_unseen = np.ones(words.shape[1]), np.ones(words.shape[1], bool)
-        has_context, contexts = self._contexts.find(context(words))
+        wanted = context(words)
+        starts, lengths = runs(wanted)
+        has_context, contexts = self._contexts.find(wanted[starts])
+        has_context, contexts = np.repeat(has_context, lengths), np.repeat(contexts, lengths[has_context])
         result[has_context] = self._weights[contexts]
-        is_stored, at = self._keys.find(contexts << 32 | words[-1][has_context])
+        # Most contexts have a single n-gram.
+        is_stored, at = self._keys.find_guessed(contexts << 32 | words[-1][has_context], self._starts[contexts])
         stored = np.flatnonzero(has_context)[is_stored]
         result[stored], is_unseen[stored] = self._probabilities[at], False
         result[is_unseen] *= self._lower.probability(shorten(words).compress(is_unseen, axis=1))
         return result
+
+
+def _estimate(
+    words: np.ndarray, counts: np.ndarray, discounts: Discounts, lower: Backoff | Unigrams, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of some whole contexts: the n-grams that are kept, their probabilities, and the weights of their contexts."""
+    starts, lengths = runs(context(words))
+    totals, is_kept = np.add.reduceat(counts, starts), counts >= min_count
+    if not is_kept.all():
+        words, counts, totals = words[:, is_kept], counts[is_kept], totals[np.logical_or.reduceat(is_kept, starts)]
+        starts, lengths = runs(context(words))
+    left_below = 1 - np.add.reduceat(lower.probability(shorten(words)), starts)
+    discounted = discounts.apply(counts)
+    kept = np.add.reduceat(discounted, starts)
+    # A context of which no count is discounted gets one more occurrence, so that no word is impossible in it.
+    totals += kept >= totals
+    return words, discounted / np.repeat(totals, lengths), (1 - kept / totals) / left_below

@@ -19,7 +19,7 @@ from lakescope.llm.token_counts import count_tokens
 from lakescope.llm.top_k import top_k
 from lakescope.llm.toxicity import score_toxicity, train_toxicity
 from lakescope.llm.url_rules import judge_urls
-from lakescope.session import spread
+from lakescope.session import pin, small_batches, spread
 from lakescope.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -101,7 +101,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
     model = train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scored = score_texts(docs, model)
+    with small_batches(spark):
+        scored = pin(score_texts(docs, model))
     return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

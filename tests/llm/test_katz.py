@@ -1,13 +1,15 @@
 import math
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakescope.llm import arrays, ngrams, queries
+from lakescope.llm import arrays, katz, ngrams, queries
 from lakescope.llm.katz import score_texts, train_katz
 from lakescope.llm.ngrams import FIRST_HASHED, Discounts, Grams
 from lakescope.session import SHUFFLE_CLEANUP_SETTING
@@ -166,6 +168,70 @@ def test_training_leaves_none_of_its_large_shuffles_on_disk(spark, tmp_path):
     assert bytes_left() < 20_000 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
 
 
+def test_a_large_table_needs_little_memory_beyond_its_model():
+    places = np.arange(2_000_000, dtype=np.uint32)
+    words, counts = np.stack([places // 2, places % 1000]), np.ones(len(places), np.int64)
+    unigrams = ngrams.Unigrams(np.full(1000, 0.001), np.empty(0))
+    tracemalloc.start()
+    try:
+        model = ngrams.Backoff(words, counts, Discounts.good_turing({}), unigrams)
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.3 * held
+    assert (model.probability(words) == 0.25).all()
+
+
+@pytest.mark.parametrize("min_count", [1, 3, 1000])
+def test_probabilities_do_not_depend_on_the_size_of_the_lots(monkeypatch, min_count):
+    draw, hashes = np.random.default_rng(0), np.arange(5, dtype=np.uint64)
+    numbers = np.append(np.arange(6), FIRST_HASHED + np.arange(5)).astype(np.uint32)
+    seen, asked = draw.choice(numbers[1:], (2, 3, 700)), draw.choice(numbers, (3, 2000))
+    unigrams, discounts = ngrams.Unigrams(np.full(6, 1 / 11), np.full(5, 1 / 11)), Discounts.good_turing({})
+
+    def probabilities():
+        trigrams, counts = ngrams.summed([(Grams(words, hashes), np.ones(700, int)) for words in seen])
+        bigrams, bigram_counts = ngrams.bigrams_of(trigrams, counts)
+        lower = ngrams.Backoff(bigrams.words, bigram_counts, discounts, unigrams)
+        return ngrams.Backoff(trigrams.words, counts, discounts, lower, min_count).probability(asked).tolist()
+
+    in_one_lot = probabilities()
+    monkeypatch.setattr(ngrams, "GRAMS_AT_ONCE", 5)
+    assert probabilities() == in_one_lot
+
+
+@pytest.mark.parametrize("copies", [200, 300])
+def test_counts_around_the_range_of_a_byte_stay_whole(spark, copies):
+    texts = ["a x c", "b x c", "b x d"]
+    model = train_katz(documents(spark, list(enumerate(texts[:2] * copies))).coalesce(1), ranked_words=0)
+    result = by_id(score_texts(documents(spark, list(enumerate(texts))), model))
+    scores = [result[doc_id]["score"] for doc_id in range(len(texts))]
+    assert scores == pytest.approx(list(map(PlainKatz(texts[:2] * copies, 1).score, texts)))
+
+
+def test_query_sends_large_rows_to_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def measure(batches):
+        return (pa.record_batch({"score": [batch.nbytes]}) for batch in batches)
+
+    def batch_sizes(docs, model):
+        sizes = spark.range(0, 100, 1, 1).selectExpr("repeat('x', 200000)").mapInArrow(measure, "score long")
+        return sizes.selectExpr("0 doc_id", "0 n_tokens", "0 n_known", "0 base_score", "score")
+
+    documents(spark, [(1, "a b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "score_texts", batch_sizes)
+    sizes = [row["score"] for row in dicts(queries.language_model_scores(spark, str(tmp_path)))]
+    assert sum(sizes) > 20_000_000 and max(sizes) < 4_000_000
+    assert batch_sizes(None, None).count() == 1
+
+
+@pytest.mark.parametrize(("limit", "lengths"), [(1, [3, 3, 3, 1]), (40, [6, 4]), (1000, [10])])
+def test_small_batches_are_joined_without_losing_a_row(monkeypatch, limit, lengths):
+    monkeypatch.setattr(katz, "JOINED_BYTES", limit)
+    rows = pa.table({"doc_id": range(10)})
+    joined = list(katz._joined(rows.to_batches(3)))
+    assert list(map(len, joined)) == lengths and pa.Table.from_batches(joined) == rows
+
+
 def test_empty_tables(spark):
     model = train_katz(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
