folder_null_profile: shuffle each record once, by folder

Symptom: folder_null_profile shuffled 134 MB for 15 MB of scan records.
Evidence: Dropping copies scattered a folder's files over all tasks (43 MB), so partial sums per column hardly shrank (69 MB), and the folder totals took a third shuffle (22 MB).
Fix: Deal the records out by scan and folder once and run all three steps there; hot folders, found by a count beforehand, stay spread over tasks as they were.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 414 -> 387 s, shuffle 2.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.26 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 654 -> 210 MB; at 6 GB of input CPU 1660 -> 1144 s, shuffle 18.18 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.51 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 425 -> 464 s, shuffle 2.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.26 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 654 -> 210 MB.

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A task that runs several aggregates and sorts in a row gets a third of a shuffle partition, to need no more memory.
+TASKS_PER_PARTITION = 3
+MIN_TASK_ROWS = 10_000
+# Tasks come out even only if each holds many keys.
+MIN_KEYS_PER_TASK = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has one row per key. Null matches null.
@@ -43,3 +49,22 @@ def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     Spark finds minima and maxima of texts by sorting, and the keys' hash gives that sort a number to compare first.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def key_by_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`work(rows)` with one shuffle for all its steps, each of which must group by at least these `keys`.
+
+    Hot keys are not sent to one task: their rows are read apart, and `work` shuffles them step by step. The call
+    runs a count of the keys to find them, and collects at most `MIN_KEYS_PER_TASK` hashes per task.
+    """
+    most_tasks = TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    # A hash is never null, so the row without one is the total.
+    sizes = rows.select(key_hash.alias("hash")).rollup("hash").count()
+    task_rows = F.greatest(sizes.agg(F.max("count")).scalar() / most_tasks, F.lit(MIN_TASK_ROWS))
+    hot = dict(sizes.where(F.isnull("hash") | (F.col("count") > task_rows / MIN_KEYS_PER_TASK)).collect())
+    total = hot.pop(None, 0)
+
+    is_hot = key_hash.isin(list(hot))
+    dealt = rows.where(~is_hot).repartition(min(total // MIN_TASK_ROWS + 1, most_tasks), *keys)
+    return work(dealt).unionByName(work(rows.where(is_hot))) if hot else work(dealt)

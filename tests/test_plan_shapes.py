@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakescope.operators.joins import lookup
+from lakescope.operators.joins import key_by_key, lookup
 from lakescope.plans import catalog
 from lakescope.sources import files
 from lakescope.sources.packed import packed_files
 from lakescope.sources.records import read_records
 from lakescope.sources.rows import sample_rows
 from lakescope.sources.tables import read_table
-from tests.helpers import plan_of, settings
+from tests.helpers import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -44,7 +44,13 @@ def test_unused_columns_are_not_read(plan, name, unread):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("file_path_facts", 0), ("scd2_load_preview", 1), ("scd2_point_in_time", 1), ("rescan_plan", 1)],
+    [
+        ("file_path_facts", 0),
+        ("scd2_load_preview", 1),
+        ("scd2_point_in_time", 1),
+        ("rescan_plan", 1),
+        ("folder_null_profile", 1),
+    ],
 )
 def test_number_of_shuffles(plan, name, shuffles):
     assert plan(name).count("Exchange") == shuffles
@@ -88,3 +94,15 @@ def test_the_hot_key_of_a_lookup_is_split(spark):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_key_by_key_gathers_each_key_in_one_task_unless_it_is_hot(spark):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 5 = 0, null, id % 1000)"))
+    placed = key_by_key(rows, ["key"], lambda some: some.withColumn("task", F.spark_partition_id()))
+    keys = placed.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    assert_same_rows(keys, [(None, 12_000, 8), *[(key, 60, 1) for key in range(1000) if key % 5]])
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(100, 1), (95_000, 10), (500_000, 24)])
+def test_key_by_key_takes_more_tasks_for_more_rows(spark, size, tasks):
+    assert key_by_key(spark.range(size), ["id"], lambda some: some).rdd.getNumPartitions() == tasks
