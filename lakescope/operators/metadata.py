column_catalog: shuffle records in a compact form

Symptom: column_catalog shuffled 133 MB for 15 MB of scan records.
Evidence: 107 MB went to picking each file's latest record: names and types travelled as padded lists, in a hash order that left compression no similar neighbours.
Fix: Send names and types as packed text, in folder order, and unpack them only for the records that are kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 294 -> 280 s, shuffle 1.44 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 1000 -> 800 s, shuffle 10.72 -> 5.40 GB, spill 5.39 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 311 -> 280 s, shuffle 1.47 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -43,9 +43,9 @@ def extension() -> Column:
     return paths.file_extension(paths.file_name("file_path")).alias("file_extension")
 
 
-def path_hash() -> Column:
+def path_hash(path: Column | str = "file_path") -> Column:
     """Something quick for a sort by file to compare first, since paths all begin alike."""
-    return F.xxhash64("file_path").alias("path_hash")
+    return F.xxhash64(path).alias("path_hash")
 
 
 def fingerprint(names: Column | str = NAMES) -> Column:
@@ -90,9 +90,12 @@ def per_file(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select(*RECORD_KEY, *columns).distinct()
 
 
-def latest_records(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """These columns of each file's record from the last scan that saw it."""
-    wanted = records.select(*RECORD_KEY, *columns, path_hash())
+def latest_records(records: DataFrame, *columns: Column | str, by_folder: bool = False) -> DataFrame:
+    """These columns of each file's record from the last scan that saw it.
+
+    Records are sorted before they are shuffled. Sorted `by_folder`, similar schemas stay together and compress well.
+    """
+    wanted = records.select(*RECORD_KEY, *columns, path_hash(folder() if by_folder else "file_path"))
     return top_rows(wanted, ["path_hash", "file_path"], [F.desc("scan_ts")]).drop("path_hash", "_rank")
 
 

@@ -51,3 +51,14 @@ def test_null_shares_of_odd_records(records):
         (ONE, None, "id", 1, 4, 2, 0, 50.0),
     ]
     assert_same_rows(reports.merged_null_shares(records), expected)
+
+
+def test_column_usage_of_odd_records(spark):
+    expected = [
+        ("id", 6, 3, 2, "int", 34, 100 * 6 / 34),
+        # A record without a path has no folder either, and so is counted twice.
+        ("qty", 3, 1, 2, "", 5, 20.0),
+        ('"ü\\\n', 1, 1, 1, '["', 20, 25.0),
+        ("", 1, 1, 0, None, 20, 0.0),
+    ]
+    assert_same_rows(reports.column_usage(frame(spark, "scan_records", ODD_RECORDS)), expected)

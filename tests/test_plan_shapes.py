@@ -65,6 +65,12 @@ def test_fingerprints_are_taken_per_schema_and_not_per_file(plan, name):
     assert "Exchange" in plan(name).partition("sha2(")[2]
 
 
+def test_the_column_catalog_shuffles_records_packed_and_in_folder_order(plan):
+    after, _, before = plan("column_catalog").rpartition("Exchange")
+    assert before.count("StructsToJson") == 2 and "from_json" in after and "from_json" not in before
+    assert "xxhash64(substring(" in before and "WindowGroupLimit" in before
+
+
 @pytest.mark.parametrize("read", [read_records, sample_rows])
 def test_packed_files_of_all_formats_are_scanned_once(spark, awkward_dir, read):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
