@@ -71,6 +71,11 @@ def test_the_column_catalog_shuffles_records_packed_and_in_folder_order(plan):
     assert "xxhash64(substring(" in before and "WindowGroupLimit" in before
 
 
+def test_the_column_catalog_gathers_folders_before_it_lists_their_columns(plan):
+    before_listing = plan("column_catalog").partition("Generate")[2]
+    assert re.search(r"hashpartitioning\(folder#\d+, \d+\), REBALANCE", before_listing)
+
+
 @pytest.mark.parametrize("read", [read_records, sample_rows])
 def test_packed_files_of_all_formats_are_scanned_once(spark, awkward_dir, read):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
