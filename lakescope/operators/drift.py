folder_schema_outliers: find each folder's usual schema in one shuffle

Symptom: folder_schema_outliers shuffled 125 MB for 15 MB of scan records.
Evidence: Copies were dropped twice over all files (20 MB each), which scattered the folders, so three aggregates and both sides of the join each shuffled again.
Fix: Deal the records out by scan and folder once and count distinct paths there, hot folders staying spread; stream the files past the usual schemas in a hash join and drop copies only among those that differ.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 413 -> 464 s, shuffle 1.75 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 260 -> 143 MB; at 6 GB of input CPU 1155 -> 1072 s, shuffle 11.41 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.03 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 414 -> 436 s, shuffle 1.75 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.17 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 260 -> 143 MB.

@@ -11,7 +11,7 @@ from lakescope.functions import schemas
 from lakescope.functions.evaluation import fenced, once, where_computed
 from lakescope.functions.schemas import NAMES, TYPES, packed, unpacked
 from lakescope.functions.times import OPEN_END, moment
-from lakescope.operators.joins import lookup, sorted_aggregate
+from lakescope.operators.joins import key_by_key, lookup, sorted_aggregate
 from lakescope.operators.metadata import (
     RECORD_KEY,
     files_and_first,
@@ -68,12 +68,11 @@ def type_conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-def outlier_files(records: DataFrame) -> DataFrame:
-    """The files whose set of column names is not their folder's commonest, with what they lack and add."""
-    files = per_file(opened(records), packed_names()).select("*", folder())
-    spellings = sorted_aggregate(files, ["scan_ts", "folder", "names"], *files_and_first())
+def _usual_schemas(files: DataFrame) -> DataFrame:
+    """For each folder with several sets of names in a scan: a spelling of the `usual` one, and its `usual_files`."""
+    spellings = sorted_aggregate(files, ["scan_ts", "folder", "names"], *files_and_first(has_copies=True))
     commonest = F.min(F.struct(-F.col("usual_files"), "first_file", "usual_files", "usual"))
-    usual = (
+    return (
         sorted_aggregate(
             spellings.withColumn("name_set", packed(_name_set())),
             ["scan_ts", "folder", "name_set"],
@@ -84,16 +83,22 @@ def outlier_files(records: DataFrame) -> DataFrame:
         .transform(sorted_aggregate, ["scan_ts", "folder"], commonest.alias("commonest"), F.count("*").alias("schemas"))
         .where(F.col("schemas") > 1)
         .select("scan_ts", "folder", "commonest.usual", "commonest.usual_files")
-        .withColumn("usual_set", _name_set("usual"))
     )
+
+
+def outlier_files(records: DataFrame) -> DataFrame:
+    """The files whose set of column names is not their folder's commonest, with what they lack and add."""
+    files = opened(records).select(*RECORD_KEY, folder(), packed_names())
+    # A task of the join holds one row for each of its mixed folders, and the files stream past unsorted.
+    usual = key_by_key(files, ["scan_ts", "folder"], _usual_schemas).hint("shuffle_hash")
+    spelled_otherwise = lookup(files, usual, ["scan_ts", "folder"], "inner").where(F.col("names") != F.col("usual"))
     return (
-        lookup(files, usual, ["scan_ts", "folder"], "inner")
-        .where(F.col("names") != F.col("usual"))
-        .withColumn("own_set", _name_set())
+        per_file(spelled_otherwise, "names", "usual", "usual_files")
+        .withColumns({"own_set": _name_set(), "usual_set": _name_set("usual")})
         .transform(where_computed, F.col("own_set") != F.col("usual_set"))
         .select(
             *RECORD_KEY,
-            "folder",
+            folder(),
             F.array_except("usual_set", "own_set").alias("missing_columns"),
             F.array_except("own_set", "usual_set").alias("extra_columns"),
             "usual_files",

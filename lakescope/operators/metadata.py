@@ -75,9 +75,13 @@ def scan_status(file_extension: Column, if_supported: Column) -> Column:
     return F.when(paths.is_supported(file_extension), if_supported).otherwise("unsupported_format")
 
 
-def files_and_first() -> tuple[Column, Column]:
-    """Aggregates: how many files a group has, and the least of their paths."""
-    return F.count("*").alias("file_count"), F.min("file_path").alias("first_file")
+def files_and_first(*, has_copies: bool = False) -> tuple[Column, Column]:
+    """Aggregates: how many files a group has, and the least of their paths.
+
+    If the group still `has_copies`, each path counts once, and so does a null one.
+    """
+    files = F.count_distinct("file_path") + F.max(F.isnull("file_path").cast("int")) if has_copies else F.count("*")
+    return files.alias("file_count"), F.min("file_path").alias("first_file")
 
 
 def opened(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from lakescope.operators import joins, reports
+from lakescope.operators import drift, joins, reports
 from tests.helpers import assert_same_rows, frame
 
 ONE, TWO = datetime(2025, 6, 1), datetime(2025, 6, 2)
@@ -62,3 +62,13 @@ def test_column_usage_of_odd_records(spark):
         ("", 1, 1, 0, None, 20, 0.0),
     ]
     assert_same_rows(reports.column_usage(frame(spark, "scan_records", ODD_RECORDS)), expected)
+
+
+def test_outliers_of_odd_records(records):
+    expected = [
+        (ONE, "a/2", "a", ["id"], ["", '"ü\\\n'], 3),
+        (ONE, "a/3", "a", ["id"], [], 3),
+        *[(None, "b/3", "b", ["id"], ["qty"], 2)] * 2,
+        (ONE, None, None, ["id"], ["qty"], 1),
+    ]
+    assert_same_rows(drift.outlier_files(records), expected)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakescope.operators.drift import outlier_files
 from lakescope.operators.joins import key_by_key, lookup
 from lakescope.plans import catalog
 from lakescope.sources import files
@@ -50,6 +51,7 @@ def test_unused_columns_are_not_read(plan, name, unread):
         ("scd2_point_in_time", 1),
         ("rescan_plan", 1),
         ("folder_null_profile", 1),
+        ("folder_schema_outliers", 4),
     ],
 )
 def test_number_of_shuffles(plan, name, shuffles):
@@ -117,3 +119,20 @@ def test_key_by_key_gathers_each_key_in_one_task_unless_it_is_hot(spark):
 @pytest.mark.parametrize(("size", "tasks"), [(100, 1), (95_000, 10), (500_000, 24)])
 def test_key_by_key_takes_more_tasks_for_more_rows(spark, size, tasks):
     assert key_by_key(spark.range(size), ["id"], lambda some: some).rdd.getNumPartitions() == tasks
+
+
+def test_a_hot_folder_is_split_when_its_files_meet_the_usual_schema(spark):
+    records = spark.range(60_000, numPartitions=8).selectExpr(
+        "timestamp_ntz'2025-06-01' as scan_ts",
+        "concat(if(id % 5 = 0, 0, id % 1000), '/', id) as file_path",
+        "array(named_struct('column_name', if(id = 5, 'qty', 'id'))) as column_stats",
+    )
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, as_if_large):
+        outliers = outlier_files(records).drop("scan_ts")
+        assert outliers.collect() == [("0/5", "0", ["id"], ["qty"], 11_999)]
+        assert "ShuffledHashJoin(skew=true)" in plan_of(outliers)
